@@ -1,0 +1,60 @@
+"""Merging corrections into a partitioned table without ever putting stored rows at risk.
+
+Plain Parquet has no MERGE, and overwriting a partition deletes it before its replacement is in
+place. So the touched partitions are written anew beside the old ones, and the catalog is then
+pointed at them. The earlier files stay, for running readers and for the storage's own retention.
+"""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.tables.arrangement import arrange, stored_rows
+from tallyhouse.tables.catalog import Table, quoted
+from tallyhouse.tables.errors import TableError
+
+
+def merge_latest(
+    table: Table, rows: DataFrame, keys: Sequence[str], recency: Sequence[str]
+) -> None:
+    """Keep for each key the stored or incoming row that is greatest in the ``recency`` columns.
+
+    The order of merges does not matter, and repeating one, whether it finished or not, gives the
+    same table. Only the partitions that the incoming rows fall into are read and rewritten.
+    """
+    partitioning = table.layout.partitioning
+    if not partitioning or partitioning.column not in keys or table.layout.by_load:
+        raise TableError(f"{table.name} must be partitioned by one of {keys} and nothing else")
+    partition = partitioning.partition_field.name
+    incoming = stored_rows(table, rows)
+    # One value per partition: no more than the catalog itself has to hold.
+    touched = [row[0] for row in incoming.select(partition).distinct().collect()]
+    if None in touched:
+        raise TableError(f"Rows without a {partitioning.column} cannot be merged")
+    if touched:
+        stored = table.scan().where(F.col(partition).isin(touched))
+        switch_partitions(table, latest_per_key(stored.unionByName(incoming), keys, recency), touched)
+
+
+def switch_partitions(table: Table, stored: DataFrame, partitions: Sequence[int | str]) -> None:
+    """Make the rows the new content of the listed partitions, each of which switches atomically."""
+    spark, column = table.spark, table.layout.partitioning.partition_field.name
+    version = f"{table.location()}/_versions/{uuid.uuid4().hex}"
+    arrange(stored, table.layout).write.partitionBy(column).parquet(version)
+    name = quoted(table.name)
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    additions, bound = [], {}
+    for number, value in enumerate(partitions):
+        folder = f"{column}={value}"
+        partition = f"PARTITION ({quoted(column)} = :value_{number})"
+        values = {f"value_{number}": value, f"folder_{number}": f"{version}/{folder}"}
+        if folder in known:
+            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION :folder_{number}", values)
+        else:
+            additions.append(f"{partition} LOCATION :folder_{number}")
+            bound |= values
+    if additions:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}", bound)
