@@ -79,8 +79,9 @@ def format_in_zone(
     time: Column | str, zone: str = DEFAULT_ZONE, pattern: str = ZONED_FORMAT
 ) -> Column:
     """An instant as text, with the abbreviation and offset that ``zone`` has at that instant."""
-    # The CSV writer is the formatter that takes a zone. With quoting off it adds nothing else.
-    return F.to_csv(F.struct(time), {"timeZone": zone, "timestampFormat": pattern, "quote": ""})
+    # The CSV writer is the formatter that takes a zone. These options keep it from adding quotes.
+    unquoted = {"sep": "\N{INFORMATION SEPARATOR ONE}", "quote": ""}
+    return F.to_csv(F.struct(time), {"timeZone": zone, "timestampFormat": pattern, **unquoted})
 
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:

@@ -1,13 +1,15 @@
 """PageRank on an undirected graph, as in Mihalcea and Tarau, "TextRank" (2004)."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import ShardedRows
 from tallyhouse.workspace import Workspace
 
 # Scores are written out this often, which bounds the plan and the work that a lost executor costs.
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 2
 
 
 def rank_by_neighbours(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -24,17 +26,32 @@ def rank_by_neighbours(links: DataFrame, iterations: int = 10, damping: float =
         .select(F.least(one, other).alias("node"), F.greatest(one, other).alias("neighbour"))
         .distinct()
     )
-    edges = pairs.union(pairs.select("neighbour", "node"))
-    sharded_edges = ShardedRows.of(edges, "node")
+    both_ways = pairs.union(pairs.select("neighbour", "node"))
     degree = F.count("*").alias("degree")
-    scores = edges.groupBy("node").agg(degree, F.lit(1.0).alias("score"))
+    nodes = workspace.materialize(both_ways.groupBy("node").agg(degree))
+
+    # The iterations join and shuffle 64-bit ids, which is much cheaper than the nodes themselves.
+    salt = next(salt for salt in count() if _has_unique_ids(nodes, salt))
+    nodes = nodes.withColumn("id", _id("node", salt))
+    numbered = both_ways.select(_id("node", salt).alias("id"), _id("neighbour", salt).alias("to"))
+    edges = ShardedRows.of(numbered, "id").stored(workspace)
+    scores = nodes.select("id", "degree", F.lit(1.0).alias("score"))
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             scores = workspace.materialize(scores)
-        shares = scores.select("node", (F.col("score") / F.col("degree")).alias("share"))
+        shares = scores.select("id", (F.col("score") / F.col("degree")).alias("share"))
+        # Hashing the evenly spread shares spares the edges a sort in every iteration.
         scores = (
-            sharded_edges.join(shares)
-            .groupBy(F.col("neighbour").alias("node"))
+            edges.join(shares.hint("shuffle_hash"))
+            .groupBy(F.col("to").alias("id"))
             .agg(degree, (1 - damping + damping * F.sum("share")).alias("score"))
         )
-    return scores
+    return nodes.join(scores.drop("degree"), "id").select("node", "degree", "score")
+
+
+def _id(node: str, salt: int) -> Column:
+    return F.xxhash64(F.lit(salt), node)
+
+
+def _has_unique_ids(nodes: DataFrame, salt: int) -> bool:
+    return nodes.groupBy(_id("node", salt)).count().where(F.col("count") > 1).isEmpty()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import look_up
 from tallyhouse.workspace import Workspace
 
-# Arrow batches that a task contracts at a time: a million edges at Spark's default batch size.
+# Arrow batches that a task holds at a time: a million edges at Spark's default batch size.
 BATCHES_IN_MEMORY = 100
 
 

@@ -1,15 +1,19 @@
 """Joins that treat null as a key, and joins that stay balanced when some keys are very busy."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.parallelism import core_count, estimated_bytes
+from tallyhouse.workspace import Workspace, unique_name
+
 # A key outside the busiest thousand has less than a thousandth of the rows.
 MOST_BUSY_KEYS = 1000
 ROWS_PER_SHARD = 100_000
 MOST_SHARDS = 10_000
+BYTES_PER_BUCKET = 64 * 1024 * 1024
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
@@ -55,11 +59,21 @@ class ShardedRows:
         shard = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), shard_count)
         return cls(rows.withColumn("_shard", shard), key, shard_count)
 
+    def stored(self, workspace: Workspace) -> "ShardedRows":
+        """The same rows as a bucketed table, which any number of joins read without a shuffle."""
+        spark, name = workspace.spark, workspace.table(unique_name("sharded"))
+        keys = [self.key] if self.shard_count is None else [self.key, "_shard"]
+        buckets = max(core_count(spark), estimated_bytes(self.rows) // BYTES_PER_BUCKET)
+        buckets = min(buckets, MOST_SHARDS)
+        self.rows.repartition(buckets, *keys).write.bucketBy(buckets, keys).saveAsTable(name)
+        return replace(self, rows=spark.table(name))
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join with ``facts``, which has at most one row per key."""
         if self.shard_count is None:
             return self.rows.join(facts, self.key, how)
-        per_shard = facts.withColumn("_shard", F.explode(F.sequence(F.lit(0), self.shard_count - 1)))
+        shards = F.sequence(F.lit(0), self.shard_count - 1)
+        per_shard = facts.withColumn("_shard", F.explode(shards))
         return self.rows.join(per_shard, [self.key, "_shard"], how).drop("_shard")
 
 

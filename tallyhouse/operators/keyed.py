@@ -27,7 +27,8 @@ def total_per_key(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 def mean_per_key(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key with ``n``, its number of non-null integers, and their ``mean``, or 0.0."""
-    return rows.groupBy(*keys).agg(F.count(value).alias("n"), exact_mean(F.col(value)).alias("mean"))
+    mean = exact_mean(F.col(value))
+    return rows.groupBy(*keys).agg(F.count(value).alias("n"), mean.alias("mean"))
 
 
 def mean_of_all(rows: DataFrame, value: str, *, with_default: bool = True) -> DataFrame:
@@ -37,7 +38,7 @@ def mean_of_all(rows: DataFrame, value: str, *, with_default: bool = True) -> Da
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, place: str = "place"
 ) -> DataFrame:
     """The first ``limit`` rows of each key, with their ``place`` from 1.
 
@@ -45,17 +46,25 @@ def top_per_key(
     """
 
     def first_rows(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return candidates.withColumn("place", place).where(F.col("place") <= limit)
+        number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(place, number).where(F.col(place) <= limit)
 
     # Up to this threshold, Spark itself cuts each task's rows to the limit before the shuffle.
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit > threshold:
         by_task = rows.withColumn("_task", F.spark_partition_id())
-        rows = first_rows(by_task, [*keys, "_task"]).drop("_task", "place")
+        rows = first_rows(by_task, [*keys, "_task"]).drop("_task", place)
     return first_rows(rows, keys)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The whole row of each key that is greatest in the ``recency`` columns."""
-    return top_per_key(rows, keys, [F.desc(name) for name in recency], 1).drop("place")
+    return top_per_key(rows, keys, [F.desc(name) for name in recency], 1, "_place").drop("_place")
+
+
+def one_per_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row of each key, for keys whose rows are copies.
+
+    On wide rows that are mostly unique this beats ``dropDuplicates``, and it leaves them sorted.
+    """
+    return latest_per_key(rows, keys, keys)

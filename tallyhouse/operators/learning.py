@@ -1,63 +1,73 @@
-"""Small models learned from large tables with Spark ML, and applied as column expressions."""
+"""Small models learned from large tables with Spark ML, and applied as column expressions.
+
+The regressions want non-null features that take few different values, such as flags and whole
+degrees. Rows with equal features are reduced to one weighted cell, so the table is scanned once
+and the fitting iterates over the cells only.
+"""
 
-import math
 from collections.abc import Mapping, Sequence
-from typing import Literal
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.workspace import Workspace
+
 # Just enough to keep weights finite when features are constant or separate the labels.
 RIDGE = 1e-4
 
 
-def fit_linear_model(
-    rows: DataFrame,
-    features: Mapping[str, Column],
-    label: Column,
-    family: Literal["gaussian", "binomial"],
-) -> Column:
-    """Fit a regression and return the expression that predicts a value or a probability.
-
-    Features must be non-null, of a size near 1, and should take few different values: rows with
-    equal features are reduced to one weighted cell, so the table is scanned once and the fitting
-    iterates over the cells only. Without rows the prediction is 0.
-    """
-    values = [feature.cast("double").alias(name) for name, feature in features.items()]
-    cells = (
-        rows.groupBy(*values)
-        .agg(F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight"))
-        .select(array_to_vector(F.array(*features)).alias("features"), "label", "weight")
-        .persist()
+def fit_value(rows: DataFrame, features: Mapping[str, Column], label: Column) -> Column:
+    """Fit a linear regression and return the expression that predicts the label; 0 without rows."""
+    cells = rows.groupBy(*_as_doubles(features)).agg(
+        F.avg(label).alias("label"), F.count("*").alias("count")
     )
-    try:
-        lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
-        if lowest is None or math.isclose(lowest, highest):
-            return F.lit(lowest or 0.0)
-        model = GeneralizedLinearRegression(
-            family=family, weightCol="weight", regParam=RIDGE, tol=1e-3
-        ).fit(cells)
-    finally:
-        cells.unpersist()
-    terms = (float(weight) * value for weight, value in zip(model.coefficients, values))
-    score = sum(terms, F.lit(model.intercept))
-    return 1 / (1 + F.exp(-score)) if family == "binomial" else score
+    return _fit_score(LinearRegression(weightCol="count", regParam=RIDGE), cells, features)
+
+
+def fit_probability(rows: DataFrame, features: Mapping[str, Column], flag: Column) -> Column:
+    """Fit a logistic regression and return the expression for the chance that the flag is true."""
+    cells = rows.groupBy(*_as_doubles(features), flag.cast("double").alias("label")).count()
+    regression = LogisticRegression(weightCol="count", regParam=RIDGE, maxIter=20)
+    return 1 / (1 + F.exp(-_fit_score(regression, cells, features)))
 
 
 def fit_clusters(points: DataFrame, columns: Sequence[str], count: int, seed: int = 1) -> Column:
     """Run k-means and return the expression for the number, from 0, of the nearest centre."""
-    if points.isEmpty():
+    point = F.array(*columns)
+    lowest, highest = points.agg(F.min(point), F.max(point)).first()
+    if lowest == highest:
+        # Spark's k-means fails unless there are two different points.
         return F.lit(0)
-    vectors = points.select(array_to_vector(F.array(*columns)).alias("features"))
+    vectors = points.select(array_to_vector(point).alias("features"))
     centres = KMeans(k=count, seed=seed, maxIter=50, tol=1e-2).fit(vectors).clusterCenters()
-    candidates = [
-        F.struct(
-            sum((F.col(name) - float(at)) ** 2 for name, at in zip(columns, centre)).alias("distance"),
-            F.lit(number).alias("number"),
+    distances = F.array(
+        *(
+            sum((F.col(name) - float(middle)) ** 2 for name, middle in zip(columns, centre))
+            for centre in sorted(centres, key=sum)
         )
-        for number, centre in enumerate(sorted(centres, key=sum))
-    ]
-    return F.array_min(F.array(*candidates))["number"]
+    )
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _fit_score(
+    regression: LinearRegression | LogisticRegression,
+    cells: DataFrame,
+    features: Mapping[str, Column],
+) -> Column:
+    """The fitted intercept plus the weighted sum of the features."""
+    with Workspace(cells.sparkSession) as workspace:
+        # A fixed order makes the floating-point sums, and so the model, repeatable.
+        cells = workspace.materialize(cells.sortWithinPartitions(*cells.columns))
+        if cells.isEmpty():
+            return F.lit(0.0)
+        model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
+    weighted = zip(model.coefficients, _as_doubles(features))
+    return sum((float(weight) * value for weight, value in weighted), F.lit(model.intercept))
+
+
+def _as_doubles(features: Mapping[str, Column]) -> list[Column]:
+    return [feature.cast("double").alias(name) for name, feature in features.items()]

@@ -17,4 +17,6 @@ def union_all(collections: Iterable[DataFrame]) -> DataFrame:
 
 def union_labelled(collections: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Like ``union_all``, with a first column that names each row's collection."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in collections.items())
+    return union_all(
+        rows.select(F.lit(name).alias(label), "*") for name, rows in collections.items()
+    )

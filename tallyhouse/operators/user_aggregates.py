@@ -8,7 +8,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice, repeat
+from itertools import chain, groupby, islice, repeat
 from operator import itemgetter
 from typing import Any, Generic, TypeVar
 
@@ -94,8 +94,8 @@ def _merge(
     conclude = aggregate.finish if finish else _stored
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        keyed = (
-            pair for batch in batches for pair in zip(_tuples(batch, keys), batch["_state"].to_pylist())
+        keyed = chain.from_iterable(
+            zip(_tuples(batch, keys), batch["_state"].to_pylist()) for batch in batches
         )
         for key, group in groupby(keyed, itemgetter(0)):
             state = reduce(aggregate.merge, (pickle.loads(stored) for _, stored in group))

@@ -24,7 +24,11 @@ def extract_words(
 
 
 def count_words(lines: DataFrame, text: str = "line", *, lower: bool = False) -> DataFrame:
-    """Each distinct ``word`` with ``n``, its occurrences. Use as ``lines.transform(count_words)``."""
+    """Each distinct ``word`` with ``n``, its occurrences; a step for ``lines.transform``."""
+    if lower and not lines.isStreaming:
+        # Lower-casing the vocabulary is cheaper than every occurrence, but a stream that updates
+        # its result can only aggregate once.
+        return ignore_case(count_words(lines, text))
     return count_per_key(extract_words(lines, text, lower=lower), "word")
 
 

@@ -44,8 +44,9 @@ def export_directory(directory: DataFrame, folder: str) -> None:
 def build_directory_pages(emails: DataFrame, phones: DataFrame, page_size: int = 100) -> DataFrame:
     """The directory with at most ``page_size`` items to a line, for names of any size."""
     pages = gather_pages(_keyed(contact_items(emails, phones)), page_size)
-    items = F.transform("values", lambda item: F.struct(item.alias("value"), F.lit(1).alias("copies")))
-    return describe_entries(pages.select(F.col("key").alias("name"), "page_no", items.alias("items")))
+    once = F.lit(1).alias("copies")
+    runs = F.transform("values", lambda item: F.struct(item.alias("value"), once))
+    return describe_entries(pages.select("key", "page_no", runs).toDF("name", "page_no", "items"))
 
 
 def describe_entries(entries: DataFrame) -> DataFrame:
@@ -59,9 +60,8 @@ def describe_entries(entries: DataFrame) -> DataFrame:
         return F.concat(F.lit("["), quoted, F.lit("]"))
 
     line = F.concat(shown(F.col("name")), F.lit(" : "), listed(EMAIL), F.lit(" - "), listed(PHONE))
-    return entries.withColumns(
-        {"n_emails": count_items(of_kind(EMAIL)), "n_phones": count_items(of_kind(PHONE)), "line": line}
-    ).drop("items")
+    counts = {"n_emails": count_items(of_kind(EMAIL)), "n_phones": count_items(of_kind(PHONE))}
+    return entries.withColumns({**counts, "line": line}).drop("items")
 
 
 def directory_table(spark: SparkSession, name: str) -> Changelog:

@@ -1,7 +1,6 @@
 """The dataflow job: text, contacts and marks in, twelve text outputs out."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import escape_line_ends
 from tallyhouse.operators import words
@@ -16,6 +15,7 @@ from tallyhouse.plans.text.exports import (
     SHORTEST_SMALL_WORD,
     count_line,
 )
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.json_lines import json_line
 from tallyhouse.sources.memory import from_rows
 from tallyhouse.sources.text_files import read_lines, read_outputs, write_outputs
@@ -30,6 +30,8 @@ def run_dataflow(
     whatever an earlier or interrupted run left in the output folder.
     """
     spark = marks.sparkSession
+    if Folder(spark, output_folder).encloses(Folder(spark, text_path)):
+        raise FileExistsError(f"Replacing {output_folder} would destroy the input")
     lines = read_lines(spark, text_path)
     occurrences = _word_occurrences(lines)
     summaries = {

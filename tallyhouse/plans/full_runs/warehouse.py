@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.keyed import one_per_key
 from tallyhouse.operators.unions import union_labelled
 from tallyhouse.parallelism import run_together, spread
 from tallyhouse.plans.datasets import load
@@ -13,7 +14,7 @@ from tallyhouse.plans.questions.reports import save_most_viewed
 from tallyhouse.plans.weather import loading
 from tallyhouse.sources.memory import from_rows
 from tallyhouse.sources.text_files import write_lines
-from tallyhouse.tables.catalog import create_database
+from tallyhouse.tables.catalog import create_database, quoted
 from tallyhouse.tables.copies import copy_tables
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.layout import Layout
@@ -87,14 +88,14 @@ def run_warehouse(
     finally:
         if clean_up:
             staging.discard()
-            spark.sql("DROP DATABASE IF EXISTS IDENTIFIER(?) CASCADE", [database])
+            spark.sql(f"DROP DATABASE IF EXISTS {quoted(database)} CASCADE")
 
 
 def _build_weather(inputs: WarehouseInputs, database: str, staging_folder: str) -> None:
     spark, name = inputs.weather_inserts.sparkSession, f"{database}.weather"
     write_lines(spread(inputs.weather_json_lines.select("line")), staging_folder)
     weather = loading.load_json_files(spark, staging_folder, name, "json").table
-    store_load(weather, inputs.weather_inserts.dropDuplicates(["row_id"]), "inserts")
+    store_load(weather, one_per_key(inputs.weather_inserts, "row_id"), "inserts")
 
     def copy(sources: list[str], destination: str) -> None:
         report = copy_tables(spark, sources, destination, mode="overwrite", missing_ok=False)

@@ -132,7 +132,7 @@ def best_students(
 def profile_students(
     marks: DataFrame, subjects: Sequence[str] = SUBJECTS, profiles: int = 4
 ) -> DataFrame:
-    """The students who have marks in all subjects, with their means and a learned ``cluster_no``."""
+    """The students with marks in all subjects: their means and a learned ``cluster_no``."""
     means = {}
     for subject in subjects:
         mark = F.when(F.col("subject") == subject, F.col("mark"))

@@ -26,7 +26,8 @@ _at = datetime.fromisoformat
 def people_ingestion_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store people by ingestion hour, and list those with an unreadable birth date in a table."""
     run = Run(spark, data_dir)
-    save_as_table(storage.unreadable_people(run.rows("people_inserts")), run.table("unreadable_dob"))
+    unreadable = storage.unreadable_people(run.rows("people_inserts"))
+    save_as_table(unreadable, run.table("unreadable_dob"))
     return _stored(run).scan().select(PARTITION_TIME, *PERSON, ZONE_TIME)
 
 
@@ -39,7 +40,8 @@ def people_column_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_age_range_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store people by decade of age, with partitions for missing and out-of-range ages."""
-    return _stored(Run(spark, data_dir), storage.BY_AGE_RANGE).scan().select("age_partition", *PERSON)
+    table = _stored(Run(spark, data_dir), storage.BY_AGE_RANGE)
+    return table.scan().select("age_partition", *PERSON)
 
 
 def people_clustered_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,9 @@ def partition_time_filter_modes(spark: SparkSession, data_dir: str) -> DataFrame
     """Read the hourly table through each kind of bound on its partition time."""
     table = _stored(Run(spark, data_dir))
     modes = _filter_modes(
-        exact=_at("2024-10-27 01:00Z"), lower=_at("2024-03-31 01:00Z"), upper=_at("2024-10-26 09:00Z")
+        exact=_at("2024-10-27 01:00Z"),
+        lower=_at("2024-03-31 01:00Z"),
+        upper=_at("2024-10-26 09:00Z"),
     )
     reads = {name: read_ingested(table, bounds) for name, bounds in modes.items()}
     return union_labelled(reads, "filter_name").select("filter_name", PARTITION_TIME, *PERSON)

@@ -5,6 +5,7 @@ time. A ``dob`` that is not a real date written ``YYYY-MM-DD`` is stored as null
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ CLOCK = "received_at"
 AGE_THEN_BIRTH = ("age", "dob")
 
 BY_INGESTION_HOUR = Layout(IngestionHours(), require_filter=True)
-BY_INGESTION_HOUR_AND_BATCH = Layout(IngestionHours(), require_filter=True, by_load=True)
-BY_INGESTION_HOUR_CLUSTERED = Layout(IngestionHours(), require_filter=True, cluster_by=AGE_THEN_BIRTH)
+BY_INGESTION_HOUR_AND_BATCH = replace(BY_INGESTION_HOUR, by_load=True)
+BY_INGESTION_HOUR_CLUSTERED = replace(BY_INGESTION_HOUR, cluster_by=AGE_THEN_BIRTH)
 BY_AGE_RANGE = Layout(IntegerRanges("age", start=0, end=100, width=10))
 CLUSTERED = Layout(cluster_by=AGE_THEN_BIRTH)
 

@@ -20,9 +20,8 @@ POPULAR_QUESTIONS = """
     WHERE contains(tags, 'l''ombrel') AND view_count >= 100"""
 
 MOST_VIEWED_PER_TAG = f"""
-    SELECT tag,
-           row_number() OVER (PARTITION BY tag ORDER BY view_count DESC NULLS LAST, id)::INT AS place,
-           id, {_URL}, view_count
+    SELECT tag, row_number() OVER by_views::INT AS place, id, {_URL}, view_count
     FROM (SELECT DISTINCT unnest(string_split(tags, '|')) AS tag, id, view_count FROM questions)
     WHERE tag <> ''
+    WINDOW by_views AS (PARTITION BY tag ORDER BY view_count DESC NULLS LAST, id)
     QUALIFY place <= 10"""

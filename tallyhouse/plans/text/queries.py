@@ -100,7 +100,11 @@ def user_row_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each non-empty line, through a Python predicate and a Python mapping function."""
     kept = filter_rows(_lines(spark, data_dir), line_functions.has_characters, ["line"])
     return map_rows(
-        kept, line_functions.describe_line, ["line"], line_functions.LINE_DESCRIPTION, keep=["line_id"]
+        kept,
+        line_functions.describe_line,
+        ["line"],
+        line_functions.LINE_DESCRIPTION,
+        keep=["line_id"],
     )
 
 

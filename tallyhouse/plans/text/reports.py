@@ -15,7 +15,8 @@ from tallyhouse.operators.words import count_words, extract_words, neighbouring_
 
 def most_frequent_words(lines: DataFrame, limit: int = 10) -> DataFrame:
     """The most frequent lower-cased words of each ``file_name``; ties go by code point."""
-    counts = count_per_key(extract_words(lines, lower=True, keep=["file_name"]), "file_name", "word")
+    found = extract_words(lines, lower=True, keep=["file_name"])
+    counts = count_per_key(found, "file_name", "word")
     leaders = top_per_key(counts, ["file_name"], [F.desc("n"), F.asc("word")], limit)
     return leaders.select("file_name", "place", "word", "n")
 

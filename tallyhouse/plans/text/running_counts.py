@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keyed import one_per_key
 from tallyhouse.operators.words import count_words
 from tallyhouse.tables.catalog import Table, create_table
 from tallyhouse.tables.changelog import Changelog, step_name
@@ -37,22 +38,20 @@ class WordCountStore:
     def start_from(self, lines: DataFrame) -> None:
         """Fill a new store from a corpus. A store that already has counts is left as it is."""
         if self.counts.next_step() == 0:
-            self._commit(0, count_words(lines, lower=True), lines.sparkSession.range(0))
+            self._commit(0, count_words(lines, lower=True), self.ledger.rows().limit(0))
 
     def add_files(self, files: DataFrame) -> None:
         """Add the words in the ``content`` of each ``file_id`` that has not been counted yet."""
         step = self.counts.next_step()
-        new = files.join(self.counted_files(), "file_id", "left_anti").dropDuplicates(["file_id"])
+        new = one_per_key(files.join(self.counted_files(), "file_id", "left_anti"), "file_id")
         merged = self.counts.current().unionByName(count_words(new, "content", lower=True))
         self._commit(step, merged.groupBy("word").agg(F.sum("n").alias("n")), new.select("file_id"))
 
     def counted_files(self) -> DataFrame:
         """The ``file_id`` of every file that the current counts include."""
         committed = F.col(LOAD_ID) < step_name(self.counts.next_step())
-        return self.ledger.scan().where(committed).select("file_id").dropna()
+        return self.ledger.scan().where(committed).select("file_id")
 
     def _commit(self, step: int, counts: DataFrame, file_ids: DataFrame) -> None:
-        # A null entry makes even a step without files overwrite what a stopped attempt noted.
-        placeholder = file_ids.sparkSession.range(1).select(F.lit(None).cast("long"))
-        store_load(self.ledger, file_ids.union(placeholder).toDF("file_id"), step_name(step))
+        store_load(self.ledger, file_ids, step_name(step))
         self.counts.record_snapshot(step, counts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import calendar_date
 from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.parallelism import run_together
 from tallyhouse.plans.datasets import WEATHER_COLUMNS
 from tallyhouse.tables.catalog import Table, create_table
 from tallyhouse.tables.layout import Days, Layout
@@ -43,9 +44,13 @@ def merge_corrections(delivery: DataFrame, name: str, days_per_partition: int =
     spark = delivery.sparkSession
     layout = Layout(Days("reading_date", days_per_partition))
     table = create_table(spark, name, CURRENT_COLUMNS, layout)
+    quarantine = create_table(spark, f"{name}_quarantine", SENT_COLUMNS)
     usable, unusable = split_usable(delivery)
-    append_new_rows(create_table(spark, f"{name}_quarantine", SENT_COLUMNS), unusable, "row_id")
-    merge_latest(table, usable, STATION_DAY, RECENCY)
+    run_together(
+        spark,
+        lambda: append_new_rows(quarantine, unusable, "row_id"),
+        lambda: merge_latest(table, usable, STATION_DAY, RECENCY),
+    )
     return table
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
-from tallyhouse.operators.learning import fit_linear_model
+from tallyhouse.operators.learning import fit_probability, fit_value
 from tallyhouse.plans.weather.current import known_temperature
 from tallyhouse.workspace import Workspace
 
+MODEL_INPUTS = ("station_number", "max_temperature", "known_min", "rain", "snow")
 HELD_OUT_DAY_STEP = 5
 # A station's own offset gets half weight once it has this many training readings.
 STATION_PRIOR_READINGS = 3
@@ -36,7 +37,7 @@ def estimate_minimums(inserts: DataFrame) -> DataFrame:
         "maybe_snow": ~is_wet & F.isnull("snow"),
         "warmth": F.rint("max_temperature") / 100,
     }
-    usual_spread = fit_linear_model(train, features, spread, "gaussian")
+    usual_spread = fit_value(train, features, spread)
     offsets = train.groupBy("station_number").agg(
         (F.sum(spread - usual_spread) / (F.count("*") + STATION_PRIOR_READINGS)).alias("offset")
     )
@@ -59,12 +60,12 @@ def estimate_snow(inserts: DataFrame) -> DataFrame:
         "rain": _is_true("rain"),
         "maybe_rain": F.isnull("rain"),
         "spread_unknown": no_rain & spread.isNull(),
-        "spread": F.when(no_rain & spread.isNotNull(), _ramp(spread, 0, WIDEST_SPREAD)).otherwise(0),
+        "spread": _ramp(F.when(no_rain, spread), 0, WIDEST_SPREAD),
     }
     for low, high in zip(SNOW_TEMPERATURE_KNOTS, SNOW_TEMPERATURE_KNOTS[1:]):
         features[f"warmer_than_{low}"] = _ramp(maximum, low, high)
     train = readings.where(F.col("subset") == "train")
-    probability = fit_linear_model(train, features, F.col("snow"), "binomial")
+    probability = fit_probability(train, features, F.col("snow"))
     return readings.select("row_id", "subset", "snow", probability.alias("snow_probability"))
 
 
@@ -78,8 +79,7 @@ def _prepare(inserts: DataFrame, wanted: str) -> DataFrame:
     return Workspace(inserts.sparkSession).materialize(
         inserts.where(known_temperature("max_temperature").isNotNull())
         .withColumn("known_min", known_temperature("min_temperature"))
-        .withColumn("subset", subset)
-        .select("row_id", "subset", "station_number", "max_temperature", "known_min", "rain", "snow")
+        .select("row_id", subset.alias("subset"), *MODEL_INPUTS)
         .distinct()
     )
 
@@ -89,5 +89,5 @@ def _is_true(flag: str) -> Column:
 
 
 def _ramp(value: Column, low: float, high: float) -> Column:
-    """0 up to ``low``, 1 from ``high`` on, and a straight line in between."""
+    """0 for null and up to ``low``, 1 from ``high`` on, and a straight line in between."""
     return (F.least(F.greatest(value, F.lit(low)), F.lit(high)) - low) / (high - low)

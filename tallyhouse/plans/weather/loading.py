@@ -6,9 +6,10 @@ Every job creates its tables if they are missing and returns them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keyed import one_per_key
 from tallyhouse.plans.datasets import ADDRESSES_COLUMN, WEATHER_COLUMNS
 from tallyhouse.sources.csv_lines import read_csv_lines
-from tallyhouse.sources.json_lines import check_json_lines, read_json_lines
+from tallyhouse.sources.json_lines import check_json_lines, read_json_lines, write_json_lines
 from tallyhouse.tables.catalog import Table, create_table, open_table
 from tallyhouse.tables.layout import BY_LOAD
 from tallyhouse.tables.loads import LoadTarget, load_whole_files
@@ -33,12 +34,22 @@ def insert_by_row_id(readings: DataFrame, name: str, schema: str = IDENTIFIED_CO
     return table
 
 
-def load_json_files(
-    spark: SparkSession, path: str, name: str, load_id: str, schema: str = WEATHER_COLUMNS
-) -> LoadTarget:
+def load_json_files(spark: SparkSession, path: str, name: str, load_id: str) -> LoadTarget:
     """Load newline-delimited JSON files as one repeatable load, quarantining bad lines."""
-    target = LoadTarget.create(spark, name, schema)
-    target.load(read_json_lines(spark, path, schema), "json", load_id)
+    target = LoadTarget.create(spark, name, WEATHER_COLUMNS)
+    target.load(read_json_lines(spark, path, WEATHER_COLUMNS), "json", load_id)
+    return target
+
+
+def export_nested(readings: DataFrame, folder: str) -> None:
+    """Write each ``row_id`` once as a line of JSON, with its addresses and quoted integers."""
+    write_json_lines(one_per_key(readings, "row_id"), folder, quote_integers=True)
+
+
+def load_nested_export(spark: SparkSession, path: str, name: str, load_id: str) -> LoadTarget:
+    """Load what ``export_nested`` wrote, without loss."""
+    target = LoadTarget.create(spark, name, NESTED_COLUMNS)
+    target.load(read_json_lines(spark, path, NESTED_COLUMNS, non_finite=True), "json", load_id)
     return target
 
 
@@ -52,7 +63,8 @@ def load_csv_files(spark: SparkSession, path: str, name: str, load_id: str) -> L
 def load_clean_json_files(lines: DataFrame, name: str) -> DataFrame:
     """Load each ``file_name`` completely or not at all, and report every file's outcome."""
     table = create_table(lines.sparkSession, name, f"file_name string, {WEATHER_COLUMNS}", BY_LOAD)
-    return load_whole_files(table, check_json_lines(lines.select("file_name", "line"), WEATHER_COLUMNS))
+    checked = check_json_lines(lines.select("file_name", "line"), WEATHER_COLUMNS)
+    return load_whole_files(table, checked)
 
 
 def consolidate_sources(
@@ -64,7 +76,7 @@ def consolidate_sources(
     """
     spark = inserts.sparkSession
     target = LoadTarget.create(spark, name, f"source string, {WEATHER_COLUMNS}")
-    unique = inserts.dropDuplicates(["row_id"]).withColumn("source", F.lit("inserts"))
+    unique = one_per_key(inserts, "row_id").withColumn("source", F.lit("inserts"))
     store_load(target.table, unique, f"{delivery}-inserts")
     target.load(read_json_lines(spark, json_path, WEATHER_COLUMNS), "json", f"{delivery}-json")
     target.load(read_csv_lines(spark, csv_path, WEATHER_COLUMNS), "csv", f"{delivery}-csv")

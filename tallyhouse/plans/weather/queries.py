@@ -6,7 +6,7 @@ from tallyhouse.parallelism import spread
 from tallyhouse.plans.datasets import WEATHER_COLUMNS, Run, half_years, load
 from tallyhouse.plans.weather import current, estimates, loading, reports, streams
 from tallyhouse.sources.csv_lines import check_csv_lines
-from tallyhouse.sources.json_lines import check_json_lines, write_json_lines
+from tallyhouse.sources.json_lines import check_json_lines
 from tallyhouse.tables.copies import copy_tables
 from tallyhouse.tables.loads import LoadTarget
 from tallyhouse.tables.writes import save_as_table
@@ -46,7 +46,8 @@ def weather_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_json_load_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the JSON files that have no bad line, and report on each file."""
     run = Run(spark, data_dir)
-    return loading.load_clean_json_files(spread(run.rows("weather_json_lines")), run.table("weather"))
+    lines = spread(run.rows("weather_json_lines"))
+    return loading.load_clean_json_files(lines, run.table("weather"))
 
 
 def weather_sources_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +92,8 @@ def weather_addresses_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_nested_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the nested readings as JSON with quoted integers, and load them into a table."""
     run = Run(spark, data_dir)
-    readings = run.rows("weather_addresses").dropDuplicates(["row_id"])
-    write_json_lines(readings, run.path("export"), quote_integers=True)
-    target = loading.load_json_files(
-        spark, run.path("export"), run.table("weather"), "export", loading.NESTED_COLUMNS
-    )
+    loading.export_nested(run.rows("weather_addresses"), run.path("export"))
+    target = loading.load_nested_export(spark, run.path("export"), run.table("weather"), "export")
     return reports.describe_addresses(target.table.rows())
 
 

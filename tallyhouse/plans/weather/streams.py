@@ -17,7 +17,8 @@ from tallyhouse.tables.writes import append_new_rows
 
 def unique_readings_table(spark: SparkSession, name: str, days_per_partition: int = 28) -> Table:
     """The target of ``start_unique_inserts``, partitioned by when rows were first sent."""
-    return create_table(spark, name, SENT_COLUMNS, Layout(Hours("sent_at", 24 * days_per_partition)))
+    layout = Layout(Hours("sent_at", width=24 * days_per_partition))
+    return create_table(spark, name, SENT_COLUMNS, layout)
 
 
 def start_unique_inserts(inserts: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
@@ -25,7 +26,11 @@ def start_unique_inserts(inserts: DataFrame, table: Table, schedule: Schedule) -
 
     The table itself is the memory, so the stream holds no state and a repeated batch adds nothing.
     """
-    return for_each_batch(inserts, lambda batch: append_new_rows(table, batch.rows, "row_id"), schedule)
+
+    def insert(batch: Batch) -> None:
+        append_new_rows(table, batch.rows, "row_id")
+
+    return for_each_batch(inserts, insert, schedule)
 
 
 def recent_readings_table(spark: SparkSession, name: str) -> Table:

@@ -5,7 +5,7 @@ Results are the same in any session; these settings only make the jobs cheaper.
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -29,9 +29,6 @@ def build_session(
     conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if not (given.contains(name) or conf.contains(name)):
-            spark.conf.set(name, value)
-    return spark
+    given = SparkContext.getOrCreate(conf).getConf()
+    missing = {name: v for name, v in RECOMMENDED_SETTINGS.items() if not given.contains(name)}
+    return SparkSession.builder.config(map={**missing, **(settings or {})}).getOrCreate()

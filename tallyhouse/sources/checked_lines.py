@@ -4,36 +4,45 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 LINE, RECORD, PROBLEM = "line", "record", "problem"
 
 
 @dataclass(frozen=True)
 class CheckedLines:
-    """Each line's typed ``record``, or else its ``problem`` and raw ``line``.
+    """One row per line, with the input's other columns, such as a file name, carried along.
 
-    Other columns of the input, such as a file name, are carried along.
+    A valid line has its typed ``record``, a bad one its ``problem`` and raw ``line``, and a
+    skipped one none of these.
     """
 
     rows: DataFrame
 
     @classmethod
     def of(
-        cls, lines: DataFrame, carried: list[str], record: Column, problem: Column
+        cls, lines: DataFrame, carried: list[str], skip: Column, record: Column, problem: Column
     ) -> "CheckedLines":
         """Keep the raw text of bad lines only, so that the result is cheap to cache."""
-        checked = lines.select(*carried, LINE, record.alias(RECORD), problem.alias(PROBLEM))
-        return cls(checked.withColumn(LINE, F.when(F.col(PROBLEM).isNotNull(), F.col(LINE))))
+        is_bad = F.col(PROBLEM).isNotNull()
+        return cls(
+            lines.withColumn(PROBLEM, F.when(~skip, problem)).select(
+                *carried,
+                F.when(is_bad, F.col(LINE)).alias(LINE),
+                F.when(~is_bad & ~skip, record).alias(RECORD),
+                PROBLEM,
+            )
+        )
 
     @property
     def valid(self) -> DataFrame:
         """The carried columns and the declared columns of the valid lines."""
-        valid = self.rows.where(F.col(PROBLEM).isNull())
+        valid = self.rows.where(F.col(RECORD).isNotNull())
         return valid.select(*carried_columns(self.rows), f"{RECORD}.*")
 
     @property
     def bad(self) -> DataFrame:
-        """The carried columns, ``line`` and ``problem`` of the other lines."""
+        """The carried columns, ``line`` and ``problem`` of the bad lines."""
         return self.rows.where(F.col(PROBLEM).isNotNull()).drop(RECORD)
 
 
@@ -42,9 +51,14 @@ def carried_columns(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name not in (LINE, RECORD, PROBLEM)]
 
 
-def without_blank_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold something other than spaces."""
-    return lines.where(F.trim(LINE) != "")
+def is_blank() -> Column:
+    """Whether a line is empty or holds only spaces."""
+    return F.trim(LINE) == ""
+
+
+def wrong_type(name: str, data_type: DataType) -> str:
+    """The problem of a line in which a field does not fit its type."""
+    return f"{name} is not a {data_type.simpleString()}"
 
 
 def computed_once(value: Column) -> Column:

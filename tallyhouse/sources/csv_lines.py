@@ -8,20 +8,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.parsing import has_form, is_unreadable, parse_value
+from tallyhouse.functions.parsing import (
+    INTEGER_FORM,
+    NUMBER_FORM,
+    has_form,
+    is_unreadable,
+    parse_value,
+)
 from tallyhouse.schemas import as_struct
 from tallyhouse.sources.checked_lines import (
     LINE,
     CheckedLines,
     carried_columns,
     computed_once,
-    without_blank_lines,
+    is_blank,
+    wrong_type,
 )
 from tallyhouse.sources.text_files import read_lines
 
 # A field is either in double quotes, with its own quotes doubled, or free of quotes and commas.
-FIELD_FORM = r'(?:(?:"[^"]*+")++|[^",]*+)'
-STANDARD_CSV = {"escape": '"', "comment": "\n"}
+ANY_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+# The types that Spark's reader converts correctly once their text is known to have this form.
+READER_FORMS = {
+    T.IntegerType(): INTEGER_FORM,
+    T.LongType(): INTEGER_FORM,
+    T.DoubleType(): NUMBER_FORM,
+    T.BooleanType(): "(?i:true|false)",
+}
+STANDARD_CSV = {"escape": '"', "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def read_csv_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> CheckedLines:
@@ -35,30 +49,41 @@ def check_csv_lines(lines: DataFrame, schema: T.StructType | str) -> CheckedLine
     An empty field is null, booleans may be in any case, and nothing is trimmed.
     """
     schema = as_struct(schema)
-    line = F.col(LINE)
-    is_well_formed = has_form(line, ",".join([FIELD_FORM] * len(schema)))
-    all_text = ", ".join(f"`{name}` string" for name in schema.names)
-    split = (
-        without_blank_lines(lines)
-        .where(line != ",".join(schema.names))
-        .withColumn(
-            "_texts", computed_once(F.when(is_well_formed, F.from_csv(line, all_text, STANDARD_CSV)))
-        )
+    line, fields = F.col(LINE), F.col("_fields")
+    as_text = [field for field in schema if field.dataType not in READER_FORMS]
+    reader_schema = T.StructType(
+        [T.StructField(f.name, T.StringType()) if f in as_text else f for f in schema]
+    ).add("_corrupt", T.StringType())
+    read = F.when(
+        has_form(line, ",".join(map(_field_form, schema))),
+        F.from_csv(line, reader_schema.toDDL(), STANDARD_CSV),
+    )
+    values = {name: fields[name] for name in schema.names}
+    problem = F.when(fields.isNull(), _form_problem(line, schema))
+    problem = problem.when(fields["_corrupt"].isNotNull(), "an integer is out of range")
+    for field in as_text:
+        text = F.nullif(fields[field.name], F.lit(""))
+        value = values[field.name] = parse_value(text, field.dataType)
+        problem = problem.when(is_unreadable(text, value), wrong_type(field.name, field.dataType))
+    return CheckedLines.of(
+        lines.withColumn("_fields", computed_once(read)),
+        carried_columns(lines),
+        skip=is_blank() | (line == ",".join(schema.names)),
+        record=F.struct(*(value.alias(name) for name, value in values.items())),
+        problem=problem,
     )
-    texts = {name: F.nullif(F.col("_texts")[name], F.lit("")) for name in schema.names}
-    values = [_parse_field(texts[f.name], f.dataType).alias(f.name) for f in schema]
-    converted = split.withColumn("_record", computed_once(F.struct(*values)))
-    record = F.col("_record")
-    problem = F.when(F.col("_texts").isNull(), f"not {len(schema)} comma-separated fields")
-    for field in schema:
-        problem = problem.when(
-            is_unreadable(texts[field.name], record[field.name]),
-            f"{field.name} is not a {field.dataType.simpleString()}",
-        )
-    return CheckedLines.of(converted, carried_columns(lines), record, problem)
 
 
-def _parse_field(text: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, T.BooleanType):
-        return F.when(has_form(text, "(?i)true|false"), text).try_cast(data_type)
-    return parse_value(text, data_type)
+def _field_form(field: T.StructField) -> str:
+    form = READER_FORMS.get(field.dataType)
+    return f'(?:"(?:{form})?"|(?:{form})?)' if form else ANY_FIELD
+
+
+def _form_problem(line: Column, schema: T.StructType) -> Column:
+    """What keeps a line from having the schema's form. Only bad lines pay for these tests."""
+    unchecked = [ANY_FIELD] * len(schema)
+    problem = F.when(~has_form(line, ",".join(unchecked)), f"not {len(schema)} CSV fields")
+    for position, field in enumerate(schema):
+        form = ",".join([*unchecked[:position], _field_form(field), *unchecked[position + 1 :]])
+        problem = problem.when(~has_form(line, form), wrong_type(field.name, field.dataType))
+    return problem

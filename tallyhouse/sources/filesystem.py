@@ -23,6 +23,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path.suffix(f"/{name}"))
 
+    def encloses(self, other: "Folder") -> bool:
+        """Whether the other path is this one or lies below it."""
+        return f"{other._full_path()}/".startswith(f"{self._full_path()}/")
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -37,3 +41,6 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._path)
         return lambda: self._files.delete(self._path, True)
+
+    def _full_path(self) -> str:
+        return self._files.makeQualified(self._path).toString().rstrip("/")

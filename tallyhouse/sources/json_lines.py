@@ -5,76 +5,87 @@ object of a line. Here every leaf is read as text and converted strictly, and a
 exactly one object.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.parsing import is_unreadable, parse_value
-from tallyhouse.functions.times import format_in_zone
 from tallyhouse.schemas import as_struct
 from tallyhouse.sources.checked_lines import (
     LINE,
     CheckedLines,
     carried_columns,
     computed_once,
-    without_blank_lines,
+    is_blank,
+    wrong_type,
 )
 from tallyhouse.sources.text_files import read_lines, write_lines
 
-STANDARD_JSON = {
+READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+WRITE_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+# JSON has no such numbers, so the writer spells them as these strings.
+NON_FINITE_NUMBERS = ["NaN", "Infinity", "-Infinity"]
 NOT_ONE_OBJECT = "not one JSON object of the declared shape"
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> CheckedLines:
+def read_json_lines(
+    spark: SparkSession, path: str, schema: T.StructType | str, *, non_finite: bool = False
+) -> CheckedLines:
     """Check the lines of the files at a path, keeping each line's ``file_name``."""
-    return check_json_lines(read_lines(spark, path, with_file_name=True), schema)
+    lines = read_lines(spark, path, with_file_name=True)
+    return check_json_lines(lines, schema, non_finite=non_finite)
 
 
-def check_json_lines(lines: DataFrame, schema: T.StructType | str) -> CheckedLines:
+def check_json_lines(
+    lines: DataFrame, schema: T.StructType | str, *, non_finite: bool = False
+) -> CheckedLines:
     """Read each ``line`` as one object of the schema, skipping blank lines.
 
     Values may be bare or quoted, and a missing one is null. Names are case-sensitive, and fields
-    outside the schema are ignored.
+    outside the schema are ignored. A text field takes any value, as its JSON if it is no string.
+    With ``non_finite``, a double may also be ``"NaN"`` or ``"Infinity"``, as in our own exports.
     """
+
+    def parse_leaf(text: Column, leaf_type: T.DataType) -> Column:
+        value = parse_value(text, leaf_type)
+        if non_finite and isinstance(leaf_type, T.DoubleType | T.FloatType):
+            return F.when(text.isin(NON_FINITE_NUMBERS), text.try_cast(leaf_type)).otherwise(value)
+        return value
+
     schema = as_struct(schema)
-    # The line is parsed as the middle of a list, between two seals that hold its hash. The list
-    # has three items and both seals only if the line is exactly one complete value.
-    seal = F.xxhash64(LINE).cast("string")
-    seal_item = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal_item, LINE, seal_item), F.lit("]}"))
-    item_type = _with_text_leaves(schema).add("_seal", T.StringType())
-    envelope = T.StructType().add("items", T.ArrayType(item_type)).add("corrupt", T.StringType())
-    parsed = without_blank_lines(lines).withColumn(
-        "_parsed", computed_once(F.from_json(sealed, envelope, STANDARD_JSON))
-    )
-    opening, texts, closing = (F.get("_parsed.items", position) for position in range(3))
-    is_one_object = (
-        F.col("_parsed.corrupt").isNull()
-        & (opening["_seal"] == seal)
-        & texts.isNotNull()
-        & (closing["_seal"] == seal)
+    texts, record = F.col("_texts"), F.col("_record")
+    return CheckedLines.of(
+        _with_object(lines, _with_text_leaves(schema), "_texts").withColumn(
+            "_record", computed_once(_map_leaves(texts, schema, parse_leaf))
+        ),
+        carried_columns(lines),
+        skip=is_blank(),
+        record=record,
+        problem=F.when(texts.isNull(), NOT_ONE_OBJECT).otherwise(_problem(texts, record, schema)),
     )
-    converted = parsed.withColumn("_record", computed_once(_convert(texts, schema)))
-    record = F.col("_record")
-    problem = F.when(is_one_object, _first_problem(texts, record, schema)).otherwise(NOT_ONE_OBJECT)
-    return CheckedLines.of(converted, carried_columns(lines), record, problem)
 
 
 def json_line(rows: DataFrame, *, quote_integers: bool = False) -> Column:
-    """Each row as one line of JSON that ``check_json_lines`` reads back without loss.
+    """Each row as one line of JSON, with its nulls, and with instants to the microsecond.
 
     Quoting protects 64-bit integers from consumers that hold every JSON number as a double.
     """
-    fields = [
-        _for_export(rows[field.name], field.dataType, quote_integers).alias(field.name)
-        for field in rows.schema
-    ]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+    def quote(leaf: Column, leaf_type: T.DataType) -> Column:
+        return leaf.cast("string") if isinstance(leaf_type, T.IntegralType) else leaf
+
+    row = F.struct(*rows.columns)
+    return F.to_json(_map_leaves(row, rows.schema, quote) if quote_integers else row, WRITE_OPTIONS)
 
 
 def write_json_lines(rows: DataFrame, folder: str, *, quote_integers: bool = False) -> None:
@@ -82,6 +93,25 @@ def write_json_lines(rows: DataFrame, folder: str, *, quote_integers: bool = Fal
     write_lines(rows, folder, json_line(rows, quote_integers=quote_integers))
 
 
+def _with_object(lines: DataFrame, shape: T.StructType, name: str) -> DataFrame:
+    """Add each line's object as a column, which is null unless the line is exactly one object.
+
+    The line is parsed as the middle of a list, between two seals that hold its hash. The seals
+    come out as the first and the third item only if the line is one complete value.
+    """
+    seal = F.xxhash64(LINE).cast("string")
+    seal_item = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    items = F.concat_ws(",", seal_item, LINE, seal_item)
+    item_type = T.StructType([*shape, T.StructField("_seal", T.StringType())])
+    envelope = T.StructType().add("items", T.ArrayType(item_type)).add("corrupt", T.StringType())
+    parsed = F.from_json(F.concat(F.lit('{"items":['), items, F.lit("]}")), envelope, READ_OPTIONS)
+    opening, middle, closing = (F.get("_parsed.items", position) for position in range(3))
+    is_sealed = (opening["_seal"] == seal) & (closing["_seal"] == seal)
+    return lines.withColumn("_parsed", computed_once(parsed)).withColumn(
+        name, computed_once(F.when(is_sealed & F.isnull("_parsed.corrupt"), middle))
+    )
+
+
 def _with_text_leaves(data_type: T.DataType) -> T.DataType:
     match data_type:
         case T.StructType():
@@ -93,45 +123,33 @@ def _with_text_leaves(data_type: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def _map_leaves(value: Column, data_type: T.DataType, change) -> Column:
+def _map_leaves(
+    value: Column, data_type: T.DataType, change: Callable[[Column, T.DataType], Column]
+) -> Column:
     """Apply ``change(leaf, declared_type)`` throughout a value, keeping null records and lists."""
     match data_type:
         case T.StructType():
-            fields = [_map_leaves(value[f.name], f.dataType, change).alias(f.name) for f in data_type]
+            fields = (
+                _map_leaves(value[field.name], field.dataType, change).alias(field.name)
+                for field in data_type
+            )
             return F.when(value.isNotNull(), F.struct(*fields))
         case T.ArrayType():
             return F.transform(value, lambda item: _map_leaves(item, data_type.elementType, change))
     return change(value, data_type)
 
 
-def _convert(texts: Column, schema: T.StructType) -> Column:
-    return _map_leaves(texts, schema, parse_value)
-
-
-def _for_export(value: Column, data_type: T.DataType, quote_integers: bool) -> Column:
-    def spell(leaf: Column, leaf_type: T.DataType) -> Column:
-        if isinstance(leaf_type, T.TimestampType):
-            return format_in_zone(leaf, "UTC", INSTANT_FORMAT)
-        if quote_integers and isinstance(leaf_type, T.IntegralType):
-            return leaf.cast("string")
-        return leaf
-
-    return _map_leaves(value, data_type, spell)
-
-
-def _first_problem(texts: Column, value: Column, data_type: T.DataType, path: str = "") -> Column:
-    """Names the first leaf whose text gave no value; null if there is none."""
+def _problem(texts: Column, value: Column, data_type: T.DataType, path: str = "") -> Column:
+    """Names a leaf whose text gave no value; null if there is none."""
     match data_type:
         case T.StructType():
-            return F.coalesce(
-                *(
-                    _first_problem(texts[f.name], value[f.name], f.dataType, f"{path}.{f.name}")
-                    for f in data_type
-                )
+            problems = (
+                _problem(texts[f.name], value[f.name], f.dataType, f"{path}.{f.name}")
+                for f in data_type
             )
+            return F.coalesce(*problems)
         case T.ArrayType():
-            problems = F.zip_with(
-                texts, value, lambda t, v: _first_problem(t, v, data_type.elementType, path)
+            return F.array_min(
+                F.zip_with(texts, value, lambda t, v: _problem(t, v, data_type.elementType, path))
             )
-            return F.array_min(problems)
-    return F.when(is_unreadable(texts, value), f"{path[1:]} is not a {data_type.simpleString()}")
+    return F.when(is_unreadable(texts, value), wrong_type(path.removeprefix("."), data_type))

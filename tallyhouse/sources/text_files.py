@@ -63,8 +63,10 @@ def write_outputs(outputs: Outputs, folder: str, line: Column | str = "line") ->
 
 def read_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """The ``tag`` and ``line`` of all outputs that a batch or a stream wrote under a folder."""
-    files = spark.read.schema("value string, tag string").text(folder)
-    return files.select("tag", F.col("value").alias("line"))
+    files = spark.read.text(folder)
+    # If all outputs are empty there is no file from whose path Spark could learn of the tags.
+    tag = F.col("tag") if "tag" in files.columns else F.lit(None)
+    return files.select(tag.cast("string").alias("tag"), F.col("value").alias("line"))
 
 
 def _require_replaceable(spark: SparkSession, path: str) -> None:

@@ -24,7 +24,7 @@ def replay_lines(lines: DataFrame, folder: str, batches: int = BATCHES) -> Inbox
 
 
 def _in_enough_files(rows: DataFrame, batches: int) -> DataFrame:
-    return spread(rows, max(batches, core_count(rows.sparkSession)))
+    return spread(rows, batches * math.ceil(core_count(rows.sparkSession) / batches))
 
 
 def _inbox(rows: DataFrame, folder: str, batches: int) -> Inbox:

@@ -105,7 +105,8 @@ def append_to_outputs(
     ``read_outputs``, which follows that log and so ignores the files of failed attempts.
     """
     tagged = outputs.rows.select(F.col(outputs.tag_column).cast("string").alias("tag"), line)
-    return schedule.start(tagged.writeStream.format("text").partitionBy("tag").option("path", folder))
+    writer = tagged.writeStream.format("text").partitionBy("tag")
+    return schedule.start(writer.option("path", folder))
 
 
 def _claim(changelog: Changelog, stream_id: str) -> None:

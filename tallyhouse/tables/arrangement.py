@@ -1,5 +1,6 @@
 """Preparing rows for a write: the table's columns, divided among tasks as its layout needs."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -32,11 +33,11 @@ def stored_rows(
         values.append(floor_to_hour(ingested_at).alias(ZONE_TIME))
     stored = rows.select(*values)
     if partitioning:
-        source = ZONE_TIME if layout.stamps_ingestion_time else partitioning.column
-        stored = stored.withColumn(
-            partitioning.partition_field.name, partitioning.partition_of(F.col(source))
-        )
-    return stored.withColumn(LOAD_ID, F.lit(load_id)) if layout.by_load else stored
+        partition = partitioning.partition_of(F.col(partitioning.stored_column))
+        stored = stored.withColumn(partitioning.partition_field.name, partition)
+    if layout.by_load:
+        stored = stored.withColumn(LOAD_ID, F.lit(uuid.uuid4().hex if load_id is None else load_id))
+    return stored
 
 
 def arrange(stored: DataFrame, layout: Layout) -> DataFrame:

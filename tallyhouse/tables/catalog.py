@@ -2,8 +2,9 @@
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tallyhouse.tables.layout import PLAIN, Layout
 
 LAYOUT_PROPERTY = "tallyhouse.layout"
 
+# The value, as text, of each partition column.
+Partition = Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,15 +53,37 @@ class Table:
 
     def set_properties(self, values: Mapping[str, str]) -> None:
         """Change several properties in one atomic catalog update."""
-        pairs = ", ".join(f"{quoted(key)} = :value_{number}" for number, key in enumerate(values))
-        self.spark.sql(
-            f"ALTER TABLE {quoted(self.name)} SET TBLPROPERTIES ({pairs})",
-            {f"value_{number}": value for number, value in enumerate(values.values())},
-        )
+        self._alter(f"SET TBLPROPERTIES ({_assignments(values)})")
+
+    def partitions(self, matching: Partition | None = None) -> list[Partition]:
+        """The partitions that the catalog knows, or those with some of their values given."""
+        chosen = f"PARTITION ({_assignments(matching)})" if matching else ""
+        names = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)} {chosen}").collect()
+        return [dict(map(unquote, part.split("=")) for part in n.split("/")) for (n,) in names]
+
+    def point_partitions(self, folders: Iterable[tuple[Partition, str]]) -> None:
+        """Make each partition, new or not, read from a folder. Each switch is atomic."""
+        known = {frozenset(partition.items()) for partition in self.partitions()}
+        additions = []
+        for partition, folder in folders:
+            clause = f"PARTITION ({_assignments(partition)})"
+            if frozenset(partition.items()) in known:
+                self._alter(f"{clause} SET LOCATION {_literal(folder)}")
+            else:
+                additions.append(f"{clause} LOCATION {_literal(folder)}")
+        if additions:
+            self._alter(f"ADD {' '.join(additions)}")
+
+    def drop_partitions(self, partitions: Sequence[Partition]) -> None:
+        if partitions:
+            self._alter("DROP " + ", ".join(f"PARTITION ({_assignments(p)})" for p in partitions))
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {quoted(self.name)}")
 
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {quoted(self.name)} {change}")
+
 
 def quoted(name: str) -> str:
     """A dotted name of plain parts, such as ``database.table``, made safe to put into SQL."""
@@ -70,17 +96,14 @@ def create_database(
     spark: SparkSession, name: str, *, location: str | None = None, comment: str = ""
 ) -> None:
     """Create a database unless it exists; by default in Spark's warehouse folder."""
-    place = "LOCATION :location" if location else ""
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {quoted(name)} COMMENT :comment {place}",
-        {"comment": comment, "location": location},
-    )
+    place = f"LOCATION {_literal(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} COMMENT {_literal(comment)} {place}")
 
 
 def create_table(
     spark: SparkSession, name: str, schema: StructType | str, layout: Layout = PLAIN
 ) -> Table:
-    """Create a table unless it exists. An existing one keeps its rows, but must be the same kind."""
+    """Create a table unless it exists. An existing one keeps its rows, but must be alike."""
     schema = as_struct(schema).toNullable()
     layout.check(schema)
     if existing := find_table(spark, name):
@@ -92,16 +115,22 @@ def create_table(
     columns = StructType([*schema, *layout.added_fields]).toDDL()
     partition_columns = ", ".join(f"`{field.name}`" for field in layout.partition_fields)
     partitioned = f"PARTITIONED BY ({partition_columns})" if partition_columns else ""
-    # With this option an overwrite replaces only the partitions that it brings rows for.
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitioned}
-            TBLPROPERTIES ('{LAYOUT_PROPERTY}' = :layout)""",
-        {"layout": layout.to_json()},
+        f"""CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) USING parquet {partitioned}
+            TBLPROPERTIES ({_assignments({LAYOUT_PROPERTY: layout.to_json()})})"""
     )
     return Table(spark, name, schema, layout)
 
 
+def create_table_like(model: Table, name: str) -> Table:
+    """Create a table with another's columns, partitioning and layout, unless it exists."""
+    # This statement knows only the session's own catalog, and does not accept its name.
+    new, old = (quoted(n.removeprefix("spark_catalog.")) for n in (name, model.name))
+    recorded = _assignments({LAYOUT_PROPERTY: model.layout.to_json()})
+    model.spark.sql(f"CREATE TABLE IF NOT EXISTS {new} LIKE {old} TBLPROPERTIES ({recorded})")
+    return open_table(model.spark, name)
+
+
 def find_table(spark: SparkSession, name: str) -> Table | None:
     """The table of that name, or None. A table made by other tools has the plain layout."""
     if not spark.catalog.tableExists(name):
@@ -120,6 +149,15 @@ def open_table(spark: SparkSession, name: str) -> Table:
     raise TableNotFoundError(f"There is no table {name}")
 
 
+def _assignments(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} = {_literal(value)}" for name, value in values.items())
+
+
+def _literal(text: str) -> str:
+    """Text as a SQL string. The brace is escaped so that ``${...}`` is not taken for a variable."""
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
+
+
 def _describe(spark: SparkSession, name: str) -> dict:
     description = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} AS JSON")
     return json.loads(description.first()[0])

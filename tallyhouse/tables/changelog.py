@@ -82,5 +82,5 @@ class Changelog:
 
     def _position(self) -> tuple[int, int]:
         """The numbers of the latest snapshot and of the latest step."""
-        noted = self.table.properties()
-        return int(noted.get(SNAPSHOT_PROPERTY, NO_STEP)), int(noted.get(LAST_STEP_PROPERTY, NO_STEP))
+        noted = {SNAPSHOT_PROPERTY: NO_STEP, LAST_STEP_PROPERTY: NO_STEP} | self.table.properties()
+        return int(noted[SNAPSHOT_PROPERTY]), int(noted[LAST_STEP_PROPERTY])

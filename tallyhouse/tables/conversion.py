@@ -16,7 +16,7 @@ def convert(rows: DataFrame, schema: T.StructType) -> DataFrame:
     Writes are strict, so this is the step to put before them where a bad value should not cost
     its row. Other columns pass through.
     """
-    return rows.withColumns({field.name: _converted(rows, field) for field in _mistyped(rows, schema)})
+    return rows.withColumns({f.name: _converted(rows, f) for f in _mistyped(rows, schema)})
 
 
 def unreadable_rows(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -43,9 +43,8 @@ def declared_columns(
     for field in _mistyped(rows.select(*listed), schema):
         given, converted = rows[field.name], _converted(rows, field)
         complaint = F.lit(f"{field.name} is not a {field.dataType.simpleString()}: ")
-        values[field.name] = F.when(
-            is_unreadable(given, converted), F.raise_error(F.concat(complaint, given.cast("string")))
-        ).otherwise(converted)
+        failure = F.raise_error(F.concat(complaint, given.cast("string")))
+        values[field.name] = F.when(is_unreadable(given, converted), failure).otherwise(converted)
     return [values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in schema]
 
 

@@ -8,15 +8,23 @@ from typing import Literal, get_args
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.unions import union_all
 from tallyhouse.schemas import column_types
-from tallyhouse.tables.catalog import LAYOUT_PROPERTY, Table, find_table, open_table, quoted
-from tallyhouse.tables.errors import DestinationError, SchemaMismatchError, TableNotFoundError
-from tallyhouse.tables.writes import insert_stored, replace_stored
+from tallyhouse.tables.arrangement import arrange
+from tallyhouse.tables.catalog import Table, create_table_like, find_table
+from tallyhouse.tables.errors import (
+    DestinationError,
+    SchemaMismatchError,
+    TableError,
+    TableNotFoundError,
+)
+from tallyhouse.tables.writes import Replace, write_arranged
 
 Mode = Literal["empty", "append", "overwrite"]
 MOVE_PROPERTY = "tallyhouse.move"
+JOB_FAILURES = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -58,7 +66,11 @@ def copy_tables(
     target = _prepare_destination(found, destination)
     if mode == "empty":
         _require_empty(target)
-    return _write(found, target, replace=mode == "overwrite")
+    try:
+        _write(found, target, Replace.EVERYTHING if mode == "overwrite" else Replace.NOTHING)
+    except JOB_FAILURES as error:
+        return CopyReport(False, error)
+    return CopyReport(True)
 
 
 def move_tables(
@@ -75,30 +87,32 @@ def move_tables(
     any point, and changes nothing once the move is done.
     """
     found, missing = _find_sources(spark, sources)
-    earlier = find_table(spark, destination)
-    noted = json.loads(earlier.properties().get(MOVE_PROPERTY, "{}")) if earlier else {}
-    sizes = {source.name: source.scan().count() for source in found}
-    resumed = set(noted.get("sizes", ())) == {*sizes, *missing}
-    if missing:
-        # Some sources are gone. The rest may follow only if they are as they were when copied.
-        if not (resumed and noted["copied"] and sizes.items() <= noted["sizes"].items()):
-            return _without_sources(missing, missing_ok)
-        target = earlier
-    else:
-        target = _prepare_destination(found, destination)
-        if not (overwrite or resumed):
-            _require_empty(target)
-        _note_move(target, sizes=sizes, copied=False)
-        report = _write(found, target, replace=True)
-        if not report.succeeded:
-            return report
-        if target.scan().count() != sum(sizes[source.name] for source in found):
-            return CopyReport(True, RuntimeError("The sources changed while they were copied"))
-        _note_move(target, sizes=sizes, copied=True)
+    names = sorted([*(source.name for source in found), *missing])
+    target = find_table(spark, destination)
+    noted = json.loads(target.properties().get(MOVE_PROPERTY, "{}")) if target else {}
+    is_resumed = noted.get("sources") == names
+    copied = noted.get("copied") if is_resumed else None
+    if missing and not copied:
+        return _without_sources(missing, missing_ok)
+    try:
+        if not copied:
+            target = _prepare_destination(found, destination)
+            if not (overwrite or is_resumed):
+                _require_empty(target)
+            _note_move(target, sources=names)
+            copied = {source.name: _fingerprint(source) for source in found}
+            _write(found, target, Replace.EVERYTHING)
+            _note_move(target, sources=names, copied=copied)
+        changed = [source.name for source in found if _fingerprint(source) != copied[source.name]]
+    except JOB_FAILURES as error:
+        return CopyReport(False, error)
+    if changed:
+        _note_move(target)
+        return CopyReport(True, TableError(f"{changed} changed after the copy began and are kept"))
     for source in found:
         source.drop()
     _note_move(target)
-    return CopyReport(copied=not missing)
+    return CopyReport(True)
 
 
 def _find_sources(spark: SparkSession, names: str | Sequence[str]) -> tuple[list[Table], list[str]]:
@@ -118,12 +132,7 @@ def _prepare_destination(sources: list[Table], name: str) -> Table:
     model = sources[0]
     for source in sources[1:]:
         _require_alike(model, source)
-    model.spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {quoted(name)} LIKE {quoted(model.name)}
-            TBLPROPERTIES ('{LAYOUT_PROPERTY}' = :layout)""",
-        {"layout": model.layout.to_json()},
-    )
-    target = open_table(model.spark, name)
+    target = create_table_like(model, name)
     # Locations tell whether two names, however they are spelled, mean the same table.
     if target.location() in {source.location() for source in sources}:
         raise DestinationError(f"{name} is one of the sources")
@@ -141,13 +150,19 @@ def _require_empty(target: Table) -> None:
         raise DestinationError(f"{target.name} already holds rows")
 
 
-def _write(sources: list[Table], target: Table, *, replace: bool) -> CopyReport:
-    try:
-        stored = union_all(source.spark.table(source.name) for source in sources)
-        (replace_stored if replace else insert_stored)(target, stored)
-    except (PySparkException, Py4JJavaError) as error:
-        return CopyReport(False, error)
-    return CopyReport(True)
+def _write(sources: list[Table], target: Table, replace: Replace) -> None:
+    stored = union_all(source.spark.table(source.name) for source in sources)
+    # The sources' files are already divided by partition, so only clustering needs a shuffle.
+    if target.layout.cluster_by:
+        stored = arrange(stored, target.layout)
+    write_arranged(target, stored, replace)
+
+
+def _fingerprint(table: Table) -> int | None:
+    """A hash of the names of the files that hold the rows. Every write names its files anew."""
+    table.spark.catalog.refreshTable(table.name)
+    files = table.spark.table(table.name).select(F.input_file_name().alias("file")).distinct()
+    return files.agg(F.bit_xor(F.xxhash64("file"))).first()[0]
 
 
 def _note_move(target: Table, **progress: object) -> None:

@@ -31,6 +31,11 @@ class Partitioning(ABC):
     column: str
     column_type: ClassVar[type[T.DataType]]
 
+    @property
+    def stored_column(self) -> str:
+        """The column in the files from which the partition is derived."""
+        return self.column
+
     @property
     @abstractmethod
     def partition_field(self) -> T.StructField:
@@ -84,6 +89,7 @@ class IngestionHours(Hours):
     """
 
     column: str = PARTITION_TIME
+    stored_column = ZONE_TIME
 
 
 @dataclass(frozen=True)
@@ -136,7 +142,9 @@ class IntegerRanges(Partitioning):
         first = self.start if lower is None else max(lower, self.start)
         last = self.end - 1 if upper is None else min(upper, self.end - 1)
         names = [
-            str(end) for end in self._lower_ends if max(end, first) <= min(end + self.width - 1, last)
+            str(end)
+            for end in self._lower_ends
+            if max(end, first) <= min(end + self.width - 1, last)
         ]
         if (first, last) != (lower, upper):
             names.append(OUT_OF_RANGE)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.tables.arrangement import arrange, stored_rows
-from tallyhouse.tables.catalog import Table, quoted
+from tallyhouse.tables.catalog import Table
 from tallyhouse.tables.errors import TableError
 
 
@@ -34,27 +34,12 @@ def merge_latest(
     touched = [row[0] for row in incoming.select(partition).distinct().collect()]
     if None in touched:
         raise TableError(f"Rows without a {partitioning.column} cannot be merged")
-    if touched:
-        stored = table.scan().where(F.col(partition).isin(touched))
-        switch_partitions(table, latest_per_key(stored.unionByName(incoming), keys, recency), touched)
-
-
-def switch_partitions(table: Table, stored: DataFrame, partitions: Sequence[int | str]) -> None:
-    """Make the rows the new content of the listed partitions, each of which switches atomically."""
-    spark, column = table.spark, table.layout.partitioning.partition_field.name
+    if not touched:
+        return
+    stored = table.scan().where(F.col(partition).isin(touched))
+    merged = latest_per_key(stored.unionByName(incoming), keys, recency)
     version = f"{table.location()}/_versions/{uuid.uuid4().hex}"
-    arrange(stored, table.layout).write.partitionBy(column).parquet(version)
-    name = quoted(table.name)
-    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    additions, bound = [], {}
-    for number, value in enumerate(partitions):
-        folder = f"{column}={value}"
-        partition = f"PARTITION ({quoted(column)} = :value_{number})"
-        values = {f"value_{number}": value, f"folder_{number}": f"{version}/{folder}"}
-        if folder in known:
-            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION :folder_{number}", values)
-        else:
-            additions.append(f"{partition} LOCATION :folder_{number}")
-            bound |= values
-    if additions:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}", bound)
+    arrange(merged, table.layout).write.partitionBy(partition).parquet(version)
+    table.point_partitions(
+        ({partition: str(value)}, f"{version}/{partition}={value}") for value in touched
+    )

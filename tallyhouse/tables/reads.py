@@ -21,16 +21,15 @@ def read_table(table: Table, filters: Mapping[str, Filter] | None = None) -> Dat
     """
     filters = {name: wanted for name, wanted in (filters or {}).items() if not wanted.is_empty}
     partitioning = table.layout.partitioning
-    partition_filter = partitioning and filters.get(partitioning.column)
-    if table.layout.require_filter and not partition_filter:
+    if table.layout.require_filter and partitioning.column not in filters:
         raise PartitionFilterRequiredError(
             f"A read of {table.name} needs a filter on {partitioning.column}"
         )
     rows = table.scan()
-    if partition_filter:
-        rows = rows.where(partitioning.partitions_for(partition_filter))
     for name, wanted in filters.items():
         rows = rows.where(wanted.condition(F.col(name)))
+        if partitioning and name in (partitioning.column, partitioning.stored_column):
+            rows = rows.where(partitioning.partitions_for(wanted))
     return rows
 
 

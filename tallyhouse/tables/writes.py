@@ -4,17 +4,26 @@
 zone-aware datetime; by default the clock is read once for the whole write.
 """
 
-import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keyed import one_per_key
+from tallyhouse.parallelism import estimated_bytes
 from tallyhouse.tables.arrangement import IngestionTime, arrange, stored_rows
 from tallyhouse.tables.catalog import Table, create_table, quoted
 from tallyhouse.tables.errors import TableError
-from tallyhouse.tables.layout import PLAIN, Layout
+from tallyhouse.tables.layout import LOAD_ID, PLAIN, Layout
+
+
+class Replace(Enum):
+    """What a write replaces. The values are Spark's partition overwrite modes."""
+
+    NOTHING = None
+    PARTITIONS_WRITTEN = "dynamic"
+    EVERYTHING = "static"
 
 
 def append_rows(
@@ -25,10 +34,8 @@ def append_rows(
     ingested_at: IngestionTime = None,
 ) -> None:
     """Add rows. With a list of ``columns``, only those are taken and the others are null."""
-    stored = stored_rows(
-        table, rows, columns=columns, ingested_at=ingested_at, load_id=uuid.uuid4().hex
-    )
-    insert_stored(table, stored)
+    stored = stored_rows(table, rows, columns=columns, ingested_at=ingested_at)
+    write_arranged(table, arrange(stored, table.layout))
 
 
 def append_new_rows(
@@ -39,25 +46,10 @@ def append_new_rows(
     Ids must not be null, and rows that share an id must be copies of each other. Only the id
     column of the table is read, and only where the incoming ids can lie.
     """
-    incoming = stored_rows(table, rows, ingested_at=ingested_at, load_id=uuid.uuid4().hex)
-    # Copies agree in every declared column, so they fall into the same partition.
-    by_content = table.layout.partitioning and not table.layout.stamps_ingestion_time
-    bounded = [id_column, *([table.layout.partitioning.partition_field.name] if by_content else [])]
-    extent = incoming.agg(
-        F.count_if(F.isnull(id_column)).alias("_without_id"),
-        *(F.array(F.min(name), F.max(name)).alias(name) for name in bounded),
-    ).first()
-    if extent["_without_id"]:
-        raise TableError(f"{extent['_without_id']} rows have no {id_column}")
-    candidates = table.scan()
-    for name in bounded:
-        candidates = candidates.where(F.col(name).between(*extent[name]) | F.isnull(name))
-    # The semi-join lets Spark broadcast a small batch, so the stored ids need no shuffle.
-    known = candidates.select(id_column).join(
-        incoming.select(id_column).distinct(), id_column, "left_semi"
-    )
-    new = incoming.dropDuplicates([id_column]).join(known, id_column, "left_anti")
-    insert_stored(table, new.select(*incoming.columns))
+    incoming = stored_rows(table, rows, ingested_at=ingested_at)
+    known = _stored_ids(table, incoming, id_column)
+    new = one_per_key(incoming, id_column).join(known, id_column, "left_anti")
+    write_arranged(table, arrange(new.select(*incoming.columns), table.layout))
 
 
 def store_load(
@@ -67,20 +59,24 @@ def store_load(
     if not table.layout.by_load:
         raise TableError(f"{table.name} does not keep its loads apart")
     stored = stored_rows(table, rows, ingested_at=ingested_at, load_id=load_id)
-    insert_stored(table, stored, overwrite=True)
+    # Dropping takes out an earlier attempt that finished; overwriting, the files of one that did
+    # not get as far as the catalog.
+    table.drop_partitions(table.partitions({LOAD_ID: load_id}))
+    write_arranged(table, arrange(stored, table.layout), Replace.PARTITIONS_WRITTEN)
 
 
 def replace_partitions(table: Table, rows: DataFrame, *, ingested_at: IngestionTime = None) -> None:
     """Replace the partitions that the rows fall into. Other partitions are not touched."""
     if not table.layout.partitioning or table.layout.by_load:
         raise TableError(f"The partitions of {table.name} do not follow from the rows alone")
-    insert_stored(table, stored_rows(table, rows, ingested_at=ingested_at), overwrite=True)
+    stored = stored_rows(table, rows, ingested_at=ingested_at)
+    write_arranged(table, arrange(stored, table.layout), Replace.PARTITIONS_WRITTEN)
 
 
 def replace_rows(table: Table, rows: DataFrame, *, ingested_at: IngestionTime = None) -> None:
-    """Replace everything that the table holds. The rows must not come from the table itself."""
-    stored = stored_rows(table, rows, ingested_at=ingested_at, load_id=uuid.uuid4().hex)
-    replace_stored(table, stored)
+    """Replace everything that the table holds. Spark refuses rows that come from the table."""
+    stored = stored_rows(table, rows, ingested_at=ingested_at)
+    write_arranged(table, arrange(stored, table.layout), Replace.EVERYTHING)
 
 
 def save_as_table(rows: DataFrame, name: str, layout: Layout = PLAIN) -> Table:
@@ -90,19 +86,36 @@ def save_as_table(rows: DataFrame, name: str, layout: Layout = PLAIN) -> Table:
     return table
 
 
-def insert_stored(table: Table, stored: DataFrame, *, overwrite: bool = False) -> None:
-    """Write rows that already have the table's stored columns, in its order."""
-    arrange(stored, table.layout).write.insertInto(table.name, overwrite=overwrite)
-    if stored.sparkSession is not table.spark:
+def write_arranged(table: Table, arranged: DataFrame, replace: Replace = Replace.NOTHING) -> None:
+    """Write rows that have the table's stored columns, in its order, just as they are divided."""
+    spark = arranged.sparkSession
+    if replace is Replace.NOTHING:
+        arranged.write.insertInto(table.name)
+    else:
+        # Only SQL can give a table write its own overwrite mode, whatever the session's is.
+        options = f"WITH ('partitionOverwriteMode' = '{replace.value}')"
+        spark.sql(f"INSERT OVERWRITE {quoted(table.name)} {options} TABLE {{rows}}", rows=arranged)
+    if spark is not table.spark:
         # A stream writes through a session of its own, which leaves ours with a stale file list.
         table.spark.catalog.refreshTable(table.name)
 
 
-def replace_stored(table: Table, stored: DataFrame) -> None:
-    """Replace the whole table by rows that already have its stored columns."""
-    if table.layout.partition_fields:
-        own_files = f"{table.location()}/".partition(":")[2].lstrip("/")
-        if any(own_files in unquote(path) for path in stored.inputFiles()):
-            raise TableError(f"{table.name} cannot be replaced by rows that are read from it")
-        table.spark.sql(f"TRUNCATE TABLE {quoted(table.name)}")
-    insert_stored(table, stored, overwrite=not table.layout.partition_fields)
+def _stored_ids(table: Table, incoming: DataFrame, id_column: str) -> DataFrame:
+    """Ids of the table, among them all that the incoming rows repeat."""
+    bounded = [id_column]
+    if table.layout.partitioning and not table.layout.stamps_ingestion_time:
+        # Copies agree in every declared column, so they fall into the same partition.
+        bounded.append(table.layout.partitioning.partition_field.name)
+    without_id, *extents = incoming.agg(
+        F.count_if(F.isnull(id_column)), *(F.array(F.min(name), F.max(name)) for name in bounded)
+    ).first()
+    if without_id:
+        raise TableError(f"{without_id} rows have no {id_column}")
+    candidates = table.scan()
+    for name, extent in zip(bounded, extents):
+        candidates = candidates.where(F.col(name).between(*extent) | F.isnull(name))
+    stored_ids, incoming_ids = candidates.select(id_column), incoming.select(id_column)
+    if estimated_bytes(stored_ids) <= estimated_bytes(incoming_ids):
+        return stored_ids
+    # In this direction Spark can broadcast a small batch and leave the stored ids unshuffled.
+    return stored_ids.join(incoming_ids.distinct(), id_column, "left_semi")
