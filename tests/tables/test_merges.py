@@ -1,0 +1,101 @@
+from dataclasses import replace
+from datetime import date
+from itertools import permutations
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from tallyhouse.sources.memory import from_rows
+from tallyhouse.tables import changelog as changelog_module
+from tallyhouse.tables.changelog import Changelog, step_name
+from tallyhouse.tables.errors import TableError
+from tallyhouse.tables.layout import Days, Layout
+from tallyhouse.tables.merges import merge_latest
+from tests.helpers import Stopped, data_files, listed, partitions_read, stop_at
+
+MONDAY, TUESDAY, FRIDAY = (date(2024, 1, day) for day in (1, 2, 5))
+DELIVERIES = (
+    [(MONDAY, 1, "first"), (TUESDAY, 5, "final")],
+    [(MONDAY, 2, None), (TUESDAY, 4, "late"), (FRIDAY, 1, "new"), (FRIDAY, 1, "new")],
+)
+MERGED = [(MONDAY, 2, None), (TUESDAY, 5, "final"), (FRIDAY, 1, "new")]
+
+
+@pytest.fixture
+def daily(table_of):
+    return table_of([], "day date, version int, note string", Layout(Days("day")))
+
+
+def merge(table, rows):
+    merge_latest(table, from_rows(table.spark, rows, table.schema), ["day"], ["version"])
+
+
+def content(table):
+    return listed(table.rows().orderBy("day"))
+
+
+@pytest.mark.parametrize("deliveries", list(permutations(DELIVERIES)))
+def test_order_and_repeats_of_deliveries_do_not_matter(daily, deliveries):
+    for delivery in (*deliveries, [], deliveries[0]):
+        merge(daily, delivery)
+    assert content(daily) == MERGED
+
+
+def test_untouched_partitions_keep_their_files(daily):
+    merge(daily, DELIVERIES[0])
+    before = data_files(daily.scan())
+    merge(daily, [(MONDAY, 9, "corrected")])
+    assert len(before & data_files(daily.scan())) == 1
+
+
+def test_a_stopped_merge_loses_nothing_and_a_rerun_completes_it(daily):
+    merge(daily, DELIVERIES[0])
+    with stop_at(DataFrameWriter, "parquet", after=True), pytest.raises(Stopped):
+        merge(daily, DELIVERIES[1])
+    assert content(daily) == DELIVERIES[0]
+    merge(daily, DELIVERIES[1])
+    assert content(daily) == MERGED
+
+
+def test_a_key_must_decide_its_partition(daily):
+    with pytest.raises(TableError):
+        merge_latest(daily, daily.rows(), ["note"], ["version"])
+    with pytest.raises(TableError):
+        merge(daily, [(None, 1, "undated")])
+
+
+@pytest.fixture
+def log(spark, workspace):
+    created = Changelog.create(spark, workspace.table("log"), "key string, n int", ["key"])
+    return replace(created, steps_per_snapshot=3)
+
+
+def record(log, step, changes):
+    log.record_changes(step, from_rows(log.table.spark, changes.items(), log.table.schema))
+
+
+def test_a_changelog_shows_the_latest_row_of_each_key(log):
+    expected = {}
+    assert listed(log.current()) == []
+    for step, changes in enumerate([{"a": 1, None: 1}, {"b": 2}, {}, {None: 4}, {"a": None}]):
+        record(log, step, changes)
+        expected |= changes
+        assert sorted(listed(log.current()), key=str) == sorted(expected.items(), key=str)
+    assert partitions_read(log.current()) == 2
+    assert log.table.scan().where(f"load_id = '{step_name(4)}'").count() == 1
+
+
+def test_a_step_is_invisible_until_it_is_committed(log):
+    record(log, 0, {"a": 1})
+    with stop_at(changelog_module, "store_load", after=True), pytest.raises(Stopped):
+        record(log, 1, {"a": 2})
+    assert listed(log.current()) == [("a", 1)]
+    record(log, 1, {})
+    assert listed(log.current()) == [("a", 1)]
+
+
+@pytest.mark.parametrize("step", [0, 2])
+def test_steps_cannot_be_repeated_or_skipped(log, step):
+    record(log, 0, {"a": 1})
+    with pytest.raises(TableError, match="expects step 1"):
+        record(log, step, {"a": 2})
