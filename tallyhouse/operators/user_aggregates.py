@@ -103,6 +103,7 @@ def _merge(
 
     if keys:
         return _map_batches(states.repartition(*keys).sortWithinPartitions(*keys), merge, schema)
+    # Only the last merge of an overall aggregate has no keys; it gets one state per merge group.
     return _map_batches(states.repartition(1), merge, schema)
 
 

@@ -9,6 +9,7 @@ from tallyhouse.functions.text import characters, starts_with_ignoring_case, wor
 from tallyhouse.operators.keyed import count_per_key
 from tallyhouse.operators.routing import Outputs, route
 
+# The names of the three word outputs.
 SHORT_WORDS, LONG_WORDS, START_WITH = "Short_Words", "Long_Words", "Start_With"
 
 

@@ -20,6 +20,8 @@ from tallyhouse.sources.json_lines import json_line
 from tallyhouse.sources.memory import from_rows
 from tallyhouse.sources.text_files import read_lines, read_outputs, write_outputs
 
+SET_ASIDE = "set_aside_marks"
+
 
 def run_dataflow(
     text_path: str, emails: DataFrame, phones: DataFrame, marks: DataFrame, output_folder: str
@@ -27,25 +29,26 @@ def run_dataflow(
     """Write every output to its own folder, and return each ``output_name`` with its ``n_lines``.
 
     All outputs are one Spark write: they share their shuffles, are committed together, and replace
-    whatever an earlier or interrupted run left in the output folder.
+    whatever an earlier or interrupted run left in the output folder. Marks that fit no subject's
+    output are kept for inspection in a further folder, ``set_aside_marks``.
     """
     spark = marks.sparkSession
     if Folder(spark, output_folder).encloses(Folder(spark, text_path)):
         raise FileExistsError(f"Replacing {output_folder} would destroy the input")
     lines = read_lines(spark, text_path)
     occurrences = _word_occurrences(lines)
-    summaries = {
+    others = {
         **_word_summaries(lines),
         "person_info": _as_lines(build_directory(emails, phones), escape_line_ends("line")),
         **{name: _as_lines(rows, json_line(rows)) for name, rows in _marks_outputs(marks).items()},
     }
-    names = [*occurrences, *summaries]
-    everything = occurrences.rows.toDF("tag", "line").unionByName(union_labelled(summaries, "tag"))
-    write_outputs(Outputs(everything, "tag", names), output_folder)
+    everything = occurrences.rows.toDF("tag", "line").unionByName(union_labelled(others, "tag"))
+    outputs = Outputs(everything, "tag", [*occurrences, *others])
+    write_outputs(outputs, output_folder)
 
-    expected = from_rows(spark, [(name,) for name in names], "tag string")
+    reported = from_rows(spark, [(name,) for name in outputs if name != SET_ASIDE], "tag string")
     written = count_per_key(read_outputs(spark, output_folder), "tag")
-    return expected.join(written, "tag", "left").fillna(0).toDF("output_name", "n_lines")
+    return reported.join(written, "tag", "left").fillna(0).toDF("output_name", "n_lines")
 
 
 def _word_occurrences(lines: DataFrame) -> Outputs:
@@ -71,13 +74,14 @@ def _word_summaries(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def _marks_outputs(marks: DataFrame) -> dict[str, DataFrame]:
-    """Marks of unknown subjects are set aside by the split, but count everywhere else."""
-    maths, physics, chemistry, _ = split_by_subject(marks).values()
+    by_subject = split_by_subject(marks)
+    maths, physics, chemistry, _ = by_subject.values()
     return {
         "global_mean": overall_mean(marks),
         "student_means": student_means(marks),
         "maths_students": maths,
         "merged_marks": union_all([maths, physics, chemistry, marks]),
+        SET_ASIDE: by_subject.set_aside,
     }
 
 

@@ -17,7 +17,7 @@ from tallyhouse.tables.errors import PartitionFilterRequiredError
 from tallyhouse.tables.filters import Bounds, Missing
 from tallyhouse.tables.layout import PARTITION_TIME, ZONE_TIME, Layout
 from tallyhouse.tables.reads import read_ingested, read_table
-from tallyhouse.tables.writes import save_as_table
+from tallyhouse.tables.rewrites import compact
 
 PERSON = ("name", "age", "dob")
 _at = datetime.fromisoformat
@@ -26,9 +26,9 @@ _at = datetime.fromisoformat
 def people_ingestion_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store people by ingestion hour, and list those with an unreadable birth date in a table."""
     run = Run(spark, data_dir)
-    unreadable = storage.unreadable_people(run.rows("people_inserts"))
-    save_as_table(unreadable, run.table("unreadable_dob"))
-    return _stored(run).scan().select(PARTITION_TIME, *PERSON, ZONE_TIME)
+    table = storage.people_table(spark, run.table("people"), storage.BY_INGESTION_HOUR)
+    storage.ingest_people(table, run.rows("people_inserts"))
+    return table.scan().select(PARTITION_TIME, *PERSON, ZONE_TIME)
 
 
 def people_column_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,16 @@ def people_clustered_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.rows()
 
 
+def people_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the clustering of a table in which each half-year's insert left its own files."""
+    run = Run(spark, data_dir)
+    table = storage.people_table(spark, run.table("people"), storage.BY_AGE_RANGE_CLUSTERED)
+    for delivery in half_years(run.rows("people_inserts"), "received_at"):
+        storage.insert_people(table, delivery)
+    compact(table)
+    return table.rows()
+
+
 def people_insert_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the first half-year with birth dates and the second without, by column lists."""
     run = Run(spark, data_dir)

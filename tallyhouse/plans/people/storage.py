@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import instant
-from tallyhouse.schemas import as_struct
+from tallyhouse.parallelism import run_together
 from tallyhouse.streaming.sinks import Schedule, append_to_table
 from tallyhouse.tables.catalog import Table, create_table
 from tallyhouse.tables.conversion import convert, unreadable_rows
@@ -28,6 +28,7 @@ BY_INGESTION_HOUR = Layout(IngestionHours(), require_filter=True)
 BY_INGESTION_HOUR_AND_BATCH = replace(BY_INGESTION_HOUR, by_load=True)
 BY_INGESTION_HOUR_CLUSTERED = replace(BY_INGESTION_HOUR, cluster_by=AGE_THEN_BIRTH)
 BY_AGE_RANGE = Layout(IntegerRanges("age", start=0, end=100, width=10))
+BY_AGE_RANGE_CLUSTERED = replace(BY_AGE_RANGE, cluster_by=AGE_THEN_BIRTH)
 CLUSTERED = Layout(cluster_by=AGE_THEN_BIRTH)
 
 
@@ -52,9 +53,15 @@ def replace_people(table: Table, people: DataFrame) -> None:
     replace_rows(table, convert(people, table.schema), ingested_at=F.col(CLOCK))
 
 
-def unreadable_people(people: DataFrame) -> DataFrame:
-    """The incoming rows whose ``dob`` is lost when they are stored."""
-    return unreadable_rows(people, as_struct(PEOPLE_COLUMNS))
+def ingest_people(table: Table, people: DataFrame) -> Table:
+    """Add people to a table, and the raw rows whose ``dob`` is lost to ``NAME_unreadable``."""
+    report = create_table(table.spark, f"{table.name}_unreadable", people.schema)
+    run_together(
+        table.spark,
+        lambda: insert_people(table, people),
+        lambda: append_rows(report, unreadable_rows(people, table.schema)),
+    )
+    return report
 
 
 def reload_day(table: Table, people: DataFrame, day: date) -> None:

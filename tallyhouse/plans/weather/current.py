@@ -1,6 +1,8 @@
 """The current reading of each station and day: the one sent last, then the largest row id."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import calendar_date
@@ -9,7 +11,7 @@ from tallyhouse.parallelism import run_together
 from tallyhouse.plans.datasets import WEATHER_COLUMNS
 from tallyhouse.tables.catalog import Table, create_table
 from tallyhouse.tables.layout import Days, Layout
-from tallyhouse.tables.merges import merge_latest
+from tallyhouse.tables.rewrites import merge_latest
 from tallyhouse.tables.writes import append_new_rows
 
 STATION_DAY = ("station_number", "reading_date")
@@ -35,23 +37,33 @@ def split_usable(inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dated.where(is_usable), dated.where(~is_usable).drop("reading_date")
 
 
-def merge_corrections(delivery: DataFrame, name: str, days_per_partition: int = 28) -> Table:
-    """Merge late, re-sent and corrected rows into the table of current readings.
-
-    Rows without a station or a real date go to ``NAME_quarantine``. A merge rewrites the
-    partitions of the days that it touches, so a large table is best kept in single days.
-    """
-    spark = delivery.sparkSession
-    layout = Layout(Days("reading_date", days_per_partition))
-    table = create_table(spark, name, CURRENT_COLUMNS, layout)
-    quarantine = create_table(spark, f"{name}_quarantine", SENT_COLUMNS)
-    usable, unusable = split_usable(delivery)
-    run_together(
-        spark,
-        lambda: append_new_rows(quarantine, unusable, "row_id"),
-        lambda: merge_latest(table, usable, STATION_DAY, RECENCY),
-    )
-    return table
+@dataclass(frozen=True)
+class CurrentReadings:
+    """The table of current readings, and ``NAME_quarantine`` for rows without a station or date."""
+
+    table: Table
+    quarantine: Table
+
+    @classmethod
+    def create(cls, spark: SparkSession, name: str, partition_days: int = 28) -> "CurrentReadings":
+        """Open both tables, creating them if they are missing.
+
+        A merge rewrites the partitions that it touches, so a large table is best kept by the day.
+        """
+        layout = Layout(Days("reading_date", width=partition_days))
+        return cls(
+            create_table(spark, name, CURRENT_COLUMNS, layout),
+            create_table(spark, f"{name}_quarantine", SENT_COLUMNS),
+        )
+
+    def merge(self, delivery: DataFrame) -> None:
+        """Take in late, re-sent and corrected rows. An older row never replaces a newer one."""
+        usable, unusable = split_usable(delivery)
+        run_together(
+            delivery.sparkSession,
+            lambda: merge_latest(self.table, usable, STATION_DAY, RECENCY),
+            lambda: append_new_rows(self.quarantine, unusable, "row_id"),
+        )
 
 
 def summarise_months(inserts: DataFrame) -> DataFrame:

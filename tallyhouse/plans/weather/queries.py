@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.unions import union_labelled
 from tallyhouse.parallelism import spread
 from tallyhouse.plans.datasets import WEATHER_COLUMNS, Run, half_years, load
 from tallyhouse.plans.weather import current, estimates, loading, reports, streams
+from tallyhouse.sources.checked_lines import CheckedLines
 from tallyhouse.sources.csv_lines import check_csv_lines
 from tallyhouse.sources.json_lines import check_json_lines
 from tallyhouse.tables.copies import copy_tables
@@ -65,13 +67,14 @@ def weather_sources_consolidate(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weather_sources_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the station days on which the CSV archives and the JSON files have gaps or disagree."""
-    csv, json = (
-        spread(load(spark, data_dir, name).select("line"))
-        for name in ("weather_csv_lines", "weather_json_lines")
-    )
-    return reports.reconcile(
-        check_csv_lines(csv, WEATHER_COLUMNS).valid, check_json_lines(json, WEATHER_COLUMNS).valid
-    )
+    csv, json = _checked_archives(spark, data_dir)
+    return reports.reconcile(csv.valid, json.valid)
+
+
+def weather_bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what a load would put in quarantine, by source and kind of problem."""
+    csv, json = _checked_archives(spark, data_dir)
+    return reports.summarise_problems(union_labelled({"csv": csv.bad, "json": json.bad}, "source"))
 
 
 def station_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +133,15 @@ def stream_weather_recent_id_dedup(spark: SparkSession, data_dir: str) -> DataFr
     return table.rows()
 
 
+def stream_weather_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one current reading per station and day while readings and corrections arrive."""
+    run = Run(spark, data_dir)
+    readings = current.CurrentReadings.create(spark, run.table("current"))
+    inserts = run.row_stream("weather_inserts")
+    streams.start_corrections(inserts, readings, run.until_exhausted).awaitTermination()
+    return readings.table.rows()
+
+
 def stream_weather_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load JSON files as they land, with bad lines in quarantine."""
     run = Run(spark, data_dir)
@@ -137,3 +149,10 @@ def stream_weather_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = run.line_stream("weather_json_lines")
     streams.start_json_load(lines, target, run.until_exhausted).awaitTermination()
     return target.table.rows()
+
+
+def _checked_archives(spark: SparkSession, data_dir: str) -> tuple[CheckedLines, CheckedLines]:
+    return (
+        check_csv_lines(spread(load(spark, data_dir, "weather_csv_lines")), WEATHER_COLUMNS),
+        check_json_lines(spread(load(spark, data_dir, "weather_json_lines")), WEATHER_COLUMNS),
+    )

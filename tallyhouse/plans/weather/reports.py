@@ -19,6 +19,15 @@ def monthly_contributions(readings: DataFrame) -> DataFrame:
     )
 
 
+def summarise_problems(bad_lines: DataFrame) -> DataFrame:
+    """Per ``source`` and ``problem``: how many lines and files have it, and one line to look at."""
+    return bad_lines.groupBy("source", "problem").agg(
+        F.count("*").alias("n_lines"),
+        F.count_distinct("file_name").alias("n_files"),
+        F.min("line").alias("example_line"),
+    )
+
+
 def reconcile(csv: DataFrame, json: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Per station and day, whether the two sources both have it and agree on its maximum.
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.weather.current import SENT_COLUMNS
+from tallyhouse.plans.weather.current import SENT_COLUMNS, CurrentReadings
 from tallyhouse.sources.json_lines import check_json_lines
 from tallyhouse.streaming.resends import drop_recent_resends
 from tallyhouse.streaming.sinks import Batch, Schedule, append_to_table, for_each_batch
@@ -15,9 +15,9 @@ from tallyhouse.tables.loads import LoadTarget
 from tallyhouse.tables.writes import append_new_rows
 
 
-def unique_readings_table(spark: SparkSession, name: str, days_per_partition: int = 28) -> Table:
+def unique_readings_table(spark: SparkSession, name: str, partition_days: int = 28) -> Table:
     """The target of ``start_unique_inserts``, partitioned by when rows were first sent."""
-    layout = Layout(Hours("sent_at", width=24 * days_per_partition))
+    layout = Layout(Hours("sent_at", width=24 * partition_days))
     return create_table(spark, name, SENT_COLUMNS, layout)
 
 
@@ -49,6 +49,13 @@ def start_recent_inserts(
     return append_to_table(drop_recent_resends(inserts, "row_id", horizon), table, schedule)
 
 
+def start_corrections(
+    inserts: DataFrame, readings: CurrentReadings, schedule: Schedule
+) -> StreamingQuery:
+    """Merge each batch into the current readings. A merge can be repeated, so a batch can too."""
+    return for_each_batch(inserts, lambda batch: readings.merge(batch.rows), schedule)
+
+
 def start_json_load(lines: DataFrame, target: LoadTarget, schedule: Schedule) -> StreamingQuery:
     """Load arriving JSON lines, each batch as one load, quarantining the bad ones."""
 

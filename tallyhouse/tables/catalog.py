@@ -30,6 +30,11 @@ class Table:
     schema: StructType
     layout: Layout
 
+    @property
+    def stored_columns(self) -> list[str]:
+        """The declared columns, then those that the layout adds."""
+        return [field.name for field in (*self.schema, *self.layout.added_fields)]
+
     def scan(self) -> DataFrame:
         """Every row, with the columns that the layout adds.
 

@@ -81,7 +81,7 @@ def move_tables(
     overwrite: bool = False,
     missing_ok: bool = True,
 ) -> CopyReport:
-    """Copy tables as ``copy_tables`` does, then drop the sources if all their rows arrived.
+    """Copy tables as ``copy_tables`` does, then drop the sources, unless they changed meanwhile.
 
     Progress is noted on the destination, so the same call finishes a move that was stopped at
     any point, and changes nothing once the move is done.

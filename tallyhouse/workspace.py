@@ -3,6 +3,7 @@
 Intermediate results are written there, never to an executor's disk, so they outlive executors.
 """
 
+import atexit
 import tempfile
 import uuid
 from functools import cached_property
@@ -51,7 +52,7 @@ class Workspace:
 
     def table(self, name: str) -> str:
         """The full name of a table inside the workspace's database."""
-        return f"{self._database}.{name}"
+        return f"{self.database}.{name}"
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write rows and read them back, which cuts their lineage and tells Spark their size."""
@@ -65,8 +66,12 @@ class Workspace:
         self._remove_folder()
 
     @cached_property
-    def _database(self) -> str:
+    def database(self) -> str:
+        """The name of the workspace's database, which is created on first use."""
         create_database(self.spark, self._name, location=self.path("tables"))
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            # A metastore would go on listing the database after its files are gone.
+            atexit.register(lambda: SparkSession.getActiveSession() and self.discard())
         return self._name
 
     def __enter__(self) -> "Workspace":

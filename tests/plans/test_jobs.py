@@ -4,24 +4,25 @@ import pytest
 
 from tallyhouse.plans.datasets import load
 from tallyhouse.plans.full_runs import sql, warehouse
-from tallyhouse.plans.full_runs.dataflow import run_dataflow
+from tallyhouse.plans.full_runs.dataflow import SET_ASIDE, run_dataflow
 from tallyhouse.plans.full_runs.warehouse import WarehouseInputs, run_warehouse
 from tallyhouse.plans.marks.reports import gather_marks
-from tallyhouse.plans.people.storage import unreadable_people
+from tallyhouse.plans.people.storage import ingest_people, people_table
 from tallyhouse.plans.questions.queries import WATCHED_TAG
 from tallyhouse.plans.text import running_counts
 from tallyhouse.plans.text.running_counts import WordCountStore
 from tallyhouse.plans.weather import sql as weather_sql
-from tallyhouse.plans.weather.current import merge_corrections
+from tallyhouse.plans.weather.current import CurrentReadings
 from tallyhouse.plans.weather.loading import append_readings, consolidate_sources
+from tallyhouse.plans.weather.queries import weather_bad_line_report
 from tallyhouse.sources.memory import from_rows
 from tallyhouse.tables import changelog
 from tallyhouse.tables.catalog import open_table
 from tallyhouse.tables.changelog import Changelog
 from tallyhouse.tables.errors import TableError, TableNotFoundError
 from tallyhouse.workspace import shared_folder, unique_name
-from tests.awkward_data import BIRTH_DATES, LINES
-from tests.comparison import assert_matches_sql
+from tests.awkward_data import BIRTH_DATES, HEADER, LINES
+from tests.comparison import assert_matches_sql, run_sql
 from tests.helpers import Stopped, listed, local_path, stop_at, values
 
 
@@ -36,7 +37,9 @@ def test_the_dataflow_job_replaces_what_an_interrupted_run_left(spark, awkward_d
     sizes = run_dataflow(str(tmp_path / "corpus.txt"), *inputs, str(output))
     assert_matches_sql(sizes, awkward_dir, sql.OUTPUT_SIZES)
     folders = sorted(path.name.removeprefix("tag=") for path in output.iterdir() if path.is_dir())
-    assert folders == values(sizes, "output_name")
+    assert folders == sorted([*values(sizes, "output_name"), SET_ASIDE])
+    set_aside = "".join(path.read_text("utf-8") for path in output.glob(f"tag={SET_ASIDE}/part-*"))
+    assert '{"student":"Bo","subject":"maths","mark":-5}' in set_aside.split("\n")
     counts = "".join(path.read_text("utf-8") for path in output.glob("tag=word_count/part-*"))
     assert "one\t6" in counts.split("\n")
 
@@ -73,7 +76,7 @@ def test_a_failed_warehouse_job_cleans_up(spark, inputs):
 def test_the_warehouse_job_never_drops_a_database_of_others(spark, inputs, workspace):
     spark.range(1).write.saveAsTable(workspace.table("precious"))
     with pytest.raises(TableError, match="not made by this job"):
-        run_warehouse(inputs, workspace.table("precious").partition(".")[0], WATCHED_TAG)
+        run_warehouse(inputs, workspace.database, WATCHED_TAG)
     assert spark.table(workspace.table("precious")).count() == 1
 
 
@@ -103,11 +106,12 @@ def test_each_file_is_counted_once_whatever_stops_and_repeats(store, owner, step
 
 
 def test_corrections_are_merged_and_unusable_rows_quarantined_once(spark, workspace, awkward_dir):
-    inserts, name = load(spark, awkward_dir, "weather_inserts"), workspace.table("current")
+    inserts = load(spark, awkward_dir, "weather_inserts")
+    readings = CurrentReadings.create(spark, workspace.table("current"))
     for delivery in (inserts.where("row_id >= -1"), inserts):
-        table = merge_corrections(delivery, name)
-    assert_matches_sql(table.rows(), awkward_dir, weather_sql.CURRENT_READINGS)
-    assert values(spark.table(f"{name}_quarantine"), "row_id") == [1, 2, 3, 7, 8, 9, 10]
+        readings.merge(delivery)
+    assert_matches_sql(readings.table.rows(), awkward_dir, weather_sql.CURRENT_READINGS)
+    assert values(readings.quarantine.rows(), "row_id") == [1, 2, 3, 7, 8, 9, 10]
 
 
 def test_consolidating_a_delivery_again_doubles_nothing(spark, workspace, awkward_dir, tmp_path):
@@ -123,14 +127,30 @@ def test_consolidating_a_delivery_again_doubles_nothing(spark, workspace, awkwar
     assert sorted(listed(quarantined)) == [("csv", ","), ("json", "{")]
 
 
+def test_the_bad_line_report_accounts_for_every_line_that_is_not_loaded(spark, sample_dir):
+    report = weather_bad_line_report(spark, sample_dir)
+    for source, valid in (("csv", weather_sql.CSV_READINGS), ("json", weather_sql.JSON_READINGS)):
+        lines = values(load(spark, sample_dir, f"weather_{source}_lines"), "line")
+        candidates = sum(line.strip(" ") != "" and line != HEADER for line in lines)
+        reported = sum(values(report.where(report["source"] == source), "n_lines"))
+        assert reported == candidates - run_sql(sample_dir, valid).num_rows > 0
+
+
+def test_the_bad_line_report_names_each_problem_with_an_example(spark, awkward_dir):
+    report = listed(weather_bad_line_report(spark, awkward_dir))
+    assert ("json", "rain is not a boolean", 2, 1, '{"rain":"yes"}') in report
+    assert ("csv", "day is not a bigint", 1, 1, "1,2024,1,7.5,50,,false,false") in report
+
+
 def test_appending_without_creating_needs_the_table(spark, workspace, awkward_dir):
     readings = load(spark, awkward_dir, "weather_inserts")
     with pytest.raises(TableNotFoundError):
         append_readings(readings, workspace.table("absent"), create=False)
 
 
-def test_unreadable_birth_dates_are_reported_but_missing_ones_are_not(spark, awkward_dir):
-    reported = unreadable_people(load(spark, awkward_dir, "people_inserts"))
+def test_birth_dates_are_reported_if_unreadable_but_not_if_missing(spark, workspace, awkward_dir):
+    table = people_table(spark, workspace.table("people"))
+    reported = ingest_people(table, load(spark, awkward_dir, "people_inserts")).rows()
     assert set(values(reported, "dob")) == set(BIRTH_DATES[BIRTH_DATES.index(None) + 1 :])
 
 

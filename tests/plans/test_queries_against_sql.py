@@ -68,11 +68,13 @@ STATEMENTS = {
     weather.address_ip_usage: weather_sql.IP_USAGE,
     weather.stream_weather_insert_by_row_id: weather_sql.UNIQUE_SENT_READINGS,
     weather.stream_weather_recent_id_dedup: weather_sql.UNIQUE_SENT_READINGS,
+    weather.stream_weather_corrections_upsert: weather_sql.CURRENT_READINGS,
     weather.stream_weather_json_load: weather_sql.JSON_READINGS,
     people.people_ingestion_hour_load: people_sql.STAMPED_PEOPLE,
     people.people_column_hour_load: people_sql.PEOPLE_BY_ENTRY_HOUR,
     people.people_age_range_load: people_sql.PEOPLE_BY_AGE_RANGE,
     people.people_clustered_load: people_sql.TYPED_PEOPLE,
+    people.people_recluster: people_sql.TYPED_PEOPLE,
     people.people_insert_named_columns: people_sql.PEOPLE_WITH_EARLY_BIRTH_DATES,
     people.people_hour_reload: people_sql.PEOPLE_AFTER_RELOAD,
     people.table_move: people_sql.PEOPLE_BY_HOUR,
@@ -99,6 +101,7 @@ CHECKED_BY_THEIR_PROPERTIES = {
     text.approx_vocabulary_per_file,
     weather.min_temperature_estimate,
     weather.snow_day_classifier,
+    weather.weather_bad_line_report,
 }
 
 

@@ -1,4 +1,3 @@
-from dataclasses import replace
 from datetime import date
 from itertools import permutations
 
@@ -6,12 +5,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.sources.memory import from_rows
-from tallyhouse.tables import changelog as changelog_module
-from tallyhouse.tables.changelog import Changelog, step_name
 from tallyhouse.tables.errors import TableError
+from tallyhouse.tables.filters import Bounds
 from tallyhouse.tables.layout import Days, Layout
-from tallyhouse.tables.merges import merge_latest
-from tests.helpers import Stopped, data_files, listed, partitions_read, stop_at
+from tallyhouse.tables.rewrites import compact, merge_latest
+from tallyhouse.tables.writes import append_rows, replace_partitions, replace_rows
+from tests.helpers import Stopped, at, bag, data_files, listed, stop_at, values
 
 MONDAY, TUESDAY, FRIDAY = (date(2024, 1, day) for day in (1, 2, 5))
 DELIVERIES = (
@@ -60,42 +59,27 @@ def test_a_stopped_merge_loses_nothing_and_a_rerun_completes_it(daily):
 def test_a_key_must_decide_its_partition(daily):
     with pytest.raises(TableError):
         merge_latest(daily, daily.rows(), ["note"], ["version"])
-    with pytest.raises(TableError):
-        merge(daily, [(None, 1, "undated")])
-
-
-@pytest.fixture
-def log(spark, workspace):
-    created = Changelog.create(spark, workspace.table("log"), "key string, n int", ["key"])
-    return replace(created, steps_per_snapshot=3)
-
-
-def record(log, step, changes):
-    log.record_changes(step, from_rows(log.table.spark, changes.items(), log.table.schema))
 
 
-def test_a_changelog_shows_the_latest_row_of_each_key(log):
-    expected = {}
-    assert listed(log.current()) == []
-    for step, changes in enumerate([{"a": 1, None: 1}, {"b": 2}, {}, {None: 4}, {"a": None}]):
-        record(log, step, changes)
-        expected |= changes
-        assert sorted(listed(log.current()), key=str) == sorted(expected.items(), key=str)
-    assert partitions_read(log.current()) == 2
-    assert log.table.scan().where(f"load_id = '{step_name(4)}'").count() == 1
+def test_rows_without_a_date_are_merged_in_their_own_partition(daily):
+    for version in (1, 3, 2):
+        merge(daily, [(None, version, "undated")])
+    assert content(daily) == [(None, 3, "undated")]
 
 
-def test_a_step_is_invisible_until_it_is_committed(log):
-    record(log, 0, {"a": 1})
-    with stop_at(changelog_module, "store_load", after=True), pytest.raises(Stopped):
-        record(log, 1, {"a": 2})
-    assert listed(log.current()) == [("a", 1)]
-    record(log, 1, {})
-    assert listed(log.current()) == [("a", 1)]
+def test_compaction_joins_the_files_of_the_chosen_partitions_only(spark, hourly):
+    for hour in ("2024-10-27 00:00Z", "2024-10-27 01:00Z"):
+        append_rows(hourly, spark.range(9, 10).toDF("n"), ingested_at=at(hour))
+    before = bag(hourly.scan())
+    compact(hourly, {"pt": Bounds(upper=at("2024-10-27 00:00Z")), "n": Bounds(exact=9)})
+    assert bag(hourly.scan()) == before
+    assert len(data_files(hourly.scan())) == 6
 
 
-@pytest.mark.parametrize("step", [0, 2])
-def test_steps_cannot_be_repeated_or_skipped(log, step):
-    record(log, 0, {"a": 1})
-    with pytest.raises(TableError, match="expects step 1"):
-        record(log, step, {"a": 2})
+def test_rewritten_partitions_still_take_appends_and_replacements(spark, hourly):
+    compact(hourly, {"pt": Bounds(lower=at("2024-10-27 00:00Z"))})
+    append_rows(hourly, spark.range(8, 9).toDF("n"), ingested_at=at("2024-10-27 00:00Z"))
+    replace_partitions(hourly, spark.range(9, 10).toDF("n"), ingested_at=at("2024-10-27 01:00Z"))
+    assert values(hourly.rows(), "n") == [0, 1, 3, 4, 8, 9]
+    replace_rows(hourly, spark.range(7, 8).toDF("n"), ingested_at=at("2024-10-27 02:00Z"))
+    assert values(hourly.rows(), "n") == [7]

@@ -12,7 +12,7 @@ from tests.helpers import Stopped, data_files, local_path
 def test_scratch_files_lie_in_the_shared_folder_and_go_with_their_workspace(spark):
     with Workspace(spark) as workspace:
         (file,) = data_files(workspace.materialize(spark.range(0, 3, numPartitions=1)))
-        database = workspace.table("any").partition(".")[0]
+        database = workspace.database
         assert file.is_relative_to(local_path(shared_folder(spark)))
     assert not file.exists()
     assert not spark.catalog.databaseExists(database)
