@@ -9,11 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def count_items(runs: Column | str) -> Column:
-    """The length of the list."""
-    return F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run["copies"])
-
-
 def to_list(runs: Column | str) -> Column:
     """The list itself, with every copy."""
     return F.flatten(
@@ -27,6 +22,7 @@ def join_items(runs: Column | str, render: Callable[[Column], Column], separator
     def render_run(run: Column) -> Column:
         item = render(run["value"])
         further_copies = (run["copies"] - 1).cast("int")
-        return F.concat(item, F.repeat(F.concat(F.lit(separator), item), further_copies))
+        repeated = F.concat(item, F.repeat(F.concat(F.lit(separator), item), further_copies))
+        return F.when(further_copies == 0, item).otherwise(repeated)
 
     return F.array_join(F.transform(runs, render_run), separator)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.workspace import Workspace
 
 # Arrow batches that a task holds at a time: a million edges at Spark's default batch size.
@@ -33,10 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")
     )
     workspace = Workspace(spark, "components")
-    edges = workspace.materialize(_join_parents(edges))
+    edges = workspace.materialize(_join_parents(edges, BusyKeys.of(edges, "child")))
     while not _are_stars(edges):
         previous, workspace = workspace, Workspace(spark, "components")
-        edges = workspace.materialize(_join_parents(_skip_to_grandparents(edges)))
+        busy_children = BusyKeys.of(edges, "child")
+        edges = workspace.materialize(_join_parents(_skip_to_grandparents(edges), busy_children))
         previous.discard()
     members = edges.toDF("node", "component")
     centres = members.select(F.col("component").alias("node"), "component").distinct()
@@ -58,23 +60,28 @@ def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
     )
 
 
-def _join_parents(edges: DataFrame) -> DataFrame:
+def _join_parents(edges: DataFrame, busy_children: BusyKeys) -> DataFrame:
     """The small-star step: bring each child's edges together and link their ends to the smallest.
 
-    A child with very many parents is split over several tasks, and leaves each with one.
+    A busy child is sharded and leaves each shard with one edge, so it is not busy the next time.
     """
-    adaptive = edges.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-    by_child = edges.hint("rebalance", "child") if adaptive else edges.repartition("child")
-    return by_child.mapInArrow(_contract_batches, edges.schema)
+    by_child = busy_children.deal_out(edges).repartition(*busy_children.sharded_key)
+    in_order = by_child.select(*edges.columns).sortWithinPartitions("child")
+    return in_order.mapInArrow(_contract_batches, edges.schema)
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make stars of sorted edges, group by group. A group's last child also joins the next."""
+    carried = []
     while group := list(islice(batches, BATCHES_IN_MEMORY)):
-        yield _contract(pa.Table.from_batches(group))
+        stars = _contract(pa.Table.from_batches(carried + group))
+        carried = [stars[-1:]]
+        yield stars[:-1]
+    yield from carried
 
 
 def _contract(edges: pa.Table) -> pa.RecordBatch:
-    """Replace some edges by stars that connect the same nodes."""
+    """Replace some edges by stars that connect the same nodes, in the order of the children."""
     nodes = pa.chunked_array(edges["child"].chunks + edges["parent"].chunks).unique().sort()
     children, parents = (pc.index_in(end, nodes).to_numpy() for end in edges.columns)
     roots = np.arange(len(nodes))

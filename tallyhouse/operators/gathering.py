@@ -3,17 +3,18 @@
 Collections have a ``key`` and a ``value`` column, as ``key_by`` makes them. Null is a key and a
 value like any other, repeats are kept, and lists are sorted with nulls first.
 
-A whole list has to fit in one row. Where a key may have too many different values for that, use
+A whole list has to fit in one row. Where a key may have too many values for that, use
 ``gather_pages``; where only a summary is needed, use ``tallyhouse.operators.keyed``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.runs import to_list
+from tallyhouse.functions.runs import join_items, to_list
 from tallyhouse.operators.joins import same_keys
+from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.operators.unions import union_all
 from tallyhouse.workspace import Workspace
 
@@ -24,37 +25,49 @@ def key_by(rows: DataFrame, key: str, *values: str) -> DataFrame:
     return rows.select(F.col(key).alias("key"), value.alias("value"))
 
 
-def cogroup_runs(collections: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per key of any collection, with each collection's values as runs.
+def cogroup(collections: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per key of any collection, with one list per collection; empty where it has none.
 
     Copies are counted first, in a shuffle on key and value that spreads a busy key over the
-    cluster, so only its different values meet in one task. A collection whose values are already
-    counted can say so in a ``copies`` column. See ``tallyhouse.functions.runs``.
+    cluster, so only its different values meet in one task.
     """
+    counted = _count_copies(_stack(collections))
+    return counted.groupBy("key").agg(*(to_list(_runs(name)).alias(name) for name in collections))
 
-    def side_by_side(source: str, rows: DataFrame) -> DataFrame:
-        slots = [F.col("value") if name == source else F.lit(None) for name in collections]
-        copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
-        return rows.select("key", F.lit(source), copies, *slots).toDF(
-            "key", "_source", "copies", *collections
-        )
 
-    def runs_of(name: str):
-        run = F.when(F.col("_source") == name, F.struct(F.col(name).alias("value"), "copies"))
-        return F.sort_array(F.collect_list(run)).alias(name)
+def cogroup_as_text(
+    collections: Mapping[str, DataFrame], render: Callable[[Column], Column], separator: str
+) -> DataFrame:
+    """Like ``cogroup``, but with each list as its rendered items, and their number in ``n_NAME``.
 
-    return (
-        union_all(side_by_side(name, rows) for name, rows in collections.items())
-        .groupBy("key", "_source", *collections)
-        .agg(F.sum("copies").alias("copies"))
-        .groupBy("key")
-        .agg(*map(runs_of, collections))
-    )
+    The values of a busy key are never gathered. They are counted, sorted and rendered in slices
+    across the cluster, and only the finished pieces of text are put together.
+    """
 
+    def as_text(items: DataFrame, *groups: str) -> DataFrame:
+        sizes = (F.when(F.col("_source") == name, F.col("copies")) for name in collections)
+        return items.groupBy(*groups).agg(
+            *(F.zeroifnull(F.sum(n)).alias(f"n_{name}") for name, n in zip(collections, sizes)),
+            *(join_items(_runs(name), render, separator).alias(name) for name in collections),
+        )
 
-def cogroup(collections: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per key of any collection, with one list per collection; empty where it has none."""
-    return cogroup_runs(collections).withColumns({name: to_list(name) for name in collections})
+    def joined_pieces(name: str) -> Column:
+        pieces = F.collect_list(F.when(F.col(f"n_{name}") > 0, F.struct("_slice", name)))
+        return F.array_join(F.sort_array(pieces)[name], separator).alias(name)
+
+    items = _stack(collections)
+    busy = BusyKeys.of(items, "key")
+    if not busy:
+        return as_text(items, "key")
+    slices = (
+        _count_copies(items.where(busy.is_busy))
+        .repartitionByRange("key", "_source", *collections)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    sizes = (F.sum(f"n_{name}").alias(f"n_{name}") for name in collections)
+    pieces = as_text(slices, "key", "_slice")
+    busy_rows = pieces.groupBy("key").agg(*sizes, *map(joined_pieces, collections))
+    return as_text(items.where(~busy.is_busy), "key").unionByName(busy_rows)
 
 
 def gather(collection: DataFrame) -> DataFrame:
@@ -106,3 +119,24 @@ def number_within_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
             (F.col("_in_slice") + F.zeroifnull("_offset")).alias("position"),
         )
     )
+
+
+def _stack(collections: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows, each with its ``_source`` and with its value in that collection's own column."""
+
+    def in_own_column(source: str, rows: DataFrame) -> DataFrame:
+        slots = [F.col("value") if name == source else F.lit(None) for name in collections]
+        stacked = rows.select("key", F.lit(source), *slots, F.lit(1))
+        return stacked.toDF("key", "_source", *collections, "copies")
+
+    return union_all(in_own_column(name, rows) for name, rows in collections.items())
+
+
+def _count_copies(items: DataFrame) -> DataFrame:
+    return items.groupBy(*items.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+
+
+def _runs(name: str) -> Column:
+    """Aggregate: a collection's values in the form of ``tallyhouse.functions.runs``."""
+    run = F.when(F.col("_source") == name, F.struct(F.col(name).alias("value"), "copies"))
+    return F.sort_array(F.collect_list(run))

@@ -6,27 +6,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.parallelism import core_count, estimated_bytes
+from tallyhouse.operators.skew import BusyKeys
+from tallyhouse.parallelism import partitions_for, shuffle_partitions
 from tallyhouse.workspace import Workspace, unique_name
 
-# A key outside the busiest thousand has less than a thousandth of the rows.
-MOST_BUSY_KEYS = 1000
-ROWS_PER_SHARD = 100_000
-MOST_SHARDS = 10_000
-BYTES_PER_BUCKET = 64 * 1024 * 1024
-
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
     """A join condition between two aliases under which null matches null."""
     return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
 
 
-def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match a row of ``wanted`` in all of its columns, null matching null."""
-    condition = same_keys("rows", "wanted", wanted.columns)
-    return rows.alias("rows").join(wanted.alias("wanted"), condition, "left_semi")
-
-
 @dataclass(frozen=True)
 class ShardedRows:
     """The large side of a many-to-one join, with its busy keys cut into shards.
@@ -37,46 +26,37 @@ class ShardedRows:
     """
 
     rows: DataFrame
-    key: str
-    shard_count: Column | None
+    busy: BusyKeys
+    buckets: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD) -> "ShardedRows":
-        """Find the busy keys, in one counting pass, and deal their rows out to shards."""
-        key_hash = F.xxhash64(key)
-        busy = (
-            rows.groupBy(key_hash.alias("hash"))
-            .count()
-            .where(F.col("count") > rows_per_shard)
-            .orderBy(F.desc("count"))
-            .take(MOST_BUSY_KEYS)
-        )
-        if not busy:
-            return cls(rows, key, None)
-        shards = min(busy[0]["count"] // rows_per_shard + 1, MOST_SHARDS)
-        shard_count = F.when(key_hash.isin([row["hash"] for row in busy]), shards).otherwise(1)
-        # The task number separates rows that are exact copies, and is the same on a retry.
-        shard = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), shard_count)
-        return cls(rows.withColumn("_shard", shard), key, shard_count)
+    def of(cls, rows: DataFrame, key: str) -> "ShardedRows":
+        busy = BusyKeys.of(rows, key)
+        return cls(busy.deal_out(rows), busy)
 
     def stored(self, workspace: Workspace) -> "ShardedRows":
         """The same rows as a bucketed table, which any number of joins read without a shuffle."""
-        spark, name = workspace.spark, workspace.table(unique_name("sharded"))
-        keys = [self.key] if self.shard_count is None else [self.key, "_shard"]
-        buckets = max(core_count(spark), estimated_bytes(self.rows) // BYTES_PER_BUCKET)
-        buckets = min(buckets, MOST_SHARDS)
-        self.rows.repartition(buckets, *keys).write.bucketBy(buckets, keys).saveAsTable(name)
-        return replace(self, rows=spark.table(name))
+        name, buckets = workspace.table(unique_name("sharded")), partitions_for(self.rows)
+        writer = self.rows.repartition(buckets, *self.busy.sharded_key).write.format("parquet")
+        writer.bucketBy(buckets, self.busy.sharded_key).saveAsTable(name)
+        return replace(self, rows=workspace.spark.table(name), buckets=buckets)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join with ``facts``, which has at most one row per key."""
-        if self.shard_count is None:
-            return self.rows.join(facts, self.key, how)
-        shards = F.sequence(F.lit(0), self.shard_count - 1)
-        per_shard = facts.withColumn("_shard", F.explode(shards))
-        return self.rows.join(per_shard, [self.key, "_shard"], how).drop("_shard")
+        facts = self.busy.replicate(facts)
+        if self.buckets not in (None, shuffle_partitions(facts.sparkSession)):
+            # Otherwise Spark would reshuffle the buckets to match the facts' finer partitions.
+            facts = facts.repartition(self.buckets, *self.busy.sharded_key)
+        return self.rows.join(facts, self.busy.sharded_key, how).drop("_shard")
 
 
 def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with at most one row of facts per key, however unevenly the keys occur."""
     return ShardedRows.of(rows, key).join(facts, how)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of ``wanted`` in all of its columns, null matching null."""
+    # Inside a struct, nulls are equal.
+    key = F.struct(*wanted.columns).alias("_key")
+    return look_up(rows.select("*", key), wanted.select(key).distinct(), "_key").drop("_key")

@@ -12,6 +12,8 @@ Result = TypeVar("Result")
 
 # Spark does not split a file scan into tasks smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def core_count(spark: SparkSession) -> int:
@@ -29,6 +31,19 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < SMALLEST_SPLIT_BYTES
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """A partition count for steps that Spark cannot resize as they run, like buckets and state.
+
+    It grows with the rows, from one per core up to the session's shuffle partitions.
+    """
+    wanted = max(core_count(rows.sparkSession), estimated_bytes(rows) // BYTES_PER_PARTITION)
+    return min(wanted, shuffle_partitions(rows.sparkSession))
+
+
 def gather_evenly(rows: DataFrame, key: str) -> DataFrame:
     """Bring equal keys together in tasks of similar size, splitting keys that are too large."""
     spark = rows.sparkSession

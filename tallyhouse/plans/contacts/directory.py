@@ -4,90 +4,95 @@
 null is one name, and every row gives one item.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.runs import count_items, join_items
 from tallyhouse.functions.text import escape_line_ends, shown
-from tallyhouse.operators.gathering import cogroup_runs, gather_pages, key_by
+from tallyhouse.operators.gathering import cogroup_as_text, gather_pages, key_by
+from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.unions import union_labelled
 from tallyhouse.sources.text_files import write_lines
-from tallyhouse.streaming.sinks import Schedule, keep_current
+from tallyhouse.streaming.sinks import Batch, Schedule, keep_current
+from tallyhouse.tables.catalog import Table, create_table
 from tallyhouse.tables.changelog import Changelog
+from tallyhouse.tables.layout import BY_LOAD
+from tallyhouse.tables.writes import store_load
+from tallyhouse.workspace import Workspace
 
-EMAIL, PHONE = "email", "phone"
-ENTRY_SCHEMA = (
-    "name string, items array<struct<value: struct<kind: string, contact: string>, copies: bigint>>"
-)
+EMAIL, PHONE = KINDS = ("email", "phone")
+ITEM_SEPARATOR = ", "
+ITEM_COLUMNS = "kind string, name string, contact string"
+ENTRY_COLUMNS = "name string, n_emails bigint, n_phones bigint, line string"
 
 
 def contact_items(emails: DataFrame, phones: DataFrame) -> DataFrame:
-    """Both lists as one: ``name``, ``kind`` and ``contact``."""
-    lists = {EMAIL: emails, PHONE: phones}
-    return union_labelled(
-        {kind: rows.select("name", F.col(kind).alias("contact")) for kind, rows in lists.items()},
-        "kind",
-    )
-
+    """Both lists as one: ``kind``, ``name`` and ``contact``."""
+    lists = {
+        kind: rows.select("name", F.col(kind).alias("contact"))
+        for kind, rows in zip(KINDS, (emails, phones))
+    }
+    return union_labelled(lists, "kind")
 
-def build_directory(emails: DataFrame, phones: DataFrame) -> DataFrame:
-    """One row per name, with its numbers of items and a ``line`` that lists them."""
-    return describe_entries(_gather_entries(_keyed(contact_items(emails, phones))))
 
-
-def export_directory(directory: DataFrame, folder: str) -> None:
-    """Write one text line per name; a line end inside a name or an item is escaped."""
-    write_lines(directory, folder, escape_line_ends("line"))
+def build_directory(items: DataFrame) -> DataFrame:
+    """One entry per name: its item counts, and a line like ``name : ['e1', 'e2'] - ['p1']``."""
+    lists = {kind: key_by(items.where(F.col("kind") == kind), "name", "contact") for kind in KINDS}
+    return _entries(cogroup_as_text(lists, _quoted, ITEM_SEPARATOR))
 
 
-def build_directory_pages(emails: DataFrame, phones: DataFrame, page_size: int = 100) -> DataFrame:
+def build_directory_pages(items: DataFrame, page_size: int = 100) -> DataFrame:
     """The directory with at most ``page_size`` items to a line, for names of any size."""
-    pages = gather_pages(_keyed(contact_items(emails, phones)), page_size)
-    once = F.lit(1).alias("copies")
-    runs = F.transform("values", lambda item: F.struct(item.alias("value"), once))
-    return describe_entries(pages.select("key", "page_no", runs).toDF("name", "page_no", "items"))
-
+    pages = gather_pages(key_by(items, "name", "kind", "contact"), page_size)
+    for kind in KINDS:
+        contacts = _of_kind(F.col("values"), kind)
+        text = F.array_join(F.transform(contacts, _quoted), ITEM_SEPARATOR)
+        pages = pages.withColumns({f"n_{kind}": F.size(contacts).cast("long"), kind: text})
+    return _entries(pages, "page_no")
 
-def describe_entries(entries: DataFrame) -> DataFrame:
-    """Replace gathered ``items`` by their counts and ``name : ['e1', 'e2'] - ['p1']``."""
 
-    def of_kind(kind: str) -> Column:
-        return F.filter("items", lambda run: run["value"]["kind"] == kind)
+def export_directory(directory: DataFrame, folder: str) -> None:
+    """Write one text line per entry; a line end inside a name or an item is escaped."""
+    write_lines(directory, folder, escape_line_ends("line"))
 
-    def listed(kind: str) -> Column:
-        quoted = join_items(of_kind(kind), lambda item: shown(item["contact"], "'"), ", ")
-        return F.concat(F.lit("["), quoted, F.lit("]"))
 
-    line = F.concat(shown(F.col("name")), F.lit(" : "), listed(EMAIL), F.lit(" - "), listed(PHONE))
-    counts = {"n_emails": count_items(of_kind(EMAIL)), "n_phones": count_items(of_kind(PHONE))}
-    return entries.withColumns({**counts, "line": line}).drop("items")
+@dataclass(frozen=True)
+class StoredDirectory:
+    """The current entry of each name, and the ``NAME_items`` that the entries are made from."""
 
+    entries: Changelog
+    items: Table
 
-def directory_table(spark: SparkSession, name: str) -> Changelog:
-    """The stored entry of each name, created if missing. ``describe_entries`` renders them."""
-    return Changelog.create(spark, name, ENTRY_SCHEMA, ["name"])
+    @classmethod
+    def create(cls, spark: SparkSession, name: str) -> "StoredDirectory":
+        """Open both tables, creating them if they are missing."""
+        return cls(
+            Changelog.create(spark, name, ENTRY_COLUMNS, ["name"]),
+            create_table(spark, f"{name}_items", ITEM_COLUMNS, BY_LOAD),
+        )
 
+    def start(self, arriving_items: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Store each batch of a stream, and renew the entries of only the names that it brings."""
 
-def start_directory(
-    emails: DataFrame, phones: DataFrame, entries: Changelog, schedule: Schedule
-) -> StreamingQuery:
-    """Keep stored entries current from two streams.
+        def renewed_entries(batch: Batch, scratch: Workspace) -> DataFrame:
+            store_load(self.items, batch.rows, batch.load_id)
+            affected = rows_with_keys(self.items.rows(), batch.rows.select("name"))
+            return build_directory(scratch.materialize(affected))
 
-    Each batch is merged with the stored entries of its own names, so the stream holds no state.
-    """
+        return keep_current(arriving_items, self.entries, schedule, renewed_entries)
 
-    def updated_entries(arrived: DataFrame) -> DataFrame:
-        stored = entries.current(arrived.select("name").distinct())
-        earlier = stored.select(F.col("name").alias("key"), F.inline("items"))
-        return _gather_entries(earlier.unionByName(_keyed(arrived).withColumn("copies", F.lit(1))))
 
-    return keep_current(contact_items(emails, phones), entries, schedule, updated_entries)
+def _quoted(contact: Column) -> Column:
+    return shown(contact, "'")
 
 
-def _keyed(items: DataFrame) -> DataFrame:
-    return key_by(items, "name", "kind", "contact")
+def _of_kind(items: Column, kind: str) -> Column:
+    return F.filter(items, lambda item: item["kind"] == kind)["contact"]
 
 
-def _gather_entries(keyed_items: DataFrame) -> DataFrame:
-    return cogroup_runs({"items": keyed_items}).withColumnRenamed("key", "name")
+def _entries(lists: DataFrame, *kept: str) -> DataFrame:
+    line = F.concat(shown(F.col("key")), F.lit(" : ["), EMAIL, F.lit("] - ["), PHONE, F.lit("]"))
+    entries = lists.select("key", *kept, f"n_{EMAIL}", f"n_{PHONE}", line)
+    return entries.toDF("name", *kept, "n_emails", "n_phones", "line")

@@ -8,35 +8,37 @@ from tallyhouse.plans.datasets import Run, load
 
 def contact_directory_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one directory line per name, with all its addresses and numbers."""
-    entries = directory.build_directory(*_contact_lists(spark, data_dir))
-    directory.export_directory(entries, Run(spark, data_dir).path("directory"))
+    run = Run(spark, data_dir)
+    entries = run.materialize(directory.build_directory(_items(spark, data_dir)))
+    directory.export_directory(entries, run.path("directory"))
     return entries
 
 
 def contact_directory_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each name's addresses and numbers on lines of at most a hundred items."""
-    return directory.build_directory_pages(*_contact_lists(spark, data_dir))
+    return directory.build_directory_pages(_items(spark, data_dir))
 
 
 def stream_contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the directory current while addresses and numbers arrive on two streams."""
     run = Run(spark, data_dir)
-    entries = directory.directory_table(spark, run.table("directory"))
+    stored = directory.StoredDirectory.create(spark, run.table("directory"))
     emails, phones = run.row_stream("contact_emails"), run.row_stream("contact_phones")
-    directory.start_directory(emails, phones, entries, run.until_exhausted).awaitTermination()
-    return directory.describe_entries(entries.current())
+    stored.start(directory.contact_items(emails, phones), run.until_exhausted).awaitTermination()
+    return stored.entries.current()
 
 
 def student_contact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every name its marks and contacts, and whether it can be reached."""
     marks = load(spark, data_dir, "student_marks")
-    return reports.report_reachability(marks, *_contact_lists(spark, data_dir))
+    return reports.report_reachability(marks, _items(spark, data_dir))
 
 
 def contact_linked_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the names that chains of shared addresses or numbers connect."""
-    return reports.find_linked_groups(*_contact_lists(spark, data_dir))
+    return reports.find_linked_groups(_items(spark, data_dir))
 
 
-def _contact_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "contact_emails"), load(spark, data_dir, "contact_phones")
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    emails, phones = (load(spark, data_dir, name) for name in ("contact_emails", "contact_phones"))
+    return directory.contact_items(emails, phones)

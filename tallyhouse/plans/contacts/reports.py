@@ -1,4 +1,4 @@
-"""Reports across the contact lists and the marks."""
+"""Reports on the ``items`` of both contact lists, as ``directory.contact_items`` gives them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,20 +7,19 @@ from tallyhouse.functions.aggregates import exact_mean
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.keyed import count_per_key
-from tallyhouse.plans.contacts.directory import EMAIL, PHONE, contact_items
+from tallyhouse.plans.contacts.directory import EMAIL, PHONE
 
 MARK = "mark"
 
 
-def report_reachability(marks: DataFrame, emails: DataFrame, phones: DataFrame) -> DataFrame:
-    """Per name in any of the three: its rows in each, its mean mark, and if it can be reached.
+def report_reachability(marks: DataFrame, items: DataFrame) -> DataFrame:
+    """Per name with a mark or a contact: its rows, its mean mark, and if it can be reached.
 
     The inputs are stacked and reduced in one shuffle instead of being joined.
     """
     marked = marks.select(F.lit(MARK).alias("kind"), F.col("student").alias("name"), "mark")
     return (
-        contact_items(emails, phones)
-        .unionByName(marked, allowMissingColumns=True)
+        items.unionByName(marked, allowMissingColumns=True)
         .groupBy("name")
         .agg(
             F.count_if(F.col("kind") == EMAIL).alias("n_emails"),
@@ -32,13 +31,13 @@ def report_reachability(marks: DataFrame, emails: DataFrame, phones: DataFrame)
     )
 
 
-def find_linked_groups(emails: DataFrame, phones: DataFrame) -> DataFrame:
+def find_linked_groups(items: DataFrame) -> DataFrame:
     """Each name with the smallest name and the size of the group that shared contacts put it in.
 
     The names that share a contact are each linked to the smallest of them, which connects the
     same names as all pairs would, with one link per row.
     """
-    items = contact_items(emails, phones).where(F.col("name").isNotNull())
+    items = items.where(F.col("name").isNotNull())
     uses = items.where(F.col("contact") != "").select(
         "name", F.concat_ws(":", "kind", "contact").alias("contact")
     )

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import instant
-from tallyhouse.parallelism import spread
+from tallyhouse.parallelism import partitions_for, spread
 from tallyhouse.sources.text_files import write_lines
 from tallyhouse.streaming.replay import replay_lines, replay_rows
 from tallyhouse.streaming.sinks import Schedule
@@ -55,6 +55,7 @@ class Run(Workspace):
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(spark, "run")
         self._data_dir = data_dir
+        self._stream_partitions = 0
 
     def rows(self, name: str) -> DataFrame:
         return load(self.spark, self._data_dir, name)
@@ -66,13 +67,18 @@ class Run(Workspace):
 
     def row_stream(self, name: str) -> DataFrame:
         """An input replayed as a stream of Parquet files."""
-        return replay_rows(self.rows(name), self.path(name)).rows(SCHEMAS[name])
+        return replay_rows(self._replayed(name), self.path(name)).rows(SCHEMAS[name])
 
     def line_stream(self, name: str) -> DataFrame:
         """An archive of file lines replayed as a stream of text files."""
-        return replay_lines(self.rows(name), self.path(name)).lines()
+        return replay_lines(self._replayed(name), self.path(name)).lines()
 
     @property
     def until_exhausted(self) -> Schedule:
-        """The schedule of a stream that ends when it has read all its input."""
-        return Schedule(self.path("checkpoint"))
+        """A schedule that works through the replayed inputs, with state sized for them."""
+        return Schedule(self.path("checkpoint"), partitions=self._stream_partitions)
+
+    def _replayed(self, name: str) -> DataFrame:
+        rows = self.rows(name)
+        self._stream_partitions = max(self._stream_partitions, partitions_for(rows))
+        return rows

@@ -7,7 +7,7 @@ from tallyhouse.operators import words
 from tallyhouse.operators.keyed import count_per_key
 from tallyhouse.operators.routing import Outputs, route
 from tallyhouse.operators.unions import union_all, union_labelled
-from tallyhouse.plans.contacts.directory import build_directory
+from tallyhouse.plans.contacts.directory import build_directory, contact_items
 from tallyhouse.plans.marks.reports import overall_mean, split_by_subject, student_means
 from tallyhouse.plans.text.exports import (
     LONGEST_SHORT_WORD,
@@ -37,9 +37,10 @@ def run_dataflow(
         raise FileExistsError(f"Replacing {output_folder} would destroy the input")
     lines = read_lines(spark, text_path)
     occurrences = _word_occurrences(lines)
+    directory = build_directory(contact_items(emails, phones))
     others = {
         **_word_summaries(lines),
-        "person_info": _as_lines(build_directory(emails, phones), escape_line_ends("line")),
+        "person_info": _as_lines(directory, escape_line_ends("line")),
         **{name: _as_lines(rows, json_line(rows)) for name, rows in _marks_outputs(marks).items()},
     }
     everything = occurrences.rows.toDF("tag", "line").unionByName(union_labelled(others, "tag"))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.aggregates import exact_mean, exact_sum, mean_of
-from tallyhouse.functions.runs import count_items, join_items
 from tallyhouse.functions.text import shown
-from tallyhouse.operators.gathering import cogroup_runs, gather, key_by
+from tallyhouse.operators.gathering import cogroup_as_text, gather, key_by
 from tallyhouse.operators.keyed import mean_of_all, mean_per_key, top_per_key
 from tallyhouse.operators.learning import fit_clusters
 from tallyhouse.operators.routing import Outputs, split_by_category
@@ -83,11 +82,8 @@ def list_marks(marks: DataFrame) -> DataFrame:
     def render(pair: Column) -> Column:
         return F.concat_ws("=", shown(pair["subject"]), shown(pair["mark"]))
 
-    return cogroup_runs({"pairs": key_by(marks, "student", "subject", "mark")}).select(
-        F.col("key").alias("student"),
-        count_items("pairs").alias("n_pairs"),
-        join_items("pairs", render, ";").alias("pairs"),
-    )
+    pairs = key_by(marks, "student", "subject", "mark")
+    return cogroup_as_text({"pairs": pairs}, render, ";").withColumnRenamed("key", "student")
 
 
 def summarise_subjects(marks: DataFrame, subjects: Sequence[str] = SUBJECTS) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from tallyhouse.parallelism import SHUFFLE_PARTITIONS
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
@@ -29,6 +31,14 @@ def build_session(
     conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)
-    given = SparkContext.getOrCreate(conf).getConf()
-    missing = {name: v for name, v in RECOMMENDED_SETTINGS.items() if not given.contains(name)}
-    return SparkSession.builder.config(map={**missing, **(settings or {})}).getOrCreate()
+    context = SparkContext.getOrCreate(conf)
+    recommended = dict(RECOMMENDED_SETTINGS)
+    if is_local(context):
+        recommended[SHUFFLE_PARTITIONS] = str(context.defaultParallelism)
+    chosen = {name: context.getConf().get(name, value) for name, value in recommended.items()}
+    return SparkSession.builder.config(map={**chosen, **(settings or {})}).getOrCreate()
+
+
+def is_local(context: SparkContext) -> bool:
+    """Whether all tasks run in this process's own JVM."""
+    return context.master.partition("[")[0] == "local"

@@ -23,6 +23,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._path.suffix(f"/{name}"))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries whose names match a glob."""
+        return len(self._files.globStatus(self._path.suffix(f"/{pattern}")))
+
     def encloses(self, other: "Folder") -> bool:
         """Whether the other path is this one or lies below it."""
         return f"{other._full_path()}/".startswith(f"{self._full_path()}/")

@@ -5,10 +5,13 @@ import math
 from pyspark.sql import DataFrame
 
 from tallyhouse.parallelism import core_count, spread
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.text_files import write_lines
 from tallyhouse.streaming.sources import Inbox
 
 BATCHES = 3
+# A large input takes more batches, so that a stop never costs more than this much work.
+MOST_FILES_PER_CORE = 16
 
 
 def replay_rows(rows: DataFrame, folder: str, batches: int = BATCHES) -> Inbox:
@@ -28,5 +31,6 @@ def _in_enough_files(rows: DataFrame, batches: int) -> DataFrame:
 
 
 def _inbox(rows: DataFrame, folder: str, batches: int) -> Inbox:
-    files = len(rows.sparkSession.read.text(folder).inputFiles())
-    return Inbox(rows.sparkSession, folder, math.ceil(files / batches))
+    spark = rows.sparkSession
+    even_share = math.ceil(Folder(spark, folder).count("part-*") / batches)
+    return Inbox(spark, folder, min(even_share, MOST_FILES_PER_CORE * core_count(spark)))

@@ -7,15 +7,17 @@ here makes that repeat harmless, which gives exactly-once results.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.routing import Outputs
+from tallyhouse.parallelism import SHUFFLE_PARTITIONS, shuffle_partitions
 from tallyhouse.tables.catalog import Table
 from tallyhouse.tables.changelog import Changelog
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.writes import store_load
+from tallyhouse.workspace import Workspace
 
 STREAM_PROPERTY = "tallyhouse.stream"
 
@@ -25,15 +27,23 @@ class Schedule:
     """Where a stream notes its progress, and when it runs.
 
     With an interval such as ``"1 minute"`` it runs until stopped. Without one it works through
-    what has arrived and ends; the next start goes on from there.
+    what has arrived and ends; the next start goes on from there. ``partitions`` divides the
+    stream's state, which is fixed at its first start, in place of the session's setting.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        usual = shuffle_partitions(spark)
+        # A stream takes its own copy of the session's settings as it starts.
+        spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 @dataclass(frozen=True)
@@ -58,7 +68,8 @@ def for_each_batch(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, stream_id))
 
-    return schedule.start(stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+    return schedule.start(stream.sparkSession, writer)
 
 
 def append_to_table(
@@ -77,12 +88,12 @@ def keep_current(
     stream: DataFrame,
     changelog: Changelog,
     schedule: Schedule,
-    changes: Callable[[DataFrame], DataFrame] | None = None,
+    changes: Callable[[Batch, Workspace], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Record each batch as one step of a changelog.
 
     The stream is an aggregation, whose batches are the rows that changed, or else ``changes``
-    works those rows out from each batch.
+    works those rows out from each batch, with scratch space that lasts until they are recorded.
     """
 
     def record(batch: Batch) -> None:
@@ -90,8 +101,11 @@ def keep_current(
         if batch.number < changelog.next_step():
             # Already recorded, but a stateful stream only saves its state if the batch is read.
             batch.rows.write.format("noop").mode("append").save()
+        elif changes is None:
+            changelog.record_changes(batch.number, batch.rows)
         else:
-            changelog.record_changes(batch.number, changes(batch.rows) if changes else batch.rows)
+            with Workspace(stream.sparkSession) as scratch:
+                changelog.record_changes(batch.number, changes(batch, scratch))
 
     return for_each_batch(stream, record, schedule, mode="update")
 
@@ -106,7 +120,7 @@ def append_to_outputs(
     """
     tagged = outputs.rows.select(F.col(outputs.tag_column).cast("string").alias("tag"), line)
     writer = tagged.writeStream.format("text").partitionBy("tag")
-    return schedule.start(writer.option("path", folder))
+    return schedule.start(tagged.sparkSession, writer.option("path", folder))
 
 
 def _claim(changelog: Changelog, stream_id: str) -> None:

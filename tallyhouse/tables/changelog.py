@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.tables.catalog import Table, create_table
 from tallyhouse.tables.errors import TableError
@@ -48,12 +47,10 @@ class Changelog:
         """The number of the first step that has not been recorded, from 0."""
         return self._position()[1] + 1
 
-    def current(self, wanted_keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the ``wanted_keys`` only."""
+    def current(self) -> DataFrame:
+        """The current row of every key."""
         snapshot, last = self._position()
         rows = self.table.scan().where(F.col(LOAD_ID).between(step_name(snapshot), step_name(last)))
-        if wanted_keys is not None:
-            rows = rows_with_keys(rows, wanted_keys)
         if snapshot < last:
             rows = latest_per_key(rows, self.keys, [LOAD_ID])
         return rows.select(*self.table.schema.names)

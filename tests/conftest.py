@@ -3,6 +3,7 @@ import os
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tallyhouse.operators import skew
 from tallyhouse.session import build_session
 from tallyhouse.workspace import Workspace
 from tests.awkward_data import write_awkward_inputs, write_inputs
@@ -53,6 +54,12 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_shards(monkeypatch):
+    """Let a key count as busy from twenty rows on."""
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", 20)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import batched
 
 import pytest
@@ -5,9 +6,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.gathering import cogroup, cogroup_runs, gather, gather_pages, key_by
+from tallyhouse.functions.text import shown
+from tallyhouse.operators.gathering import cogroup, cogroup_as_text, gather, gather_pages, key_by
 from tallyhouse.sources.memory import from_rows
-from tests.helpers import largest_task_share, listed
+from tests.helpers import bag, largest_task_share, listed
 
 PAIRS = "key string, value int"
 SOME_PAIRS = st.lists(
@@ -56,9 +58,17 @@ def test_several_value_columns_become_one_record(spark):
     assert listed(gather(keyed)) == [("Ada", [{"subject": "Maths", "mark": None}])]
 
 
-def test_a_million_copies_take_one_element(spark):
-    copies = spark.range(1_000_000).select(F.lit("busy").alias("key"), F.lit(7).alias("value"))
-    assert listed(cogroup_runs({"runs": copies})) == [("busy", [{"value": 7, "copies": 1_000_000}])]
+@given(SOME_PAIRS, SOME_PAIRS)
+def test_text_is_the_same_whether_a_key_is_sliced_or_not(spark, configure, small_shards, one, two):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    lists = {"one": one + [(None, n % 40) for n in range(90)], "two": [*two, ("rare", 1)]}
+    collections = {name: from_rows(spark, pairs, PAIRS) for name, pairs in lists.items()}
+    gathered = [gathered_in_python(pairs) for pairs in lists.values()]
+    expected = Counter()
+    for key in gathered[0] | gathered[1]:
+        sides = [side.get(key, []) for side in gathered]
+        expected[key, *map(len, sides), *("+".join(map(str, side)) for side in sides)] += 1
+    assert bag(cogroup_as_text(collections, shown, "+")) == expected
 
 
 @pytest.mark.parametrize("value", ["id", "7"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import centrality, components
 from tallyhouse.sources.memory import from_rows
-from tests.helpers import listed
+from tests.helpers import listed, stop_at
 
 
 def neighbours_of(links):
@@ -47,13 +47,27 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("graph", GRAPHS)
-def test_components_are_found_across_tasks_in_few_passes(spark, configure, graph):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+def test_components_are_found_across_tasks_in_few_passes(spark, configure, small_shards, graph):
+    # Every shuffle partition counts as oversized, as on data that is large for its cluster.
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        }
+    )
     links = from_rows(spark, GRAPHS[graph], "one bigint, other bigint")
-    with patch.object(components, "_are_stars", wraps=components._are_stars) as passes:
+    with stop_at(components, "_are_stars", call=12):
         found = listed(components.connected_components(links))
     assert sorted(found) == sorted(components_by_search(GRAPHS[graph]).items())
-    assert passes.call_count <= 11
+
+
+def test_edges_that_a_task_cannot_hold_at_once_still_meet(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    monkeypatch.setattr(components, "BATCHES_IN_MEMORY", 1)
+    links = from_rows(spark, [(9, 1), (9, 2), (8, 2), (8, 0)], "one int, other int")
+    with stop_at(components, "_are_stars", call=6):
+        found = dict(listed(components.connected_components(links)))
+    assert found == dict.fromkeys([0, 1, 2, 8, 9], 0)
 
 
 def test_text_nodes_are_ordered_by_code_point(spark):

@@ -2,12 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import ShardedRows, rows_with_keys
+from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.sources.memory import from_rows
 from tests.helpers import bag, executed_plan, largest_task_share, values
 
 
 @pytest.fixture
-def skewed(spark, configure):
+def skewed(spark, configure, small_shards):
     """Rows of which four in five are exact copies, and facts for most keys."""
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     key = F.when(F.col("id") % 5 > 0, 0).otherwise(F.nullif(F.col("id"), F.lit(10)))
@@ -19,19 +20,28 @@ def skewed(spark, configure):
 def test_sharding_evens_out_a_join_without_changing_it(skewed, how):
     rows, facts = skewed
     plain = rows.join(facts, "key", how)
-    sharded = ShardedRows.of(rows, "key", rows_per_shard=100).join(facts, how)
+    sharded = ShardedRows.of(rows, "key").join(facts, how)
     assert bag(sharded) == bag(plain)
     assert largest_task_share(sharded) < 0.5 < largest_task_share(plain)
 
 
-def test_stored_rows_are_joined_without_being_shuffled(skewed, workspace):
+@pytest.mark.parametrize("partitions", [4, 50])
+def test_stored_rows_are_joined_without_being_shuffled(skewed, workspace, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     rows, facts = skewed
     rows = workspace.materialize(rows)
-    joined = ShardedRows.of(rows, "key", rows_per_shard=100).stored(workspace).join(facts)
+    joined = ShardedRows.of(rows, "key").stored(workspace).join(facts)
     assert bag(joined) == bag(rows.join(facts, "key"))
     assert executed_plan(joined).count("Exchange") == 1
 
 
+def test_only_keys_beyond_a_shard_are_busy(spark):
+    rows = spark.range(900_000).selectExpr("CASE id % 3 WHEN 1 THEN id % 30 WHEN 2 THEN id END key")
+    busy = BusyKeys.of(rows, "key")
+    assert values(rows.where(busy.is_busy).distinct(), "key") == [None]
+    assert not BusyKeys.of(rows.dropna(), "key")
+
+
 def test_null_is_a_key_that_can_be_asked_for(spark):
     rows = from_rows(spark, [("a",), ("b",), (None,)], "key string")
     wanted = from_rows(spark, [(None,), ("b",), ("b",)], "key string")

@@ -116,17 +116,17 @@ def test_entry_counts_take_in_rows_that_are_months_late(spark, workspace, sender
 @pytest.mark.parametrize("stop", CHANGELOG_STOPS)
 def test_contact_directory(spark, workspace, sender, schedule, stop):
     emails, phones = sender("contact_emails"), sender("contact_phones")
-    entries = directory.directory_table(spark, workspace.table("directory"))
+    stored = directory.StoredDirectory.create(spark, workspace.table("directory"))
 
     def start():
-        return directory.start_directory(emails.stream, phones.stream, entries, schedule)
+        return stored.start(directory.contact_items(emails.stream, phones.stream), schedule)
 
     emails.send(("Ada", "z@mail.example"), (None, None), ("Bo", "b@mail.example"))
     start().awaitTermination()
     emails.send(("Ada", "a@mail.example"), (None, None))
     phones.send(("Ada", "555-0100"))
     run_with_a_stop(start, *CHANGELOG_STOPS[stop])
-    assert values(directory.describe_entries(entries.current()), "line") == [
+    assert values(stored.entries.current(), "line") == [
         "Ada : ['a@mail.example', 'z@mail.example'] - ['555-0100']",
         "Bo : ['b@mail.example'] - []",
         "None : [None, None] - []",
@@ -221,6 +221,16 @@ def test_ids_are_forgotten_only_after_the_horizon(spark, workspace, schedule, tm
     assert running.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
+def test_a_schedule_sizes_the_state_and_leaves_the_session_alone(spark, workspace, sender):
+    lines, counts = sender(), word_counts_table(spark, workspace.table("counts"))
+    lines.send_text("ebb")
+    schedule = Schedule(workspace.path("checkpoint"), partitions=2)
+    running = text.start_word_count(lines.stream, counts, schedule)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    running.awaitTermination()
+    assert running.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+
+
 def test_a_replay_arrives_whole_and_in_several_batches(spark, workspace, schedule):
     stream = replay_rows(spark.range(100), workspace.path("inbox")).rows("id bigint")
     sizes = []
