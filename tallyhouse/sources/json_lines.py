@@ -5,6 +5,7 @@ object of a line. Here every leaf is read as text and converted strictly, and a
 exactly one object.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ WRITE_OPTIONS = {
 }
 # JSON has no such numbers, so the writer spells them as these strings.
 NON_FINITE_NUMBERS = ["NaN", "Infinity", "-Infinity"]
+# Spark's parser takes some non-ASCII characters for hexadecimal digits.
+BAD_UNICODE_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})"
 NOT_ONE_OBJECT = "not one JSON object of the declared shape"
 
 
@@ -96,20 +99,18 @@ def write_json_lines(rows: DataFrame, folder: str, *, quote_integers: bool = Fal
 def _with_object(lines: DataFrame, shape: T.StructType, name: str) -> DataFrame:
     """Add each line's object as a column, which is null unless the line is exactly one object.
 
-    The line is parsed as the middle of a list, between two seals that hold its hash. The seals
-    come out as the first and the third item only if the line is one complete value.
+    The line is parsed as the start of a list that ends with a seal. The seal comes out as the
+    second item only if the line is one complete value; its name is random, so no line can fake it.
     """
-    seal = F.xxhash64(LINE).cast("string")
-    seal_item = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    items = F.concat_ws(",", seal_item, LINE, seal_item)
-    item_type = T.StructType([*shape, T.StructField("_seal", T.StringType())])
-    envelope = T.StructType().add("items", T.ArrayType(item_type)).add("corrupt", T.StringType())
-    parsed = F.from_json(F.concat(F.lit('{"items":['), items, F.lit("]}")), envelope, READ_OPTIONS)
-    opening, middle, closing = (F.get("_parsed.items", position) for position in range(3))
-    is_sealed = (opening["_seal"] == seal) & (closing["_seal"] == seal)
-    return lines.withColumn("_parsed", computed_once(parsed)).withColumn(
-        name, computed_once(F.when(is_sealed & F.isnull("_parsed.corrupt"), middle))
-    )
+    seal = f"seal_{secrets.token_hex(8)}"
+    item_type = T.StructType([*shape, T.StructField(seal, T.BooleanType())])
+    envelope = T.StructType().add(seal, T.ArrayType(item_type)).add("corrupt", T.StringType())
+    sealed = F.concat(F.lit(f'{{"{seal}":['), LINE, F.lit(f',{{"{seal}":true}}]}}'))
+    first, second = (F.get(f"_parsed.{seal}", position) for position in range(2))
+    has_bad_escape = F.col(LINE).contains(r"\u") & F.col(LINE).rlike(BAD_UNICODE_ESCAPE)
+    is_one_object = second[seal] & F.isnull("_parsed.corrupt") & ~has_bad_escape
+    parsed = lines.withColumn("_parsed", computed_once(F.from_json(sealed, envelope, READ_OPTIONS)))
+    return parsed.withColumn(name, F.when(is_one_object, first))
 
 
 def _with_text_leaves(data_type: T.DataType) -> T.DataType:

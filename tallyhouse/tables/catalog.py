@@ -165,4 +165,4 @@ def _literal(text: str) -> str:
 
 def _describe(spark: SparkSession, name: str) -> dict:
     description = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} AS JSON")
-    return json.loads(description.first()[0])
+    return json.loads(description.collect()[0][0])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.unions import union_all
 from tallyhouse.schemas import column_types
-from tallyhouse.tables.arrangement import arrange
+from tallyhouse.tables.arrangement import arrange, stored_rows
 from tallyhouse.tables.catalog import Table, create_table_like, find_table
 from tallyhouse.tables.errors import (
     DestinationError,
@@ -20,6 +20,7 @@ from tallyhouse.tables.errors import (
     TableError,
     TableNotFoundError,
 )
+from tallyhouse.tables.layout import ZONE_TIME
 from tallyhouse.tables.writes import Replace, write_arranged
 
 Mode = Literal["empty", "append", "overwrite"]
@@ -53,10 +54,12 @@ def copy_tables(
 ) -> CopyReport:
     """Copy all rows of one or more like tables into a destination, creating it if need be.
 
-    Rows keep their partitions. If a source is missing nothing is copied, which counts as success
-    unless ``missing_ok`` is off. A write that fails is reported; a request that can never be right
-    raises: sources that differ, a destination among the sources, or, in the default mode, a
-    destination that holds rows.
+    A new destination gets the sources' layout, and an existing one keeps its own; that is how a
+    stream's many small loads become a compact table. Rows keep their ingestion time.
+
+    If a source is missing nothing is copied, which counts as success unless ``missing_ok`` is off.
+    A write that fails is reported. A request that can never be right raises: sources that differ,
+    a destination among the sources, or, in the default mode, a destination that holds rows.
     """
     if mode not in get_args(Mode):
         raise ValueError(f"The mode must be one of {get_args(Mode)}")
@@ -130,21 +133,20 @@ def _without_sources(missing: list[str], missing_ok: bool) -> CopyReport:
 
 def _prepare_destination(sources: list[Table], name: str) -> Table:
     model = sources[0]
-    for source in sources[1:]:
-        _require_alike(model, source)
+    for other in sources[1:]:
+        if column_types(other.schema) != column_types(model.schema) or other.layout != model.layout:
+            raise SchemaMismatchError(f"{model.name} and {other.name} differ in schema or layout")
     target = create_table_like(model, name)
     # Locations tell whether two names, however they are spelled, mean the same table.
     if target.location() in {source.location() for source in sources}:
         raise DestinationError(f"{name} is one of the sources")
-    _require_alike(model, target)
+    if column_types(model.schema) != column_types(target.schema):
+        raise SchemaMismatchError(f"{model.name} and {name} differ in their columns")
+    if model.layout.stamps_ingestion_time != target.layout.stamps_ingestion_time:
+        raise SchemaMismatchError(f"Only one of {model.name} and {name} keeps ingestion times")
     return target
 
 
-def _require_alike(one: Table, other: Table) -> None:
-    if column_types(one.schema) != column_types(other.schema) or one.layout != other.layout:
-        raise SchemaMismatchError(f"{one.name} and {other.name} differ in schema or layout")
-
-
 def _require_empty(target: Table) -> None:
     if not target.scan().isEmpty():
         raise DestinationError(f"{target.name} already holds rows")
@@ -152,8 +154,10 @@ def _require_empty(target: Table) -> None:
 
 def _write(sources: list[Table], target: Table, replace: Replace) -> None:
     stored = union_all(source.spark.table(source.name) for source in sources)
-    # The sources' files are already divided by partition, so only clustering needs a shuffle.
-    if target.layout.cluster_by:
+    if target.layout != sources[0].layout:
+        stored = arrange(stored_rows(target, stored, ingested_at=F.col(ZONE_TIME)), target.layout)
+    elif target.layout.cluster_by:
+        # The sources' files are already divided by partition, so only clustering needs a shuffle.
         stored = arrange(stored, target.layout)
     write_arranged(target, stored, replace)
 

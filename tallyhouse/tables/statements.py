@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.tables.layout import PLAIN, Layout
@@ -14,6 +16,17 @@ from tallyhouse.tables.writes import save_as_table
 
 Value = str | bytes | bool | int | float | Decimal | date | datetime | None
 
+
+@dataclass(frozen=True)
+class Typed:
+    """A parameter with a SQL type that its Python value does not imply, as for a null."""
+
+    value: Value
+    sql_type: str
+
+
+Parameter = Value | Typed
+
 # Stretches of SQL in which "?" and ":" are not markers: quoted text and names, comments, casts.
 NOT_MARKERS = (
     r"\b[rR]'[^']*'",
@@ -31,7 +44,7 @@ MARKER = re.compile("|".join([*NOT_MARKERS, r"\?", r":(?P<name>\w+)"]), re.DOTAL
 def run_query(
     spark: SparkSession,
     query: str,
-    parameters: Mapping[str, Value] | Sequence[Value] = (),
+    parameters: Mapping[str, Parameter] | Sequence[Parameter] = (),
     *,
     inputs: Mapping[str, DataFrame] | None = None,
     destination: str | None = None,
@@ -39,7 +52,7 @@ def run_query(
 ) -> DataFrame:
     """Run Spark SQL with named (``:tag``) or positional (``?``) parameters.
 
-    Each value is bound as a literal of its Python type, so none can change what the query means.
+    Each value is bound as a typed literal, so none can change what the query means.
     The query can read catalog tables, and each of the ``inputs`` as ``{name}``. With a
     ``destination``, the result is saved as that table and returned from there.
     """
@@ -52,7 +65,7 @@ def run_query(
     return save_as_table(result, destination, layout).rows() if destination else result
 
 
-def _with_safe_markers(query: str, parameters: Mapping[str, Value]) -> str:
+def _with_safe_markers(query: str, parameters: Mapping[str, Parameter]) -> str:
     """Respell the markers, never the values, around three faults of Spark 4.1's binding.
 
     It mixes up five or more positional values, so they get names. It joins a minus sign and a
@@ -63,19 +76,24 @@ def _with_safe_markers(query: str, parameters: Mapping[str, Value]) -> str:
 
     def respell(found: re.Match) -> str:
         name = _position_name(next(positions)) if found[0] == "?" else found["name"]
-        if name not in parameters:
-            return found[0]
-        is_instant = isinstance(parameters[name], datetime)
-        return f" timestamp_micros(:{name}) " if is_instant else f" :{name} "
+        return f" {_marker(name, parameters[name])} " if name in parameters else found[0]
 
     return MARKER.sub(respell, query)
 
 
+def _marker(name: str, parameter: Parameter) -> str:
+    if isinstance(parameter, Typed):
+        sql_type = DataType.fromDDL(parameter.sql_type).simpleString()
+        return f"CAST({_marker(name, parameter.value)} AS {sql_type})"
+    return f"timestamp_micros(:{name})" if isinstance(parameter, datetime) else f":{name}"
+
+
 def _position_name(number: int) -> str:
     return f"position_{number}"
 
 
-def _bindable(value: Value) -> Value:
+def _bindable(parameter: Parameter) -> Value:
+    value = parameter.value if isinstance(parameter, Typed) else parameter
     if not isinstance(value, Value):
         raise TypeError(f"{value!r} is not a scalar value")
     return epoch_micros(value) if isinstance(value, datetime) else value

@@ -9,6 +9,7 @@ from tallyhouse.tables.errors import (
     TableError,
     TableNotFoundError,
 )
+from tallyhouse.tables.layout import IngestionHours, Layout
 from tallyhouse.tables.writes import append_rows, replace_partitions
 from tests.helpers import Stopped, at, bag, data_files, stop_at, values
 
@@ -77,6 +78,21 @@ def test_a_move_keeps_rows_partitions_and_layout(spark, hourly, target):
     assert values(moved.rows(), "n") == [0, 2, 3, 4, 9]
 
 
+def test_many_small_loads_can_be_copied_into_one_file_per_hour(spark, table_of):
+    landing = table_of([], layout=Layout(IngestionHours(), by_load=True), name="landing")
+    for number in range(3):
+        append_rows(landing, spark.range(number + 1).toDF("n"), ingested_at=at("2024-01-01 09:30Z"))
+    settled = table_of([], layout=Layout(IngestionHours()), name="settled")
+    copy_tables(spark, landing.name, settled.name).raise_on_failure()
+    assert bag(settled.scan().select("n", "pt")) == bag(landing.scan().select("n", "pt"))
+    assert len(data_files(settled.scan())) == 1
+
+
+def test_a_destination_that_would_lose_ingestion_times_is_refused(spark, hourly, table_of):
+    with pytest.raises(SchemaMismatchError, match="ingestion times"):
+        move_tables(spark, hourly.name, table_of([]).name)
+
+
 def test_a_table_made_by_other_tools_keeps_its_partitions(spark, workspace, target):
     spark.range(2).selectExpr("id", "id AS part").write.partitionBy("part").saveAsTable(
         workspace.table("foreign")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.tables.catalog import open_table
 from tallyhouse.tables.layout import Layout
-from tallyhouse.tables.statements import run_query
+from tallyhouse.tables.statements import Typed, run_query
 from tests.helpers import at, listed, values
 
 # Made-up injection attempts, and values of every type.
@@ -29,6 +29,13 @@ def test_named_values_arrive_unchanged(spark):
     assert listed(run_query(spark, query, named)) == [VALUES]
 
 
+def test_a_parameter_can_declare_its_type(spark):
+    parameters = [Typed(1, "bigint"), Typed(None, "date"), Typed("2.50", "decimal(4,2)")]
+    result = run_query(spark, "SELECT ?, ?, ?", parameters)
+    assert [kind for _, kind in result.dtypes] == ["bigint", "date", "decimal(4,2)"]
+    assert listed(result) == [(1, None, Decimal("2.50"))]
+
+
 def test_a_negative_value_cannot_start_a_comment(spark):
     assert listed(run_query(spark, "SELECT 5-:n, 7", {"n": -1})) == [(6, 7)]
     assert listed(run_query(spark, "SELECT 5-?, 7", [-1])) == [(6, 7)]
