@@ -21,9 +21,7 @@ class Outputs(Mapping[Tag, DataFrame]):
         self._tags = tuple(tags)
 
     def __getitem__(self, tag: Tag) -> DataFrame:
-        if tag not in self._tags:
-            raise KeyError(tag)
-        return self.rows.where(F.col(self.tag_column) == tag).drop(self.tag_column)
+        return self.together(tag)
 
     def __iter__(self) -> Iterator[Tag]:
         return iter(self._tags)
@@ -31,6 +29,12 @@ class Outputs(Mapping[Tag, DataFrame]):
     def __len__(self) -> int:
         return len(self._tags)
 
+    def together(self, *tags: Tag) -> DataFrame:
+        """The rows of several outputs, from one pass over the input."""
+        if unknown := set(tags) - set(self._tags):
+            raise KeyError(*unknown)
+        return self.rows.where(F.col(self.tag_column).isin(*tags)).drop(self.tag_column)
+
     @property
     def set_aside(self) -> DataFrame:
         """The rows of a split that belong to none of the outputs."""

@@ -75,13 +75,13 @@ def _word_summaries(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def _marks_outputs(marks: DataFrame) -> dict[str, DataFrame]:
+    """Outputs 0, 1 and 2 of the split are Maths, Physics and Chemistry."""
     by_subject = split_by_subject(marks)
-    maths, physics, chemistry, _ = by_subject.values()
     return {
         "global_mean": overall_mean(marks),
         "student_means": student_means(marks),
-        "maths_students": maths,
-        "merged_marks": union_all([maths, physics, chemistry, marks]),
+        "maths_students": by_subject[0],
+        "merged_marks": union_all([by_subject.together(0, 1, 2), marks]),
         SET_ASIDE: by_subject.set_aside,
     }
 

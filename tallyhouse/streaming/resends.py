@@ -1,7 +1,10 @@
 """Dropping re-sent rows from an endless stream with bounded memory."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,24 @@ def drop_recent_resends(
     """
     arrival = F.current_timestamp() if arrived_at is None else arrived_at
     return (
-        stream.withColumn("_arrived_at", arrival)
+        drop_nearby_copies(stream, id_column)
+        .withColumn("_arrived_at", arrival)
         .withWatermark("_arrived_at", f"{horizon // timedelta(milliseconds=1)} milliseconds")
         .dropDuplicatesWithinWatermark([id_column])
         .drop("_arrived_at")
     )
+
+
+def drop_nearby_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id within each Arrow batch, without a shuffle.
+
+    Spark's streaming de-duplication has no such step, so a sender stuck on one row would flood the
+    one task that holds its id.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return rows.mapInArrow(thin_out, rows.schema)

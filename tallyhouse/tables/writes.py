@@ -7,7 +7,7 @@ zone-aware datetime; by default the clock is read once for the whole write.
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import one_per_key
@@ -35,7 +35,7 @@ def append_rows(
 ) -> None:
     """Add rows. With a list of ``columns``, only those are taken and the others are null."""
     stored = stored_rows(table, rows, columns=columns, ingested_at=ingested_at)
-    write_arranged(table, arrange(stored, table.layout))
+    _write(table, stored, ingested_at)
 
 
 def append_new_rows(
@@ -49,7 +49,7 @@ def append_new_rows(
     incoming = stored_rows(table, rows, ingested_at=ingested_at)
     known = _stored_ids(table, incoming, id_column)
     new = one_per_key(incoming, id_column).join(known, id_column, "left_anti")
-    write_arranged(table, arrange(new.select(*incoming.columns), table.layout))
+    _write(table, new.select(*table.stored_columns), ingested_at)
 
 
 def store_load(
@@ -62,7 +62,7 @@ def store_load(
     # Dropping takes out an earlier attempt that finished; overwriting, the files of one that did
     # not get as far as the catalog.
     table.drop_partitions(table.partitions({LOAD_ID: load_id}))
-    write_arranged(table, arrange(stored, table.layout), Replace.PARTITIONS_WRITTEN)
+    _write(table, stored, ingested_at, Replace.PARTITIONS_WRITTEN)
 
 
 def replace_partitions(table: Table, rows: DataFrame, *, ingested_at: IngestionTime = None) -> None:
@@ -70,13 +70,13 @@ def replace_partitions(table: Table, rows: DataFrame, *, ingested_at: IngestionT
     if not table.layout.partitioning or table.layout.by_load:
         raise TableError(f"The partitions of {table.name} do not follow from the rows alone")
     stored = stored_rows(table, rows, ingested_at=ingested_at)
-    write_arranged(table, arrange(stored, table.layout), Replace.PARTITIONS_WRITTEN)
+    _write(table, stored, ingested_at, Replace.PARTITIONS_WRITTEN)
 
 
 def replace_rows(table: Table, rows: DataFrame, *, ingested_at: IngestionTime = None) -> None:
     """Replace everything that the table holds. Spark refuses rows that come from the table."""
     stored = stored_rows(table, rows, ingested_at=ingested_at)
-    write_arranged(table, arrange(stored, table.layout), Replace.EVERYTHING)
+    _write(table, stored, ingested_at, Replace.EVERYTHING)
 
 
 def save_as_table(rows: DataFrame, name: str, layout: Layout = PLAIN) -> Table:
@@ -100,6 +100,15 @@ def write_arranged(table: Table, arranged: DataFrame, replace: Replace = Replace
         table.spark.catalog.refreshTable(table.name)
 
 
+def _write(
+    table: Table, stored: DataFrame, ingested_at: IngestionTime, replace: Replace = Replace.NOTHING
+) -> None:
+    layout = table.layout
+    in_one_hour = layout.stamps_ingestion_time and not isinstance(ingested_at, Column)
+    needs_shuffle = layout.cluster_by or not in_one_hour
+    write_arranged(table, arrange(stored, layout) if needs_shuffle else stored, replace)
+
+
 def _stored_ids(table: Table, incoming: DataFrame, id_column: str) -> DataFrame:
     """Ids of the table, among them all that the incoming rows repeat."""
     bounded = [id_column]

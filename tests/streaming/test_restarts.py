@@ -23,7 +23,7 @@ from tallyhouse.sources.memory import from_rows
 from tallyhouse.sources.text_files import read_outputs
 from tallyhouse.streaming import sinks
 from tallyhouse.streaming.replay import replay_rows
-from tallyhouse.streaming.resends import drop_recent_resends
+from tallyhouse.streaming.resends import drop_nearby_copies, drop_recent_resends
 from tallyhouse.streaming.sinks import Schedule, append_to_table, for_each_batch
 from tallyhouse.streaming.sources import Inbox
 from tallyhouse.tables import changelog, loads
@@ -221,6 +221,23 @@ def test_ids_are_forgotten_only_after_the_horizon(spark, workspace, schedule, tm
     assert running.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(0, 30_000, numPartitions=1).selectExpr("if(id % 1000 = 0, id, 7) AS id")
+    assert values(drop_nearby_copies(flood, "id"), "id") == [0, 7, 7, 7, *range(1000, 30_000, 1000)]
+
+
+def test_recent_inserts_keep_late_rows_and_drop_resends(spark, workspace, sender, schedule):
+    sent = sender("weather_inserts")
+    table = weather.recent_readings_table(spark, workspace.table("weather"))
+    newest = reading(1, "2024-12-01 00:00Z")
+    for rows in ([newest, newest], [newest, reading(2, "2001-01-01 00:00Z")]):
+        sent.send(*rows)
+        run_with_a_stop(
+            lambda: weather.start_recent_inserts(sent.stream, table, schedule), sinks, "store_load"
+        )
+    assert values(table.rows(), "row_id") == [1, 2]
+
+
 def test_a_schedule_sizes_the_state_and_leaves_the_session_alone(spark, workspace, sender):
     lines, counts = sender(), word_counts_table(spark, workspace.table("counts"))
     lines.send_text("ebb")
