@@ -7,6 +7,29 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+
+def collect_runs(value: Column, value_type: DataType, copies: Column) -> Column:
+    """Aggregate: the runs of the rows whose ``copies`` is not null. Null values come first."""
+
+    def collect_sorted(*parts: Column) -> Column:
+        run = F.struct(*parts, copies.alias("copies"))
+        return F.sort_array(F.collect_list(F.when(copies.isNotNull(), run)))
+
+    if not isinstance(value_type, StructType):
+        return collect_sorted(value.alias("value"))
+
+    # Spark sorts flat records much faster than nested ones, so values are rebuilt afterwards.
+    parts = {f"part_{number}": name for number, name in enumerate(value_type.names)}
+
+    def nested(flat: Column) -> Column:
+        fields = (flat[part].alias(name) for part, name in parts.items())
+        record = F.when(flat["present"], F.struct(*fields))
+        return F.struct(record.alias("value"), flat["copies"].alias("copies"))
+
+    fields = (value[name].alias(part) for part, name in parts.items())
+    return F.transform(collect_sorted(value.isNotNull().alias("present"), *fields), nested)
 
 
 def to_list(runs: Column | str) -> Column:

@@ -72,7 +72,7 @@ def utc_wall_clock(time: Column | str) -> Column:
 
 def to_local(time: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """What the clocks of a zone show at an instant, daylight saving included."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(time))
+    return utc_wall_clock(F.from_utc_timestamp(time, zone))
 
 
 def format_in_zone(

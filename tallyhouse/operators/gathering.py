@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.runs import join_items, to_list
+from tallyhouse.functions.runs import collect_runs, join_items, to_list
 from tallyhouse.operators.joins import same_keys
 from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.operators.unions import union_all
@@ -32,7 +32,8 @@ def cogroup(collections: Mapping[str, DataFrame]) -> DataFrame:
     cluster, so only its different values meet in one task.
     """
     counted = _count_copies(_stack(collections))
-    return counted.groupBy("key").agg(*(to_list(_runs(name)).alias(name) for name in collections))
+    lists = (to_list(_runs(counted, name)).alias(name) for name in collections)
+    return counted.groupBy("key").agg(*lists)
 
 
 def cogroup_as_text(
@@ -45,11 +46,10 @@ def cogroup_as_text(
     """
 
     def as_text(items: DataFrame, *groups: str) -> DataFrame:
-        sizes = (F.when(F.col("_source") == name, F.col("copies")) for name in collections)
-        return items.groupBy(*groups).agg(
-            *(F.zeroifnull(F.sum(n)).alias(f"n_{name}") for name, n in zip(collections, sizes)),
-            *(join_items(_runs(name), render, separator).alias(name) for name in collections),
-        )
+        sizes = (F.zeroifnull(F.sum(_copies_from(name))) for name in collections)
+        texts = (join_items(_runs(items, name), render, separator) for name in collections)
+        names = [*groups, *(f"n_{name}" for name in collections), *collections]
+        return items.groupBy(*groups).agg(*sizes, *texts).toDF(*names)
 
     def joined_pieces(name: str) -> Column:
         pieces = F.collect_list(F.when(F.col(f"n_{name}") > 0, F.struct("_slice", name)))
@@ -85,7 +85,7 @@ def gather_pages(collection: DataFrame, page_size: int) -> DataFrame:
     return (
         number_within_key(collection, ["key"], ["value"])
         .groupBy("key", F.ceil(F.col("position") / page_size).alias("page_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("value")))["value"].alias("values"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("values"))
     )
 
 
@@ -136,7 +136,9 @@ def _count_copies(items: DataFrame) -> DataFrame:
     return items.groupBy(*items.drop("copies").columns).agg(F.sum("copies").alias("copies"))
 
 
-def _runs(name: str) -> Column:
-    """Aggregate: a collection's values in the form of ``tallyhouse.functions.runs``."""
-    run = F.when(F.col("_source") == name, F.struct(F.col(name).alias("value"), "copies"))
-    return F.sort_array(F.collect_list(run))
+def _copies_from(name: str) -> Column:
+    return F.when(F.col("_source") == name, F.col("copies"))
+
+
+def _runs(items: DataFrame, name: str) -> Column:
+    return collect_runs(F.col(name), items.schema[name].dataType, _copies_from(name))

@@ -43,7 +43,8 @@ class WordCountStore:
     def add_files(self, files: DataFrame) -> None:
         """Add the words in the ``content`` of each ``file_id`` that has not been counted yet."""
         step = self.counts.next_step()
-        new = one_per_key(files, "file_id").join(self.counted_files(), "file_id", "left_anti")
+        counted = self.counted_files().hint("merge")
+        new = one_per_key(files, "file_id").join(counted, "file_id", "left_anti")
         merged = self.counts.current().unionByName(count_words(new, "content", lower=True))
         self._commit(step, merged.groupBy("word").agg(F.sum("n").alias("n")), new.select("file_id"))
 

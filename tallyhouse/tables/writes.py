@@ -17,6 +17,9 @@ from tallyhouse.tables.catalog import Table, create_table, quoted
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.layout import LOAD_ID, PLAIN, Layout
 
+MOST_BROADCAST_BYTES = 32 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 24
+
 
 class Replace(Enum):
     """What a write replaces. The values are Spark's partition overwrite modes."""
@@ -47,7 +50,8 @@ def append_new_rows(
     column of the table is read, and only where the incoming ids can lie.
     """
     incoming = stored_rows(table, rows, ingested_at=ingested_at)
-    known = _stored_ids(table, incoming, id_column)
+    # Dropping copies leaves the rows sorted by id, so a merge join only has to move the known ids.
+    known = _stored_ids(table, incoming, id_column).hint("merge")
     new = one_per_key(incoming, id_column).join(known, id_column, "left_anti")
     _write(table, new.select(*table.stored_columns), ingested_at)
 
@@ -115,16 +119,18 @@ def _stored_ids(table: Table, incoming: DataFrame, id_column: str) -> DataFrame:
     if table.layout.partitioning and not table.layout.stamps_ingestion_time:
         # Copies agree in every declared column, so they fall into the same partition.
         bounded.append(table.layout.partitioning.partition_field.name)
-    without_id, *extents = incoming.agg(
-        F.count_if(F.isnull(id_column)), *(F.array(F.min(name), F.max(name)) for name in bounded)
+    without_id, id_bytes, *extents = incoming.agg(
+        F.count_if(F.isnull(id_column)),
+        F.zeroifnull(F.sum(F.octet_length(F.col(id_column).cast("string")) + ROW_OVERHEAD_BYTES)),
+        *(F.array(F.min(name), F.max(name)) for name in bounded),
     ).first()
     if without_id:
         raise TableError(f"{without_id} rows have no {id_column}")
     candidates = table.scan()
     for name, extent in zip(bounded, extents):
         candidates = candidates.where(F.col(name).between(*extent) | F.isnull(name))
-    stored_ids, incoming_ids = candidates.select(id_column), incoming.select(id_column)
-    if estimated_bytes(stored_ids) <= estimated_bytes(incoming_ids):
+    stored_ids = candidates.select(id_column)
+    if id_bytes > min(MOST_BROADCAST_BYTES, estimated_bytes(stored_ids)):
         return stored_ids
-    # In this direction Spark can broadcast a small batch and leave the stored ids unshuffled.
-    return stored_ids.join(incoming_ids.distinct(), id_column, "left_semi")
+    # A batch that was measured to be small filters the stored ids where they are, unshuffled.
+    return stored_ids.join(F.broadcast(incoming.select(id_column)), id_column, "left_semi")

@@ -58,6 +58,12 @@ def test_several_value_columns_become_one_record(spark):
     assert listed(gather(keyed)) == [("Ada", [{"subject": "Maths", "mark": None}])]
 
 
+def test_a_null_record_is_not_a_record_of_nulls(spark):
+    rows = [("a", (1,)), ("a", (None,)), ("a", None)]
+    keyed = from_rows(spark, rows, "key string, value struct<copies: int>")
+    assert listed(gather(keyed)) == [("a", [None, {"copies": None}, {"copies": 1}])]
+
+
 @given(SOME_PAIRS, SOME_PAIRS)
 def test_text_is_the_same_whether_a_key_is_sliced_or_not(spark, configure, small_shards, one, two):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})

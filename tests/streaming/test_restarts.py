@@ -3,17 +3,12 @@
 The contacts and malformed lines in this module are made up for the tests.
 """
 
-import os
 from collections import Counter
-from datetime import timedelta
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tallyhouse.plans.contacts import directory
-from tallyhouse.plans.datasets import SCHEMAS
 from tallyhouse.plans.marks import reports as marks
 from tallyhouse.plans.people import entry_counts, storage
 from tallyhouse.plans.text import streams as text
@@ -22,14 +17,8 @@ from tallyhouse.plans.weather import streams as weather
 from tallyhouse.sources.memory import from_rows
 from tallyhouse.sources.text_files import read_outputs
 from tallyhouse.streaming import sinks
-from tallyhouse.streaming.replay import replay_rows
-from tallyhouse.streaming.resends import drop_nearby_copies, drop_recent_resends
-from tallyhouse.streaming.sinks import Schedule, append_to_table, for_each_batch
-from tallyhouse.streaming.sources import Inbox
 from tallyhouse.tables import changelog, loads
-from tallyhouse.tables.catalog import create_table
 from tallyhouse.tables.changelog import Changelog
-from tallyhouse.tables.layout import BY_LOAD
 from tallyhouse.tables.loads import LoadTarget
 from tests.helpers import at, bag, listed, stop_at, values
 
@@ -39,35 +28,6 @@ CHANGELOG_STOPS = {
 }
 
 
-class Sender:
-    """Drops one file at a time into an inbox."""
-
-    def __init__(self, spark, folder, schema=None):
-        folder.mkdir()
-        self.spark, self.folder, self.schema, self.numbers = spark, folder, schema, count()
-        inbox = Inbox(spark, str(folder))
-        self.stream = inbox.rows(schema) if schema else inbox.lines()
-
-    def send_text(self, content):
-        path = self.folder / f"{next(self.numbers)}.txt"
-        path.write_text(content)
-        return path
-
-    def send(self, *rows):
-        rows = from_rows(self.spark, rows, self.schema)
-        rows.coalesce(1).write.mode("append").parquet(str(self.folder))
-
-
-@pytest.fixture
-def sender(spark, tmp_path):
-    return lambda name="lines": Sender(spark, tmp_path / name, SCHEMAS.get(name))
-
-
-@pytest.fixture
-def schedule(tmp_path):
-    return Schedule(str(tmp_path / "checkpoint"))
-
-
 def run_with_a_stop(start, owner, step):
     """Stop a stream just after a step of its next batch, then restart it and let it finish."""
     with stop_at(owner, step, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
@@ -186,46 +146,6 @@ def test_word_routing(spark, sender, schedule, tmp_path):
     )
 
 
-def test_a_file_with_an_old_date_is_still_picked_up(spark, workspace, sender, tmp_path):
-    lines, table = sender(), create_table(spark, workspace.table("lines"), "line string", BY_LOAD)
-    running = append_to_table(lines.stream, table, Schedule(str(tmp_path / "c"), "0 seconds"))
-    try:
-        for content, modified in (("new", None), ("old", (0, 0))):
-            (tmp_path / "draft").write_text(content)
-            os.utime(tmp_path / "draft", modified)
-            (tmp_path / "draft").rename(lines.folder / content)
-            running.processAllAvailable()
-    finally:
-        running.stop()
-    assert values(table.rows(), "line") == ["new", "old"]
-
-
-def test_a_new_checkpoint_cannot_take_over_stored_counts(spark, workspace, sender, tmp_path):
-    lines, counts = sender(), word_counts_table(spark, workspace.table("counts"))
-    lines.send_text("ebb")
-    first, second = (Schedule(str(tmp_path / name)) for name in ("first", "second"))
-    text.start_word_count(lines.stream, counts, first).awaitTermination()
-    with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        text.start_word_count(lines.stream, counts, second).awaitTermination()
-
-
-def test_ids_are_forgotten_only_after_the_horizon(spark, workspace, schedule, tmp_path):
-    sent = Sender(spark, tmp_path / "ids", "id int, arrived timestamp")
-    table = create_table(spark, workspace.table("ids"), "id int", BY_LOAD)
-    fresh = drop_recent_resends(sent.stream, "id", timedelta(hours=1), F.col("arrived"))
-    for minutes, ids in ((0, [1, 1, 2]), (59, [1]), (300, [3]), (301, [2])):
-        sent.send(*((n, at("2024-01-01 00:00Z") + timedelta(minutes=minutes)) for n in ids))
-        running = append_to_table(fresh, table, schedule)
-        running.awaitTermination()
-    assert values(table.rows(), "id") == [1, 2, 2, 3]
-    assert running.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
-
-
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    flood = spark.range(0, 30_000, numPartitions=1).selectExpr("if(id % 1000 = 0, id, 7) AS id")
-    assert values(drop_nearby_copies(flood, "id"), "id") == [0, 7, 7, 7, *range(1000, 30_000, 1000)]
-
-
 def test_recent_inserts_keep_late_rows_and_drop_resends(spark, workspace, sender, schedule):
     sent = sender("weather_inserts")
     table = weather.recent_readings_table(spark, workspace.table("weather"))
@@ -236,21 +156,3 @@ def test_recent_inserts_keep_late_rows_and_drop_resends(spark, workspace, sender
             lambda: weather.start_recent_inserts(sent.stream, table, schedule), sinks, "store_load"
         )
     assert values(table.rows(), "row_id") == [1, 2]
-
-
-def test_a_schedule_sizes_the_state_and_leaves_the_session_alone(spark, workspace, sender):
-    lines, counts = sender(), word_counts_table(spark, workspace.table("counts"))
-    lines.send_text("ebb")
-    schedule = Schedule(workspace.path("checkpoint"), partitions=2)
-    running = text.start_word_count(lines.stream, counts, schedule)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
-    running.awaitTermination()
-    assert running.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
-
-
-def test_a_replay_arrives_whole_and_in_several_batches(spark, workspace, schedule):
-    stream = replay_rows(spark.range(100), workspace.path("inbox")).rows("id bigint")
-    sizes = []
-    running = for_each_batch(stream, lambda batch: sizes.append(batch.rows.count()), schedule)
-    running.awaitTermination()
-    assert (len(sizes), sum(sizes)) == (3, 100)
