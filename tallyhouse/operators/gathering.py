@@ -7,13 +7,12 @@ A whole list has to fit in one row. Where a key may have too many values for tha
 ``gather_pages``; where only a summary is needed, use ``tallyhouse.operators.keyed``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.runs import collect_runs, join_items, to_list
-from tallyhouse.operators.joins import same_keys
 from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.operators.unions import union_all
 from tallyhouse.workspace import Workspace
@@ -78,46 +77,43 @@ def gather(collection: DataFrame) -> DataFrame:
 def gather_pages(collection: DataFrame, page_size: int) -> DataFrame:
     """Each key's sorted ``values`` in pages of at most ``page_size``, by ``page_no`` from 1.
 
-    No row and no task has to hold a whole key, however large it is.
+    No row and no task has to hold the whole of a busy key, however large it is.
     """
     if page_size < 1:
         raise ValueError("A page must hold at least one value")
-    return (
-        number_within_key(collection, ["key"], ["value"])
-        .groupBy("key", F.ceil(F.col("position") / page_size).alias("page_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("values"))
-    )
+
+    def paged(numbered: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+        page_no = F.ceil(F.col("position") / page_size)
+        return numbered.groupBy("key", page_no.alias("page_no")).agg(in_order.alias("values"))
+
+    busy = BusyKeys.of(collection, "key")
+    pages = paged(collection.where(~busy.is_busy).withColumn("position", _position_in("key")))
+    if busy:
+        pages = pages.unionByName(paged(_number_in_slices(collection.where(busy.is_busy))))
+    return pages
 
 
-def number_within_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` from 1 among the rows of its key.
+def _position_in(*groups: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*groups).orderBy("value"))
 
-    A plain window would sort a busy key in one task. Here the sorted rows are cut into slices of
-    equal size, each slice is numbered alone, and a key's rows in earlier slices are added on.
+
+def _number_in_slices(collection: DataFrame) -> DataFrame:
+    """Add each value's ``position`` within its key, without sorting any key in one task.
+
+    The sorted rows are cut into slices of equal size, each slice is numbered alone, and a key's
+    rows in earlier slices are added on. The slices are stored, since their bounds are sampled.
     """
-    sliced = Workspace(rows.sparkSession).materialize(
-        rows.withColumn("_task", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_task")
-        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first key of a slice can have earlier rows, so this has at most one row per slice.
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .count()
-        .select(*keys, "_slice", F.sum("count").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-        .alias("offsets")
+    sliced = Workspace(collection.sparkSession).materialize(
+        collection.withColumn("_task", F.spark_partition_id())
+        .repartitionByRange("key", "value", "_task")
+        # Inside a struct, the null key matches itself in the join below.
+        .select(F.struct("key", F.spark_partition_id().alias("slice")).alias("part"), "value")
     )
-    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return (
-        sliced.withColumn("_in_slice", in_slice)
-        .alias("sliced")
-        .join(offsets, same_keys("sliced", "offsets", [*keys, "_slice"]), "left")
-        .select(
-            *(f"sliced.{name}" for name in rows.columns),
-            (F.col("_in_slice") + F.zeroifnull("_offset")).alias("position"),
-        )
+    so_far = F.sum("count").over(Window.partitionBy("part.key").orderBy("part.slice"))
+    offsets = sliced.groupBy("part").count().withColumn("offset", so_far - F.col("count"))
+    return sliced.join(offsets, "part").select(
+        "part.key", "value", (F.col("offset") + _position_in("part")).alias("position")
     )
 
 

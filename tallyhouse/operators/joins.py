@@ -1,9 +1,8 @@
-"""Joins that treat null as a key, and joins that stay balanced when some keys are very busy."""
+"""Many-to-one joins that stay balanced when some keys are very busy."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import BusyKeys
@@ -11,11 +10,6 @@ from tallyhouse.parallelism import partitions_for, shuffle_partitions
 from tallyhouse.workspace import Workspace, unique_name
 
 
-def same_keys(left: str, right: str, keys: Sequence[str]) -> list[Column]:
-    """A join condition between two aliases under which null matches null."""
-    return [F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys]
-
-
 @dataclass(frozen=True)
 class ShardedRows:
     """The large side of a many-to-one join, with its busy keys cut into shards.
@@ -31,6 +25,7 @@ class ShardedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "ShardedRows":
+        """Find the busy values of a key column and deal their rows out."""
         busy = BusyKeys.of(rows, key)
         return cls(busy.deal_out(rows), busy)
 

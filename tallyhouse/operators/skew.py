@@ -44,10 +44,12 @@ class BusyKeys:
 
     @property
     def is_busy(self) -> Column:
+        """Whether a row's key is one of the busy ones."""
         return F.xxhash64(self.key).isin(*self.hashes)
 
     @property
     def shard_count(self) -> Column:
+        """The number of shards of a row's key."""
         return F.when(self.is_busy, self.shards).otherwise(1)
 
     @property

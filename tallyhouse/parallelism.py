@@ -32,6 +32,7 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 

@@ -58,6 +58,7 @@ class Run(Workspace):
         self._stream_partitions = 0
 
     def rows(self, name: str) -> DataFrame:
+        """An input as a DataFrame."""
         return load(self.spark, self._data_dir, name)
 
     def files(self, name: str) -> str:

@@ -50,6 +50,7 @@ class WarehouseInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "WarehouseInputs":
+        """The inputs in a folder of raw Parquet files."""
         return cls(*(load(spark, data_dir, field.name) for field in fields(cls)))
 
 

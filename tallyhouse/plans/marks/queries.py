@@ -7,7 +7,7 @@ from tallyhouse.operators.keyed import total_per_key
 from tallyhouse.operators.unions import union_labelled
 from tallyhouse.operators.user_aggregates import combine_all, combine_per_key
 from tallyhouse.plans.datasets import Run, load
-from tallyhouse.plans.marks import reports
+from tallyhouse.plans.marks import reports, streams
 from tallyhouse.sources.json_lines import write_json_lines
 
 
@@ -69,9 +69,9 @@ def user_mergeable_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mean_mark_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each student's mean current while the marks arrive."""
     run = Run(spark, data_dir)
-    means = reports.student_means_table(spark, run.table("student_means"))
+    means = streams.student_means_table(spark, run.table("student_means"))
     marks = run.row_stream("student_marks")
-    reports.start_student_means(marks, means, run.until_exhausted).awaitTermination()
+    streams.start_student_means(marks, means, run.until_exhausted).awaitTermination()
     return means.current()
 
 

@@ -21,6 +21,7 @@ class Folder:
         return not (self.exists() and self._files.listStatusIterator(self._path).hasNext())
 
     def contains(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
         return self._files.exists(self._path.suffix(f"/{name}"))
 
     def count(self, pattern: str) -> int:

@@ -36,6 +36,7 @@ class Schedule:
     partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a configured writer on this schedule."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         usual = shuffle_partitions(spark)
         # A stream takes its own copy of the session's settings as it starts.
@@ -56,6 +57,7 @@ class Batch:
 
     @property
     def load_id(self) -> str:
+        """A name that a repeat of this batch shares, and no other batch of any stream."""
         return f"{self.stream_id}-{self.number}"
 
 

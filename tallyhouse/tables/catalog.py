@@ -51,9 +51,11 @@ class Table:
         return self.scan().select(*self.schema.names)
 
     def location(self) -> str:
+        """The URI of the table's folder."""
         return _describe(self.spark, self.name)["location"]
 
     def properties(self) -> dict[str, str]:
+        """The table's properties as the catalog has them now."""
         return _describe(self.spark, self.name).get("table_properties", {})
 
     def set_properties(self, values: Mapping[str, str]) -> None:
@@ -80,10 +82,12 @@ class Table:
             self._alter(f"ADD {' '.join(additions)}")
 
     def drop_partitions(self, partitions: Sequence[Partition]) -> None:
+        """Take partitions, with their rows, out of the table."""
         if partitions:
             self._alter("DROP " + ", ".join(f"PARTITION ({_assignments(p)})" for p in partitions))
 
     def drop(self) -> None:
+        """Take the table, with its rows, out of the catalog."""
         self.spark.sql(f"DROP TABLE IF EXISTS {quoted(self.name)}")
 
     def _alter(self, change: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.keyed import latest_per_key
-from tallyhouse.tables.catalog import Table, create_table
+from tallyhouse.tables.catalog import Partition, Table, create_table
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.layout import BY_LOAD, LOAD_ID
 from tallyhouse.tables.writes import store_load
@@ -71,6 +71,11 @@ class Changelog:
         """Make the rows, at most one per key, the whole current content."""
         self._commit(step, rows, snapshot=step)
 
+    def superseded_partitions(self) -> list[Partition]:
+        """The steps before the latest snapshot, which their owner may drop to free space."""
+        first_needed = step_name(self._position()[0])
+        return [found for found in self.table.partitions() if found[LOAD_ID] < first_needed]
+
     def _commit(self, step: int, rows: DataFrame, snapshot: int) -> None:
         if step != self.next_step():
             raise TableError(f"{self.table.name} expects step {self.next_step()}, not {step}")

@@ -40,6 +40,7 @@ class CopyReport:
         return self.error is None
 
     def raise_on_failure(self) -> None:
+        """Raise the error, if there is one."""
         if self.error:
             raise self.error
 

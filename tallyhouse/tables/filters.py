@@ -50,6 +50,7 @@ class Bounds:
         return self._ends
 
     def condition(self, column: Column) -> Column:
+        """Whether a column's value passes."""
         return within(column, *self._ends, _literal)
 
     def shifted(self, by: timedelta) -> "Bounds":

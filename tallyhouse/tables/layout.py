@@ -190,6 +190,7 @@ class Layout:
 
     @property
     def partition_fields(self) -> list[T.StructField]:
+        """The partition columns, outermost first."""
         derived = [self.partitioning.partition_field] if self.partitioning else []
         return derived + ([T.StructField(LOAD_ID, T.StringType())] if self.by_load else [])
 
@@ -215,6 +216,7 @@ class Layout:
                 raise ValueError(f"{self.partitioning} cannot divide a {actual.simpleString()}")
 
     def to_json(self) -> str:
+        """The layout as the text of a table property."""
         described = asdict(self)
         if self.partitioning:
             described["partitioning"]["kind"] = type(self.partitioning).__name__
@@ -222,6 +224,7 @@ class Layout:
 
     @classmethod
     def from_json(cls, text: str) -> "Layout":
+        """The layout that ``to_json`` described."""
         described = json.loads(text)
         if rule := described.get("partitioning"):
             described["partitioning"] = PARTITIONINGS[rule.pop("kind")](**rule)

@@ -30,7 +30,9 @@ def test_lists_keep_repeats_and_nulls(spark, pairs):
 
 
 @given(SOME_PAIRS, st.integers(1, 6))
-def test_pages_are_the_lists_cut_in_order(spark, pairs, size):
+def test_pages_are_the_lists_cut_in_order(spark, configure, small_shards, pairs, size):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    pairs = [*pairs, ("rare", 1), *((None, n % 40) for n in range(90))]
     found = listed(gather_pages(from_rows(spark, pairs, PAIRS), size))
     assert {(key, number): tuple(page) for key, number, page in found} == {
         (key, number): page
@@ -78,7 +80,7 @@ def test_text_is_the_same_whether_a_key_is_sliced_or_not(spark, configure, small
 
 
 @pytest.mark.parametrize("value", ["id", "7"])
-def test_the_pages_of_one_huge_key_are_spread_over_tasks(spark, configure, value):
+def test_the_pages_of_one_huge_key_are_spread_over_tasks(spark, configure, small_shards, value):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = spark.range(0, 40_000, numPartitions=8).selectExpr("'busy' AS key", f"{value} AS value")
     pages = gather_pages(rows, 100)

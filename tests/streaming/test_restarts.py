@@ -4,12 +4,13 @@ The contacts and malformed lines in this module are made up for the tests.
 """
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.contacts import directory
-from tallyhouse.plans.marks import reports as marks
+from tallyhouse.plans.marks import streams as marks
 from tallyhouse.plans.people import entry_counts, storage
 from tallyhouse.plans.text import streams as text
 from tallyhouse.plans.text.running_counts import word_counts_table
@@ -44,8 +45,10 @@ def reading(row_id, sent_at):
 
 
 @pytest.mark.parametrize("stop", CHANGELOG_STOPS)
-def test_word_counts(spark, workspace, sender, schedule, stop):
+@pytest.mark.parametrize("steps_per_snapshot", [1, 16])
+def test_word_counts(spark, workspace, sender, schedule, stop, steps_per_snapshot):
     lines, counts = sender(), word_counts_table(spark, workspace.table("counts"))
+    counts = replace(counts, steps_per_snapshot=steps_per_snapshot)
     for content in ("Ebb and flow", "ebb EBB tide"):
         lines.send_text(content)
         run_with_a_stop(

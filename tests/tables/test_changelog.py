@@ -6,7 +6,7 @@ from tallyhouse.sources.memory import from_rows
 from tallyhouse.tables import changelog
 from tallyhouse.tables.changelog import Changelog, step_name
 from tallyhouse.tables.errors import TableError
-from tests.helpers import Stopped, listed, partitions_read, stop_at
+from tests.helpers import Stopped, listed, partitions_read, stop_at, values
 
 
 @pytest.fixture
@@ -30,6 +30,15 @@ def test_a_changelog_shows_the_latest_row_of_each_key(log):
     assert log.table.scan().where(f"load_id = '{step_name(4)}'").count() == 1
 
 
+def test_superseded_steps_can_be_dropped(log):
+    for step in range(5):
+        record(log, step, {f"key {step}": step})
+    superseded = log.superseded_partitions()
+    assert sorted(found["load_id"] for found in superseded) == list(map(step_name, range(3)))
+    log.table.drop_partitions(superseded)
+    assert values(log.current(), "n") == list(range(5))
+
+
 def test_a_step_is_invisible_until_it_is_committed(log):
     record(log, 0, {"a": 1})
     with stop_at(changelog, "store_load", after=True), pytest.raises(Stopped):
