@@ -1,4 +1,4 @@
-"""The command line: the two full jobs, table copies, and the named queries."""
+"""The command line: the two full jobs, loads, table copies, and the named queries."""
 
 import argparse
 import inspect
@@ -12,8 +12,16 @@ from tallyhouse.plans.full_runs.warehouse import WarehouseInputs, run_warehouse
 from tallyhouse.plans.questions.queries import WATCHED_TAG
 from tallyhouse.plans.registry import named_queries
 from tallyhouse.session import build_session
+from tallyhouse.sources.csv_lines import read_csv_lines
+from tallyhouse.sources.json_lines import read_json_lines
 from tallyhouse.tables.copies import Mode, copy_tables, move_tables
 from tallyhouse.tables.errors import TableError
+from tallyhouse.tables.filters import Bounds
+from tallyhouse.tables.layout import LOAD_ID
+from tallyhouse.tables.loads import LoadTarget
+from tallyhouse.tables.reads import read_table
+
+READERS = {"json": read_json_lines, "csv": read_csv_lines}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,6 +62,13 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (query, dataflow, warehouse):
         subparser.add_argument("--data", required=True, help="the folder of raw Parquet inputs")
 
+    files = add("load", _load)
+    files.add_argument("format", choices=READERS)
+    files.add_argument("path", metavar="PATH", help="a file, folder or glob")
+    files.add_argument("table", metavar="TABLE", help="created if it is missing")
+    files.add_argument("--schema", required=True, help='such as "name string, age bigint"')
+    files.add_argument("--load-id", required=True, help="loading under it again replaces the rows")
+
     copy, move = add("copy", _copy), add("move", _move)
     copy.add_argument("--mode", choices=get_args(Mode), default="empty")
     for subparser in (copy, move):
@@ -95,6 +110,17 @@ def _warehouse(options: argparse.Namespace) -> None:
     sizes.show(truncate=False)
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Load JSON or CSV files into a table, with bad lines in quarantine."""
+    spark = build_session()
+    lines = READERS[options.format](spark, options.path, options.schema)
+    target = LoadTarget.create(spark, options.table, options.schema)
+    target.load(lines, options.format, options.load_id)
+    this_load = {LOAD_ID: Bounds(exact=options.load_id)}
+    for table in (target.table, target.quarantine):
+        print(f"{table.name}: {read_table(table, this_load).count()} rows")
+
+
 def _copy(options: argparse.Namespace) -> None:
     """Copy catalog tables into one destination."""
     report = copy_tables(

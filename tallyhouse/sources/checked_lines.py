@@ -36,9 +36,10 @@ class CheckedLines:
 
     @property
     def valid(self) -> DataFrame:
-        """The carried columns and the declared columns of the valid lines."""
-        valid = self.rows.where(F.col(RECORD).isNotNull())
-        return valid.select(*carried_columns(self.rows), f"{RECORD}.*")
+        """The declared columns of the valid lines, after the carried ones with other names."""
+        declared = self.rows.schema[RECORD].dataType.names
+        carried = [name for name in carried_columns(self.rows) if name not in declared]
+        return self.rows.where(F.col(RECORD).isNotNull()).select(*carried, f"{RECORD}.*")
 
     @property
     def bad(self) -> DataFrame:

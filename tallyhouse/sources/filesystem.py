@@ -20,10 +20,6 @@ class Folder:
         """Whether there is nothing at the path, or a folder without entries."""
         return not (self.exists() and self._files.listStatusIterator(self._path).hasNext())
 
-    def contains(self, name: str) -> bool:
-        """Whether the folder has an entry of that name."""
-        return self._files.exists(self._path.suffix(f"/{name}"))
-
     def count(self, pattern: str) -> int:
         """The number of entries whose names match a glob."""
         return len(self._files.globStatus(self._path.suffix(f"/{pattern}")))

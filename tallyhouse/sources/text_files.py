@@ -11,8 +11,8 @@ from tallyhouse.sources.filesystem import Folder
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # monotonically_increasing_id keeps a row's position within its task in the lower 33 bits.
 ROWS_PER_TASK_ID = 1 << 33
-# What Spark leaves in the folder of a finished and of an interrupted write.
-OUTPUT_MARKERS = ("_SUCCESS", "_temporary")
+# What a finished or an interrupted write leaves in its folder.
+OUTPUT_ENTRIES = "{part-*.txt*,tag=*,_SUCCESS,_temporary,__magic*,.spark-staging-*}"
 
 
 def read_lines(
@@ -72,7 +72,7 @@ def read_outputs(spark: SparkSession, folder: str) -> DataFrame:
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite anything but an earlier output, so a mistyped path costs no data."""
     folder = Folder(spark, path)
-    if not (folder.is_empty() or any(map(folder.contains, OUTPUT_MARKERS))):
+    if not (folder.is_empty() or 0 < folder.count(OUTPUT_ENTRIES) == folder.count("*")):
         raise FileExistsError(f"{path} holds files that are not an earlier output")
 
 

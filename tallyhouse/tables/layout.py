@@ -64,22 +64,44 @@ class Partitioning(ABC):
 
 
 @dataclass(frozen=True)
-class Hours(Partitioning):
-    """One partition per UTC hour of a timestamp column, or per ``width`` hours."""
+class Periods(Partitioning):
+    """One partition per ``width`` units of time, named by the number of its first unit."""
 
     width: int = 1
-    column_type = T.TimestampType
-    partition_field = T.StructField("epoch_hour", T.LongType())
+
+    def __post_init__(self) -> None:
+        if self.width < 1:
+            raise ValueError(f"{self} must be at least one unit wide")
 
     def partition_of(self, value: Column) -> Column:
-        return F.floor(epoch_hour(value) / self.width) * self.width
+        return F.floor(self._unit_of_column(value) / self.width) * self.width
 
-    def partitions_between(self, lower: datetime | None, upper: datetime | None) -> Column:
-        def partition(moment: datetime) -> Column:
-            return F.lit(since_epoch(moment) // (HOUR * self.width) * self.width)
+    def partitions_between(self, lower: Any, upper: Any) -> Column:
+        def partition(bound: Any) -> Column:
+            return F.lit(self._unit_of_bound(bound) // self.width * self.width)
 
         return within(self._partition, lower, upper, partition)
 
+    @abstractmethod
+    def _unit_of_column(self, value: Column) -> Column: ...
+
+    @abstractmethod
+    def _unit_of_bound(self, bound: Any) -> int: ...
+
+
+@dataclass(frozen=True)
+class Hours(Periods):
+    """One partition per UTC hour of a timestamp column, or per ``width`` hours."""
+
+    column_type = T.TimestampType
+    partition_field = T.StructField("epoch_hour", T.LongType())
+
+    def _unit_of_column(self, value: Column) -> Column:
+        return epoch_hour(value)
+
+    def _unit_of_bound(self, bound: datetime) -> int:
+        return since_epoch(bound) // HOUR
+
 
 @dataclass(frozen=True)
 class IngestionHours(Hours):
@@ -93,21 +115,17 @@ class IngestionHours(Hours):
 
 
 @dataclass(frozen=True)
-class Days(Partitioning):
+class Days(Periods):
     """One partition per day of a date column, or per ``width`` days."""
 
-    width: int = 1
     column_type = T.DateType
     partition_field = T.StructField("epoch_day", T.LongType())
 
-    def partition_of(self, value: Column) -> Column:
-        return F.floor(F.unix_date(value) / self.width) * self.width
+    def _unit_of_column(self, value: Column) -> Column:
+        return F.unix_date(value)
 
-    def partitions_between(self, lower: date | None, upper: date | None) -> Column:
-        def partition(day: date) -> Column:
-            return F.lit((day - EPOCH.date()).days // self.width * self.width)
-
-        return within(self._partition, lower, upper, partition)
+    def _unit_of_bound(self, bound: date) -> int:
+        return (bound - EPOCH.date()).days
 
 
 @dataclass(frozen=True)

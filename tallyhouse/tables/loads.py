@@ -38,11 +38,12 @@ class LoadTarget:
     def load(self, lines: CheckedLines, source: str, load_id: str) -> None:
         """Append the valid rows and quarantine the bad lines. Repeating a load doubles nothing.
 
-        ``source`` marks the bad lines, and the rows too if the table has such a column.
+        ``source`` marks the bad lines, and fills a column of that name that only the table has.
         """
         with _parsed_once(lines):
             for table, rows in ((self.table, lines.valid), (self.quarantine, lines.bad)):
-                store_load(table, rows.withColumn("source", F.lit(source)), load_id)
+                mark = {} if "source" in rows.columns else {"source": F.lit(source)}
+                store_load(table, rows.withColumns(mark), load_id)
 
 
 def load_whole_files(table: Table, lines: CheckedLines) -> DataFrame:

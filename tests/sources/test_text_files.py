@@ -37,12 +37,19 @@ def test_a_rerun_replaces_the_output(spark, tmp_path):
 
 @pytest.mark.parametrize("target", ["", "notes.txt"])
 def test_files_that_are_not_an_output_are_never_replaced(spark, tmp_path, target):
+    write_lines(lines_of(spark, "old"), str(tmp_path))
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
         write_lines(lines_of(spark, "new"), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_parquet_folder_is_not_taken_for_an_earlier_output(spark, workspace):
+    spark.range(1).write.parquet(workspace.path("table"))
+    with pytest.raises(FileExistsError):
+        write_lines(lines_of(spark, "new"), workspace.path("table"))
+
+
 def test_lines_keep_their_byte_order_marks(spark, tmp_path):
     write_lines(lines_of(spark, "\ufeffa", "\ufeffb").coalesce(1), str(tmp_path))
     assert values(read_lines(spark, str(tmp_path)), "line") == ["\ufeffa", "\ufeffb"]

@@ -39,3 +39,12 @@ def test_the_exit_status_reports_how_a_copy_went(spark, workspace):
     assert main(["copy", one, three]) == 0
     assert main(["copy", one, three, "--strict"]) == 1
     assert spark.table(two).count() == 3
+
+
+def test_a_load_reports_its_rows_and_bad_lines(spark, workspace, tmp_path, capsys):
+    # The last line is deliberately malformed.
+    (tmp_path / "drop.csv").write_text("source,file_name,line\nmail,a.txt,1\nmail,a.txt,one\n")
+    table, schema = workspace.table("quotes"), "source string, file_name string, line int"
+    assert main(["load", "csv", str(tmp_path), table, "--schema", schema, "--load-id", "007"]) == 0
+    assert capsys.readouterr().out == f"{table}: 1 rows\n{table}_quarantine: 1 rows\n"
+    assert spark.table(table).collect() == [("mail", "a.txt", 1, "007")]
