@@ -2,13 +2,18 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.parallelism import partitions_for, shuffle_partitions
 from tallyhouse.workspace import Workspace, unique_name
 
+BROADCAST_BYTES = 48 * 1024 * 1024
+# What a broadcast hash table needs for each row besides the row itself.
+BYTES_PER_ENTRY = 32
+
 
 @dataclass(frozen=True)
 class ShardedRows:
@@ -37,7 +42,7 @@ class ShardedRows:
         return replace(self, rows=workspace.spark.table(name), buckets=buckets)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join with ``facts``, which has at most one row per key."""
+        """An inner, left or anti join with ``facts``, which has at most one row per key."""
         facts = self.busy.replicate(facts)
         if self.buckets not in (None, shuffle_partitions(facts.sparkSession)):
             # Otherwise Spark would reshuffle the buckets to match the facts' finer partitions.
@@ -50,8 +55,36 @@ def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") ->
     return ShardedRows.of(rows, key).join(facts, how)
 
 
+def look_up_stored(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like ``look_up``, but facts that are measured to be small are broadcast instead.
+
+    Measuring reads the facts once more, so they should be stored or cheap to compute.
+    """
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), key, how)
+    return look_up(rows, facts, key, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows take at most ``BROADCAST_BYTES`` in memory, found by reading them all."""
+    size = _size_in_memory(F.struct("*"), rows.schema) + BYTES_PER_ENTRY
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that match a row of ``wanted`` in all of its columns, null matching null."""
     # Inside a struct, nulls are equal.
     key = F.struct(*wanted.columns).alias("_key")
     return look_up(rows.select("*", key), wanted.select(key).distinct(), "_key").drop("_key")
+
+
+def _size_in_memory(value: Column, kind: DataType) -> Column:
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_size_in_memory(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, word, lambda n, item: n + _size_in_memory(item, kind.elementType))
+        return word + F.zeroifnull(items)
+    if isinstance(kind, StringType | BinaryType):
+        return word + F.zeroifnull(F.octet_length(value))
+    return word

@@ -26,7 +26,7 @@ class Folder:
 
     def encloses(self, other: "Folder") -> bool:
         """Whether the other path is this one or lies below it."""
-        return f"{other._full_path()}/".startswith(f"{self._full_path()}/")
+        return f"{other.full_path()}/".startswith(f"{self.full_path()}/")
 
     def create(self) -> None:
         self._files.mkdirs(self._path)
@@ -43,5 +43,6 @@ class Folder:
         self._files.deleteOnExit(self._path)
         return lambda: self._files.delete(self._path, True)
 
-    def _full_path(self) -> str:
+    def full_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString().rstrip("/")
