@@ -1,10 +1,11 @@
 """Gathering all values of a key, from one collection or from several side by side.
 
 Collections have a ``key`` and a ``value`` column, as ``key_by`` makes them. Null is a key and a
-value like any other, repeats are kept, and lists are sorted with nulls first.
+value like any other, repeats are kept, and lists are sorted with nulls first. A collection with a
+``copies`` column stands for each row that many times.
 
 A whole list has to fit in one row. Where a key may have too many values for that, use
-``gather_pages``; where only a summary is needed, use ``tallyhouse.operators.keyed``.
+``cogroup_pages``; where only a summary is needed, use ``tallyhouse.operators.keyed``.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.runs import collect_runs, join_items, to_list
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.operators.unions import union_all
-from tallyhouse.workspace import Workspace
 
 
 def key_by(rows: DataFrame, key: str, *values: str) -> DataFrame:
@@ -40,8 +41,8 @@ def cogroup_as_text(
 ) -> DataFrame:
     """Like ``cogroup``, but with each list as its rendered items, and their number in ``n_NAME``.
 
-    The values of a busy key are never gathered. They are counted, sorted and rendered in slices
-    across the cluster, and only the finished pieces of text are put together.
+    Copies are counted first. The values of a busy key are never gathered: they are sorted and
+    rendered in slices across the cluster, and only the finished pieces of text are put together.
     """
 
     def as_text(items: DataFrame, *groups: str) -> DataFrame:
@@ -56,8 +57,9 @@ def cogroup_as_text(
 
     items = _stack(collections)
     busy = BusyKeys.of(items, "key")
+    ordinary_rows = as_text(_count_copies(items.where(~busy.is_busy)), "key")
     if not busy:
-        return as_text(items, "key")
+        return ordinary_rows
     slices = (
         _count_copies(items.where(busy.is_busy))
         .repartitionByRange("key", "_source", *collections)
@@ -66,7 +68,7 @@ def cogroup_as_text(
     sizes = (F.sum(f"n_{name}").alias(f"n_{name}") for name in collections)
     pieces = as_text(slices, "key", "_slice")
     busy_rows = pieces.groupBy("key").agg(*sizes, *map(joined_pieces, collections))
-    return as_text(items.where(~busy.is_busy), "key").unionByName(busy_rows)
+    return ordinary_rows.unionByName(busy_rows)
 
 
 def gather(collection: DataFrame) -> DataFrame:
@@ -75,54 +77,48 @@ def gather(collection: DataFrame) -> DataFrame:
 
 
 def gather_pages(collection: DataFrame, page_size: int) -> DataFrame:
-    """Each key's sorted ``values`` in pages of at most ``page_size``, by ``page_no`` from 1.
+    """Each key's sorted ``values`` in pages of at most ``page_size``, by ``page_no`` from 1."""
+    return cogroup_pages({"values": collection}, page_size)
 
-    No row and no task has to hold the whole of a busy key, however large it is.
+
+def cogroup_pages(collections: Mapping[str, DataFrame], page_size: int) -> DataFrame:
+    """Like ``cogroup``, but with every list cut into pages, and a row per key and ``page_no``.
+
+    A list that has ended has empty pages. No row and no task has to hold the whole of a busy key,
+    however large it is.
     """
     if page_size < 1:
         raise ValueError("A page must hold at least one value")
 
+    def page_of(name: str) -> Column:
+        entry = F.when(F.col("_source") == name, F.struct("_position", name))
+        return F.sort_array(F.collect_list(entry))[name].alias(name)
+
     def paged(numbered: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-        page_no = F.ceil(F.col("position") / page_size)
-        return numbered.groupBy("key", page_no.alias("page_no")).agg(in_order.alias("values"))
+        page_no = F.floor(F.col("_position") / page_size) + 1
+        return numbered.groupBy("key", page_no.alias("page_no")).agg(*map(page_of, collections))
 
-    busy = BusyKeys.of(collection, "key")
-    pages = paged(collection.where(~busy.is_busy).withColumn("position", _position_in("key")))
+    items = _stack(collections)
+    if any("copies" in rows.columns for rows in collections.values()):
+        items = items.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    busy = BusyKeys.of(items, "key")
+    position = F.row_number().over(Window.partitionBy("key", "_source").orderBy(*collections)) - 1
+    # One shuffle on the key serves both the numbering and the pages.
+    pages = paged(items.where(~busy.is_busy).repartition("key").withColumn("_position", position))
     if busy:
-        pages = pages.unionByName(paged(_number_in_slices(collection.where(busy.is_busy))))
+        lists, values = F.struct("key", "_source"), list(map(F.col, collections))
+        numbered = number_rows(items.where(busy.is_busy), lists, values, "_position")
+        pages = pages.unionByName(paged(numbered))
     return pages
 
 
-def _position_in(*groups: str) -> Column:
-    return F.row_number().over(Window.partitionBy(*groups).orderBy("value"))
-
-
-def _number_in_slices(collection: DataFrame) -> DataFrame:
-    """Add each value's ``position`` within its key, without sorting any key in one task.
-
-    The sorted rows are cut into slices of equal size, each slice is numbered alone, and a key's
-    rows in earlier slices are added on. The slices are stored, since their bounds are sampled.
-    """
-    sliced = Workspace(collection.sparkSession).materialize(
-        collection.withColumn("_task", F.spark_partition_id())
-        .repartitionByRange("key", "value", "_task")
-        # Inside a struct, the null key matches itself in the join below.
-        .select(F.struct("key", F.spark_partition_id().alias("slice")).alias("part"), "value")
-    )
-    so_far = F.sum("count").over(Window.partitionBy("part.key").orderBy("part.slice"))
-    offsets = sliced.groupBy("part").count().withColumn("offset", so_far - F.col("count"))
-    return sliced.join(offsets, "part").select(
-        "part.key", "value", (F.col("offset") + _position_in("part")).alias("position")
-    )
-
-
 def _stack(collections: Mapping[str, DataFrame]) -> DataFrame:
     """All rows, each with its ``_source`` and with its value in that collection's own column."""
 
     def in_own_column(source: str, rows: DataFrame) -> DataFrame:
         slots = [F.col("value") if name == source else F.lit(None) for name in collections]
-        stacked = rows.select("key", F.lit(source), *slots, F.lit(1))
+        copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+        stacked = rows.select("key", F.lit(source), *slots, copies)
         return stacked.toDF("key", "_source", *collections, "copies")
 
     return union_all(in_own_column(name, rows) for name, rows in collections.items())

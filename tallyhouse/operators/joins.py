@@ -83,8 +83,8 @@ def _size_in_memory(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_size_in_memory(value[field.name], field.dataType) for field in kind), word)
     if isinstance(kind, ArrayType):
-        items = F.aggregate(value, word, lambda n, item: n + _size_in_memory(item, kind.elementType))
-        return word + F.zeroifnull(items)
+        sizes = F.transform(value, lambda item: _size_in_memory(item, kind.elementType))
+        return word + F.zeroifnull(F.aggregate(sizes, word, lambda total, size: total + size))
     if isinstance(kind, StringType | BinaryType):
         return word + F.zeroifnull(F.octet_length(value))
     return word

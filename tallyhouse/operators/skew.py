@@ -1,56 +1,57 @@
 """Finding the keys that have too many rows for one task."""
 
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sketches import estimate_frequent
-from tallyhouse.parallelism import core_count, estimated_bytes
-
 ROWS_PER_SHARD = 100_000
-MOST_SHARDS = 10_000
-# A typical stored row, for telling without a scan that an input is no larger than one shard.
-BYTES_PER_ROW = 20
-# A key can be busy from a thousandth of the rows on, or from one core's share if that is less.
-FEWEST_SHARES = 1000
+MOST_SHARDS = 8192
+# Enough to tell a key's size within a tenth at the point where it becomes busy.
+DRAWS_PER_SHARD = 200
+# Should there be even more, those left out each have under a hundred-thousandth of the rows.
+MOST_BUSY_KEYS = 100_000
 
 
 @dataclass(frozen=True)
 class BusyKeys:
-    """The busy values of a key column, and the number of shards that they need.
+    """The hashes of the keys with more than ``ROWS_PER_SHARD`` rows, and the shards for each.
 
-    They only steer how work is divided: results are the same whichever keys count as busy. Their
-    number is bounded by their share, and each is held as a hash, so the list is always small.
+    They only steer how work is divided: results are the same whichever keys count as busy.
     """
 
     key: str
-    hashes: tuple[int, ...]
-    shards: int
+    shards: Mapping[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "BusyKeys":
-        """Find them with a sketch, which reads only the key and shuffles no rows."""
-        if estimated_bytes(rows) < ROWS_PER_SHARD * BYTES_PER_ROW:
-            return cls(key, (), 1)
-        share = 1 / max(FEWEST_SHARES, core_count(rows.sparkSession))
-        frequent = estimate_frequent(rows.select(F.xxhash64(key).alias("hash")), "hash", share)
-        busy = frequent.where(F.col("approx_n") > ROWS_PER_SHARD).collect()
-        shards = max((row["approx_n"] for row in busy), default=0) // ROWS_PER_SHARD + 1
-        return cls(key, tuple(row["hash"] for row in busy), min(shards, MOST_SHARDS))
+        """Find them by reading every row's key, and shuffling the hashes of a fixed fraction."""
+        fraction = min(1.0, DRAWS_PER_SHARD / ROWS_PER_SHARD)
+        drawn = rows.select(F.xxhash64(key).alias("hash")).sample(fraction, seed=0)
+        needed = F.ceil(F.count("*") / (fraction * ROWS_PER_SHARD)).alias("shards")
+        busy = drawn.groupBy("hash").agg(needed).where(F.col("shards") > 1)
+        return cls(key, dict(busy.orderBy(F.desc("shards")).take(MOST_BUSY_KEYS)))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shards)
 
     @property
     def is_busy(self) -> Column:
         """Whether a row's key is one of the busy ones."""
-        return F.xxhash64(self.key).isin(*self.hashes)
+        return self._is_among(self.shards) if self else F.lit(False)
 
     @property
     def shard_count(self) -> Column:
-        """The number of shards of a row's key."""
-        return F.when(self.is_busy, self.shards).otherwise(1)
+        """The number of shards of a row's key, rounded up to a power of two."""
+        by_count, count = defaultdict(list), F.lit(1)
+        for hashed, needed in self.shards.items():
+            by_count[min(2 ** (needed - 1).bit_length(), MOST_SHARDS)].append(hashed)
+        for shards, hashes in by_count.items():
+            count = F.when(self._is_among(hashes), shards).otherwise(count)
+        return count
 
     @property
     def sharded_key(self) -> list[str]:
@@ -59,11 +60,16 @@ class BusyKeys:
 
     def deal_out(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's shards."""
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
         # The task number separates rows that are exact copies, and is the same on a retry.
-        shard = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.shard_count)
+        shard = F.pmod(F.hash(*hashable, F.spark_partition_id()), self.shard_count)
         return rows.withColumn("_shard", shard) if self else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for all of its key's shards."""
         shards = F.sequence(F.lit(0), self.shard_count - 1)
         return rows.withColumn("_shard", F.explode(shards)) if self else rows
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        # As text, the list reaches the JVM in one call instead of one per value.
+        return F.expr(f"xxhash64(`{self.key}`) IN ({', '.join(f'{value}L' for value in hashes)})")

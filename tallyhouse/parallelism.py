@@ -26,11 +26,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are so few that Spark would leave them all to a single task."""
-    return estimated_bytes(rows) < SMALLEST_SPLIT_BYTES
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -47,10 +42,7 @@ def partitions_for(rows: DataFrame) -> int:
 
 def gather_evenly(rows: DataFrame, key: str) -> DataFrame:
     """Bring equal keys together in tasks of similar size, splitting keys that are too large."""
-    spark = rows.sparkSession
-    if fits_one_task(rows):
-        return rows.repartition(core_count(spark), key)
-    if spark.conf.get("spark.sql.adaptive.enabled") == "true":
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         return rows.hint("rebalance", key)
     # Rebalancing needs adaptive execution. Ranges do the same for the price of a sampling pass.
     by_task = rows.withColumn("_task", F.spark_partition_id())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import floor_to_hour, instant
-from tallyhouse.parallelism import core_count, fits_one_task, gather_evenly
+from tallyhouse.parallelism import gather_evenly
 from tallyhouse.tables.catalog import Table
 from tallyhouse.tables.conversion import declared_columns
 from tallyhouse.tables.layout import LOAD_ID, ZONE_TIME, Layout
@@ -46,11 +46,10 @@ def arrange(stored: DataFrame, layout: Layout) -> DataFrame:
     if not layout.cluster_by:
         return gather_evenly(stored, *partition) if partition else stored
     order = [*(field.name for field in layout.partition_fields), *layout.cluster_by]
-    tasks = [core_count(stored.sparkSession)] if partition and fits_one_task(stored) else []
     # Sorting last on the task of origin lets a very common key span several adjacent files.
     return (
         stored.withColumn("_task", F.spark_partition_id())
-        .repartitionByRange(*tasks, *order, "_task")
+        .repartitionByRange(*order, "_task")
         .drop("_task")
         .sortWithinPartitions(*order)
     )
