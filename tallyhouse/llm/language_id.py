@@ -124,7 +124,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language. A tie goes to the first language by name. No other column is looked at.
     """
     predicted = documents.withColumn("lang_pred", _prediction(documents.sparkSession, model))
-    return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
+    results = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}
+    return predicted.withColumns(results)
 
 
 def keep_identified(

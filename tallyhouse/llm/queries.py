@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import mark_contaminated
+from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.language_id import identify_languages, train_language_model
+from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.near_dedup import group_near_duplicates
 from tallyhouse.llm.packing import SEQUENCE_LENGTH, pack_documents
 from tallyhouse.llm.sharding import assign_shards, shard_of
 from tallyhouse.llm.token_counts import count_tokens
@@ -19,6 +23,30 @@ EXPORT_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that are linked by three quarters of their five-word shingles."""
+    return group_near_duplicates(spread(_load(spark, data_dir, "documents")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without its site's template."""
+    pages = extract_main_text(spread(_load(spark, data_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents the lines that are within two edits of an earlier line."""
+    cleaned = remove_repeated_lines(spread(_load(spark, data_dir, "documents")))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it contains benchmark items, and which."""
+    documents = spread(_load(spark, data_dir, "documents"))
+    marked = mark_contaminated(documents, _load(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", "contaminated", "containment", "item_ids")
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids as Arrow files, and checksum what is read back."""
     folder = Workspace(spark, "tokens").path("files")
