@@ -6,39 +6,23 @@ adverts and reader comments, nor anything on a host with one page. So what the m
 as such goes too, and the text is taken from the element that holds the article.
 """
 
-import re
-from collections.abc import Callable, Iterator, Set
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.html_tree import Element, Page
+from tallyhouse.llm.documents import unwrap
+from tallyhouse.llm.html_article import main_text
+from tallyhouse.llm.html_tree import Page
 from tallyhouse.operators.joins import look_up_stored
 from tallyhouse.workspace import Workspace
 
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PAGES_PER_BATCH = 256
 
-# Elements, ARIA roles, and words in a class or id that stand for something other than the article.
-FURNITURE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
-    "search".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe widget".split()
-)
-# Elements that lay a page out, as opposed to those that an author writes text with.
-BOXES = frozenset("article body center div form html main section".split())
-TABLE_PARTS = frozenset("table tbody td tr".split())
-
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -74,8 +58,8 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
         )
         return pa.array(texts, pa.string(), size=len(sources))
 
-    row = F.col("row").withField("text", article_text("row.html", "recurring", "site_wide"))
-    return look_up_stored(rows, templates, "host", "left").select(row.alias("row")).select("row.*")
+    rows = look_up_stored(rows, templates, "host", "left")
+    return unwrap(rows, text=article_text("row.html", "recurring", "site_wide"))
 
 
 def find_templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
@@ -115,138 +99,6 @@ def find_templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
         )
 
 
-def main_text(
-    page: Page, recurring: Set[int] = frozenset(), site_wide: Set[int] = frozenset()
-) -> str:
-    """The text of a page's article, given the subtree hashes of its host's template."""
-    article = _Article(page, recurring, site_wide)
-    return "\n".join(page.blocks[block] for block in article.blocks())
-
-
-class _Article:
-    """Weighs a page's blocks, to find the element that holds the article and what stays in it."""
-
-    # Text that some other pages have too still counts a little, for pages that are near copies.
-    RECURRING_WEIGHT = 0.1
-    # Shares of the weight: enough for an element with a claim to be the article, and for any other.
-    SOME, MOST = 0.15, 0.75
-
-    def __init__(self, page: Page, recurring: Set[int], site_wide: Set[int]):
-        self._page, self._recurring, self._site_wide = page, recurring, site_wide
-        starts = {element.start for element in page.elements if self._is_landmark(element)}
-        self._landmarks = list(accumulate((n in starts for n in range(page.root.stop)), initial=0))
-        self._elements, labelled = _walk(page.root, self._is_furniture)
-        _, repeated = _walk(page.root, lambda element: element.subtree in recurring)
-        weights = [len(text) - linked for text, linked in zip(page.blocks, page.linked_chars)]
-        for element in repeated:
-            for block in range(element.start, element.stop):
-                weights[block] *= 0 if element.subtree in site_wide else self.RECURRING_WEIGHT
-        for element in labelled:
-            weights[element.start : element.stop] = [0] * (element.stop - element.start)
-        self._weights = list(accumulate(weights, initial=0))
-
-    def blocks(self) -> list[int]:
-        declared = self._declared_holder()
-        holder = declared or self._likeliest_holder()
-        kept = dict.fromkeys(range(holder.start, holder.stop))
-        own_shapes = {
-            _shape(element)
-            for element in self._elements
-            if element.start in kept and not element.children
-            if element.subtree not in self._recurring
-        }
-
-        def is_deleted(element: Element) -> bool:
-            if element.subtree in self._site_wide or self._is_furniture(element):
-                return True
-            if element.subtree not in self._recurring:
-                return not declared and self._is_links(element)
-            is_paragraph = not element.children and _shape(element) in own_shapes
-            is_body = self._weight(element) > self.MOST * self._weight(holder)
-            is_box = element.name in BOXES and not is_paragraph and not is_body
-            return is_box or self._is_links(element)
-
-        for element in _walk(holder, is_deleted)[1]:
-            for block in range(element.start, element.stop):
-                del kept[block]
-        return list(kept)
-
-    def _declared_holder(self) -> Element | None:
-        """The ``article`` that has the headline or a fair share of the text, or else ``main``."""
-        enough = self.SOME * self._weight(self._page.root)
-        articles = [element for element in self._elements if _is_a(element, "article")]
-        mains = [element for element in self._elements if _is_a(element, "main")]
-        choices = (
-            [element for element in articles if self._has_landmark(element)]
-            or [element for element in articles if self._weight(element) > enough]
-            or mains
-        )
-        return max(choices, key=self._weight, default=None)
-
-    def _likeliest_holder(self) -> Element:
-        """Go down into the box that has the headline and some text, or else most of the text."""
-        holder = self._page.root
-        while True:
-            boxes = [child for child in holder.children if self._may_hold_article(holder, child)]
-            if not boxes:
-                return holder
-            holder = max(boxes, key=self._weight)
-
-    def _may_hold_article(self, parent: Element, box: Element) -> bool:
-        if box.name not in BOXES and box.name not in TABLE_PARTS or box.stop - box.start < 2:
-            return False
-        if self._has_landmark(parent) and not self._has_landmark(box):
-            return False
-        # A section with the headline is only the first of an article's sections.
-        share = self.SOME if self._has_landmark(box) and box.name != "section" else self.MOST
-        return self._weight(box) > share * self._weight(parent)
-
-    def _is_furniture(self, element: Element) -> bool:
-        """Whether the markup says so. A wrapper around the headline is not taken at its word."""
-        attributes = element.attributes
-        if element.name in FURNITURE_ELEMENTS:
-            return True
-        if element.name == "body" or not attributes and element.name not in ("form", "header"):
-            return False
-        if attributes.get("role") in FURNITURE_ROLES or attributes.get("aria-hidden") == "true":
-            return True
-        words = re.findall("[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        is_labelled = element.name in ("form", "header") or not FURNITURE_WORDS.isdisjoint(words)
-        return is_labelled and not self._has_landmark(element)
-
-    def _is_landmark(self, element: Element) -> bool:
-        """Whether it is ``main``, or an ``h1`` that is neither a link nor the site's."""
-        is_headline = element.name == "h1" and not self._is_links(element)
-        return _is_a(element, "main") or is_headline and element.subtree not in self._site_wide
-
-    def _has_landmark(self, element: Element) -> bool:
-        return self._landmarks[element.stop] > self._landmarks[element.start]
-
-    def _is_links(self, element: Element) -> bool:
-        page, blocks = self._page, range(element.start, element.stop)
-        return all(page.linked_chars[n] > self.MOST * len(page.blocks[n]) for n in blocks)
-
-    def _weight(self, element: Element) -> float:
-        return self._weights[element.stop] - self._weights[element.start]
-
-
-def _walk(top: Element, stops: Callable[[Element], bool]) -> tuple[list[Element], list[Element]]:
-    """The elements below ``top`` that are reached, and the outermost ones that stop the walk."""
-    reached, stopping = [top], []
-    for parent in reached:
-        for child in parent.children:
-            (stopping if stops(child) else reached).append(child)
-    return reached, stopping
-
-
-def _is_a(element: Element, kind: str) -> bool:
-    return kind in (element.name, element.attributes.get("role"))
-
-
-def _shape(element: Element) -> tuple[str, str | None]:
-    return element.name, element.attributes.get("class")
-
-
 def _hashes(page: Page) -> tuple[int, list[int]]:
     content = xxh3_64_intdigest(main_text(page).encode()) >> 1
     return content, sorted({element.subtree for element in page.elements})

@@ -35,7 +35,7 @@ MARKUP = re.compile(
 SELF_CLOSING = ("/", " /", '"/', "'/")
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 RAW_TEXT_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in RAW_TEXT}
-INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers with thousands of digits.
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -115,8 +115,8 @@ class Page:
             self._text, self._linked = [], 0
 
     def _start_tag(self, name: str, source: str) -> None:
-        found = ATTRIBUTE.findall(source.lower()) if source else ()
-        attributes = {key: "".join(values) for key, *values in found}
+        found = ATTRIBUTE.findall(source) if source else ()
+        attributes = {key.lower(): "".join(values) for key, *values in found}
         if name in BLOCKS:
             self._end_block()
             while (holder := self._holders[-1][1].name) == "p" or holder in ENDS.get(name, ()):

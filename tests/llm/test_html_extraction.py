@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.html_extraction import extract_main_text, main_text
+from tallyhouse.llm.html_article import main_text
+from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.html_tree import Page
 from tallyhouse.llm.queries import page_texts
 from tallyhouse.sources.memory import from_rows
@@ -51,6 +52,12 @@ def unlabelled_page(*paragraphs):
         ("<article><p>a</article><div id=comments><article><p>long comment</article></div>", "a"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
         ("<div><a>Home</a></div><div><h1>T</h1><p>story</div><div>x</div>", "T\nstory"),
+        ("<main><div class=adSlot>buy</div><div class='text no-ads'><p>a</div></main>", "a"),
+        ("<div><div><h1>T</h1><p>lead</div><div><div><p>the story</div>", "T\nlead\nthe story"),
+        ("<div><h1>T</h1><p>story</div><div><div><p>nice</div><div><p>poor</div>", "T\nstory"),
+        ("<section><h1>T</h1><p>the story</section><section><p>b</section>", "T\nthe story\nb"),
+        ("<div class=a><p>one</div><div class=b><p>x</div><div class=a><p>two", "one\nx\ntwo"),
+        ("<table><tr><td>side<td>the story<br>goes on</table>", "the story\ngoes on"),
         ("<b><p>a</b>b</p></div></p>c", "ab\nc"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("&#" + "9" * 5000 + ";", "�", id="endless reference"),
@@ -96,6 +103,15 @@ def test_rotating_boxes_inside_an_article_go(spark):
     assert texts_by_url(spark, rows) == expected
 
 
+def test_a_box_under_a_heading_of_the_template_goes_with_it(spark):
+    def page(n):
+        remarks = f"<div><h3>Readers say</h3><p>{prose(-n, 5)}</div>"
+        return f"<div><h1>{n}</h1><p>{prose(n, 30)}</p>{remarks}</div>"
+
+    texts = texts_by_url(spark, [(f"//a.example/{n}", page(n)) for n in range(1, 6)])
+    assert texts == {f"//a.example/{n}": f"{n}\n{prose(n, 30)}" for n in range(1, 6)}
+
+
 def test_copies_of_a_page_do_not_turn_its_article_into_a_template(spark):
     stories = [prose(min(n, 3), 20) for n in range(50)]
     rows = [(f"http://a.example/{n}", unlabelled_page(story)) for n, story in enumerate(stories)]
