@@ -26,7 +26,6 @@ from tallyhouse.llm.shingles import CHUNK_BYTES, Shingles, permuted
 from tallyhouse.operators.unions import union_all
 from tallyhouse.workspace import Workspace
 
-INDEX_BYTES = 48 * MEGABYTE
 PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -36,11 +35,15 @@ class Containment:
 
     Case and ASCII punctuation are ignored. A false match is never reported. An item quoted in one
     place is overlooked with at most ``miss_rate``; one scattered in bits, somewhat more often.
+
+    ``index_bytes`` bounds the block of items that a worker holds, at about 20,000 short items by
+    default. Each block takes a pass over the documents, so raise it as far as memory allows.
     """
 
     threshold: float = 0.75
     width: int = 5
     miss_rate: float = 1e-6
+    index_bytes: int = 48 * MEGABYTE
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and self.width > 0 and 0 < self.miss_rate < 1):
@@ -95,7 +98,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, rule: Containment) ->
         items = scratch.materialize(items)
         # At worst every second byte starts a shingle. Each coordinate takes 20 bytes in the index.
         size = items.agg(F.sum(4 * F.octet_length("text") + 20 * rule.coordinates)).first()[0]
-        blocks = math.ceil((size or 1) / INDEX_BYTES)
+        blocks = math.ceil((size or 1) / rule.index_bytes)
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
         matches = [_search(texts, items.where(block == n), rule, scratch) for n in range(blocks)]
         found = (

@@ -102,7 +102,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         if text and self._hidden_from is None:
             if "&" in text:
-                text = html.unescape(ENDLESS_REFERENCE.sub("�", text))
+                text = html.unescape(ENDLESS_REFERENCE.sub("\ufffd", text))
             self._text.append(text)
             self._linked += len(text.strip()) if self._depths["a"] else 0
 

@@ -22,11 +22,11 @@ CHUNK_BYTES = 4 * MEGABYTE
 CACHE_BYTES = 40 * MEGABYTE
 
 # White space in any tokenizer's sense, and the mark that SentencePiece writes for a space.
-SPACES = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "᠎​﻿▁"
+SPACES = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "\u180e\u200b\ufeff▁"
 # A made-up text with the places where tokenizers differ. Cuts must leave its ids unchanged.
 PROBE = (
     " It's 3.14, e.g. in the U.S.  or\tat a.com, isn't it?\n\nOf the end.\r\n"
-    "café au lait,naïve   x ▁ y 漢字 😀 ΟΔΟΣ 12 345;\n  (a) ... <s> <|endoftext|> z "
+    "café au lait,naïve \u00a0 x ▁ y 漢字 😀 ΟΔΟΣ 12 345;\n  (a) ... <s> <|endoftext|> z "
 )
 
 

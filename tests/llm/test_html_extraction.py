@@ -60,7 +60,7 @@ def unlabelled_page(*paragraphs):
         ("<table><tr><td>side<td>the story<br>goes on</table>", "the story\ngoes on"),
         ("<b><p>a</b>b</p></div></p>c", "ab\nc"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
-        pytest.param("&#" + "9" * 5000 + ";", "�", id="endless reference"),
+        pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless reference"),
     ],
 )
 def test_a_page_alone(source, expected):

@@ -14,7 +14,7 @@ from tallyhouse.llm.tokenizing import SPACES, Encoder, tokenizer_file
 from tests.llm.corpus import prose
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-SCRAPS = [*"    \n\n..,'aZ7éàΣİ漢😀́\x00", "'s", "the", "<|endoftext|>", "<s>", "</s>"]
+SCRAPS = [*"    \n\n..,'aZ7éàΣİ漢😀\u0301\x00", "'s", "the", "<|endoftext|>", "<s>", "</s>"]
 TEXTS = st.lists(st.sampled_from(SCRAPS) | st.sampled_from(SPACES) | st.characters(codec="utf-8"))
 
 
