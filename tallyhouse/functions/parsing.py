@@ -49,7 +49,8 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
         case T.IntegralType():
             return F.when(has_form(text, INTEGER_FORM), text).try_cast(data_type)
         case T.FractionalType():
-            return F.when(has_form(text, NUMBER_FORM), text).try_cast(data_type)
+            number = F.when(has_form(text, NUMBER_FORM), text).try_cast(data_type)
+            return F.when(is_finite(number), number)
         case T.DateType():
             return parse_date(text)
         case T.TimestampType():
@@ -57,6 +58,11 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"Cannot read {data_type.simpleString()} from text")
 
 
+def is_finite(number: Column) -> Column:
+    """False for a number that was too large for its type, which Spark reads as infinity."""
+    return F.abs(number) < float("inf")
+
+
 def is_unreadable(text: Column, value: Column) -> Column:
     """Whether a text was present but gave no value."""
     return text.isNotNull() & value.isNull()

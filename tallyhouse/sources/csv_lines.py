@@ -12,6 +12,7 @@ from tallyhouse.functions.parsing import (
     INTEGER_FORM,
     NUMBER_FORM,
     has_form,
+    is_finite,
     is_unreadable,
     parse_value,
 )
@@ -61,6 +62,9 @@ def check_csv_lines(lines: DataFrame, schema: T.StructType | str) -> CheckedLine
     values = {name: fields[name] for name in schema.names}
     problem = F.when(fields.isNull(), _form_problem(line, schema))
     problem = problem.when(fields["_corrupt"].isNotNull(), "an integer is out of range")
+    for field in (field for field in schema if field.dataType == T.DoubleType()):
+        is_too_large = ~is_finite(fields[field.name])
+        problem = problem.when(is_too_large, wrong_type(field.name, field.dataType))
     for field in as_text:
         text = F.nullif(fields[field.name], F.lit(""))
         value = values[field.name] = parse_value(text, field.dataType)

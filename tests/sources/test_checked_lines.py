@@ -51,6 +51,15 @@ def test_only_the_first_line_of_the_broken_file_is_valid(spark):
     assert set(problems(checked)) == set(lines[1:])
 
 
+def test_a_number_beyond_its_type_is_bad_in_every_spelling(spark):
+    for check, lines in (
+        (check_json_lines, ['{"x":1e308}', '{"x":1e400}', '{"x":"-1e400"}']),
+        (check_csv_lines, ["1e308", "1e400", '"-1e400"']),
+    ):
+        checked = check(lines_of(spark, lines), "x double")
+        assert problems(checked) == dict.fromkeys(lines[1:], "x is not a double")
+
+
 def test_nested_problems_are_named(spark):
     expected = {
         '{"inner":{"numbers":[1,"two"]}}': "inner.numbers is not a bigint",
