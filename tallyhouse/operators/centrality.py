@@ -36,9 +36,13 @@ def rank_by_neighbours(links: DataFrame, iterations: int = 10, damping: float =
     numbered = both_ways.select(_id("node", salt).alias("id"), _id("neighbour", salt).alias("to"))
     edges = ShardedRows.of(numbered, "id").stored(workspace)
     scores = nodes.select("id", "degree", F.lit(1.0).alias("score"))
+    checkpoint = None
     for done in range(iterations):
         if done and done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = workspace.materialize(scores)
+            previous, checkpoint = checkpoint, Workspace(links.sparkSession, "scores")
+            scores = checkpoint.materialize(scores)
+            if previous:
+                previous.discard()
         shares = scores.select("id", (F.col("score") / F.col("degree")).alias("share"))
         # Hashing the evenly spread shares spares the edges a sort in every iteration.
         scores = (
