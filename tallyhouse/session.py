@@ -3,7 +3,8 @@
 Results are the same in any session; these settings only make the jobs cheaper.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -39,6 +40,19 @@ def build_session(
     return SparkSession.builder.config(map={**chosen, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def is_local(context: SparkContext) -> bool:
     """Whether all tasks run in this process's own JVM."""
     return context.master.partition("[")[0] == "local"

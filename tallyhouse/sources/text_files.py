@@ -1,11 +1,13 @@
 """UTF-8 text files, one row per line. Outputs are folders of part files, written in parallel."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.routing import Outputs
+from tallyhouse.session import configured
 from tallyhouse.sources.filesystem import Folder
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -56,11 +58,19 @@ def write_outputs(outputs: Outputs, folder: str, line: Column | str = "line") ->
     _require_replaceable(spark, folder)
     tagged = outputs.rows.select(F.col(outputs.tag_column).cast("string").alias("tag"), line)
     writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("tag").text(folder)
+    with file_per_output(outputs):
+        writer.partitionBy("tag").text(folder)
     for tag in outputs:
         Folder(spark, f"{folder}/tag={tag}").create()
 
 
+def file_per_output(outputs: Outputs) -> AbstractContextManager:
+    """Let a task keep a file open for every output, so that it need not sort its rows by tag."""
+    # Rows without a tag get a file too, and Spark starts sorting as soon as the limit is reached.
+    limit = {"spark.sql.maxConcurrentOutputFileWriters": len(outputs) + 2}
+    return configured(outputs.rows.sparkSession, limit)
+
+
 def read_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """The ``tag`` and ``line`` of all outputs that a batch or a stream wrote under a folder."""
     files = spark.read.text(folder)

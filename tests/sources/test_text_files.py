@@ -2,6 +2,7 @@ import gzip
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.routing import route
@@ -68,3 +69,21 @@ def test_each_output_gets_a_folder_and_earlier_outputs_go(spark, tmp_path, confi
 def test_in_memory_rows_must_fit_their_schema(spark, row):
     with pytest.raises((ValueError, TypeError, pa.ArrowException)):
         from_rows(spark, [row], "n int, text string")
+
+
+def test_tagged_rows_are_written_without_a_sort(spark, workspace, tmp_path, monkeypatch):
+    table, plans = workspace.table("tagged"), []
+    spark.sql(f"CREATE TABLE {table} (line string, tag string) USING text PARTITIONED BY (tag)")
+
+    def explain_instead(writer, folder):
+        statement = f"EXPLAIN INSERT INTO {table} BY NAME TABLE {{rows}}"
+        plans.append(spark.sql(statement, rows=writer._df).first()[0])
+
+    monkeypatch.setattr(DataFrameWriter, "text", explain_instead)
+    outputs = route(lines_of(spark, "a", "b"), {name: F.col("line") == name for name in "ab"})
+    write_outputs(outputs, str(tmp_path))
+    outputs.rows.write.text(str(tmp_path))
+    assert [("InsertInto" in plan, "Sort [tag" in plan) for plan in plans] == [
+        (True, False),
+        (True, True),
+    ]
