@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--database", required=True, help="created if it is missing")
     warehouse.add_argument("--tag", default=WATCHED_TAG, help="the tag of the top question")
     warehouse.add_argument("--keep", action="store_true", help="do not clean up at the end")
+    warehouse.add_argument("--location", help="the folder of a new database")
 
     for subparser in (query, dataflow, warehouse):
         subparser.add_argument("--data", required=True, help="the folder of raw Parquet inputs")
@@ -65,9 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     files = add("load", _load)
     files.add_argument("format", choices=READERS)
     files.add_argument("path", metavar="PATH", help="a file, folder or glob")
-    files.add_argument("table", metavar="TABLE", help="created if it is missing")
+    files.add_argument("table", metavar="TABLE", help="of any layout; created if it is missing")
     files.add_argument("--schema", required=True, help='such as "name string, age bigint"')
-    files.add_argument("--load-id", required=True, help="loading under it again replaces the rows")
+    files.add_argument("--load-id", required=True, help="loading under it again doubles nothing")
 
     copy, move = add("copy", _copy), add("move", _move)
     copy.add_argument("--mode", choices=get_args(Mode), default="empty")
@@ -106,7 +107,9 @@ def _dataflow(options: argparse.Namespace) -> None:
 def _warehouse(options: argparse.Namespace) -> None:
     """Build all warehouse tables."""
     inputs = WarehouseInputs.read(build_session(), options.data)
-    sizes = run_warehouse(inputs, options.database, options.tag, clean_up=not options.keep)
+    sizes = run_warehouse(
+        inputs, options.database, options.tag, clean_up=not options.keep, location=options.location
+    )
     sizes.show(truncate=False)
 
 
@@ -118,7 +121,10 @@ def _load(options: argparse.Namespace) -> None:
     target.load(lines, options.format, options.load_id)
     this_load = {LOAD_ID: Bounds(exact=options.load_id)}
     for table in (target.table, target.quarantine):
-        print(f"{table.name}: {read_table(table, this_load).count()} rows")
+        if table.layout.by_load:
+            print(f"{table.name}: {read_table(table, this_load).count()} rows")
+        else:
+            print(f"{table.name}: {table.scan().count()} rows in all")
 
 
 def _copy(options: argparse.Namespace) -> None:

@@ -72,10 +72,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match a row of ``wanted`` in all of its columns, null matching null."""
+    """The rows that match a row of ``wanted`` in all of its columns, null matching null.
+
+    ``wanted`` is measured first, so it should be stored. If it is small, the rows are not moved.
+    """
     # Inside a struct, nulls are equal.
     key = F.struct(*wanted.columns).alias("_key")
-    return look_up(rows.select("*", key), wanted.select(key).distinct(), "_key").drop("_key")
+    keyed, keys = rows.select("*", key), wanted.select(key)
+    if fits_broadcast(keys):
+        return keyed.join(F.broadcast(keys), "_key", "left_semi").drop("_key")
+    return look_up(keyed, keys.distinct(), "_key").drop("_key")
 
 
 def _size_in_memory(value: Column, kind: DataType) -> Column:

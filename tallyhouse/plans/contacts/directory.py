@@ -16,15 +16,17 @@ from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.unions import union_labelled
 from tallyhouse.sources.text_files import write_lines
 from tallyhouse.streaming.sinks import Batch, Schedule, keep_current
+from tallyhouse.tables.arrangement import stored_rows
 from tallyhouse.tables.catalog import Table, create_table
 from tallyhouse.tables.changelog import Changelog
-from tallyhouse.tables.layout import BY_LOAD
+from tallyhouse.tables.layout import Buckets, Layout
+from tallyhouse.tables.reads import partitions_of, read_partitions
 from tallyhouse.tables.writes import store_load
 from tallyhouse.workspace import Workspace
 
 EMAIL, PHONE = KINDS = ("email", "phone")
 ITEM_SEPARATOR = ", "
-ITEM_COLUMNS = "kind string, name string, contact string"
+ITEM_COLUMNS = "kind string, name string, contact string, copies bigint"
 ENTRY_COLUMNS = "name string, n_emails bigint, n_phones bigint, line string"
 
 
@@ -38,8 +40,12 @@ def contact_items(emails: DataFrame, phones: DataFrame) -> DataFrame:
 
 
 def build_directory(items: DataFrame) -> DataFrame:
-    """One entry per name: its item counts, and a line like ``name : ['e1', 'e2'] - ['p1']``."""
-    lists = {kind: key_by(items.where(F.col("kind") == kind), "name", "contact") for kind in KINDS}
+    """One entry per name: its item counts, and a line like ``name : ['e1', 'e2'] - ['p1']``.
+
+    Items that have a ``copies`` column count that many times.
+    """
+    keyed = items.withColumnsRenamed({"name": "key", "contact": "value"})
+    lists = {kind: keyed.where(F.col("kind") == kind) for kind in KINDS}
     return _entries(cogroup_as_text(lists, _quoted, ITEM_SEPARATOR))
 
 
@@ -66,23 +72,34 @@ class StoredDirectory:
     items: Table
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str) -> "StoredDirectory":
-        """Open both tables, creating them if they are missing."""
+    def create(cls, spark: SparkSession, name: str, buckets: int = 16) -> "StoredDirectory":
+        """Open both tables, creating them if they are missing.
+
+        Items are kept counted, in ``buckets`` by name and sorted. A batch reads only the buckets of
+        its own names, so a large directory should have more buckets than a batch has names.
+        """
+        layout = Layout(Buckets("name", buckets), cluster_by=["name"], by_load=True)
         return cls(
             Changelog.create(spark, name, ENTRY_COLUMNS, ["name"]),
-            create_table(spark, f"{name}_items", ITEM_COLUMNS, BY_LOAD),
+            create_table(spark, f"{name}_items", ITEM_COLUMNS, layout),
         )
 
     def start(self, arriving_items: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Store each batch of a stream, and renew the entries of only the names that it brings."""
 
         def renewed_entries(batch: Batch, scratch: Workspace) -> DataFrame:
-            store_load(self.items, batch.rows, batch.load_id)
-            affected = rows_with_keys(self.items.rows(), batch.rows.select("name"))
-            return build_directory(scratch.materialize(affected))
+            items = batch.rows.groupBy("kind", "name", "contact").agg(F.count("*").alias("copies"))
+            items = scratch.materialize(items)
+            store_load(self.items, items, batch.load_id)
+            return build_directory(self.items_named_like(items))
 
         return keep_current(arriving_items, self.entries, schedule, renewed_entries)
 
+    def items_named_like(self, items: DataFrame) -> DataFrame:
+        """All stored items of the names of some items, read from those names' buckets alone."""
+        buckets = partitions_of(self.items, stored_rows(self.items, items))
+        return rows_with_keys(read_partitions(self.items, buckets), items.select("name"))
+
 
 def _quoted(contact: Column) -> Column:
     return shown(contact, "'")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.contacts import directory, reports
+from tallyhouse.plans.contacts import directory, profiles, reports
 from tallyhouse.plans.datasets import Run, load
+from tallyhouse.tables.writes import save_as_table
 
 
 def contact_directory_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,13 +20,21 @@ def contact_directory_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.build_directory_pages(_items(spark, data_dir))
 
 
+def person_typed_lists_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each name's addresses, numbers and marks as paged lists, and read every entry back."""
+    run = Run(spark, data_dir)
+    inputs = map(run.rows, ("contact_emails", "contact_phones", "student_marks"))
+    table = save_as_table(profiles.build_profile_pages(*inputs), run.table("profiles"))
+    return profiles.flatten_profile_pages(table.rows())
+
+
 def stream_contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the directory current while addresses and numbers arrive on two streams."""
     run = Run(spark, data_dir)
     stored = directory.StoredDirectory.create(spark, run.table("directory"))
     emails, phones = run.row_stream("contact_emails"), run.row_stream("contact_phones")
     stored.start(directory.contact_items(emails, phones), run.until_exhausted).awaitTermination()
-    return stored.entries.current()
+    return spark.table(stored.entries.name)
 
 
 def student_contact_report(spark: SparkSession, data_dir: str) -> DataFrame:

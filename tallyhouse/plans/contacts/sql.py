@@ -26,6 +26,21 @@ DIRECTORY_PAGES = f"""
           FROM {_ITEMS})
     GROUP BY name, page_no"""
 
+PROFILE_ENTRIES = f"""
+    WITH entries AS (
+        SELECT name, kind || 's' AS list_name, contact FROM {_ITEMS}
+        UNION ALL BY NAME
+        SELECT student AS name, 'marks' AS list_name, subject, mark FROM student_marks),
+    numbered AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY name, list_name
+            ORDER BY contact NULLS FIRST, subject NULLS FIRST, mark NULLS FIRST) - 1 AS position
+        FROM entries)
+    SELECT name, position // 100 + 1 AS page_no, list_name, (position % 100 + 1)::INT AS entry_no,
+           (count(*) OVER (PARTITION BY name, list_name, position // 100))::INT AS n_entries,
+           contact, subject, mark
+    FROM numbered"""
+
 REACHABILITY = f"""
     SELECT name,
            count(*) FILTER (kind = 'email') AS n_emails,

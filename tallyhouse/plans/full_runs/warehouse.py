@@ -55,16 +55,23 @@ class WarehouseInputs:
 
 
 def run_warehouse(
-    inputs: WarehouseInputs, database: str, tag: str, *, clean_up: bool = True
+    inputs: WarehouseInputs,
+    database: str,
+    tag: str,
+    *,
+    clean_up: bool = True,
+    location: str | None = None,
 ) -> DataFrame:
     """Build all tables in a database, and return each ``table_name`` with its ``n_rows``.
 
     Every step can be repeated, so running again after a stop doubles nothing. With ``clean_up``,
     the database and the staged files are dropped at the end, also after a failure; a database
-    that this job did not create is then refused.
+    that this job did not create is then refused. Unless a ``location`` is given, a database that
+    is to be kept lies in Spark's warehouse folder, and any other in the shared scratch folder.
     """
     spark = inputs.questions.sparkSession
-    location = f"{shared_folder(spark)}/{unique_name('tallyhouse_warehouse')}"
+    if clean_up and not location:
+        location = f"{shared_folder(spark)}/{unique_name('tallyhouse_warehouse')}"
     create_database(spark, database, location=location, comment=OWNER_COMMENT)
     if clean_up and spark.catalog.getDatabase(database).description != OWNER_COMMENT:
         raise TableError(f"{database} was not made by this job, so it will not be cleaned up")

@@ -72,7 +72,7 @@ def stream_mean_mark_per_student(spark: SparkSession, data_dir: str) -> DataFram
     means = streams.student_means_table(spark, run.table("student_means"))
     marks = run.row_stream("student_marks")
     streams.start_student_means(marks, means, run.until_exhausted).awaitTermination()
-    return means.current()
+    return spark.table(means.name)
 
 
 def _marks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_instant
-from tallyhouse.functions.times import hour_start
+from tallyhouse.functions.times import hour_start, instant
 from tallyhouse.operators.unions import union_labelled
 from tallyhouse.plans.datasets import Run, half_years, load
 from tallyhouse.plans.people import entry_counts, reports, storage
@@ -17,9 +17,12 @@ from tallyhouse.tables.errors import PartitionFilterRequiredError
 from tallyhouse.tables.filters import Bounds, Missing
 from tallyhouse.tables.layout import PARTITION_TIME, ZONE_TIME, Layout
 from tallyhouse.tables.reads import read_ingested, read_table
+from tallyhouse.tables.retention import archive_partitions
 from tallyhouse.tables.rewrites import compact
+from tallyhouse.tables.statements import run_filtered_query
 
 PERSON = ("name", "age", "dob")
+LONG_NAMES = "SELECT pt, name, age, dob FROM people WHERE age >= :age AND name RLIKE '[a-z]{7}'"
 _at = datetime.fromisoformat
 
 
@@ -33,9 +36,19 @@ def people_ingestion_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_column_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store people by the hour in which they were entered, however late they arrive."""
-    table = _stored_by_hour_of(Run(spark, data_dir), "entered_at")
-    entered_hour = hour_start(F.col(table.layout.partitioning.partition_field.name))
-    return table.scan().select(entered_hour.alias("entered_hour"), "entered_at", *PERSON)
+    return _with_entered_hour(_stored_by_hour_of(Run(spark, data_dir), "entered_at"))
+
+
+def people_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the old hours of a table twice while it keeps receiving rows, late ones too."""
+    run = Run(spark, data_dir)
+    live = storage.people_table_by_hour_of(spark, run.table("people"), "entered_at")
+    is_early = F.col("received_at") < instant(_at("2024-10-26 12:00Z"))
+    for has_arrived, cut_off in ((is_early, "2024-10-26 10:00Z"), (~is_early, "2024-10-27 00:00Z")):
+        storage.insert_people(live, run.rows("people_inserts").where(has_arrived))
+        archive = archive_partitions(live, run.table("people_archive"), _at(cut_off))
+    tables = {"live": _with_entered_hour(live), "archive": _with_entered_hour(archive)}
+    return union_labelled(tables, "stored_in")
 
 
 def people_age_range_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +69,7 @@ def people_clustered_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_recluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the clustering of a table in which each half-year's insert left its own files."""
     run = Run(spark, data_dir)
-    table = storage.people_table(spark, run.table("people"), storage.BY_AGE_RANGE_CLUSTERED)
+    table = storage.people_table(spark, run.table("people"), storage.CLUSTERED)
     for delivery in half_years(run.rows("people_inserts"), "received_at"):
         storage.insert_people(table, delivery)
     compact(table)
@@ -119,6 +132,22 @@ def zone_time_filter_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(reads, "filter_name").select("filter_name", PARTITION_TIME, *PERSON)
 
 
+def people_filtered_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run SQL on the hourly table under partition and zone filters, and save it clustered."""
+    run = Run(spark, data_dir)
+    return run_filtered_query(
+        _stored(run),
+        LONG_NAMES,
+        {"age": 30},
+        partition_filter=Bounds(lower=_at("2024-03-31 00:00Z")),
+        zone_filter=Bounds(
+            lower=_at("2024-03-31 01:00+01:00"), upper=_at("2024-10-27 02:00+01:00")
+        ),
+        destination=run.table("long_names"),
+        cluster_by=storage.AGE_THEN_BIRTH,
+    )
+
+
 def zone_wall_clock_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hours of summer time in Paris, from the skipped hour to the repeated one."""
     table = _stored(Run(spark, data_dir))
@@ -205,7 +234,7 @@ def stream_people_entry_hour_counts(spark: SparkSession, data_dir: str) -> DataF
     counts = entry_counts.entry_counts_table(spark, run.table("entry_counts"))
     people = run.row_stream("people_inserts")
     entry_counts.start_entry_counts(people, counts, run.until_exhausted).awaitTermination()
-    return counts.current()
+    return spark.table(counts.name)
 
 
 def _stored(run: Run, layout: Layout = storage.BY_INGESTION_HOUR) -> Table:
@@ -220,6 +249,11 @@ def _stored_by_hour_of(run: Run, time_column: str) -> Table:
     return table
 
 
+def _with_entered_hour(table: Table) -> DataFrame:
+    entered_hour = hour_start(F.col(table.layout.partitioning.partition_field.name))
+    return table.scan().select(entered_hour.alias("entered_hour"), "entered_at", *PERSON)
+
+
 def _filter_modes(exact: datetime, lower: datetime, upper: datetime) -> dict[str, Bounds]:
     return {
         "exact": Bounds(exact=exact),

@@ -57,6 +57,15 @@ PEOPLE_BY_ENTRY_HOUR = f"""
     SELECT date_trunc('hour', entered_at) AS entered_hour, entered_at, name, age, dob
     FROM {_PEOPLE}"""
 
+PEOPLE_AFTER_RETENTION = f"""
+    SELECT if(entered_hour < '2024-10-27', 'archive', 'live') AS stored_in, *
+    FROM ({PEOPLE_BY_ENTRY_HOUR})"""
+
+PEOPLE_WITH_LONG_NAMES = f"""
+    {PEOPLE_BY_HOUR}
+    WHERE age >= 30 AND regexp_matches(name, '[a-z]{{7}}') AND pt >= '2024-03-31'
+      AND pt + INTERVAL 1 HOUR BETWEEN '2024-03-31 00:00:00' AND '2024-10-27 01:00:00'"""
+
 PEOPLE_BY_AGE_RANGE = f"""
     SELECT CASE WHEN age IS NULL THEN 'no_age'
                 WHEN age BETWEEN 0 AND 99 THEN (age // 10 * 10)::VARCHAR

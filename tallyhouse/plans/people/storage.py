@@ -28,7 +28,6 @@ BY_INGESTION_HOUR = Layout(IngestionHours(), require_filter=True)
 BY_INGESTION_HOUR_AND_BATCH = replace(BY_INGESTION_HOUR, by_load=True)
 BY_INGESTION_HOUR_CLUSTERED = replace(BY_INGESTION_HOUR, cluster_by=AGE_THEN_BIRTH)
 BY_AGE_RANGE = Layout(IntegerRanges("age", start=0, end=100, width=10))
-BY_AGE_RANGE_CLUSTERED = replace(BY_AGE_RANGE, cluster_by=AGE_THEN_BIRTH)
 CLUSTERED = Layout(cluster_by=AGE_THEN_BIRTH)
 
 

@@ -129,7 +129,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = word_counts_table(spark, run.table("word_counts"))
     lines = run.line_stream("text_lines")
     streams.start_word_count(lines, counts, run.until_exhausted).awaitTermination()
-    return counts.current()
+    return spark.table(counts.name)
 
 
 def stream_word_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import look_up_stored
 from tallyhouse.operators.keyed import one_per_key
 from tallyhouse.operators.words import count_words
 from tallyhouse.tables.catalog import Table, create_table
 from tallyhouse.tables.changelog import Changelog, step_name
 from tallyhouse.tables.layout import BY_LOAD, LOAD_ID
 from tallyhouse.tables.writes import store_load
+from tallyhouse.workspace import Workspace
 
 
 def word_counts_table(spark: SparkSession, name: str) -> Changelog:
@@ -41,12 +43,21 @@ class WordCountStore:
             self._commit(0, count_words(lines, lower=True), self.ledger.rows().limit(0))
 
     def add_files(self, files: DataFrame) -> None:
-        """Add the words in the ``content`` of each ``file_id`` that has not been counted yet."""
-        step = self.counts.next_step()
-        counted = self.counted_files().hint("merge")
-        new = one_per_key(files, "file_id").join(counted, "file_id", "left_anti")
-        merged = self.counts.current().unionByName(count_words(new, "content", lower=True))
-        self._commit(step, merged.groupBy("word").agg(F.sum("n").alias("n")), new.select("file_id"))
+        """Add the words in the ``content`` of each ``file_id`` that has not been counted yet.
+
+        Counted files are told by their ids alone, and only the delivered words get new rows.
+        """
+        step, counted = self.counts.next_step(), self.counted_files()
+        with Workspace(self.ledger.spark, "delivery") as scratch:
+            ids = files.select("file_id").distinct().join(counted, "file_id", "left_anti")
+            ids = scratch.materialize(ids)
+            if ids.isEmpty():
+                self.counts.publish()
+                return
+            new = one_per_key(look_up_stored(files, ids, "file_id"), "file_id")
+            added = scratch.materialize(count_words(new, "content", lower=True))
+            merged = self.counts.current(added).unionByName(added)
+            self._commit(step, merged.groupBy("word").agg(F.sum("n").alias("n")), ids)
 
     def counted_files(self) -> DataFrame:
         """The ``file_id`` of every file that the current counts include."""
@@ -55,4 +66,4 @@ class WordCountStore:
 
     def _commit(self, step: int, counts: DataFrame, file_ids: DataFrame) -> None:
         store_load(self.ledger, file_ids, step_name(step))
-        self.counts.record_snapshot(step, counts)
+        self.counts.record_changes(step, counts)

@@ -10,9 +10,10 @@ from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.parallelism import run_together
 from tallyhouse.plans.datasets import WEATHER_COLUMNS
 from tallyhouse.tables.catalog import Table, create_table
-from tallyhouse.tables.layout import Days, Layout
-from tallyhouse.tables.rewrites import merge_latest
+from tallyhouse.tables.layout import BY_LOAD, Days, Layout
+from tallyhouse.tables.rewrites import merge_reduced
 from tallyhouse.tables.writes import append_new_rows
+from tallyhouse.workspace import Workspace
 
 STATION_DAY = ("station_number", "reading_date")
 RECENCY = ("sent_at", "row_id")
@@ -32,9 +33,8 @@ def known_temperature(name: str) -> Column:
 
 def split_usable(inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows with a station and a real ``reading_date``, and the other rows."""
-    dated = inserts.withColumn("reading_date", calendar_date(*map(F.col, ("year", "month", "day"))))
-    is_usable = F.col("station_number").isNotNull() & F.col("reading_date").isNotNull()
-    return dated.where(is_usable), dated.where(~is_usable).drop("reading_date")
+    dated = _dated(inserts)
+    return dated.where(_is_usable()), dated.where(~_is_usable()).drop("reading_date")
 
 
 @dataclass(frozen=True)
@@ -45,25 +45,30 @@ class CurrentReadings:
     quarantine: Table
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str, partition_days: int = 28) -> "CurrentReadings":
+    def create(cls, spark: SparkSession, name: str, partition_days: int = 7) -> "CurrentReadings":
         """Open both tables, creating them if they are missing.
 
-        A merge rewrites the partitions that it touches, so a large table is best kept by the day.
+        A merge rewrites the partitions that it changes, so a large table is best kept by the day.
         """
         layout = Layout(Days("reading_date", width=partition_days))
         return cls(
             create_table(spark, name, CURRENT_COLUMNS, layout),
-            create_table(spark, f"{name}_quarantine", SENT_COLUMNS),
+            create_table(spark, f"{name}_quarantine", SENT_COLUMNS, BY_LOAD),
         )
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in late, re-sent and corrected rows. An older row never replaces a newer one."""
-        usable, unusable = split_usable(delivery)
-        run_together(
-            delivery.sparkSession,
-            lambda: merge_latest(self.table, usable, STATION_DAY, RECENCY),
-            lambda: append_new_rows(self.quarantine, unusable, "row_id"),
-        )
+        spark = delivery.sparkSession
+        # Unusable rows are told apart by their ids, so a single pass serves both tables.
+        keyed = _dated(delivery).withColumn("unusable_id", F.when(~_is_usable(), F.col("row_id")))
+        with Workspace(spark, "delivery") as scratch:
+            reduced = latest_per_key(keyed, [*STATION_DAY, "unusable_id"], RECENCY)
+            usable, unusable = split_usable(scratch.materialize(reduced))
+            run_together(
+                spark,
+                lambda: merge_reduced(self.table, usable, STATION_DAY, RECENCY),
+                lambda: append_new_rows(self.quarantine, unusable, "row_id"),
+            )
 
 
 def summarise_months(inserts: DataFrame) -> DataFrame:
@@ -81,3 +86,11 @@ def summarise_months(inserts: DataFrame) -> DataFrame:
             F.count_if("snow").alias("snow_days"),
         )
     )
+
+
+def _dated(inserts: DataFrame) -> DataFrame:
+    return inserts.withColumn("reading_date", calendar_date(*map(F.col, ("year", "month", "day"))))
+
+
+def _is_usable() -> Column:
+    return F.col("station_number").isNotNull() & F.col("reading_date").isNotNull()

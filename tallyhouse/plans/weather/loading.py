@@ -10,6 +10,7 @@ from tallyhouse.operators.keyed import one_per_key
 from tallyhouse.plans.datasets import ADDRESSES_COLUMN, WEATHER_COLUMNS
 from tallyhouse.sources.csv_lines import read_csv_lines
 from tallyhouse.sources.json_lines import check_json_lines, read_json_lines, write_json_lines
+from tallyhouse.tables.arrangement import IngestionTime
 from tallyhouse.tables.catalog import Table, create_table, open_table
 from tallyhouse.tables.layout import BY_LOAD
 from tallyhouse.tables.loads import LoadTarget, load_whole_files
@@ -34,10 +35,15 @@ def insert_by_row_id(readings: DataFrame, name: str, schema: str = IDENTIFIED_CO
     return table
 
 
-def load_json_files(spark: SparkSession, path: str, name: str, load_id: str) -> LoadTarget:
-    """Load newline-delimited JSON files as one repeatable load, quarantining bad lines."""
+def load_json_files(
+    spark: SparkSession, path: str, name: str, load_id: str, ingested_at: IngestionTime = None
+) -> LoadTarget:
+    """Load newline-delimited JSON files as one repeatable load, quarantining bad lines.
+
+    A table that exists keeps its rows and its layout, whatever that is.
+    """
     target = LoadTarget.create(spark, name, WEATHER_COLUMNS)
-    target.load(read_json_lines(spark, path, WEATHER_COLUMNS), "json", load_id)
+    target.load(read_json_lines(spark, path, WEATHER_COLUMNS), "json", load_id, ingested_at)
     return target
 
 

@@ -18,23 +18,24 @@ _FORMS = {
 COLUMNS = ", ".join(_TYPES)
 
 
-def _typed_readings(texts: str) -> str:
+def _typed_readings(texts: str, kept: str = "") -> str:
     """The rows of a query of text fields in which every field fits its type or is null."""
     values = ", ".join(f"try_cast({name} AS {kind}) AS {name}" for name, kind in _TYPES.items())
     fits = " AND ".join(
         f"""(texts.{name} IS NULL OR regexp_full_match(texts.{name}, '{_FORMS[kind]}')
-             AND try_cast(texts.{name} AS {kind}) IS NOT NULL)"""
+             AND isfinite(try_cast(texts.{name} AS {kind})::DOUBLE))"""
         for name, kind in _TYPES.items()
     )
-    return f"SELECT {values} FROM ({texts}) AS texts WHERE {fits}"
+    return f"SELECT {kept}{values} FROM ({texts}) AS texts WHERE {fits}"
 
 
-def _json_readings(lines: str) -> str:
+def _json_readings(lines: str, kept: str = "") -> str:
     fields = ", ".join(f"json_extract_string(object, '$.{name}') AS {name}" for name in _TYPES)
     return _typed_readings(
-        rf"""SELECT {fields}
-        FROM (SELECT CASE WHEN json_valid(line) THEN line END AS object FROM {lines})
-        WHERE json_type(object) = 'OBJECT' AND NOT regexp_matches(object, ',\s*}}\s*$')"""
+        rf"""SELECT line_id, {fields}
+        FROM (SELECT line_id, CASE WHEN json_valid(line) THEN line END AS object FROM {lines})
+        WHERE json_type(object) = 'OBJECT' AND NOT regexp_matches(object, ',\s*}}\s*$')""",
+        kept,
     )
 
 
@@ -52,11 +53,16 @@ UNIQUE_SENT_READINGS = f"""
 
 JSON_READINGS = _json_readings("weather_json_lines")
 
-CSV_READINGS = _typed_readings(
-    f"""SELECT {_CSV_FIELDS}
-    FROM (SELECT string_split(lower(line), ',') AS fields FROM weather_csv_lines)
+NUMBERED_JSON_READINGS = _json_readings("weather_json_lines", "line_id, ")
+
+_CSV_TEXTS = f"""
+    SELECT line_id, {_CSV_FIELDS}
+    FROM (SELECT line_id, string_split(lower(line), ',') AS fields FROM weather_csv_lines)
     WHERE len(fields) = 8"""
-)
+
+CSV_READINGS = _typed_readings(_CSV_TEXTS)
+
+NUMBERED_CSV_READINGS = _typed_readings(_CSV_TEXTS, "line_id, ")
 
 JSON_FILE_OUTCOMES = f"""
     WITH files AS (

@@ -15,7 +15,7 @@ from tallyhouse.tables.loads import LoadTarget
 from tallyhouse.tables.writes import append_new_rows
 
 
-def unique_readings_table(spark: SparkSession, name: str, partition_days: int = 28) -> Table:
+def unique_readings_table(spark: SparkSession, name: str, partition_days: int = 1) -> Table:
     """The target of ``start_unique_inserts``, partitioned by when rows were first sent."""
     layout = Layout(Hours("sent_at", width=24 * partition_days))
     return create_table(spark, name, SENT_COLUMNS, layout)
@@ -25,6 +25,7 @@ def start_unique_inserts(inserts: DataFrame, table: Table, schedule: Schedule) -
     """Store each ``row_id`` once, however much later it is sent again.
 
     The table itself is the memory, so the stream holds no state and a repeated batch adds nothing.
+    A batch reads the ids of only the days on which its own rows were first sent.
     """
 
     def insert(batch: Batch) -> None:

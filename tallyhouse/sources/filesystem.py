@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -24,6 +25,23 @@ class Folder:
         """The number of entries whose names match a glob."""
         return len(self._files.globStatus(self._path.suffix(f"/{pattern}")))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob, relative to it."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(found.getPath().toString().split("/")[-depth:]) for found in matches]
+
+    def hand_over(self, pattern: str, path: str) -> None:
+        """Move the files that match a glob into another folder, as a write's commit does."""
+        target = Folder(self._spark, path)
+        if target.full_path() == self.full_path():
+            return
+        target.create()
+        for name in self.find(pattern):
+            old, new = (folder._path.suffix(f"/{name}") for folder in (self, target))
+            if not self._files.rename(old, new):
+                raise OSError(f"Could not move {name} from {self.path} to {path}")
+
     def encloses(self, other: "Folder") -> bool:
         """Whether the other path is this one or lies below it."""
         return f"{other.full_path()}/".startswith(f"{self.full_path()}/")
@@ -31,18 +49,22 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> Callable[[], object]:
-        """Make a new folder that lasts until the application exits.
+    def create_new(self) -> Callable[[], object]:
+        """Make a folder that did not exist, and return a function that removes it.
 
-        Returns a function that removes it earlier. That is the only way to remove a folder, so
-        nothing that was there before can be lost.
+        That is the only way to remove a folder, so nothing that was there before can be lost.
         """
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
-        self._files.deleteOnExit(self._path)
         return lambda: self._files.delete(self._path, True)
 
+    def create_temporary(self) -> Callable[[], object]:
+        """Like ``create_new``, for a folder that lasts at most until the application exits."""
+        remove = self.create_new()
+        self._files.deleteOnExit(self._path)
+        return remove
+
     def full_path(self) -> str:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString().rstrip("/")

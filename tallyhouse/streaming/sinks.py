@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.routing import Outputs
 from tallyhouse.parallelism import SHUFFLE_PARTITIONS, shuffle_partitions
+from tallyhouse.session import configured
+from tallyhouse.sources.text_files import file_per_output
 from tallyhouse.tables.catalog import Table
 from tallyhouse.tables.changelog import Changelog
 from tallyhouse.tables.errors import TableError
@@ -38,13 +40,9 @@ class Schedule:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a configured writer on this schedule."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        usual = shuffle_partitions(spark)
         # A stream takes its own copy of the session's settings as it starts.
-        spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
-        try:
+        with configured(spark, {SHUFFLE_PARTITIONS: self.partitions or shuffle_partitions(spark)}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 @dataclass(frozen=True)
@@ -103,6 +101,7 @@ def keep_current(
         if batch.number < changelog.next_step():
             # Already recorded, but a stateful stream only saves its state if the batch is read.
             batch.rows.write.format("noop").mode("append").save()
+            changelog.publish()
         elif changes is None:
             changelog.record_changes(batch.number, batch.rows)
         else:
@@ -122,7 +121,8 @@ def append_to_outputs(
     """
     tagged = outputs.rows.select(F.col(outputs.tag_column).cast("string").alias("tag"), line)
     writer = tagged.writeStream.format("text").partitionBy("tag")
-    return schedule.start(tagged.sparkSession, writer.option("path", folder))
+    with file_per_output(outputs):
+        return schedule.start(tagged.sparkSession, writer.option("path", folder))
 
 
 def _claim(changelog: Changelog, stream_id: str) -> None:
@@ -130,5 +130,5 @@ def _claim(changelog: Changelog, stream_id: str) -> None:
     if changelog.table.properties().get(STREAM_PROPERTY) == stream_id:
         return
     if changelog.next_step() > 0:
-        raise TableError(f"{changelog.table.name} was filled from another checkpoint")
+        raise TableError(f"{changelog.name} was filled from another checkpoint")
     changelog.table.set_properties({STREAM_PROPERTY: stream_id})

@@ -53,3 +53,8 @@ def arrange(stored: DataFrame, layout: Layout) -> DataFrame:
         .drop("_task")
         .sortWithinPartitions(*order)
     )
+
+
+def arrange_again(stored: DataFrame, layout: Layout) -> DataFrame:
+    """Arrange rows read from a table of the same layout, whose files are divided already."""
+    return arrange(stored, layout) if layout.cluster_by else stored

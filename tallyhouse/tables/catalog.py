@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from tallyhouse.tables.errors import SchemaMismatchError, TableNotFoundError
 from tallyhouse.tables.layout import PLAIN, Layout
 
 LAYOUT_PROPERTY = "tallyhouse.layout"
+# The folder, inside a table's own, for rows that are written before they are put to use.
+VERSIONS = "_versions"
+# Spark's name for the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # The value, as text, of each partition column.
 Partition = Mapping[str, str]
@@ -35,6 +40,11 @@ class Table:
         """The declared columns, then those that the layout adds."""
         return [field.name for field in (*self.schema, *self.layout.added_fields)]
 
+    @cached_property
+    def partition_columns(self) -> list[str]:
+        """The partition columns as the catalog has them, also for a table made by other tools."""
+        return _describe(self.spark, self.name).get("partition_columns", [])
+
     def scan(self) -> DataFrame:
         """Every row, with the columns that the layout adds.
 
@@ -50,9 +60,18 @@ class Table:
         """Every row, with only the declared columns."""
         return self.scan().select(*self.schema.names)
 
-    def location(self) -> str:
-        """The URI of the table's folder."""
-        return _describe(self.spark, self.name)["location"]
+    def files(self) -> list[str]:
+        """The URIs of the files that hold the rows now. None of them is read."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name).inputFiles()
+
+    def location(self, partition: Partition | None = None) -> str:
+        """The folder that the table, or one of its partitions, reads from."""
+        return _describe(self.spark, self.name, partition)["location"]
+
+    def home(self) -> str:
+        """The folder in which the table was created, and which holds its versions."""
+        return re.sub(rf"/{VERSIONS}/\w+$", "", self.location())
 
     def properties(self) -> dict[str, str]:
         """The table's properties as the catalog has them now."""
@@ -66,7 +85,11 @@ class Table:
         """The partitions that the catalog knows, or those with some of their values given."""
         chosen = f"PARTITION ({_assignments(matching)})" if matching else ""
         names = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)} {chosen}").collect()
-        return [dict(map(unquote, part.split("=")) for part in n.split("/")) for (n,) in names]
+        return [parse_partition(name) for (name,) in names]
+
+    def point_at(self, folder: str) -> None:
+        """Make a table without partitions read from another folder, in one atomic switch."""
+        self._alter(f"SET LOCATION {_literal(folder)}")
 
     def point_partitions(self, folders: Iterable[tuple[Partition, str]]) -> None:
         """Make each partition, new or not, read from a folder. Each switch is atomic."""
@@ -87,7 +110,9 @@ class Table:
             self._alter("DROP " + ", ".join(f"PARTITION ({_assignments(p)})" for p in partitions))
 
     def drop(self) -> None:
-        """Take the table, with its rows, out of the catalog."""
+        """Take the table, with its rows and their earlier versions, out of the catalog."""
+        if self.spark.catalog.tableExists(self.name) and self.location() != self.home():
+            self.point_at(self.home())
         self.spark.sql(f"DROP TABLE IF EXISTS {quoted(self.name)}")
 
     def _alter(self, change: str) -> None:
@@ -101,6 +126,11 @@ def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def parse_partition(path: str) -> Partition:
+    """The partition that a relative path such as ``day=3/load_id=monday`` stands for."""
+    return dict(map(unquote, part.split("=")) for part in path.split("/"))
+
+
 def create_database(
     spark: SparkSession, name: str, *, location: str | None = None, comment: str = ""
 ) -> None:
@@ -167,6 +197,7 @@ def _literal(text: str) -> str:
     return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
 
 
-def _describe(spark: SparkSession, name: str) -> dict:
-    description = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} AS JSON")
+def _describe(spark: SparkSession, name: str, partition: Partition | None = None) -> dict:
+    chosen = f"PARTITION ({_assignments(partition)})" if partition else ""
+    description = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)} {chosen} AS JSON")
     return json.loads(description.collect()[0][0])

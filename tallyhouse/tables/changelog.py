@@ -1,8 +1,11 @@
-"""A table that holds one current row per key and is updated in numbered, atomic steps.
+"""One current row per key, updated in numbered, atomic steps.
 
 A step stores only the rows that changed, so its cost follows the change and not the table. Every
 so often a step stores a full snapshot instead, which keeps reads short. A step becomes visible
 when a table property is moved to its number; until then, doing it again simply overwrites it.
+
+The steps are kept in the table ``NAME_changes``. ``NAME`` itself is a view of the current rows, so
+any reader that knows only the name gets each key once.
 """
 
 from collections.abc import Sequence
@@ -12,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.keyed import latest_per_key
-from tallyhouse.tables.catalog import Partition, Table, create_table
+from tallyhouse.tables.catalog import Partition, Table, create_table, quoted
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.layout import BY_LOAD, LOAD_ID
 from tallyhouse.tables.writes import store_load
@@ -32,6 +36,7 @@ def step_name(step: int) -> str:
 class Changelog:
     """The current row of each key, kept in a table of changes and snapshots."""
 
+    name: str
     table: Table
     keys: Sequence[str]
     steps_per_snapshot: int = 16
@@ -40,21 +45,39 @@ class Changelog:
     def create(
         cls, spark: SparkSession, name: str, schema: StructType | str, keys: Sequence[str]
     ) -> "Changelog":
-        """Open the changelog of that name, creating its table if it is missing."""
-        return cls(create_table(spark, name, schema, BY_LOAD), keys)
+        """Open the changelog of that name, creating its table and its view if they are missing."""
+        if spark.catalog.tableExists(name) and not spark.catalog.tableExists(f"{name}_changes"):
+            raise TableError(f"{name} exists and is not a changelog")
+        changelog = cls(name, create_table(spark, f"{name}_changes", schema, BY_LOAD), keys)
+        changelog.publish()
+        return changelog
 
     def next_step(self) -> int:
         """The number of the first step that has not been recorded, from 0."""
         return self._position()[1] + 1
 
-    def current(self) -> DataFrame:
-        """The current row of every key."""
+    def current(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of some ``wanted`` keys without moving the rest."""
         snapshot, last = self._position()
         rows = self.table.scan().where(F.col(LOAD_ID).between(step_name(snapshot), step_name(last)))
+        if wanted is not None:
+            rows = rows_with_keys(rows, wanted.select(*self.keys))
         if snapshot < last:
             rows = latest_per_key(rows, self.keys, [LOAD_ID])
         return rows.select(*self.table.schema.names)
 
+    def publish(self) -> None:
+        """Bring the view up to the last step. Every commit does so, unless it is stopped first."""
+        spark, (snapshot, last) = self.table.spark, self._position()
+        steps = f"{LOAD_ID} BETWEEN '{step_name(snapshot)}' AND '{step_name(last)}'"
+        rows = f"{quoted(self.table.name)} WHERE {steps}"
+        if snapshot < last:
+            by_key = f"PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {LOAD_ID} DESC"
+            rows = f"(SELECT *, row_number() OVER ({by_key}) _place FROM {rows}) WHERE _place = 1"
+        columns = ", ".join(map(quoted, self.table.schema.names))
+        verb = "ALTER" if spark.catalog.tableExists(self.name) else "CREATE"
+        spark.sql(f"{verb} VIEW {quoted(self.name)} AS SELECT {columns} FROM {rows}")
+
     def record_changes(self, step: int, changed: DataFrame) -> None:
         """Make the rows, at most one per key, the current ones of their keys."""
         snapshot, _ = self._position()
@@ -78,9 +101,10 @@ class Changelog:
 
     def _commit(self, step: int, rows: DataFrame, snapshot: int) -> None:
         if step != self.next_step():
-            raise TableError(f"{self.table.name} expects step {self.next_step()}, not {step}")
+            raise TableError(f"{self.name} expects step {self.next_step()}, not {step}")
         store_load(self.table, rows, step_name(step))
         self.table.set_properties({LAST_STEP_PROPERTY: str(step), SNAPSHOT_PROPERTY: str(snapshot)})
+        self.publish()
 
     def _position(self) -> tuple[int, int]:
         """The numbers of the latest snapshot and of the latest step."""

@@ -1,18 +1,20 @@
 """Copying and moving tables together with their layout."""
 
+import hashlib
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, get_args
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.unions import union_all
 from tallyhouse.schemas import column_types
-from tallyhouse.tables.arrangement import arrange, stored_rows
+from tallyhouse.tables.arrangement import arrange, arrange_again, stored_rows
 from tallyhouse.tables.catalog import Table, create_table_like, find_table
 from tallyhouse.tables.errors import (
     DestinationError,
@@ -21,7 +23,8 @@ from tallyhouse.tables.errors import (
     TableNotFoundError,
 )
 from tallyhouse.tables.layout import ZONE_TIME
-from tallyhouse.tables.writes import Replace, write_arranged
+from tallyhouse.tables.versions import Version
+from tallyhouse.tables.writes import append_arranged, append_arranged_once, finish_append
 
 Mode = Literal["empty", "append", "overwrite"]
 MOVE_PROPERTY = "tallyhouse.move"
@@ -71,7 +74,10 @@ def copy_tables(
     if mode == "empty":
         _require_empty(target)
     try:
-        _write(found, target, Replace.EVERYTHING if mode == "overwrite" else Replace.NOTHING)
+        if mode == "overwrite":
+            Version.write(target, _arranged(found, target)).replace_everything()
+        else:
+            append_arranged(target, _arranged(found, target))
     except JOB_FAILURES as error:
         return CopyReport(False, error)
     return CopyReport(True)
@@ -88,25 +94,23 @@ def move_tables(
     """Copy tables as ``copy_tables`` does, then drop the sources, unless they changed meanwhile.
 
     Progress is noted on the destination, so the same call finishes a move that was stopped at
-    any point, and changes nothing once the move is done.
+    any point, and changes nothing once the move is done. Without ``overwrite`` no row of the
+    destination is ever replaced: one that gained rows before the copy was complete is refused.
     """
     found, missing = _find_sources(spark, sources)
     names = sorted([*(source.name for source in found), *missing])
     target = find_table(spark, destination)
     noted = json.loads(target.properties().get(MOVE_PROPERTY, "{}")) if target else {}
-    is_resumed = noted.get("sources") == names
-    copied = noted.get("copied") if is_resumed else None
-    if missing and not copied:
-        return _without_sources(missing, missing_ok)
+    if noted.get("sources") != names:
+        noted = {}
     try:
-        if not copied:
+        is_copied = noted and (noted.get("is_copied") or finish_append(target, noted["load_id"]))
+        if missing and not is_copied:
+            return _without_sources(missing, missing_ok)
+        if not is_copied:
             target = _prepare_destination(found, destination)
-            if not (overwrite or is_resumed):
-                _require_empty(target)
-            _note_move(target, sources=names)
-            copied = {source.name: _fingerprint(source) for source in found}
-            _write(found, target, Replace.EVERYTHING)
-            _note_move(target, sources=names, copied=copied)
+            noted = _copy_for_move(found, target, overwrite)
+        copied = noted["fingerprints"]
         changed = [source.name for source in found if _fingerprint(source) != copied[source.name]]
     except JOB_FAILURES as error:
         return CopyReport(False, error)
@@ -119,6 +123,24 @@ def move_tables(
     return CopyReport(True)
 
 
+def _copy_for_move(sources: list[Table], target: Table, overwrite: bool) -> dict:
+    """Copy the rows, and return what was noted about them."""
+    if not overwrite:
+        _require_empty(target)
+    noted = {
+        "sources": sorted(source.name for source in sources),
+        "fingerprints": {source.name: _fingerprint(source) for source in sources},
+        "load_id": uuid.uuid4().hex,
+    }
+    _note_move(target, **noted)
+    if overwrite:
+        Version.write(target, _arranged(sources, target)).replace_everything()
+        _note_move(target, **noted, is_copied=True)
+    else:
+        append_arranged_once(target, _arranged(sources, target), noted["load_id"])
+    return noted
+
+
 def _find_sources(spark: SparkSession, names: str | Sequence[str]) -> tuple[list[Table], list[str]]:
     names = [names] if isinstance(names, str) else list(names)
     if not names:
@@ -153,21 +175,16 @@ def _require_empty(target: Table) -> None:
         raise DestinationError(f"{target.name} already holds rows")
 
 
-def _write(sources: list[Table], target: Table, replace: Replace) -> None:
+def _arranged(sources: list[Table], target: Table) -> DataFrame:
     stored = union_all(source.spark.table(source.name) for source in sources)
-    if target.layout != sources[0].layout:
-        stored = arrange(stored_rows(target, stored, ingested_at=F.col(ZONE_TIME)), target.layout)
-    elif target.layout.cluster_by:
-        # The sources' files are already divided by partition, so only clustering needs a shuffle.
-        stored = arrange(stored, target.layout)
-    write_arranged(target, stored, replace)
+    if target.layout == sources[0].layout:
+        return arrange_again(stored, target.layout)
+    return arrange(stored_rows(target, stored, ingested_at=F.col(ZONE_TIME)), target.layout)
 
 
-def _fingerprint(table: Table) -> int | None:
+def _fingerprint(table: Table) -> str:
     """A hash of the names of the files that hold the rows. Every write names its files anew."""
-    table.spark.catalog.refreshTable(table.name)
-    files = table.spark.table(table.name).select(F.input_file_name().alias("file")).distinct()
-    return files.agg(F.bit_xor(F.xxhash64("file"))).first()[0]
+    return hashlib.sha256("\n".join(sorted(table.files())).encode()).hexdigest()
 
 
 def _note_move(target: Table, **progress: object) -> None:

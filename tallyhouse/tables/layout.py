@@ -6,6 +6,7 @@ in the session's time zone, which merges two hours every autumn.
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 from typing import Any, ClassVar
@@ -55,6 +56,11 @@ class Partitioning(ABC):
             return self._partition_of_nulls()
         return self.partitions_between(*wanted.span)
 
+    def partitions_among(self, partitions: Sequence) -> Column:
+        """A condition on the partition column that keeps the listed ones, None included."""
+        listed = self._partition.isin(list(partitions))
+        return listed | self._partition.isNull() if None in partitions else listed
+
     @property
     def _partition(self) -> Column:
         return F.col(self.partition_field.name)
@@ -180,7 +186,32 @@ class IntegerRanges(Partitioning):
         return range(self.start, self.end, self.width)
 
 
-PARTITIONINGS = {kind.__name__: kind for kind in (Hours, IngestionHours, Days, IntegerRanges)}
+@dataclass(frozen=True)
+class Buckets(Partitioning):
+    """One of ``count`` partitions by the hash of a text column, for look-ups of single values."""
+
+    count: int = 16
+    column_type = T.StringType
+    partition_field = T.StructField("bucket", T.LongType())
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.count <= MOST_RANGES:
+            raise ValueError(f"{self} must have from 1 to {MOST_RANGES} buckets")
+
+    def partition_of(self, value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(self.count))
+
+    def partitions_between(self, lower: str | None, upper: str | None) -> Column:
+        is_one_value = lower is not None and lower == upper
+        return self._partition == self.partition_of(F.lit(lower)) if is_one_value else F.lit(True)
+
+    def _partition_of_nulls(self) -> Column:
+        return self._partition == self.partition_of(F.lit(None).cast("string"))
+
+
+PARTITIONINGS = {
+    kind.__name__: kind for kind in (Hours, IngestionHours, Days, IntegerRanges, Buckets)
+}
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,5 @@
 """Loading checked JSON or CSV lines into a table, with the bad lines kept in quarantine."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +9,11 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.keyed import count_per_key
 from tallyhouse.sources.checked_lines import PROBLEM, CheckedLines
-from tallyhouse.tables.catalog import Table, create_table
+from tallyhouse.tables.arrangement import IngestionTime
+from tallyhouse.tables.catalog import Table, create_table, find_table
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.layout import BY_LOAD
-from tallyhouse.tables.writes import append_rows, store_load
+from tallyhouse.tables.writes import append_once, append_rows, finish_append, store_load
 from tallyhouse.workspace import Workspace
 
 QUARANTINE_SCHEMA = "source string, file_name string, line string, problem string"
@@ -29,21 +28,37 @@ class LoadTarget:
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, schema: StructType | str) -> "LoadTarget":
-        """Open both tables, creating them if they are missing."""
-        return cls(
-            create_table(spark, name, schema, BY_LOAD),
-            create_table(spark, f"{name}_quarantine", QUARANTINE_SCHEMA, BY_LOAD),
-        )
+        """Open both tables, creating them if they are missing. An existing one keeps its layout."""
+        existing = find_table(spark, name)
+        return cls.of(create_table(spark, name, schema, existing.layout if existing else BY_LOAD))
+
+    @classmethod
+    def of(cls, table: Table) -> "LoadTarget":
+        """An existing table of any layout, with its quarantine, which is created if missing."""
+        name = f"{table.name}_quarantine"
+        return cls(table, create_table(table.spark, name, QUARANTINE_SCHEMA, BY_LOAD))
 
-    def load(self, lines: CheckedLines, source: str, load_id: str) -> None:
+    def load(
+        self, lines: CheckedLines, source: str, load_id: str, ingested_at: IngestionTime = None
+    ) -> None:
         """Append the valid rows and quarantine the bad lines. Repeating a load doubles nothing.
 
+        In a table that keeps its loads apart, the repeat replaces the earlier rows; in any other,
+        the first complete load stands. A load that fails leaves the stored rows as they were.
         ``source`` marks the bad lines, and fills a column of that name that only the table has.
         """
-        with _parsed_once(lines):
-            for table, rows in ((self.table, lines.valid), (self.quarantine, lines.bad)):
-                mark = {} if "source" in rows.columns else {"source": F.lit(source)}
-                store_load(table, rows.withColumns(mark), load_id)
+        by_load = self.table.layout.by_load
+        if not by_load and finish_append(self.table, load_id):
+            return
+        with Workspace(self.table.spark, "load") as scratch:
+            parsed = CheckedLines(scratch.materialize(lines.rows))
+            bad, valid = (
+                rows if "source" in rows.columns else rows.withColumn("source", F.lit(source))
+                for rows in (parsed.bad, parsed.valid)
+            )
+            store_load(self.quarantine, bad, load_id)
+            store = store_load if by_load else append_once
+            store(self.table, valid, load_id, ingested_at=ingested_at)
 
 
 def load_whole_files(table: Table, lines: CheckedLines) -> DataFrame:
@@ -55,7 +70,8 @@ def load_whole_files(table: Table, lines: CheckedLines) -> DataFrame:
     """
     if not table.layout.by_load or table.layout.partitioning:
         raise TableError(f"{table.name} must be partitioned by load and nothing else")
-    with _parsed_once(lines):
+    with Workspace(table.spark, "load") as scratch:
+        lines = CheckedLines(scratch.materialize(lines.rows))
         verdicts = Workspace(table.spark).materialize(
             lines.rows.groupBy("file_name").agg(F.count(PROBLEM).alias("n_bad_lines"))
         )
@@ -69,12 +85,3 @@ def load_whole_files(table: Table, lines: CheckedLines) -> DataFrame:
         "n_bad_lines",
         F.zeroifnull("n").alias("n_rows_loaded"),
     )
-
-
-@contextmanager
-def _parsed_once(lines: CheckedLines) -> Iterator[None]:
-    lines.rows.persist()
-    try:
-        yield
-    finally:
-        lines.rows.unpersist()

@@ -1,6 +1,6 @@
 """Reading a table by filters on its own columns, touching only the partitions that can match."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +17,7 @@ def read_table(table: Table, filters: Mapping[str, Filter] | None = None) -> Dat
     """The rows that pass a filter for each named column.
 
     If the table demands a partition filter and there is none, the read is refused before any
-    data is touched. The demand is not known to plain ``spark.table`` and SQL.
+    data is touched. The demand is not known to plain ``spark.table`` and ``spark.sql``.
     """
     filters = {name: wanted for name, wanted in (filters or {}).items() if not wanted.is_empty}
     partitioning = table.layout.partitioning
@@ -56,6 +56,17 @@ def read_ingested(
     )
 
 
+def partitions_of(table: Table, stored: DataFrame) -> list:
+    """One value per partition of some stored rows: no more than the catalog itself has to hold."""
+    partitions = stored.select(table.layout.partitioning.partition_field.name).distinct()
+    return [value for (value,) in partitions.collect()]
+
+
+def read_partitions(table: Table, partitions: Sequence) -> DataFrame:
+    """All rows of the partitions that ``partitions_of`` listed."""
+    return table.scan().where(table.layout.partitioning.partitions_among(partitions))
+
+
 def preview_table(spark: SparkSession, name: str, limit: int = 10) -> DataFrame:
     """Any ``limit`` rows of a table, with their ``row_no`` and the table's ``n_table_rows``."""
     rows = open_table(spark, name).rows()

@@ -1,25 +1,23 @@
-"""Merging into and compacting partitions without ever putting stored rows at risk.
+"""Merging into and compacting tables without ever putting stored rows at risk.
 
-Plain Parquet has no MERGE, and overwriting a partition deletes it before its replacement is in
-place. So the touched partitions are written anew beside the old ones, and the catalog is then
-pointed at them. The earlier files stay, for running readers and for the storage's own retention.
+Plain Parquet has no MERGE, so the partitions that change are written anew as a version beside the
+old ones, and the catalog is then pointed at them.
 """
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import rows_with_keys
 from tallyhouse.operators.keyed import latest_per_key
 from tallyhouse.tables.arrangement import arrange, stored_rows
 from tallyhouse.tables.catalog import Table
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.filters import Filter
-from tallyhouse.tables.reads import read_table
-
-# Spark's name for the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from tallyhouse.tables.reads import partitions_of, read_partitions, read_table
+from tallyhouse.tables.versions import Version
+from tallyhouse.workspace import Workspace
 
 
 def merge_latest(
@@ -28,49 +26,56 @@ def merge_latest(
     """Keep for each key the stored or incoming row that is greatest in the ``recency`` columns.
 
     The order of merges does not matter, and repeating one, whether it finished or not, gives the
-    same table. Only the partitions that the incoming rows fall into are read and rewritten.
+    same table. The rows are read once. Only partitions in which one of them beats the stored row
+    are rewritten, so a repeat writes nothing.
     """
-    incoming = stored_rows(table, rows)
-    touched = _partitions_of(table, incoming)
+    with Workspace(table.spark, "merge") as scratch:
+        reduced = scratch.materialize(latest_per_key(stored_rows(table, rows), keys, recency))
+        merge_reduced(table, reduced, keys, recency)
+
+
+def merge_reduced(
+    table: Table, reduced: DataFrame, keys: Sequence[str], recency: Sequence[str]
+) -> None:
+    """Like ``merge_latest``, for rows that are one per key already and cheap to read again."""
+    _require_derived_partitions(table)
     if table.layout.partitioning.column not in keys:
         raise TableError(f"{table.name} is not partitioned by one of {keys}")
-    merged = latest_per_key(_stored_in(table, touched).unionByName(incoming), keys, recency)
-    _switch(table, touched, merged)
+    incoming = stored_rows(table, reduced).withColumn("_is_stored", F.lit(False))
+
+    def winners(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("_is_stored", F.lit(True)).unionByName(incoming)
+        return latest_per_key(both, keys, [*recency, "_is_stored"])
+
+    if not table.partitions():
+        _write_version(table, incoming).replace_partitions()
+        return
+    touched = read_partitions(table, partitions_of(table, incoming))
+    rivals = rows_with_keys(touched, incoming.select(*keys))
+    if changed := partitions_of(table, winners(rivals).where(~F.col("_is_stored"))):
+        merged = winners(read_partitions(table, changed))
+        in_changed = table.layout.partitioning.partitions_among(changed)
+        _write_version(table, merged.where(in_changed)).replace_partitions()
 
 
 def compact(table: Table, filters: Mapping[str, Filter] | None = None) -> None:
     """Rewrite the partitions that hold rows matching the filters, as one insert would write them.
 
     Every insert adds files of its own, so in time they become many and their clustering overlaps.
+    A table without partitions is rewritten whole.
     """
-    touched = _partitions_of(table, read_table(table, filters))
-    _switch(table, touched, _stored_in(table, touched))
+    if not table.partition_columns:
+        _write_version(table, table.scan()).replace_everything()
+        return
+    _require_derived_partitions(table)
+    if touched := partitions_of(table, read_table(table, filters)):
+        _write_version(table, read_partitions(table, touched)).replace_partitions()
 
 
-def _partition_column(table: Table) -> str:
+def _require_derived_partitions(table: Table) -> None:
     if not table.layout.partitioning or table.layout.by_load:
         raise TableError(f"The partitions of {table.name} do not follow from the rows alone")
-    return table.layout.partitioning.partition_field.name
-
-
-def _partitions_of(table: Table, stored: DataFrame) -> list:
-    """One value per partition of the rows: no more than the catalog itself has to hold."""
-    return [value for (value,) in stored.select(_partition_column(table)).distinct().collect()]
 
 
-def _stored_in(table: Table, partitions: list) -> DataFrame:
-    partition = F.col(_partition_column(table))
-    chosen = partition.isin(partitions)
-    return table.scan().where(chosen | partition.isNull() if None in partitions else chosen)
-
-
-def _switch(table: Table, partitions: list, stored: DataFrame) -> None:
-    """Make the rows, of which each of the partitions has some, their new content."""
-    if not partitions:
-        return
-    column, version = _partition_column(table), f"{table.location()}/_versions/{uuid.uuid4().hex}"
-    arrange(stored.select(*table.stored_columns), table.layout).write.parquet(
-        version, partitionBy=column
-    )
-    names = (NULL_PARTITION if value is None else str(value) for value in partitions)
-    table.point_partitions(({column: name}, f"{version}/{column}={name}") for name in names)
+def _write_version(table: Table, stored: DataFrame) -> Version:
+    return Version.write(table, arrange(stored.select(*table.stored_columns), table.layout))

@@ -1,7 +1,7 @@
 """Running a caller's SQL with bound parameters."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from tallyhouse.functions.times import epoch_micros
+from tallyhouse.sources.memory import from_rows
+from tallyhouse.tables.catalog import Table, find_table, quoted
+from tallyhouse.tables.errors import PartitionFilterRequiredError
+from tallyhouse.tables.filters import Bounds
 from tallyhouse.tables.layout import PLAIN, Layout
+from tallyhouse.tables.reads import read_ingested
 from tallyhouse.tables.writes import save_as_table
 
 Value = str | bytes | bool | int | float | Decimal | date | datetime | None
@@ -39,6 +44,8 @@ NOT_MARKERS = (
     r"::",
 )
 MARKER = re.compile("|".join([*NOT_MARKERS, r"\?", r":(?P<name>\w+)"]), re.DOTALL)
+BRACE = re.compile("|".join([*NOT_MARKERS, r"\{(?P<name>\w+)\}", "[{}]"]), re.DOTALL)
+SCANNED_TABLE = re.compile(r"\bRelation (\w+(?:\.\w+)+)\[")
 
 
 def run_query(
@@ -53,16 +60,80 @@ def run_query(
     """Run Spark SQL with named (``:tag``) or positional (``?``) parameters.
 
     Each value is bound as a typed literal, so none can change what the query means.
-    The query can read catalog tables, and each of the ``inputs`` as ``{name}``. With a
-    ``destination``, the result is saved as that table and returned from there.
+    The query can read each of the ``inputs`` as ``{name}``, and catalog tables, but none that
+    demands a partition filter. With a ``destination``, the result is saved as that table and
+    returned from there; columns that the query leaves unnamed are then called ``column_N``.
     """
     if isinstance(parameters, list | tuple):
         parameters = {_position_name(number): value for number, value in enumerate(parameters, 1)}
     if not isinstance(parameters, Mapping):
         raise TypeError("Parameters must be a mapping or a list of values")
     bound = {name: _bindable(value) for name, value in parameters.items()}
-    result = spark.sql(_with_safe_markers(query, parameters), bound, **(inputs or {}))
-    return save_as_table(result, destination, layout).rows() if destination else result
+    inputs = inputs or {}
+    text = _with_safe_braces(_with_safe_markers(query, parameters), inputs)
+    _refuse_unfiltered_reads(spark, text, bound, inputs)
+    result = spark.sql(text, bound, **inputs)
+    if not destination:
+        return result
+    names = (
+        name if _is_given(name, query, bound.values()) else f"column_{number}"
+        for number, name in enumerate(result.columns, 1)
+    )
+    return save_as_table(result.toDF(*names), destination, layout).rows()
+
+
+def run_filtered_query(
+    table: Table,
+    query: str,
+    parameters: Mapping[str, Parameter] | Sequence[Parameter] = (),
+    *,
+    partition_filter: Bounds = Bounds(),
+    zone_filter: Bounds = Bounds(),
+    destination: str | None = None,
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
+    """Run a query, as ``run_query`` does, on a table that is partitioned by ingestion hour.
+
+    Under the table's name without its database, the query finds only the rows that pass both
+    filters, which ``read_ingested`` describes, and their partition time as ``pt``.
+    """
+    rows = read_ingested(table, partition_filter, zone_filter)
+    alias, body = quoted(table.name.rpartition(".")[2]), query.strip().removesuffix(";")
+    return run_query(
+        table.spark,
+        f"WITH {alias} AS (TABLE {{filtered}}) (\n{body}\n)",
+        parameters,
+        inputs={"filtered": rows.drop(*table.partition_columns)},
+        destination=destination,
+        layout=Layout(cluster_by=cluster_by),
+    )
+
+
+def _refuse_unfiltered_reads(
+    spark: SparkSession, text: str, bound: Mapping[str, Value], inputs: Mapping[str, DataFrame]
+) -> None:
+    """Let Spark say which tables the text itself reads, with empty stand-ins for its inputs."""
+    stand_ins = {name: from_rows(spark, [], rows.schema) for name, rows in inputs.items()}
+    ((plan,),) = spark.sql(f"EXPLAIN EXTENDED {text}", bound, **stand_ins).collect()
+    for name in set(SCANNED_TABLE.findall(plan)):
+        if (table := find_table(spark, name)) and table.layout.require_filter:
+            raise PartitionFilterRequiredError(f"A query on {name} needs a partition filter")
+
+
+def _with_safe_braces(query: str, inputs: Mapping[str, DataFrame]) -> str:
+    """Hide all braces but those around the name of an input from Python's formatter."""
+
+    def escape(found: re.Match) -> str:
+        return found[0] if found["name"] in inputs else re.sub("[{}]", r"\g<0>\g<0>", found[0])
+
+    return BRACE.sub(escape, query) if inputs else query
+
+
+def _is_given(name: str, query: str, values: Iterable[Value]) -> bool:
+    """Whether a column's name is its own. Spark makes the others up from the bound values."""
+    if re.search(rf"(?<![\w:]){re.escape(name)}(?!\w)", query) and not name.isdigit():
+        return True
+    return name.isidentifier() and name.lower() not in {"null", *(str(v).lower() for v in values)}
 
 
 def _with_safe_markers(query: str, parameters: Mapping[str, Parameter]) -> str:

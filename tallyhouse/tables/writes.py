@@ -4,29 +4,24 @@
 zone-aware datetime; by default the clock is read once for the whole write.
 """
 
+import hashlib
 from collections.abc import Sequence
-from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import one_per_key
-from tallyhouse.parallelism import estimated_bytes
 from tallyhouse.tables.arrangement import IngestionTime, arrange, stored_rows
 from tallyhouse.tables.catalog import Table, create_table, quoted
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.layout import LOAD_ID, PLAIN, Layout
+from tallyhouse.tables.reads import read_partitions
+from tallyhouse.tables.versions import Version
 
 MOST_BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 24
-
-
-class Replace(Enum):
-    """What a write replaces. The values are Spark's partition overwrite modes."""
-
-    NOTHING = None
-    PARTITIONS_WRITTEN = "dynamic"
-    EVERYTHING = "static"
+APPEND_PROPERTY = "tallyhouse.append"
+FINISHED = "finished"
 
 
 def append_rows(
@@ -38,7 +33,20 @@ def append_rows(
 ) -> None:
     """Add rows. With a list of ``columns``, only those are taken and the others are null."""
     stored = stored_rows(table, rows, columns=columns, ingested_at=ingested_at)
-    _write(table, stored, ingested_at)
+    append_arranged(table, _arranged(table, stored, ingested_at))
+
+
+def append_once(
+    table: Table, rows: DataFrame, load_id: str, *, ingested_at: IngestionTime = None
+) -> None:
+    """Add rows to a table of any layout, unless a load of that name was added before.
+
+    The rows are written beside the table and noted in a table property before any of them joins
+    it. So a failed write changes nothing, and the same call finishes one that was stopped later.
+    """
+    if not finish_append(table, load_id):
+        stored = stored_rows(table, rows, ingested_at=ingested_at, load_id=load_id)
+        append_arranged_once(table, _arranged(table, stored, ingested_at), load_id)
 
 
 def append_new_rows(
@@ -53,20 +61,21 @@ def append_new_rows(
     # Dropping copies leaves the rows sorted by id, so a merge join only has to move the known ids.
     known = _stored_ids(table, incoming, id_column).hint("merge")
     new = one_per_key(incoming, id_column).join(known, id_column, "left_anti")
-    _write(table, new.select(*table.stored_columns), ingested_at)
+    append_arranged(table, _arranged(table, new.select(*table.stored_columns), ingested_at))
 
 
 def store_load(
     table: Table, rows: DataFrame, load_id: str, *, ingested_at: IngestionTime = None
 ) -> None:
-    """Add rows under the name of their load. Storing the same load again replaces them."""
+    """Add rows under the name of their load. Storing the same load again replaces them.
+
+    The earlier rows stay in use until the new ones are complete.
+    """
     if not table.layout.by_load:
         raise TableError(f"{table.name} does not keep its loads apart")
     stored = stored_rows(table, rows, ingested_at=ingested_at, load_id=load_id)
-    # Dropping takes out an earlier attempt that finished; overwriting, the files of one that did
-    # not get as far as the catalog.
-    table.drop_partitions(table.partitions({LOAD_ID: load_id}))
-    _write(table, stored, ingested_at, Replace.PARTITIONS_WRITTEN)
+    version = Version.write(table, _arranged(table, stored, ingested_at))
+    version.replace_partitions(table.partitions({LOAD_ID: load_id}))
 
 
 def replace_partitions(table: Table, rows: DataFrame, *, ingested_at: IngestionTime = None) -> None:
@@ -74,13 +83,13 @@ def replace_partitions(table: Table, rows: DataFrame, *, ingested_at: IngestionT
     if not table.layout.partitioning or table.layout.by_load:
         raise TableError(f"The partitions of {table.name} do not follow from the rows alone")
     stored = stored_rows(table, rows, ingested_at=ingested_at)
-    _write(table, stored, ingested_at, Replace.PARTITIONS_WRITTEN)
+    Version.write(table, _arranged(table, stored, ingested_at)).replace_partitions()
 
 
 def replace_rows(table: Table, rows: DataFrame, *, ingested_at: IngestionTime = None) -> None:
-    """Replace everything that the table holds. Spark refuses rows that come from the table."""
+    """Replace everything that the table holds. If the write fails, the table stays as it was."""
     stored = stored_rows(table, rows, ingested_at=ingested_at)
-    _write(table, stored, ingested_at, Replace.EVERYTHING)
+    Version.write(table, _arranged(table, stored, ingested_at)).replace_everything()
 
 
 def save_as_table(rows: DataFrame, name: str, layout: Layout = PLAIN) -> Table:
@@ -90,47 +99,56 @@ def save_as_table(rows: DataFrame, name: str, layout: Layout = PLAIN) -> Table:
     return table
 
 
-def write_arranged(table: Table, arranged: DataFrame, replace: Replace = Replace.NOTHING) -> None:
-    """Write rows that have the table's stored columns, in its order, just as they are divided."""
-    spark = arranged.sparkSession
-    if replace is Replace.NOTHING:
-        arranged.write.insertInto(table.name)
-    else:
-        # Only SQL can give a table write its own overwrite mode, whatever the session's is.
-        options = f"WITH ('partitionOverwriteMode' = '{replace.value}')"
-        spark.sql(f"INSERT OVERWRITE {quoted(table.name)} {options} TABLE {{rows}}", rows=arranged)
-    if spark is not table.spark:
+def append_arranged(table: Table, arranged: DataFrame) -> None:
+    """Add rows that have the table's stored columns, in its order, just as they are divided."""
+    arranged.write.insertInto(table.name)
+    if arranged.sparkSession is not table.spark:
         # A stream writes through a session of its own, which leaves ours with a stale file list.
         table.spark.catalog.refreshTable(table.name)
 
 
-def _write(
-    table: Table, stored: DataFrame, ingested_at: IngestionTime, replace: Replace = Replace.NOTHING
-) -> None:
+def append_arranged_once(table: Table, arranged: DataFrame, load_id: str) -> None:
+    """Like ``append_arranged``, under a new name by which ``finish_append`` can resume it."""
+    table.set_properties({_append_property(load_id): Version.write(table, arranged).name})
+    finish_append(table, load_id)
+
+
+def finish_append(table: Table, load_id: str) -> bool:
+    """Complete a named append if its rows were all written, and tell whether they were."""
+    noted = table.properties().get(_append_property(load_id))
+    if noted not in (None, FINISHED):
+        Version(table, noted).join_table()
+        table.set_properties({_append_property(load_id): FINISHED})
+    return noted is not None
+
+
+def _append_property(load_id: str) -> str:
+    return f"{APPEND_PROPERTY}.{hashlib.sha256(load_id.encode()).hexdigest()}"
+
+
+def _arranged(table: Table, stored: DataFrame, ingested_at: IngestionTime) -> DataFrame:
     layout = table.layout
     in_one_hour = layout.stamps_ingestion_time and not isinstance(ingested_at, Column)
-    needs_shuffle = layout.cluster_by or not in_one_hour
-    write_arranged(table, arrange(stored, layout) if needs_shuffle else stored, replace)
+    return stored if in_one_hour and not layout.cluster_by else arrange(stored, layout)
 
 
 def _stored_ids(table: Table, incoming: DataFrame, id_column: str) -> DataFrame:
     """Ids of the table, among them all that the incoming rows repeat."""
-    bounded = [id_column]
-    if table.layout.partitioning and not table.layout.stamps_ingestion_time:
-        # Copies agree in every declared column, so they fall into the same partition.
-        bounded.append(table.layout.partitioning.partition_field.name)
-    without_id, id_bytes, *extents = incoming.agg(
+    partitioning = table.layout.partitioning
+    # Copies agree in every declared column, so they fall into the same partition.
+    is_placed = partitioning and not table.layout.stamps_ingestion_time
+    without_id, id_bytes, id_extent, partitions = incoming.agg(
         F.count_if(F.isnull(id_column)),
         F.zeroifnull(F.sum(F.octet_length(F.col(id_column).cast("string")) + ROW_OVERHEAD_BYTES)),
-        *(F.array(F.min(name), F.max(name)) for name in bounded),
+        F.array(F.min(id_column), F.max(id_column)),
+        # Inside a struct, the null partition is collected too.
+        F.collect_set(F.struct(partitioning.partition_field.name)) if is_placed else F.lit(None),
     ).first()
     if without_id:
         raise TableError(f"{without_id} rows have no {id_column}")
-    candidates = table.scan()
-    for name, extent in zip(bounded, extents):
-        candidates = candidates.where(F.col(name).between(*extent) | F.isnull(name))
-    stored_ids = candidates.select(id_column)
-    if id_bytes > min(MOST_BROADCAST_BYTES, estimated_bytes(stored_ids)):
+    stored = read_partitions(table, [one for (one,) in partitions]) if is_placed else table.scan()
+    stored_ids = stored.select(id_column).where(F.col(id_column).between(*id_extent))
+    if id_bytes > MOST_BROADCAST_BYTES:
         return stored_ids
     # A batch that was measured to be small filters the stored ids where they are, unshuffled.
     return stored_ids.join(F.broadcast(incoming.select(id_column)), id_column, "left_semi")

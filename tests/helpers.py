@@ -65,6 +65,16 @@ def data_files(rows: DataFrame) -> set[Path]:
     return set(map(local_path, rows.inputFiles()))
 
 
+def files_below(location: str) -> set[Path]:
+    """All data files in a folder, whether or not any table reads them."""
+    return set(local_path(location).rglob("*.parquet"))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, made to fail when they are computed."""
+    return rows.where("if(spark_partition_id() >= 0, raise_error('Broken'), true)")
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -7,7 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import shown
-from tallyhouse.operators.gathering import cogroup, cogroup_as_text, gather, gather_pages, key_by
+from tallyhouse.operators.gathering import (
+    cogroup,
+    cogroup_as_text,
+    cogroup_pages,
+    gather,
+    gather_pages,
+    key_by,
+)
 from tallyhouse.sources.memory import from_rows
 from tests.helpers import bag, largest_task_share, listed
 
@@ -54,6 +61,17 @@ def test_collections_are_set_side_by_side_and_never_multiplied(spark):
     ]
 
 
+def test_pages_of_several_lists_end_one_by_one(spark, small_shards):
+    counted = from_rows(spark, [("a", 7, 3)], f"{PAIRS}, copies bigint")
+    letters = from_rows(spark, [("a", "x")] + [(None, "y")] * 50, "key string, value string")
+    pages = cogroup_pages({"numbers": counted, "letters": letters}, 2)
+    assert listed(pages.orderBy("key", "page_no")) == [
+        *((None, number, [], ["y", "y"]) for number in range(1, 26)),
+        ("a", 1, [7, 7], ["x"]),
+        ("a", 2, [7], []),
+    ]
+
+
 def test_several_value_columns_become_one_record(spark):
     rows = from_rows(spark, [("Ada", "Maths", None)], "student string, subject string, mark int")
     keyed = key_by(rows, "student", "subject", "mark")

@@ -1,10 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import ShardedRows, rows_with_keys
+from tallyhouse.operators import joins
+from tallyhouse.operators.joins import ShardedRows, look_up_stored, rows_with_keys
 from tallyhouse.operators.skew import BusyKeys
+from tallyhouse.parallelism import gather_evenly
 from tallyhouse.sources.memory import from_rows
-from tests.helpers import bag, executed_plan, largest_task_share, values
+from tests.helpers import bag, data_files, executed_plan, largest_task_share, values
 
 
 @pytest.fixture
@@ -42,6 +44,25 @@ def test_only_keys_beyond_a_shard_are_busy(spark):
     assert not BusyKeys.of(rows.dropna(), "key")
 
 
+def test_a_hot_key_is_split_however_well_it_compresses(spark, workspace, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    keys = spark.range(0, 3_000_000, numPartitions=4).selectExpr("if(id % 4000 > 0, 0, id) AS key")
+    rows = workspace.materialize(keys)
+    assert sum(path.stat().st_size for path in data_files(rows)) < 200_000
+    assert values(rows.where(BusyKeys.of(rows, "key").is_busy).distinct(), "key") == [0]
+    assert largest_task_share(gather_evenly(rows, "key")) < 0.5
+
+
+@pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (10**5, False)])
+def test_facts_are_broadcast_by_their_size_in_memory(skewed, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    rows, facts = skewed
+    facts = facts.where("key < 5").withColumn("fact", F.array(F.repeat(F.lit("x"), 30_000)))
+    joined = look_up_stored(rows.selectExpr("key", "map('of', key) AS notes"), facts, "key")
+    assert ("BroadcastHashJoin" in executed_plan(joined.select("key"))) == is_broadcast
+    assert joined.count() == 16_001
+
+
 def test_null_is_a_key_that_can_be_asked_for(spark):
     rows = from_rows(spark, [("a",), ("b",), (None,)], "key string")
     wanted = from_rows(spark, [(None,), ("b",), ("b",)], "key string")

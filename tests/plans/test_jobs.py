@@ -1,5 +1,6 @@
 """What the jobs leave behind, and how they behave when they are run again."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans.datasets import load
@@ -7,12 +8,14 @@ from tallyhouse.plans.full_runs import sql, warehouse
 from tallyhouse.plans.full_runs.dataflow import SET_ASIDE, run_dataflow
 from tallyhouse.plans.full_runs.warehouse import WarehouseInputs, run_warehouse
 from tallyhouse.plans.marks.reports import gather_marks
+from tallyhouse.plans.people.queries import people_recluster
 from tallyhouse.plans.people.storage import ingest_people, people_table
 from tallyhouse.plans.questions.queries import WATCHED_TAG
 from tallyhouse.plans.text import running_counts
 from tallyhouse.plans.text.running_counts import WordCountStore
 from tallyhouse.plans.weather import sql as weather_sql
 from tallyhouse.plans.weather.current import CurrentReadings
+from tallyhouse.plans.weather.history import WeatherHistory
 from tallyhouse.plans.weather.loading import append_readings, consolidate_sources
 from tallyhouse.plans.weather.queries import weather_bad_line_report
 from tallyhouse.sources.memory import from_rows
@@ -23,7 +26,7 @@ from tallyhouse.tables.errors import TableError, TableNotFoundError
 from tallyhouse.workspace import shared_folder, unique_name
 from tests.awkward_data import BIRTH_DATES, HEADER, LINES
 from tests.comparison import assert_matches_sql, run_sql
-from tests.helpers import Stopped, listed, local_path, stop_at, values
+from tests.helpers import Stopped, data_files, files_below, listed, local_path, stop_at, values
 
 
 def test_the_dataflow_job_replaces_what_an_interrupted_run_left(spark, awkward_dir, tmp_path):
@@ -56,6 +59,8 @@ def test_a_stopped_warehouse_job_is_completed_by_a_rerun(spark, inputs, awkward_
     for name, layout in warehouse.PEOPLE_LAYOUTS.items():
         assert open_table(spark, f"{database}.{name}").layout == layout
     assert not spark.table(f"{database}.weather_quarantine").isEmpty()
+    kept_in = local_path(spark.catalog.getDatabase(database).locationUri)
+    assert kept_in.parent == local_path(spark.conf.get("spark.sql.warehouse.dir"))
     assert_matches_sql(run_warehouse(inputs, database, WATCHED_TAG), awkward_dir, sql.TABLE_SIZES)
     assert not spark.catalog.databaseExists(database)
 
@@ -94,17 +99,25 @@ def deliver(store, *files):
 
 @pytest.mark.parametrize(
     "owner, step",
-    [(running_counts, "store_load"), (changelog, "store_load"), (Changelog, "record_snapshot")],
+    [(running_counts, "store_load"), (changelog, "store_load"), (Changelog, "publish")],
 )
 def test_each_file_is_counted_once_whatever_stops_and_repeats(store, owner, step):
     with stop_at(owner, step, after=True), pytest.raises(Stopped):
         deliver(store, (1, "ebb flow"))
     deliver(store)
     deliver(store, (1, "ebb flow"), (2, "ebb flow"), (2, "ebb flow"))
-    assert sorted(listed(store.counts.current())) == [("ebb", 3), ("flow", 2)]
+    assert sorted(listed(store.ledger.spark.table(store.counts.name))) == [("ebb", 3), ("flow", 2)]
     assert values(store.counted_files(), "file_id") == [1, 2]
 
 
+def test_a_delivery_stores_only_its_own_words_and_a_repeat_nothing(store, workspace):
+    deliver(store, (1, "flow"))
+    before = files_below(workspace.path("tables"))
+    deliver(store, (1, "flow"))
+    assert files_below(workspace.path("tables")) == before
+    assert values(store.counts.table.rows(), "word") == ["ebb", "flow"]
+
+
 def test_corrections_are_merged_and_unusable_rows_quarantined_once(spark, workspace, awkward_dir):
     inserts = load(spark, awkward_dir, "weather_inserts")
     readings = CurrentReadings.create(spark, workspace.table("current"))
@@ -114,6 +127,48 @@ def test_corrections_are_merged_and_unusable_rows_quarantined_once(spark, worksp
     assert values(readings.quarantine.rows(), "row_id") == [1, 2, 3, 7, 8, 9, 10]
 
 
+def test_a_repeated_delivery_is_read_once_and_writes_nothing(spark, workspace, awkward_dir):
+    inserts = load(spark, awkward_dir, "weather_inserts")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    readings = CurrentReadings.create(spark, workspace.table("current"))
+    readings.merge(inserts)
+    before = files_below(workspace.path("tables"))
+    readings.merge(inserts.mapInArrow(counting, inserts.schema))
+    assert (files_below(workspace.path("tables")), rows_read.value) == (before, inserts.count())
+
+
+def test_a_history_renews_only_affected_months_even_after_a_stop(spark, workspace):
+    def refresh(source, *lines):
+        history.refresh(source, from_rows(spark, enumerate(lines), "line_id bigint, line string"))
+
+    history = WeatherHistory.create(spark, workspace.table("history"))
+    # The last two lines are deliberately unusable.
+    refresh("csv", "5,2024,1,31,10,,,", "5,2024,2,1,20,,,", "5,2024,2,30,0,,,", "cut off")
+    correction = '{"station_number":5,"year":2024,"month":2,"day":1,"max_temperature":30}'
+    with stop_at(Changelog, "record_changes"), pytest.raises(Stopped):
+        refresh("json", correction)
+    refresh("json", correction)
+    before = files_below(workspace.path("tables"))
+    refresh("csv", "5,2024,2,1,20,,,")
+    assert files_below(workspace.path("tables")) == before
+    assert values(spark.table(history.summary.name), "mean_max") == [10, 30]
+    assert values(history.summary.table.rows(), "month") == [1, 2, 2]
+    assert values(spark.table(history.readings.name), "source") == ["csv", "json"]
+    assert values(history.quarantine.rows(), "problem") == ["no real date", "not 8 CSV fields"]
+
+
+def test_reclustered_people_lie_in_one_sorted_file(spark, sample_dir):
+    (file,) = data_files(people_recluster(spark, sample_dir))
+    ages = pq.read_table(file)["age"].drop_null().to_pylist()
+    assert ages == sorted(ages)
+
+
 def test_consolidating_a_delivery_again_doubles_nothing(spark, workspace, awkward_dir, tmp_path):
     # The second line of each file is deliberately malformed.
     (tmp_path / "a.json").write_text('{"year":2024}\n{')

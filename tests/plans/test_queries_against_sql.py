@@ -39,6 +39,7 @@ STATEMENTS = {
     text.stream_word_routing: text_sql.ROUTED_WORD_COUNTS,
     contacts.contact_directory_export: contacts_sql.DIRECTORY,
     contacts.contact_directory_pages: contacts_sql.DIRECTORY_PAGES,
+    contacts.person_typed_lists_table: contacts_sql.PROFILE_ENTRIES,
     contacts.stream_contact_directory: contacts_sql.DIRECTORY,
     contacts.student_contact_report: contacts_sql.REACHABILITY,
     contacts.contact_linked_groups: contacts_sql.LINKED_GROUPS,
@@ -82,6 +83,8 @@ STATEMENTS = {
     people.partition_time_filter_modes: people_sql.PARTITION_TIME_READS,
     people.zone_time_filter_modes: people_sql.ZONE_TIME_READS,
     people.zone_wall_clock_filter: people_sql.PEOPLE_OF_SUMMER_TIME,
+    people.people_retention_archive: people_sql.PEOPLE_AFTER_RETENTION,
+    people.people_filtered_sql_query: people_sql.PEOPLE_WITH_LONG_NAMES,
     people.guarded_partition_scan: people_sql.GUARDED_READS,
     people.people_partitioned_clustered_query: people_sql.PEOPLE_OF_HOURS_AND_AGES,
     people.people_age_range_query: people_sql.AGE_READS,

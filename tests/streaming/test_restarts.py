@@ -15,13 +15,14 @@ from tallyhouse.plans.people import entry_counts, storage
 from tallyhouse.plans.text import streams as text
 from tallyhouse.plans.text.running_counts import word_counts_table
 from tallyhouse.plans.weather import streams as weather
+from tallyhouse.plans.weather.current import CurrentReadings
 from tallyhouse.sources.memory import from_rows
 from tallyhouse.sources.text_files import read_outputs
 from tallyhouse.streaming import sinks
 from tallyhouse.tables import changelog, loads
 from tallyhouse.tables.changelog import Changelog
 from tallyhouse.tables.loads import LoadTarget
-from tests.helpers import at, bag, listed, stop_at, values
+from tests.helpers import at, bag, listed, partitions_read, stop_at, values
 
 CHANGELOG_STOPS = {
     "before the commit": (changelog, "store_load"),
@@ -54,7 +55,8 @@ def test_word_counts(spark, workspace, sender, schedule, stop, steps_per_snapsho
         run_with_a_stop(
             lambda: text.start_word_count(lines.stream, counts, schedule), *CHANGELOG_STOPS[stop]
         )
-    assert sorted(listed(counts.current())) == [("and", 1), ("ebb", 3), ("flow", 1), ("tide", 1)]
+    stored = spark.table(counts.name)
+    assert sorted(listed(stored)) == [("and", 1), ("ebb", 3), ("flow", 1), ("tide", 1)]
 
 
 def test_student_means(spark, workspace, sender, schedule):
@@ -64,7 +66,7 @@ def test_student_means(spark, workspace, sender, schedule):
         run_with_a_stop(
             lambda: marks.start_student_means(sent.stream, means, schedule), changelog, "store_load"
         )
-    assert listed(means.current().orderBy("student")) == [(None, 3, 30.0), ("Ada", 0, 0.0)]
+    assert listed(spark.table(means.name).orderBy("student")) == [(None, 3, 30.0), ("Ada", 0, 0.0)]
 
 
 def test_entry_counts_take_in_rows_that_are_months_late(spark, workspace, sender, schedule):
@@ -73,7 +75,7 @@ def test_entry_counts_take_in_rows_that_are_months_late(spark, workspace, sender
     for received_at in ("2024-03-31 01:30Z", "2024-10-27 00:00Z"):
         sent.send(person("Ada", received_at, "2024-03-31 00:30Z"), person("Bo", received_at))
         entry_counts.start_entry_counts(sent.stream, counts, schedule).awaitTermination()
-    assert listed(counts.current()) == [(at("2024-03-31 00:00Z"), 2, 1)]
+    assert listed(spark.table(counts.name)) == [(at("2024-03-31 00:00Z"), 2, 1)]
 
 
 @pytest.mark.parametrize("stop", CHANGELOG_STOPS)
@@ -89,13 +91,43 @@ def test_contact_directory(spark, workspace, sender, schedule, stop):
     emails.send(("Ada", "a@mail.example"), (None, None))
     phones.send(("Ada", "555-0100"))
     run_with_a_stop(start, *CHANGELOG_STOPS[stop])
-    assert values(stored.entries.current(), "line") == [
+    assert values(spark.table(stored.entries.name), "line") == [
         "Ada : ['a@mail.example', 'z@mail.example'] - ['555-0100']",
         "Bo : ['b@mail.example'] - []",
         "None : [None, None] - []",
     ]
 
 
+def test_a_batch_with_one_name_reads_one_bucket_of_items(spark, workspace, sender, schedule):
+    sent = sender("items", "kind string, name string, contact string")
+    stored = directory.StoredDirectory.create(spark, workspace.table("directory"), buckets=8)
+    sent.send(*[("phone", f"name {n}", "555-0100") for n in range(100)] * 2)
+    stored.start(sent.stream, schedule).awaitTermination()
+    batch = from_rows(spark, [("email", "name 7", None, 1)], directory.ITEM_COLUMNS)
+    items = stored.items_named_like(batch)
+    assert listed(items.select("name", "copies")) == [("name 7", 2)]
+    assert (partitions_read(items), len(stored.items.partitions())) == (1, 8)
+
+
+def test_corrections(spark, workspace, sender, schedule):
+    sent, readings = sender("weather_inserts"), CurrentReadings.create(spark, workspace.table("c"))
+
+    def of_new_year(row_id, sent_at):
+        return (row_id, 0, at(sent_at), 5, 2024, 1, 1, *[None] * 4)
+
+    first, undated = of_new_year(1, "2024-01-02 00:00Z"), reading(9, "2024-01-02 00:00Z")
+    later = [of_new_year(2, "2024-02-01 00:00Z"), of_new_year(3, "2024-01-01 00:00Z")]
+    for rows in ([first, undated], [*later, first, undated]):
+        sent.send(*rows)
+        run_with_a_stop(
+            lambda: weather.start_corrections(sent.stream, readings, schedule),
+            CurrentReadings,
+            "merge",
+        )
+    assert values(readings.table.rows(), "row_id") == [2]
+    assert values(readings.quarantine.rows(), "row_id") == [9]
+
+
 def test_hourly_load_keeps_earlier_rows(spark, workspace, sender, schedule):
     sent = sender("people_inserts")
     table = storage.people_table(spark, workspace.table("p"), storage.BY_INGESTION_HOUR_AND_BATCH)

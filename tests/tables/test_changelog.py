@@ -6,7 +6,8 @@ from tallyhouse.sources.memory import from_rows
 from tallyhouse.tables import changelog
 from tallyhouse.tables.changelog import Changelog, step_name
 from tallyhouse.tables.errors import TableError
-from tests.helpers import Stopped, listed, partitions_read, stop_at, values
+from tallyhouse.tables.reads import preview_table
+from tests.helpers import Stopped, bag, listed, partitions_read, stop_at, values
 
 
 @pytest.fixture
@@ -26,6 +27,7 @@ def test_a_changelog_shows_the_latest_row_of_each_key(log):
         record(log, step, changes)
         expected |= changes
         assert sorted(listed(log.current()), key=str) == sorted(expected.items(), key=str)
+        assert bag(log.table.spark.table(log.name)) == bag(log.current())
     assert partitions_read(log.current()) == 2
     assert log.table.scan().where(f"load_id = '{step_name(4)}'").count() == 1
 
@@ -43,7 +45,7 @@ def test_a_step_is_invisible_until_it_is_committed(log):
     record(log, 0, {"a": 1})
     with stop_at(changelog, "store_load", after=True), pytest.raises(Stopped):
         record(log, 1, {"a": 2})
-    assert listed(log.current()) == [("a", 1)]
+    assert listed(log.current()) == listed(log.table.spark.table(log.name)) == [("a", 1)]
     record(log, 1, {})
     assert listed(log.current()) == [("a", 1)]
 
@@ -53,3 +55,16 @@ def test_steps_cannot_be_repeated_or_skipped(log, step):
     record(log, 0, {"a": 1})
     with pytest.raises(TableError, match="expects step 1"):
         record(log, step, {"a": 2})
+
+
+def test_a_view_that_a_stop_left_behind_catches_up_when_it_is_opened(spark, log):
+    record(log, 0, {"a": 1})
+    with stop_at(Changelog, "publish"), pytest.raises(Stopped):
+        record(log, 1, {"a": 2})
+    Changelog.create(spark, log.name, log.table.schema, log.keys)
+    assert listed(preview_table(spark, log.name)) == [(1, "a", 2, 1)]
+
+
+def test_another_table_of_that_name_is_left_alone(spark, table_of):
+    with pytest.raises(TableError, match="not a changelog"):
+        Changelog.create(spark, table_of([(1,)]).name, "n bigint", ["n"])

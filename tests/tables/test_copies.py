@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.tables import copies
 from tallyhouse.tables.catalog import Table, find_table, open_table
@@ -10,6 +11,7 @@ from tallyhouse.tables.errors import (
     TableNotFoundError,
 )
 from tallyhouse.tables.layout import IngestionHours, Layout
+from tallyhouse.tables.versions import Version
 from tallyhouse.tables.writes import append_rows, replace_partitions
 from tests.helpers import Stopped, at, bag, data_files, stop_at, values
 
@@ -116,8 +118,11 @@ def test_a_failed_copy_is_reported_and_keeps_the_source(spark, sources, target):
 @pytest.mark.parametrize(
     "owner, step, when",
     [
-        (copies, "write_arranged", {}),
-        (copies, "write_arranged", {"after": True}),
+        (copies, "append_arranged_once", {}),
+        (DataFrameWriter, "parquet", {"after": True}),
+        (Version, "join_table", {}),
+        (Version, "join_table", {"after": True}),
+        (copies, "append_arranged_once", {"after": True}),
         (Table, "drop", {}),
         (Table, "drop", {"call": 2}),
         (Table, "drop", {"call": 2, "after": True}),
@@ -131,6 +136,38 @@ def test_a_stopped_move_is_finished_by_the_same_call(spark, sources, target, own
     assert not any(find_table(spark, name) for name in sources)
 
 
+def test_a_resumed_move_refuses_a_destination_that_gained_rows(spark, sources, target):
+    with stop_at(DataFrameWriter, "parquet"), pytest.raises(Stopped):
+        move_tables(spark, sources, target)
+    append_rows(open_table(spark, target), spark.range(7, 9).toDF("n"))
+    with pytest.raises(DestinationError):
+        move_tables(spark, sources, target)
+    assert values(spark.table(target), "n") == [7, 8]
+    assert values(spark.table(sources[0]), "n") == [1, 2]
+
+
+def test_rows_gained_after_the_copy_was_complete_stay_beside_it(spark, sources, target):
+    with stop_at(Version, "join_table"), pytest.raises(Stopped):
+        move_tables(spark, sources, target)
+    append_rows(open_table(spark, target), spark.range(7, 9).toDF("n"))
+    move_tables(spark, sources, target).raise_on_failure()
+    assert values(spark.table(target), "n") == [1, 2, 2, 7, 8]
+
+
+def test_a_failed_overwrite_keeps_the_destination(spark, sources):
+    one, two = sources
+    # The file is deliberately corrupted for the test.
+    broken = max(data_files(spark.table(one)), key=lambda path: path.stat().st_size)
+    intact = broken.read_bytes()
+    broken.write_bytes(b"x" * len(intact))
+    assert not copy_tables(spark, one, two, mode="overwrite").succeeded
+    assert not move_tables(spark, one, two, overwrite=True).succeeded
+    assert values(spark.table(two), "n") == [2]
+    broken.write_bytes(intact)
+    move_tables(spark, one, two, overwrite=True).raise_on_failure()
+    assert values(spark.table(two), "n") == [1, 2]
+
+
 def test_a_source_that_grew_after_it_was_copied_is_not_dropped(spark, sources, target):
     with stop_at(Table, "drop", call=2), pytest.raises(Stopped):
         move_tables(spark, sources, target)

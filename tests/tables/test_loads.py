@@ -1,10 +1,15 @@
 """The malformed lines in this module are made up for the tests."""
 
+import pyarrow.parquet as pq
+import pytest
+
 from tallyhouse.sources.json_lines import check_json_lines, read_json_lines
 from tallyhouse.sources.memory import from_rows
-from tallyhouse.tables.layout import BY_LOAD
+from tallyhouse.tables.catalog import open_table
+from tallyhouse.tables.layout import BY_LOAD, IngestionHours, Layout
 from tallyhouse.tables.loads import LoadTarget, load_whole_files
-from tests.helpers import listed, values
+from tallyhouse.tables.writes import append_rows
+from tests.helpers import at, data_files, listed, values
 
 
 def test_bad_lines_are_quarantined_once_until_the_file_is_mended(spark, workspace, tmp_path):
@@ -24,6 +29,23 @@ def test_bad_lines_are_quarantined_once_until_the_file_is_mended(spark, workspac
     assert (values(target.table.rows(), "n"), target.quarantine.rows().count()) == ([1, 1, 2], 0)
 
 
+@pytest.mark.parametrize("layout", [Layout(), Layout(IngestionHours(), cluster_by=["n"])])
+def test_files_are_loaded_into_a_table_that_has_rows_and_a_layout(spark, table_of, layout):
+    table, now = table_of([], layout=layout), at("2025-03-01 09:40Z")
+    append_rows(table, spark.range(5, 6).toDF("n"), ingested_at=now)
+    lines = from_rows(spark, [('{"n":9}',), ("{",), ('{"n":1}',)], "line string")
+    checked = check_json_lines(lines.selectExpr("'drop' AS file_name", "line"), "n bigint")
+    for _ in range(2):
+        target = LoadTarget.create(spark, table.name, "n bigint")
+        target.load(checked, "json", "monday", now)
+    assert values(spark.table(table.name), "n") == [1, 5, 9]
+    assert values(target.quarantine.rows(), "line") == ["{"]
+    assert open_table(spark, table.name).layout == layout
+    if layout.cluster_by:
+        files = (pq.ParquetFile(path).read()["n"].to_pylist() for path in data_files(table.scan()))
+        assert (sorted(files), len(table.partitions())) == ([[1, 9], [5]], 1)
+
+
 def load_files(table, files):
     lines = [(name, line) for name, content in files.items() for line in content]
     lines = from_rows(table.spark, lines, "file_name string, line string")

@@ -1,16 +1,19 @@
 from datetime import date
-from itertools import permutations
+from itertools import pairwise, permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.sources.memory import from_rows
+from tallyhouse.tables import versions
 from tallyhouse.tables.errors import TableError
 from tallyhouse.tables.filters import Bounds
 from tallyhouse.tables.layout import Days, Layout
 from tallyhouse.tables.rewrites import compact, merge_latest
+from tallyhouse.tables.versions import expire_versions
 from tallyhouse.tables.writes import append_rows, replace_partitions, replace_rows
-from tests.helpers import Stopped, at, bag, data_files, listed, stop_at, values
+from tests.helpers import Stopped, at, bag, data_files, files_below, listed, stop_at, values
 
 MONDAY, TUESDAY, FRIDAY = (date(2024, 1, day) for day in (1, 2, 5))
 DELIVERIES = (
@@ -47,6 +50,39 @@ def test_untouched_partitions_keep_their_files(daily):
     assert len(before & data_files(daily.scan())) == 1
 
 
+def test_only_partitions_in_which_a_row_wins_are_written(daily):
+    merge(daily, DELIVERIES[0])
+    before = files_below(daily.home())
+    merge(daily, [*DELIVERIES[0], (TUESDAY, 4, "late")])
+    assert files_below(daily.home()) == before
+    merge(daily, [*DELIVERIES[0], (MONDAY, 9, "corrected")])
+    assert len(files_below(daily.home()) - before) == 1
+
+
+def test_expiry_removes_the_unused_versions_of_this_process_and_lists_the_others(daily):
+    merge(daily, [(MONDAY, 0, "from an earlier process")])
+    inherited = files_below(daily.home())
+    versions._removers.clear()
+    for delivery in (*DELIVERIES, [(MONDAY, 8, "replaced")], [(MONDAY, 9, "kept")]):
+        merge(daily, delivery)
+    before, rows = files_below(daily.home()), content(daily)
+    (listed_folder,) = expire_versions(daily)
+    assert files_below(listed_folder) == inherited
+    assert len(before - files_below(daily.home())) == 1
+    assert content(daily) == rows
+
+
+def test_compaction_gives_the_files_of_a_clustered_table_separate_ranges(table_of, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    for first in range(3):
+        table = table_of([(n,) for n in range(first, 300, 3)], layout=Layout(cluster_by=["n"]))
+    compact(table)
+    files = sorted(pq.read_table(path)["n"].to_pylist() for path in data_files(table.scan()))
+    assert len(files) == 4
+    assert all(before[-1] < after[0] for before, after in pairwise(files))
+    assert sum(files, []) == list(range(300))
+
+
 def test_a_stopped_merge_loses_nothing_and_a_rerun_completes_it(daily):
     merge(daily, DELIVERIES[0])
     with stop_at(DataFrameWriter, "parquet", after=True), pytest.raises(Stopped):

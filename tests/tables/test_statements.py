@@ -6,9 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.tables.catalog import open_table
+from tallyhouse.tables.errors import PartitionFilterRequiredError
+from tallyhouse.tables.filters import Bounds
 from tallyhouse.tables.layout import Layout
-from tallyhouse.tables.statements import Typed, run_query
-from tests.helpers import at, listed, values
+from tallyhouse.tables.statements import Typed, run_filtered_query, run_query
+from tests.helpers import at, listed, partitions_read, values
 
 # Made-up injection attempts, and values of every type.
 VALUES = (
@@ -64,3 +66,36 @@ def test_the_result_is_saved_with_the_layout_asked_for(spark, workspace):
     run_query(spark, query, [2], inputs={"rows": spark.range(9)}, destination=name, layout=layout)
     saved = open_table(spark, name)
     assert (values(saved.rows(), "id"), saved.layout) == ([7, 8], layout)
+
+
+def test_braces_are_plain_text_unless_they_name_an_input(spark):
+    query = "SELECT 'hello' RLIKE 'l{2}', '{rows}', '{{', :text /* } */ FROM {rows}"
+    result = run_query(spark, query, {"text": "{0}"}, inputs={"rows": spark.range(1)})
+    assert listed(result) == [(True, "{rows}", "{{", "{0}")]
+
+
+def test_unnamed_columns_are_saved_under_the_same_names_for_any_values(spark, workspace):
+    query = "SELECT id, id + ?, ?, 1 AS `one more` FROM range(1)"
+    for parameters in ([1, "a"], [2, "b"]):
+        saved = run_query(spark, query, parameters, destination=workspace.table("result"))
+    assert saved.columns == ["id", "column_2", "column_3", "one more"]
+    assert listed(saved) == [(0, 2, "b", 1)]
+
+
+def test_a_filtered_query_sees_the_partition_time_and_reads_only_its_hours(hourly):
+    result = run_filtered_query(
+        hourly,
+        "WITH big AS (SELECT * FROM hourly WHERE n >= ?) SELECT pt, n FROM big ORDER BY n DESC;",
+        [2],
+        partition_filter=Bounds(lower=at("2024-10-27 00:00Z")),
+        zone_filter=Bounds(upper=at("2024-10-27 04:00+01:00")),
+    )
+    assert listed(result) == [(at("2024-10-27 02:00Z"), 3), (at("2024-10-27 01:00Z"), 2)]
+    assert partitions_read(result) == 3
+
+
+def test_sql_cannot_get_around_a_filter_demand(spark, hourly):
+    with pytest.raises(PartitionFilterRequiredError):
+        run_filtered_query(hourly, "SELECT n FROM hourly")
+    with pytest.raises(PartitionFilterRequiredError):
+        run_query(spark, f"SELECT (SELECT max(n) FROM {hourly.name})")
