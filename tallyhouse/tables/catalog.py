@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import hour_start
 from tallyhouse.schemas import as_struct, column_types
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.tables.errors import SchemaMismatchError, TableNotFoundError
 from tallyhouse.tables.layout import PLAIN, Layout
 
@@ -105,9 +107,24 @@ class Table:
             self._alter(f"ADD {' '.join(additions)}")
 
     def drop_partitions(self, partitions: Sequence[Partition]) -> None:
-        """Take partitions, with their rows, out of the table."""
-        if partitions:
-            self._alter("DROP " + ", ".join(f"PARTITION ({_assignments(p)})" for p in partitions))
+        """Take partitions, with their rows, out of the table.
+
+        One whose usual folder would outlive it is emptied instead. If it were dropped, Spark would
+        put the next insert into that folder, and the superseded rows there would come back.
+        """
+        if not partitions:
+            return
+        lasting, empty = self._lasting_folders(), f"{self.home()}/{VERSIONS}/{uuid.uuid4().hex}"
+        paths = [(partition, lasting.get(frozenset(partition.items()))) for partition in partitions]
+        if emptied := [(partition, f"{empty}/{path}") for partition, path in paths if path]:
+            self.point_partitions(emptied)
+        if dropped := [partition for partition, path in paths if not path]:
+            self._alter("DROP " + ", ".join(f"PARTITION ({_assignments(p)})" for p in dropped))
+
+    def partition_folders(self, folder: str) -> list[str]:
+        """The relative paths of the partitions that were written into a folder."""
+        pattern = "/".join(f"{column}=*" for column in self.partition_columns)
+        return Folder(self.spark, folder).find(pattern)
 
     def drop(self) -> None:
         """Take the table, with its rows and their earlier versions, out of the catalog."""
@@ -115,6 +132,15 @@ class Table:
             self.point_at(self.home())
         self.spark.sql(f"DROP TABLE IF EXISTS {quoted(self.name)}")
 
+    def _lasting_folders(self) -> dict[frozenset, str]:
+        """By partition, the usual folders that dropping it would not remove."""
+        paths = set(self.partition_folders(self.home()))
+        if paths and _describe(self.spark, self.name)["type"] == "MANAGED":
+            depth = len(self.partition_columns)
+            usual = (unquote(file) for file in self.files() if f"/{VERSIONS}/" not in file)
+            paths -= {"/".join(file.split("/")[-depth - 1 : -1]) for file in usual}
+        return {frozenset(parse_partition(path).items()): path for path in paths}
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {quoted(self.name)} {change}")
 

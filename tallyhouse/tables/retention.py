@@ -40,9 +40,9 @@ def archive_partitions(live: Table, archive_name: str, cut_off: datetime) -> Tab
             _remove_archived(live, stopped["load_id"], stopped["end_hour"])
 
     end_hour = -(-since_epoch(cut_off) // HOUR)
-    if hours := _hours_before(live, end_hour):
+    hours = _hours_before(live, end_hour)
+    if files := [(name,) for name in _file_names(live, hours)]:
         load_id = uuid.uuid4().hex
-        files = [(name,) for name in _file_names(live, hours)]
         from_rows(live.spark, files, "file_name string").write.parquet(_file_list(live, load_id))
         run = {"archive": archive.name, "load_id": load_id, "end_hour": end_hour}
         live.set_properties({RUN_PROPERTY: json.dumps(run)})

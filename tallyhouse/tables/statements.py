@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
 from tallyhouse.functions.times import epoch_micros
-from tallyhouse.sources.memory import from_rows
 from tallyhouse.tables.catalog import Table, find_table, quoted
 from tallyhouse.tables.errors import PartitionFilterRequiredError
 from tallyhouse.tables.filters import Bounds
@@ -113,7 +112,7 @@ def _refuse_unfiltered_reads(
     spark: SparkSession, text: str, bound: Mapping[str, Value], inputs: Mapping[str, DataFrame]
 ) -> None:
     """Let Spark say which tables the text itself reads, with empty stand-ins for its inputs."""
-    stand_ins = {name: from_rows(spark, [], rows.schema) for name, rows in inputs.items()}
+    stand_ins = {name: spark.createDataFrame([], rows.schema) for name, rows in inputs.items()}
     ((plan,),) = spark.sql(f"EXPLAIN EXTENDED {text}", bound, **stand_ins).collect()
     for name in set(SCANNED_TABLE.findall(plan)):
         if (table := find_table(spark, name)) and table.layout.require_filter:

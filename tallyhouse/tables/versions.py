@@ -40,8 +40,7 @@ class Version:
 
     def partitions(self) -> list[tuple[Partition, str]]:
         """Each partition that was written, with its folder."""
-        pattern = "/".join(f"{column}=*" for column in self.table.partition_columns)
-        paths = Folder(self.table.spark, self.folder).find(pattern)
+        paths = self.table.partition_folders(self.folder)
         return [(parse_partition(path), f"{self.folder}/{path}") for path in paths]
 
     def replace_everything(self) -> None:

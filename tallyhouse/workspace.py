@@ -63,7 +63,8 @@ class Workspace:
 
     def discard(self) -> None:
         """Remove the workspace. DataFrames that read from it stop working."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS {self._name} CASCADE")
+        if "database" in vars(self):
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self._name} CASCADE")
         self._remove_folder()
 
     @cached_property

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.tables import retention
 from tallyhouse.tables.catalog import Table
 from tallyhouse.tables.errors import TableError
+from tallyhouse.tables.filters import Bounds
 from tallyhouse.tables.retention import archive_partitions
+from tallyhouse.tables.rewrites import compact
 from tallyhouse.tables.versions import Version
 from tallyhouse.tables.writes import append_rows
 from tests.helpers import Stopped, at, data_files, stop_at, values
@@ -40,6 +42,15 @@ def test_late_rows_between_a_stop_and_the_rerun_are_archived_once(
     assert (values(archive.rows(), "n"), values(hourly.rows(), "n")) == ([0, 1, 9], [2, 3, 4])
 
 
+def test_a_late_row_does_not_bring_back_what_a_compaction_replaced(spark, workspace, hourly):
+    compact(hourly, {"pt": Bounds(upper=CUT_OFF)})
+    for late in (8, 9):
+        archive = archive_partitions(hourly, workspace.table("archive"), CUT_OFF)
+        rows = spark.range(late, late + 1).toDF("n")
+        append_rows(hourly, rows, ingested_at=at("2024-10-27 00:10Z"))
+    assert (values(archive.rows(), "n"), values(hourly.rows(), "n")) == ([0, 1, 8], [2, 3, 4, 9])
+
+
 def test_a_table_needs_hours_and_an_archive_other_than_itself(workspace, hourly, table_of):
     with pytest.raises(TableError):
         archive_partitions(table_of([(1,)]), workspace.table("archive"), CUT_OFF)

@@ -119,3 +119,5 @@ def test_rewritten_partitions_still_take_appends_and_replacements(spark, hourly)
     assert values(hourly.rows(), "n") == [0, 1, 3, 4, 8, 9]
     replace_rows(hourly, spark.range(7, 8).toDF("n"), ingested_at=at("2024-10-27 02:00Z"))
     assert values(hourly.rows(), "n") == [7]
+    append_rows(hourly, spark.range(6, 7).toDF("n"), ingested_at=at("2024-10-27 00:00Z"))
+    assert values(hourly.rows(), "n") == [6, 7]
