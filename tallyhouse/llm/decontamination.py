@@ -71,7 +71,8 @@ def mark_contaminated(
     blank text contains nothing, and a null or blank item is contained in nothing. An item shorter
     than a shingle is too weak as evidence, so it matches only a text of just its words. A null item
     id contaminates without being listed. Repeated rows get equal results, and rows with null or
-    equal ids each their own. Either table may be empty.
+    equal ids each their own. Other columns stay, but for namesakes of the three new ones. Either
+    table may be empty.
     """
     rows = with_findings(documents, find_items(documents, benchmark, rule))
     return unwrap(

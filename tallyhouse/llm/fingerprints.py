@@ -37,7 +37,11 @@ def fingerprint(text: Column) -> Column:
 
 
 def add_fingerprints(documents: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of each row's ``text``, whatever its id, without a shuffle."""
+    """Add the ``fingerprint`` of each row's whole ``text``, of any length, without a shuffle.
+
+    Null and empty texts get zeros. Ids play no part, so repeated rows get equal fingerprints. Other
+    columns stay, but for one named ``fingerprint``, and an empty table stays empty.
+    """
     return documents.withColumn("fingerprint", fingerprint(F.col("text")))
 
 

@@ -44,7 +44,8 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
 
     References are decoded, and white space inside a block becomes one space. Null or empty html
     gives an empty text. A page whose ``url`` is null or names no host has no template. Repeated
-    rows get equal texts, and an empty table stays empty.
+    rows get equal texts, and pages may have any length. Other columns stay, but for one named
+    ``text``, and an empty table stays empty.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
     rows = pages.select(host, F.struct("*").alias("row"))

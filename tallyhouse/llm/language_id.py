@@ -121,7 +121,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and its ``score`` (0 to 1).
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    knows no language. A tie goes to the first language by name. No other column is looked at.
+    knows no language. A tie goes to the first language by name. Texts may have any length, and
+    equal ones get equal results. No other column is looked at; they all stay, but for namesakes of
+    the two new ones. An empty table stays empty.
     """
     predicted = documents.withColumn("lang_pred", _prediction(documents.sparkSession, model))
     results = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}

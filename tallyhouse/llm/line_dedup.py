@@ -36,7 +36,8 @@ def remove_repeated_lines(documents: DataFrame, edits: int = 2, least_chars: int
 
     A null text stays null and has no lines; an empty text has one blank line. Null ids come first,
     and different texts with one id follow their hashes. Rows that agree in id and text are one
-    document, so each gets the same result. An empty table stays empty.
+    document, so each gets the same result. Other columns stay, but for namesakes of the two new
+    ones. An empty table stays empty.
     """
     rows = with_findings(documents, find_repeated_lines(documents, edits, least_chars))
     return unwrap(

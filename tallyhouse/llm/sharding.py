@@ -38,7 +38,8 @@ def assign_shards(rows: DataFrame, shards: int | Sequence[float], key: str = "do
 
     Slots follow a hash of the key, which shuffles a shard in a way that every run repeats. No
     shard passes through one task. Rows with equal keys, null among them, share a shard and get
-    adjacent slots in no fixed order. Only the key is looked at, and an empty table stays empty.
+    adjacent slots in no fixed order. Only the key is looked at, so texts may be null, empty or
+    long. Other columns stay, but for namesakes of the two new ones. An empty table stays empty.
     """
     key_text = F.col(key).cast("string")
     placed = rows.withColumn("shard", shard_of(key_text, shards))

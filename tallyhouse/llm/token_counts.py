@@ -61,6 +61,8 @@ def count_tokens(
     """Add ``n_tokens``: how many ids the tokenizer file gives for the whole ``text``.
 
     Null and empty texts have none. Every row is counted alone, whatever its id and length.
+    Other columns stay, but for one named ``n_tokens``, and an empty table stays empty.
+
     ``frequent`` saves a pass over the texts. It must be for the same tokenizer but may come from
     another corpus, since it affects only the speed.
     """
