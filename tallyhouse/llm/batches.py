@@ -48,6 +48,8 @@ def text_chunks(
         starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(texts)]):
             yield batch[start:stop], texts[start:stop]
+            # A worker outlives its task, and Arrow's allocator would keep the chunk's memory.
+            pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
