@@ -246,7 +246,8 @@ def _in_blocks(sets: DataFrame, scratch: Workspace) -> DataFrame:
 def _visits_between_blocks(unsettled: DataFrame, scratch: Workspace) -> DataFrame:
     """The ``tile`` and ``side`` for each ``node``, with a tile for two blocks that share a list.
 
-    A home's largest component gets blocks of its own, which need not meet each other.
+    A home's largest component gets blocks of its own, which need not meet each other. Only the sets
+    that are in a list which both blocks share go to their tile.
     """
     sizes = unsettled.groupBy("home", "component").count()
     largest = sizes.groupBy("home").agg(F.max(F.struct("count", "component")).alias("largest"))
@@ -261,12 +262,13 @@ def _visits_between_blocks(unsettled: DataFrame, scratch: Workspace) -> DataFram
     tiles = (
         lists.join(lists.toDF("posting", "other", "other_core"), "posting")
         .where("block <= other AND (core != other_core) IS NOT FALSE")
-        .select("block", "other")
-        .distinct()
+        .groupBy("block", "other")
+        .agg(F.xxhash64("block", "other").alias("tile"), F.collect_list("posting").alias("shared"))
     )
     sides = F.posexplode(F.array_distinct(F.array("block", "other"))).alias("side", "block")
-    halves = scratch.materialize(tiles.select(F.xxhash64("block", "other").alias("tile"), sides))
-    return placed.join(halves, "block").select("node", "tile", "side")
+    halves = scratch.materialize(tiles.select("tile", "shared", sides))
+    due = placed.join(halves, "block").where(F.arrays_overlap("prefix", "shared"))
+    return due.select("node", "tile", "side")
 
 
 def _components(links: DataFrame, scratch: Workspace) -> DataFrame:
