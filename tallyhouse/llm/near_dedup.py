@@ -30,7 +30,7 @@ from tallyhouse.llm.batches import offsets_of, ranges, text_chunks
 from tallyhouse.llm.documents import keyed_texts, with_findings
 from tallyhouse.llm.shingles import CHUNK_BYTES, Shingles
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import look_up_stored
+from tallyhouse.operators.joins import look_up, look_up_stored
 from tallyhouse.workspace import Workspace
 
 SHINGLES_PER_BLOCK = 400_000
@@ -176,7 +176,7 @@ def _candidates(
     prefix_size = F.count("*") - similarity.least_collisions + 1
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "posting")))["posting"]
     prefixes = scratch.materialize(
-        look_up_stored(postings, shared, "posting")
+        look_up(postings, shared, "posting")
         .groupBy("node")
         .agg(
             F.sum("count").alias("weight"),
