@@ -276,17 +276,19 @@ def _components(links: DataFrame, scratch: Workspace) -> DataFrame:
 
 
 def _links(sets: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from components to the smallest one that some tile finds them connected with."""
+
     def link(tile: pa.Table) -> pa.Table:
-        nodes = tile["node"].to_numpy()
-        pairs = np.array(list(_spanning_links(tile, similarity)), np.int64).reshape(-1, 2)
-        return pa.table({"node": nodes[pairs[:, 0]], "other": nodes[pairs[:, 1]]})
+        before, after = tile["component"].to_numpy(), _merge_components(tile, similarity)
+        pairs = np.unique(np.array([before, after])[:, before != after], axis=1)
+        return pa.table({"node": pairs[0], "other": pairs[1]})
 
     sent = sets.select("node", "component", "prefix", "signature", "text").join(visits, "node")
     return sent.groupBy("tile").applyInArrow(link, "node bigint, other bigint")
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Confirmed pairs of rows that join different components; across the sides if there are two."""
+def _merge_components(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    """Each row's component after all confirmed links; those across the sides if there are two."""
     sets = similarity.sets_of(tile["text"].combine_chunks())
     signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(len(tile), -1)
     components, sides = tile["component"].to_numpy().copy(), tile["side"].to_numpy()
@@ -300,11 +302,10 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[in
         # The likeliest go first, since one link makes all others into its component needless.
         while len(waiting):
             tried, waiting, step = waiting[:step], waiting[step:], 8 * step
-            for other in tried[similarity.are_linked(sets, row, tried)]:
-                if components[other] != components[row]:
-                    components[components == components[row]] = components[other]
-                    yield row, other
+            linked = components[[row, *tried[similarity.are_linked(sets, row, tried)]]]
+            components[np.isin(components, linked)] = linked.min()
             waiting = waiting[components[waiting] != components[row]]
+    return components
 
 
 def _merge_prefix_lists(prefixes: pa.ListArray) -> Iterator[np.ndarray]:
