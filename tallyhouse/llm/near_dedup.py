@@ -134,7 +134,7 @@ def _find_keepers(documents: DataFrame, similarity: Similarity) -> DataFrame:
             .select("set_hash", "rank", F.coalesce("component", "node").alias("component"))
         )
         best = grouped.groupBy("component").agg(F.min("rank")["document"].alias("keeper"))
-        keepers = look_up_stored(grouped, scratch.materialize(best), "component")
+        keepers = look_up_stored(grouped, best, "component")
         rows = signed.select("set_hash", "document", "n_shingles")
         found = look_up_stored(rows, keepers.select("set_hash", "keeper"), "set_hash", "left")
         return Workspace(spark, "groups").materialize(found.drop("set_hash"))
@@ -171,7 +171,7 @@ def _candidates(
     postings = originals.select("node", F.posexplode("signature")).select(
         "node", F.xxhash64("pos", "col").alias("posting")
     )
-    shared = scratch.materialize(postings.groupBy("posting").count().where("count > 1"))
+    shared = postings.groupBy("posting").count().where("count > 1")
     # Postings that no other set has are the rarest of all, so they use up the front of the prefix.
     prefix_size = F.count("*") - similarity.least_collisions + 1
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "posting")))["posting"]
@@ -184,7 +184,7 @@ def _candidates(
         )
         .select("node", "weight", F.explode("prefix").alias("posting"))
     )
-    leaders = scratch.materialize(
+    leaders = (
         prefixes.groupBy("posting")
         .agg(F.max(F.struct("weight", "node")).alias("leader"), F.count("*").alias("n"))
         .where("n > 1")
@@ -209,37 +209,40 @@ def _connect(candidates: DataFrame, similarity: Similarity, scratch: Workspace)
     First each home's sets are compared in blocks, each block joined by the home itself. That
     settles nearly everything. Then the lists that still span components and blocks are finished.
     """
-    placed = _in_blocks(candidates.withColumn("group", F.col("home")), scratch)
+    placed = _in_blocks(candidates.withColumn("group", F.col("home")))
     visits = placed.select("node", "block").union(placed.select("home", "block")).distinct()
     visits = visits.select("node", F.col("block").alias("tile"), F.lit(0).alias("side"))
     unlabelled = candidates.withColumn("component", F.col("node"))
-    components = _components(_links(unlabelled, visits, similarity), scratch)
+    components = connected_components(scratch.materialize(_links(unlabelled, visits, similarity)))
 
-    labelled = look_up_stored(placed, components, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    entries = labelled.select("node", "component", "block", F.explode("prefix").alias("posting"))
-    is_open = F.expr("min(component) != max(component) AND min(block) != max(block)")
-    open_lists = scratch.materialize(
-        entries.groupBy("posting").agg(is_open.alias("is_open")).where("is_open").select("posting")
+    entries = look_up_stored(placed, components, "node", "left").select(
+        "node",
+        "home",
+        "n_shingles",
+        "block",
+        F.coalesce("component", "node").alias("component"),
+        F.explode("prefix").alias("posting"),
     )
-    if open_lists.isEmpty():
-        return components
-    entries = scratch.materialize(
-        look_up_stored(entries, open_lists, "posting")
-        .groupBy("node")
+    is_open = F.expr("min(component) != max(component) AND min(block) != max(block)")
+    open_lists = entries.groupBy("posting").agg(is_open.alias("is_open")).where("is_open")
+    unsettled = scratch.materialize(
+        look_up_stored(entries, open_lists.select("posting"), "posting")
+        .groupBy("node", "home", "n_shingles", "component")
         .agg(F.collect_list("posting").alias("prefix"))
     )
-    unsettled = look_up_stored(labelled.drop("prefix"), entries, "node")
-    more_links = _links(unsettled, _visits_between_blocks(unsettled, scratch), similarity)
-    return _components(components.union(more_links), scratch)
+    if unsettled.isEmpty():
+        return components
+    sets = unsettled.join(candidates.select("node", "signature", "text"), "node")
+    more_links = _links(sets, _visits_between_blocks(unsettled, scratch), similarity)
+    return connected_components(components.union(scratch.materialize(more_links)))
 
 
-def _in_blocks(sets: DataFrame, scratch: Workspace) -> DataFrame:
+def _in_blocks(sets: DataFrame) -> DataFrame:
     """Cut each ``group`` into as many blocks as it needs, and add the ``block`` of each set."""
     load = F.sum(F.col("n_shingles") + OVERHEAD_SHINGLES) / SHINGLES_PER_BLOCK
     large = sets.groupBy("group").agg(F.ceil(load).alias("blocks")).where("blocks > 1")
     part = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
-    sized = look_up_stored(sets, scratch.materialize(large), "group", "left")
+    sized = look_up_stored(sets, large, "group", "left")
     return sized.withColumn("block", F.xxhash64("group", part)).drop("blocks")
 
 
@@ -252,13 +255,11 @@ def _visits_between_blocks(unsettled: DataFrame, scratch: Workspace) -> DataFram
     sizes = unsettled.groupBy("home", "component").count()
     largest = sizes.groupBy("home").agg(F.max(F.struct("count", "component")).alias("largest"))
     core = F.when(F.col("component") == F.col("largest.component"), F.col("component"))
-    grouped = look_up_stored(unsettled, scratch.materialize(largest), "home").select(
+    grouped = look_up_stored(unsettled, largest, "home").select(
         "node", "n_shingles", "prefix", core.alias("core"), F.xxhash64("home", core).alias("group")
     )
-    placed = scratch.materialize(_in_blocks(grouped, scratch))
-    lists = scratch.materialize(
-        placed.select(F.explode("prefix").alias("posting"), "block", "core").distinct()
-    )
+    placed = scratch.materialize(_in_blocks(grouped))
+    lists = placed.select(F.explode("prefix").alias("posting"), "block", "core").distinct()
     tiles = (
         lists.join(lists.toDF("posting", "other", "other_core"), "posting")
         .where("block <= other AND (core != other_core) IS NOT FALSE")
@@ -266,15 +267,11 @@ def _visits_between_blocks(unsettled: DataFrame, scratch: Workspace) -> DataFram
         .agg(F.xxhash64("block", "other").alias("tile"), F.collect_list("posting").alias("shared"))
     )
     sides = F.posexplode(F.array_distinct(F.array("block", "other"))).alias("side", "block")
-    halves = scratch.materialize(tiles.select("tile", "shared", sides))
+    halves = tiles.select("tile", "shared", sides)
     due = placed.join(halves, "block").where(F.arrays_overlap("prefix", "shared"))
     return due.select("node", "tile", "side")
 
 
-def _components(links: DataFrame, scratch: Workspace) -> DataFrame:
-    return scratch.materialize(connected_components(scratch.materialize(links)))
-
-
 def _links(sets: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from components to the smallest one that some tile finds them connected with."""
 
