@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``,
 with any further columns untouched. An empty table stays empty throughout.
+
+Stages that use Python workers make the session's Arrow batches small, and leave them so, since
+their results are computed only later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +20,15 @@ from tallyhouse.llm.tokenizing import tokenizer_file
 from tallyhouse.parallelism import spread
 from tallyhouse.workspace import Workspace
 
+ARROW_BATCH_BYTES = 2 * 1024 * 1024
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
     Null texts and texts without a letter go. A row needs no label of its own to stay.
     """
+    _use_small_batches(spark)
     docs = spread(docs)
     return keep_identified(docs, train_language_model(docs))
 
@@ -37,16 +43,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates or repeats, and every row without words."""
+    _use_small_batches(spark)
     return drop_near_duplicates(spread(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that contains an item of ``benchmark``. Null and blank texts stay."""
+    _use_small_batches(spark)
     return drop_contaminated(spread(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's token ids in sequences, one row per piece. A null text counts as empty."""
+    _use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID)
 
 
@@ -72,3 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = workspace
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch, all outside the heap that earlier stages filled."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
