@@ -96,7 +96,7 @@ def frequent_lengths(
         yield _most_frequent(((strings.values, counts.values) for strings, counts in rows), entries)
 
     summaries = documents.select("text").mapInArrow(summarise, SUMMARY)
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = summaries.rdd.getNumPartitions()
     while (tasks := math.ceil(tasks / SUMMARIES_PER_MERGE)) > 1:
         summaries = summaries.repartition(tasks).mapInArrow(merge, SUMMARY)
     summary = summaries.repartition(1).mapInArrow(merge, SUMMARY).toArrow()
