@@ -75,10 +75,20 @@ class LanguageModel:
             best[readable] = joint.argmax(axis=1)
             # N-grams of all lengths tell the same story, which would make the odds overconfident.
             odds = np.exp((joint - joint.max(axis=1, keepdims=True)) / self.ngrams.longest)
-            scores[readable] = 1 / odds.sum(axis=1)
+            scores[readable] = self._beats_chance(evidence, columns, bounds) / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
+    def _beats_chance(
+        self, evidence: list[np.ndarray], columns: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """Whether some language makes each text likelier than drawing its buckets at random does.
+
+        Without this test, the least unlikely language wins a text in a foreign script outright.
+        """
+        n_ngrams = np.add.reduceat(columns < self.ngrams.buckets, bounds[:-1], dtype=np.int64)
+        return np.max(evidence, axis=0) > -n_ngrams * np.log(self.ngrams.buckets)
+
 
 def train_language_model(
     labelled: DataFrame,
@@ -120,6 +130,8 @@ def train_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and its ``score`` (0 to 1).
 
+    The score is that language's probability among the known ones, or 0 if the text resembles none.
+
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the first language by name. Texts may have any length, and
     equal ones get equal results. No other column is looked at; they all stay, but for namesakes of

@@ -100,3 +100,16 @@ def test_empty_tables(spark):
 def test_the_size_of_the_model_is_bounded(spark):
     with pytest.raises(ValueError, match="more than 1 languages"):
         train(spark, most_languages=1)
+
+
+def test_texts_in_no_known_language_are_rejected(spark, sample_dir, sample_texts):
+    model = train_language_model(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    # Made-up words: Cyrillic, Chinese, and hexadecimal noise.
+    alphabets = "абвгдеклмнор", "漢字文本語言", "0123456789abcdef"
+    strange = [prose(0, 60, letters) for letters in alphabets]
+    quoting = f"{sample_texts[1]} {prose(1, 5, 'абвгдеклмнор')}"
+    rows = documents(spark, list(enumerate([sample_texts[1], quoting, *strange])))
+    predicted = identify_languages(rows, model).orderBy("doc_id").collect()
+    assert [round(row["score"], 2) for row in predicted] == [1, 1, 0, 0, 0]
+    assert {row["lang_pred"] for row in predicted} <= set(model.languages)
+    assert sorted(row["doc_id"] for row in keep_identified(rows, model).collect()) == [0, 1]
