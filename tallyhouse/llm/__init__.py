@@ -3,6 +3,7 @@
 * Cleaning: ``html_extraction``, ``language_id``.
 * Duplicates and leaks: ``fingerprints``, ``line_dedup``, ``near_dedup``, ``decontamination``.
 * Tokens and output: ``token_counts``, ``packing``, ``token_files``, ``sharding``.
+* Chains of operators that resume after a stop: ``stages``.
 
 Documents are DataFrames with a bigint ``doc_id`` and a string ``text``; either may be null or
 repeated. Where an operator returns the input's other columns, they may have any names and are
