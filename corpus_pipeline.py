@@ -4,9 +4,12 @@ Each stage takes what the one before it kept. All but the last return the column
 with any further columns untouched. An empty table stays empty throughout.
 
 Stages that use Python workers make the session's Arrow batches small, and leave them so, since
-their results are computed only later.
+their results are computed only later. A whole run puts the setting back.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +19,21 @@ from tallyhouse.llm.line_dedup import keep_first_lines
 from tallyhouse.llm.near_dedup import drop_near_duplicates
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.queries import END_ID, PACKING_TOKENIZER
+from tallyhouse.llm.stages import run_stages
 from tallyhouse.llm.tokenizing import tokenizer_file
 from tallyhouse.parallelism import spread
+from tallyhouse.session import build_session, configured
 from tallyhouse.workspace import Workspace
 
-ARROW_BATCH_BYTES = 2 * 1024 * 1024
+# A task holds several copies of a batch, all outside the heap that earlier stages filled.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * 1024 * 1024}
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
-    Null texts and texts without a letter go. A row needs no label of its own to stay.
+    Null texts go, as do texts without a letter and texts that resemble none of those languages.
+    A row needs no label of its own to stay.
     """
     _use_small_batches(spark)
     docs = spread(docs)
@@ -74,15 +81,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     A stored result is removed as soon as the next one is complete.
     """
     docs, previous = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
-    for name, stage in STAGES:
-        workspace = Workspace(spark, name)
-        docs = workspace.materialize(stage(spark, docs, sf_dir))
-        if previous:
-            previous.discard()
-        previous = workspace
+    with configured(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            workspace = Workspace(spark, name)
+            docs = workspace.materialize(stage(spark, docs, sf_dir))
+            if previous:
+                previous.discard()
+            previous = workspace
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages and keep their results. Started again, it skips the stages that finished."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="holds the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="the folder for every stage's result")
+    options = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus_pipeline")
+    with configured(spark, SMALL_BATCHES):
+        for result in run_stages(spark, STAGES, options.data, options.output):
+            origin = "reused" if result.reused else "written"
+            print(result.name, result.n_rows, origin, result.path, sep="\t", flush=True)
+
+
 def _use_small_batches(spark: SparkSession) -> None:
-    """A task holds several copies of a batch, all outside the heap that earlier stages filled."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
+if __name__ == "__main__":
+    main()
