@@ -55,6 +55,21 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, workspace, li
 
 
 @pytest.mark.parametrize("texts, packed", [([], []), (TEXTS[:5], [1])])
-def test_a_whole_run(spark, tmp_path, texts, packed):
+def test_a_whole_run(spark, configure, tmp_path, texts, packed):
     write_inputs(spark, tmp_path, texts)
+    own_settings = dict.fromkeys(corpus_pipeline.SMALL_BATCHES, "5000000")
+    configure(own_settings)
     assert values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == packed
+    assert {name: spark.conf.get(name) for name in own_settings} == own_settings
+
+
+def test_the_command_keeps_every_result_and_repeats_no_stage(spark, tmp_path, capsys):
+    def report():
+        corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+        return zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+
+    write_inputs(spark, tmp_path, TEXTS[:5])
+    names, counts, origins, paths = report()
+    assert counts == ("3", "2", "1", "1", "1") and set(origins) == {"written"}
+    assert values(spark.read.parquet(paths[-1]), "doc_id") == [1]
+    assert list(report()) == [names, counts, ("reused",) * 5, paths]
