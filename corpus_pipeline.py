@@ -55,7 +55,10 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains an item of ``benchmark``. Null and blank texts stay."""
+    """Drop every row that contains an item of ``benchmark``, or a passage of one.
+
+    Line dedup may have left only some lines of a quoted item. Null and blank texts stay.
+    """
     _use_small_batches(spark)
     return drop_contaminated(spread(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 

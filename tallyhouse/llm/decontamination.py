@@ -6,6 +6,9 @@ searched with windows of the document that are about as large as its items. Cont
 a known least similarity, and the number of coordinates is chosen for it. An item that collides with
 any window is verified against all shingles of the document. Documents are searched where they are
 read, against one broadcast block of the benchmark at a time.
+
+A long quotation leaks an item even if it is a small share of it. So the items' overlapping passages
+form one more partition. A passage has to occur verbatim, so its own hash serves as its signature.
 """
 
 import math
@@ -20,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import MEGABYTE, Shared, ranges, text_bytes, text_chunks
+from tallyhouse.llm.batches import MEGABYTE, Shared, offsets_of, ranges, text_bytes, text_chunks
 from tallyhouse.llm.documents import keyed_texts, unwrap, with_findings
-from tallyhouse.llm.shingles import CHUNK_BYTES, Shingles, permuted
+from tallyhouse.llm.shingles import CHUNK_BYTES, MULTIPLIER, Shingles, permuted
 from tallyhouse.operators.unions import union_all
 from tallyhouse.workspace import Workspace
 
@@ -33,8 +36,11 @@ PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 class Containment:
     """A document contains an item if it has ``threshold`` of the item's ``width``-word shingles.
 
-    Case and ASCII punctuation are ignored. A false match is never reported. An item quoted in one
-    place is overlooked with at most ``miss_rate``; one scattered in bits, somewhat more often.
+    It also does if it has ``passage_words`` of the item's words in a row, and at least a shingle.
+
+    Case and ASCII punctuation are ignored. A false match is never reported, and a passage is never
+    overlooked. Without a passage, an item quoted in one place is overlooked with at most
+    ``miss_rate``; one scattered in bits, somewhat more often.
 
     ``index_bytes`` bounds the block of items that a worker holds, at about 20,000 short items by
     default. Each block takes a pass over the documents, so raise it as far as memory allows.
@@ -44,10 +50,13 @@ class Containment:
     width: int = 5
     miss_rate: float = 1e-6
     index_bytes: int = 48 * MEGABYTE
+    passage_words: int = 13
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and self.width > 0 and 0 < self.miss_rate < 1):
             raise ValueError("Threshold and miss rate must be from 0 to 1, and the width positive")
+        if self.passage_words < 1:
+            raise ValueError("A passage must have at least one word")
 
     @property
     def coordinates(self) -> int:
@@ -61,6 +70,16 @@ class Containment:
         plain = pa.Array.from_buffers(pa.large_string(), len(texts), [None, *buffers])
         return Shingles.of(plain, self.width)
 
+    def passages_of(self, shingles: Shingles) -> Shingles:
+        """A hash for every run of ``passage_words`` words. A shorter text has none."""
+        length = max(self.passage_words - self.width + 1, 1)
+        hashes = np.zeros_like(shingles.hashes)
+        for step in range(length):
+            hashes = (hashes + np.roll(shingles.hashes, -step)) * MULTIPLIER
+            hashes ^= hashes >> 32
+        starts, sizes = shingles.offsets[:-1], np.maximum(shingles.sizes - length + 1, 0)
+        return Shingles(hashes[ranges(starts, starts + sizes)], offsets_of(sizes))
+
 
 def mark_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment()
@@ -72,7 +91,8 @@ def mark_contaminated(
     than a shingle is too weak as evidence, so it matches only a text of just its words. A null item
     id contaminates without being listed. Repeated rows get equal results, and rows with null or
     equal ids each their own. Other columns stay, but for namesakes of the three new ones. Either
-    table may be empty.
+    table may be empty. ``containment`` is always a share of the whole item, so it may lie below the
+    threshold where only a passage is quoted.
     """
     rows = with_findings(documents, find_items(documents, benchmark, rule))
     return unwrap(
@@ -97,8 +117,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, rule: Containment) ->
     with Workspace(spark, "benchmark") as scratch:
         items = benchmark.select("item_id", "text").where("text != ''").distinct()
         items = scratch.materialize(items)
-        # At worst every second byte starts a shingle. Each coordinate takes 20 bytes in the index.
-        size = items.agg(F.sum(4 * F.octet_length("text") + 20 * rule.coordinates)).first()[0]
+        # At worst every second byte starts a shingle and a passage. An index entry takes 20 bytes.
+        size = items.agg(F.sum(14 * F.octet_length("text") + 20 * rule.coordinates)).first()[0]
         blocks = math.ceil((size or 1) / rule.index_bytes)
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
         matches = [_search(texts, items.where(block == n), rule, scratch) for n in range(blocks)]
@@ -137,28 +157,40 @@ class _Index:
         self.item_ids = items["item_id"].combine_chunks()
         self._rule = rule
         texts = items["text"].cast(pa.large_string()).combine_chunks()
-        self._sets = rule.shingles_of(texts).as_sets()
+        shingles = rule.shingles_of(texts)
+        self._sets, passages = shingles.as_sets(), rule.passages_of(shingles).as_sets()
         signatures, sizes = self._sets.signatures(rule.coordinates), self._sets.sizes
         powers = np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
         self._partitions = {
-            2**power: _Partition(np.flatnonzero((powers == power) & (sizes > 0)), signatures)
+            2**power: _Partition.of(np.flatnonzero((powers == power) & (sizes > 0)), signatures)
             for power in np.unique(powers[sizes > 0]).tolist()
         }
+        self._passages = _Partition(_owners(passages), passages.hashes)
 
     def matches(self, texts: pa.LargeStringArray) -> Iterator[tuple[int, int, float]]:
         """The number of a text, the number of an item that it contains, and the containment."""
         shingles = self._rule.shingles_of(texts)
-        for text, collisions in self._collisions(shingles).items():
-            met = [self._partitions[size].items_with(values) for size, values in collisions.items()]
-            items = np.concatenate(met)
+        collisions, quotations = self._collisions(shingles), self._quotations(shingles)
+        for text in collisions.keys() | quotations.keys():
+            quoted = self._passages.items_with(quotations[text])
+            met = [self._partitions[size].items_with(own) for size, own in collisions[text].items()]
+            items = np.unique(np.concatenate([quoted, *met]))
             shares = self._sets.overlaps(items, np.sort(shingles[text])) / self._sets.sizes[items]
-            for match in np.flatnonzero(shares >= self._rule.threshold):
+            for match in np.flatnonzero((shares >= self._rule.threshold) | np.isin(items, quoted)):
                 yield text, items[match], shares[match]
 
+    def _quotations(self, shingles: Shingles) -> dict[int, set[int]]:
+        """By text, the passages that it shares with some item."""
+        found, passages = defaultdict(set), self._rule.passages_of(shingles)
+        places, values = self._passages.look_up(passages.hashes[np.newaxis])
+        for text, value in zip(_owners(passages)[places].tolist(), values.tolist()):
+            found[text].add(value)
+        return found
+
     def _collisions(self, shingles: Shingles) -> dict[int, dict[int, set[int]]]:
         """By text and partition, the signature values that its windows share with some item."""
         found = defaultdict(lambda: defaultdict(set))
-        owners = np.repeat(np.arange(len(shingles.sizes)), shingles.sizes)
+        owners = _owners(shingles)
         for size, signatures in self._window_signatures(shingles.hashes):
             windows, values = self._partitions[size].look_up(signatures)
             for window in np.unique(windows).tolist():
@@ -188,15 +220,18 @@ class _Index:
 class _Partition:
     """The items of one size by signature value. Values of different coordinates do not coincide."""
 
-    def __init__(self, items: np.ndarray, signatures: np.ndarray):
-        values = signatures[items].ravel()
+    def __init__(self, items: np.ndarray, values: np.ndarray):
         order = np.argsort(values)
         self._values = values[order]
-        self._items = items[order // signatures.shape[1]].astype(np.int32)
+        self._items = items[order].astype(np.int32)
         # A table of the values' low bits turns most look-ups away without a search.
         self._may_occur = np.zeros(2 ** max(17, (4 * len(values)).bit_length()), bool)
         self._may_occur[self._low_bits(values)] = True
 
+    @classmethod
+    def of(cls, items: np.ndarray, signatures: np.ndarray) -> "_Partition":
+        return cls(np.repeat(items, signatures.shape[1]), signatures[items].ravel())
+
     def look_up(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The column and the value of every entry that some item has too."""
         entries = signatures.ravel()
@@ -212,3 +247,8 @@ class _Partition:
 
     def _low_bits(self, values: np.ndarray) -> np.ndarray:
         return values.view(np.int64) & (len(self._may_occur) - 1)
+
+
+def _owners(shingles: Shingles) -> np.ndarray:
+    """For each hash, the number of its text."""
+    return np.repeat(np.arange(len(shingles.sizes)), shingles.sizes)

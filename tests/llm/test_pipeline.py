@@ -21,12 +21,12 @@ TEXTS = [
 ]
 
 
-def write_inputs(spark, folder, texts):
+def write_inputs(spark, folder, texts, item=ITEM):
     rows = [(doc_id, text, doc_id and "aa", None, len(text or "")) for doc_id, text in texts]
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     documents = with_clashing_columns(from_rows(spark, rows, schema), "score", "containment")
     documents.write.parquet(f"{folder}/documents.parquet")
-    items = from_rows(spark, [(0, ITEM)], "item_id bigint, text string")
+    items = from_rows(spark, [(0, item)], "item_id bigint, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -54,6 +54,18 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, workspace, li
     }
 
 
+def test_a_leak_is_dropped_after_line_dedup_took_its_inner_lines(spark, workspace):
+    # A made-up item, quoted so that its first and last lines run into each document's own text.
+    lines, folder = [prose(("line", n), 15) for n in range(5)], workspace.path("inputs")
+    item = "\n".join(lines)
+    texts = [(n, f"{prose(n, 30)} {item} {prose(-n, 30)}") for n in (1, 2)]
+    docs = write_inputs(spark, folder, [*texts, (3, STORY)], item)
+    docs = workspace.materialize(corpus_pipeline.deduplicate_lines(spark, docs, folder))
+    left = f"{prose(2, 30)} {lines[0]}\n{lines[-1]} {prose(-2, 30)}"
+    assert values(docs.where("doc_id = 2"), "text") == [left]
+    assert values(corpus_pipeline.decontaminate(spark, docs, folder), "doc_id") == [3]
+
+
 @pytest.mark.parametrize("texts, packed", [([], []), (TEXTS[:5], [1])])
 def test_a_whole_run(spark, configure, tmp_path, texts, packed):
     write_inputs(spark, tmp_path, texts)
