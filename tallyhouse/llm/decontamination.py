@@ -5,10 +5,12 @@ So, as in Zhu et al., "LSH Ensemble" (2016), items are partitioned by size, and
 searched with windows of the document that are about as large as its items. Containment then implies
 a known least similarity, and the number of coordinates is chosen for it. An item that collides with
 any window is verified against all shingles of the document. Documents are searched where they are
-read, against one broadcast block of the benchmark at a time.
+read, against a broadcast index of the items, which are signed in Spark.
 
 A long quotation leaks an item even if it is a small share of it. So the items' overlapping passages
 form one more partition. A passage has to occur verbatim, so its own hash serves as its signature.
+
+A benchmark that is too large to broadcast is joined with the documents' hashes instead.
 """
 
 import math
@@ -20,13 +22,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import MEGABYTE, Shared, offsets_of, ranges, text_bytes, text_chunks
 from tallyhouse.llm.documents import keyed_texts, unwrap, with_findings
 from tallyhouse.llm.shingles import CHUNK_BYTES, MULTIPLIER, Shingles, permuted
-from tallyhouse.operators.unions import union_all
+from tallyhouse.operators.joins import look_up_stored, rows_with_keys
 from tallyhouse.workspace import Workspace
 
 PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -42,8 +44,8 @@ class Containment:
     overlooked. Without a passage, an item quoted in one place is overlooked with at most
     ``miss_rate``; one scattered in bits, somewhat more often.
 
-    ``index_bytes`` bounds the block of items that a worker holds, at about 20,000 short items by
-    default. Each block takes a pass over the documents, so raise it as far as memory allows.
+    ``index_bytes`` bounds the index that a worker holds, at about 20,000 short items by default.
+    More items are searched by a join, which costs shuffles, so raise it as far as memory allows.
     """
 
     threshold: float = 0.75
@@ -116,14 +118,13 @@ def find_items(documents: DataFrame, benchmark: DataFrame, rule: Containment) ->
     spark, texts = documents.sparkSession, keyed_texts(documents)
     with Workspace(spark, "benchmark") as scratch:
         items = benchmark.select("item_id", "text").where("text != ''").distinct()
-        items = scratch.materialize(items)
-        # At worst every second byte starts a shingle and a passage. An index entry takes 20 bytes.
-        size = items.agg(F.sum(14 * F.octet_length("text") + 20 * rule.coordinates)).first()[0]
-        blocks = math.ceil((size or 1) / rule.index_bytes)
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        matches = [_search(texts, items.where(block == n), rule, scratch) for n in range(blocks)]
+        items = scratch.materialize(_signed(items, rule))
+        # A shingle takes 8 bytes in the index, and a coordinate or a passage 20.
+        sizes = 8 * F.size("shingles").cast("bigint") + 20 * (F.size("passages") + rule.coordinates)
+        fits = (items.agg(F.sum(sizes)).first()[0] or 0) <= rule.index_bytes
+        search = _search_by_broadcast if fits else _search_by_join
         found = (
-            union_all(matches)
+            search(texts, items, rule, scratch)
             .groupBy("document")
             .agg(F.sort_array(F.collect_set("item_id")), F.max("containment"))
             .toDF("document", "item_ids", "containment")
@@ -131,8 +132,27 @@ def find_items(documents: DataFrame, benchmark: DataFrame, rule: Containment) ->
         return Workspace(spark, "leaks").materialize(found)
 
 
-def _search(texts: DataFrame, items: DataFrame, rule: Containment, scratch: Workspace) -> DataFrame:
-    """The stored matches between all texts and one block of items."""
+def _signed(items: DataFrame, rule: Containment) -> DataFrame:
+    """Each item's ``item_id``, ``shingles``, ``passages``, ``signature`` and a number, ``item``."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in text_chunks(batches, CHUNK_BYTES):
+            shingles = rule.shingles_of(chunk)
+            sets, passages = shingles.as_sets(), rule.passages_of(shingles).as_sets()
+            bounds = np.arange(len(chunk) + 1) * rule.coordinates
+            signatures = Shingles(sets.signatures(rule.coordinates).ravel(), bounds)
+            columns = [rows["item_id"], *map(_to_lists, (sets, passages, signatures))]
+            yield pa.record_batch(columns, ["item_id", "shingles", "passages", "signature"])
+
+    hashes = "shingles array<bigint>, passages array<bigint>, signature array<bigint>"
+    signed = items.mapInArrow(sign, f"item_id {dict(items.dtypes)['item_id']}, {hashes}")
+    return signed.withColumn("item", F.monotonically_increasing_id())
+
+
+def _search_by_broadcast(
+    texts: DataFrame, items: DataFrame, rule: Containment, scratch: Workspace
+) -> DataFrame:
+    """The stored matches between all texts and signed items that fit in one index."""
     shared = Shared(texts.sparkSession, _Index(items.toArrow(), rule))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,16 +170,93 @@ def _search(texts: DataFrame, items: DataFrame, rule: Containment, scratch: Work
     return matches
 
 
+def _search_by_join(
+    texts: DataFrame, items: DataFrame, rule: Containment, scratch: Workspace
+) -> DataFrame:
+    """The matches between all texts and any number of signed items. None is overlooked.
+
+    The join is on shingles and passages, of which a text has far fewer than of window signature
+    values. Only the texts that meet an item are shingled again, to count what the two share.
+    """
+    probes = scratch.materialize(_probes(items, rule, scratch))
+    sieve = Shared(texts.sparkSession, _Sieve(probes, rule.index_bytes))
+    # Spark takes the hashes to be as small as their texts, and might broadcast them.
+    pairs = scratch.materialize(
+        _hashes(texts, rule, sieve)
+        .join(probes.hint("merge"), "hash")
+        .groupBy("document", "item")
+        .agg(F.max("quoted").alias("quoted"))
+    )
+    sieve.release()
+    suspects = rows_with_keys(texts, pairs.select("document").distinct())
+    return (
+        look_up_stored(pairs, items.select("item", "item_id", "shingles"), "item")
+        .withColumn("size", F.size("shingles"))
+        .select("document", "item", "item_id", "quoted", "size", F.explode("shingles").name("hash"))
+        .join(_hashes(suspects, rule).hint("merge"), ["document", "hash"], "left_semi")
+        .groupBy("document", "item", "item_id", "quoted", "size")
+        .agg((F.count("*") / F.col("size")).alias("containment"))
+        .where(F.col("quoted") | (F.col("containment") >= rule.threshold))
+    )
+
+
+def _probes(items: DataFrame, rule: Containment, scratch: Workspace) -> DataFrame:
+    """Per ``item``, each ``hash`` of a set that no text can avoid if it contains the item.
+
+    These are its passages, marked ``quoted``, and one shingle more than a text may lack. The rarest
+    are taken, so that a phrase that many items start with does not pair them all with a text.
+    """
+    shingles = items.selectExpr("item", "size(shingles) AS size", "explode(shingles) AS hash")
+    common = scratch.materialize(shingles.groupBy("hash").count().where("count > 1"))
+    rarest_first = Window.partitionBy("item").orderBy(F.asc_nulls_first("count"), "hash")
+    return (
+        look_up_stored(shingles, common, "hash", "left")
+        .withColumn("rarer", F.row_number().over(rarest_first) - 1)
+        .where((F.col("size") - F.col("rarer")) / F.col("size") >= rule.threshold)
+        .selectExpr("item", "hash", "false AS quoted")
+        .unionByName(items.selectExpr("item", "explode(passages) AS hash", "true AS quoted"))
+    )
+
+
+def _hashes(texts: DataFrame, rule: Containment, sieve: Shared | None = None) -> DataFrame:
+    """Per ``document``, the ``hash`` of each shingle and passage that passes the sieve, if any."""
+
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in text_chunks(batches, CHUNK_BYTES):
+            shingles = rule.shingles_of(chunk)
+            for sets in (shingles.as_sets(), rule.passages_of(shingles).as_sets()):
+                kept = sieve.value.passes(sets.hashes) if sieve else slice(None)
+                keys, hashes = rows["document"].take(_owners(sets)[kept]), sets.hashes[kept]
+                yield pa.record_batch([keys, pa.array(hashes.view(np.int64))], ["document", "hash"])
+
+    return texts.mapInArrow(hash_texts, f"document {dict(texts.dtypes)['document']}, hash bigint")
+
+
+class _Sieve:
+    """A Bloom filter of bounded size, which keeps most hashes that no item has out of the join."""
+
+    def __init__(self, probes: DataFrame, size: int):
+        # A word takes 16 bytes while it is collected with its place.
+        self._words = np.zeros(max(min(probes.count(), size // 16), 1), np.uint64)
+        place = F.shiftrightunsigned("hash", 12) % len(self._words)
+        bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(hash >> 6 & 63))")
+        filled = probes.groupBy(place).agg(F.bit_or(bits)).toArrow()
+        self._words[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        bits = (1 << (hashes & 63)) | (1 << (hashes >> 6 & 63))
+        return (self._words[(hashes >> 12) % len(self._words)] & bits) == bits
+
+
 class _Index:
-    """Some items' shingle sets, and their signatures in one partition per power of two."""
+    """The items' shingle sets, and their signatures in one partition per power of two."""
 
     def __init__(self, items: pa.Table, rule: Containment):
         self.item_ids = items["item_id"].combine_chunks()
         self._rule = rule
-        texts = items["text"].cast(pa.large_string()).combine_chunks()
-        shingles = rule.shingles_of(texts)
-        self._sets, passages = shingles.as_sets(), rule.passages_of(shingles).as_sets()
-        signatures, sizes = self._sets.signatures(rule.coordinates), self._sets.sizes
+        self._sets, passages = _from_lists(items["shingles"]), _from_lists(items["passages"])
+        signatures = _from_lists(items["signature"]).hashes.reshape(-1, rule.coordinates)
+        sizes = self._sets.sizes
         powers = np.ceil(np.log2(np.maximum(sizes, 1))).astype(int)
         self._partitions = {
             2**power: _Partition.of(np.flatnonzero((powers == power) & (sizes > 0)), signatures)
@@ -249,6 +346,17 @@ class _Partition:
         return values.view(np.int64) & (len(self._may_occur) - 1)
 
 
+def _to_lists(shingles: Shingles) -> pa.ListArray:
+    offsets = pa.array(shingles.offsets, pa.int32())
+    return pa.ListArray.from_arrays(offsets, shingles.hashes.view(np.int64))
+
+
+def _from_lists(column: pa.ChunkedArray) -> Shingles:
+    lists = column.combine_chunks()
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    return Shingles(lists.flatten().to_numpy().view(np.uint64), offsets)
+
+
 def _owners(shingles: Shingles) -> np.ndarray:
     """For each hash, the number of its text."""
     return np.repeat(np.arange(len(shingles.sizes)), shingles.sizes)
