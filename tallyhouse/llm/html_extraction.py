@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.documents import unwrap
 from tallyhouse.llm.html_article import main_text
 from tallyhouse.llm.html_tree import Page
-from tallyhouse.operators.joins import look_up_stored
+from tallyhouse.operators.joins import look_up_stored, rows_with_keys
 from tallyhouse.workspace import Workspace
 
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
@@ -28,15 +28,15 @@ PAGES_PER_BATCH = 256
 class Recurrence:
     """When a subtree is part of its host's template: on ``least_pages``, and on a share of all.
 
-    Boxes and lists of links need only ``box_share``, since a site rotates them. What reads like the
-    article's own paragraphs needs ``prose_share``, since articles repeat a sentence now and then.
-    Pages with the same main text count as one. A host's template holds at most ``1 / box_share``
-    times the subtrees of its average page, however many pages it has.
+    Boxes and lists of links need only ``box_share``, since a site rotates them, or ``box_pages``
+    however large the host is. What reads like the article's own paragraphs needs ``prose_share``,
+    since articles repeat a sentence now and then. Pages with the same main text count as one.
     """
 
     least_pages: int = 3
     box_share: float = 0.01
     prose_share: float = 0.8
+    box_pages: int = 10
 
 
 def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
@@ -48,39 +48,49 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     ``text``, and an empty table stays empty.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
-    rows = pages.select(host, F.struct("*").alias("row"))
-    templates = find_templates(rows.select("host", "row.html"), recurrence)
+    page = F.struct(host, F.xxhash64("html").alias("html_hash")).alias("page")
+    rows = pages.select(host, page, F.struct("*").alias("row"))
+    templates, rare_boxes = find_templates(rows.select("page.*", "row.html"), recurrence)
 
     @F.arrow_udf("string")
-    def article_text(sources: pa.Array, recurring: pa.Array, site_wide: pa.Array) -> pa.Array:
+    def article_text(
+        sources: pa.Array, rare: pa.Array, recurring: pa.Array, site_wide: pa.Array
+    ) -> pa.Array:
         texts = (
-            main_text(Page(source.as_py() or ""), _as_set(often), _as_set(always))
-            for source, often, always in zip(sources, recurring, site_wide)
+            main_text(Page(source.as_py() or ""), _as_set(seldom) | _as_set(often), _as_set(always))
+            for source, seldom, often, always in zip(sources, rare, recurring, site_wide)
         )
         return pa.array(texts, pa.string(), size=len(sources))
 
     rows = look_up_stored(rows, templates, "host", "left")
-    return unwrap(rows, text=article_text("row.html", "recurring", "site_wide"))
+    rows = look_up_stored(rows, rare_boxes, "page", "left")
+    return unwrap(rows, text=article_text("row.html", "rare", "recurring", "site_wide"))
 
 
-def find_templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """Per ``host``: its ``recurring`` subtree hashes, and those of them that are ``site_wide``."""
+def find_templates(pages: DataFrame, recurrence: Recurrence) -> tuple[DataFrame, DataFrame]:
+    """The templates of pages with ``host``, ``html_hash`` and ``html``, as two tables.
+
+    Per ``host``: the subtree hashes ``recurring`` on ``box_share`` of its pages, and those of them
+    that are ``site_wide``. They are at most ``1 / box_share`` times those of its average page.
+    The ``rare`` ones, which reach only ``box_pages``, have no such bound, so each ``page`` lists
+    those that it holds.
+    """
 
     def hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), PAGES_PER_BATCH):
-                hosts, sources = batch[start : start + PAGES_PER_BATCH].columns
+                hosts, keys, sources = batch[start : start + PAGES_PER_BATCH].columns
                 contents, subtrees = zip(*(_hashes(Page(source.as_py())) for source in sources))
-                columns = [hosts, pa.array(contents), pa.array(subtrees, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, ["host", "content", "subtrees"])
+                hashes = [pa.array(contents), pa.array(subtrees, pa.list_(pa.int64()))]
+                names = ["host", "html_hash", "content", "subtrees"]
+                yield pa.record_batch([hosts, keys, *hashes], names)
 
     spark = pages.sparkSession
     with Workspace(spark, "subtrees") as scratch:
+        schema = "host string, html_hash bigint, content bigint, subtrees array<bigint>"
+        hashed = scratch.materialize(pages.dropna().mapInArrow(hash_subtrees, schema))
         distinct = scratch.materialize(
-            pages.dropna()
-            .mapInArrow(hash_subtrees, "host string, content bigint, subtrees array<bigint>")
-            .groupBy("host", "content")
-            .agg(F.min("subtrees").alias("subtrees"))
+            hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
         )
         sizes = scratch.materialize(distinct.groupBy("host").agg(F.count("*").alias("n_pages")))
         counted = scratch.materialize(
@@ -91,13 +101,21 @@ def find_templates(pages: DataFrame, recurrence: Recurrence) -> DataFrame:
         )
         share = F.col("count") / F.col("n_pages")
         site_wide = F.when(share >= recurrence.prose_share, F.col("subtree"))
-        return Workspace(spark, "templates").materialize(
-            look_up_stored(counted, sizes, "host")
-            .where(share >= recurrence.box_share)
+        counted, results = look_up_stored(counted, sizes, "host"), Workspace(spark, "templates")
+        templates = results.materialize(
+            counted.where(share >= recurrence.box_share)
             .groupBy("host")
             .agg(F.collect_list("subtree"), F.collect_list(site_wide))
             .toDF("host", "recurring", "site_wide")
         )
+        is_rare = (share < recurrence.box_share) & (F.col("count") >= recurrence.box_pages)
+        rare = scratch.materialize(counted.where(is_rare).select("host", "subtree"))
+        held = hashed.select("host", "html_hash", F.explode("subtrees").alias("subtree"))
+        return templates, results.materialize(
+            rows_with_keys(held, rare)
+            .groupBy(F.struct("host", "html_hash").alias("page"))
+            .agg(F.collect_set("subtree").alias("rare"))
+        )
 
 
 def _hashes(page: Page) -> tuple[int, list[int]]:

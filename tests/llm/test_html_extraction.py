@@ -103,6 +103,24 @@ def test_rotating_boxes_inside_an_article_go(spark):
     assert texts_by_url(spark, rows) == expected
 
 
+@pytest.mark.parametrize("joined", [False, True])
+def test_boxes_on_a_small_share_of_a_large_host_go(spark, request, joined):
+    def page(n, box):
+        return f"<article><p>{prose(n, 9)}<div class=x7>{box}</div><p>Saying {n % 120}"
+
+    if joined:
+        request.getfixturevalue("without_broadcasts")
+    # Each offer is on 10 pages, under 1% of the host. The sayings recur as often, but are prose.
+    rows = [(f"//a.example/{n}", page(n, f"Offer {n % 120}")) for n in range(1200)]
+    expected = {f"//a.example/{n}": f"{prose(n, 9)}\nSaying {n % 120}" for n in range(1200)}
+    rows.append(("//a.example/copy", f"<nav>Home</nav>{page(0, 'Offer 0')}"))
+    expected["//a.example/copy"] = expected["//a.example/0"]
+    for url, box in [("//a.example/own", "A box of its own"), ("//b.example/0", "Offer 0")]:
+        rows.append((url, page(0, box)))
+        expected[url] = f"{prose(0, 9)}\n{box}\nSaying 0"
+    assert texts_by_url(spark, rows) == expected
+
+
 def test_a_box_under_a_heading_of_the_template_goes_with_it(spark):
     def page(n):
         remarks = f"<div><h3>Readers say</h3><p>{prose(-n, 5)}</div>"
