@@ -1,6 +1,7 @@
 """The dataflow job: text, contacts and marks in, twelve text outputs out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import escape_line_ends
 from tallyhouse.operators import words
@@ -8,7 +9,7 @@ from tallyhouse.operators.keyed import count_per_key
 from tallyhouse.operators.routing import Outputs, route
 from tallyhouse.operators.unions import union_all, union_labelled
 from tallyhouse.plans.contacts.directory import build_directory, contact_items
-from tallyhouse.plans.marks.reports import overall_mean, split_by_subject, student_means
+from tallyhouse.plans.marks.reports import SUBJECTS, overall_mean, split_by_subject, student_means
 from tallyhouse.plans.text.exports import (
     LONGEST_SHORT_WORD,
     PREFIX,
@@ -21,6 +22,8 @@ from tallyhouse.sources.memory import from_rows
 from tallyhouse.sources.text_files import read_lines, read_outputs, write_outputs
 
 SET_ASIDE = "set_aside_marks"
+# The number that stands for every subject that is null or not on the list.
+UNLISTED = -1
 
 
 def run_dataflow(
@@ -37,14 +40,15 @@ def run_dataflow(
         raise FileExistsError(f"Replacing {output_folder} would destroy the input")
     lines = read_lines(spark, text_path)
     occurrences = _word_occurrences(lines)
+    mark_lines = _mark_lines(marks)
     directory = build_directory(contact_items(emails, phones))
     others = {
         **_word_summaries(lines),
         "person_info": _as_lines(directory, escape_line_ends("line")),
         **{name: _as_lines(rows, json_line(rows)) for name, rows in _marks_outputs(marks).items()},
     }
-    everything = occurrences.rows.toDF("tag", "line").unionByName(union_labelled(others, "tag"))
-    outputs = Outputs(everything, "tag", [*occurrences, *others])
+    tagged = [occurrences.rows.toDF("tag", "line"), mark_lines.rows, union_labelled(others, "tag")]
+    outputs = Outputs(union_all(tagged), "tag", [*occurrences, *others, *mark_lines])
     write_outputs(outputs, output_folder)
 
     reported = from_rows(spark, [(name,) for name in outputs if name != SET_ASIDE], "tag string")
@@ -75,13 +79,31 @@ def _word_summaries(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def _marks_outputs(marks: DataFrame) -> dict[str, DataFrame]:
-    """Outputs 0, 1 and 2 of the split are Maths, Physics and Chemistry."""
-    by_subject = split_by_subject(marks)
+    return {"global_mean": overall_mean(marks), "student_means": student_means(marks)}
+
+
+def _mark_lines(marks: DataFrame) -> Outputs:
+    """Each mark is read and rendered once, then copied to every output that takes its subject."""
+    taken = _subjects_by_output(marks.sparkSession)
+    tags = union_labelled(taken, "tag").groupBy("number").agg(F.collect_list("tag").alias("tags"))
+    number = F.coalesce("output_index", F.lit(UNLISTED)).alias("number")
+    lines = split_by_subject(marks).rows.select(number, json_line(marks).alias("line"))
+    # The broadcast side has one row per listed subject, and one for all others.
+    tagged = lines.join(F.broadcast(tags), "number").select(F.explode("tags").alias("tag"), "line")
+    return Outputs(tagged, "tag", list(taken))
+
+
+def _subjects_by_output(spark: SparkSession) -> dict[str, DataFrame]:
+    """The subjects whose marks each output takes, once per copy, by their ``number`` in the split.
+
+    Outputs 0, 1 and 2 of the split are Maths, Physics and Chemistry.
+    """
+    numbered = [*enumerate(SUBJECTS), (UNLISTED, None)]
+    subjects = from_rows(spark, numbered, "number int, subject string")
+    by_subject = split_by_subject(subjects)
     return {
-        "global_mean": overall_mean(marks),
-        "student_means": student_means(marks),
         "maths_students": by_subject[0],
-        "merged_marks": union_all([by_subject.together(0, 1, 2), marks]),
+        "merged_marks": union_all([by_subject.together(0, 1, 2), subjects]),
         SET_ASIDE: by_subject.set_aside,
     }
 

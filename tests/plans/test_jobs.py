@@ -1,11 +1,16 @@
 """What the jobs leave behind, and how they behave when they are run again."""
 
+import json
+from collections import Counter
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.datasets import load
-from tallyhouse.plans.full_runs import sql, warehouse
+from tallyhouse.plans.datasets import SCHEMAS, load
+from tallyhouse.plans.full_runs import dataflow, sql, warehouse
 from tallyhouse.plans.full_runs.dataflow import SET_ASIDE, run_dataflow
+from tallyhouse.plans.full_runs.queries import dataflow_full_run
 from tallyhouse.plans.full_runs.warehouse import WarehouseInputs, run_warehouse
 from tallyhouse.plans.marks.reports import gather_marks
 from tallyhouse.plans.people.queries import people_recluster
@@ -26,7 +31,16 @@ from tallyhouse.tables.errors import TableError, TableNotFoundError
 from tallyhouse.workspace import shared_folder, unique_name
 from tests.awkward_data import BIRTH_DATES, HEADER, LINES
 from tests.comparison import assert_matches_sql, run_sql
-from tests.helpers import Stopped, data_files, files_below, listed, local_path, stop_at, values
+from tests.helpers import (
+    Stopped,
+    data_files,
+    executed_plan,
+    files_below,
+    listed,
+    local_path,
+    stop_at,
+    values,
+)
 
 
 def test_the_dataflow_job_replaces_what_an_interrupted_run_left(spark, awkward_dir, tmp_path):
@@ -47,6 +61,33 @@ def test_the_dataflow_job_replaces_what_an_interrupted_run_left(spark, awkward_d
     assert "one\t6" in counts.split("\n")
 
 
+def test_the_dataflow_job_reads_whole_marks_once_for_all_outputs_that_list_them(spark, awkward_dir):
+    with patch.object(dataflow, "write_outputs", wraps=dataflow.write_outputs) as write:
+        dataflow_full_run(spark, awkward_dir)
+    plan = executed_plan(write.call_args.args[0].rows)
+    assert sum("FileScan" in step and "subject#" in step for step in plan.splitlines()) == 1
+
+
+def test_the_dataflow_job_sends_odd_and_repeated_marks_to_their_outputs(spark, empty_dir, tmp_path):
+    maths = [("Ada", "Maths", 64), ("Ada", "Maths", 64), (None, "Maths", None)]
+    sciences = [("Bo\nLee", "Physics", -5), ("", "Chemistry", 0)]
+    unlisted = [("Ada", "maths", 1), ("Bo", "", 2), (None, None, None), (None, None, None)]
+    marks = [*maths, *sciences, ("Ada", "Biology", 7), *unlisted]
+    (tmp_path / "corpus.txt").touch()
+    contacts = [load(spark, empty_dir, name) for name in ("contact_emails", "contact_phones")]
+    rows = from_rows(spark, marks, SCHEMAS["student_marks"])
+    run_dataflow(str(tmp_path / "corpus.txt"), *contacts, rows, str(tmp_path / "output"))
+
+    def written(name):
+        files = (tmp_path / "output").glob(f"tag={name}/part-*")
+        lines = (line for path in files for line in path.read_text("utf-8").splitlines())
+        return Counter(tuple(json.loads(line).values()) for line in lines)
+
+    assert written("maths_students") == Counter(maths)
+    assert written("merged_marks") == Counter([*marks, *maths, *sciences])
+    assert written(SET_ASIDE) == Counter(unlisted)
+
+
 @pytest.fixture
 def inputs(spark, awkward_dir):
     return WarehouseInputs.read(spark, awkward_dir)
