marks_grouped_by_student: count and gather marks in one shuffle

Symptom: Nearly every mark was shuffled twice, once to count its copies and once more to gather it under its student.
Evidence: On 1.5 million marks (6 MB) the first shuffle wrote 39 MB and still left 1,357,066 rows; the second wrote another 40 MB.
Fix: list_marks uses the new shuffle_once option of cogroup_as_text, which shuffles ordinary keys once by key and counts and gathers them in the same task. The number of tasks grows with the input, and busy keys are still counted first and sliced.
Effect: at 1 GB of input CPU 263 -> 243 s, shuffle 0.92 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 235 -> 75 MB; at 6 GB of input CPU 915 -> 584 s, shuffle 5.16 -> 1.25 GB, spill 1.11 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 872 -> 168 MB; with hot keys, at 1 GB of input CPU 235 -> 239 s, shuffle 0.92 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 235 -> 75 MB.

@@ -17,6 +17,10 @@ from tallyhouse.functions.runs import collect_runs, join_items, to_list
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.operators.unions import union_all
+from tallyhouse.parallelism import shuffle_partitions
+
+# A task that both counts and gathers holds its rows twice, so it gets only part of an input task's.
+TASKS_PER_INPUT_TASK = 4
 
 
 def key_by(rows: DataFrame, key: str, *values: str) -> DataFrame:
@@ -37,12 +41,20 @@ def cogroup(collections: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def cogroup_as_text(
-    collections: Mapping[str, DataFrame], render: Callable[[Column], Column], separator: str
+    collections: Mapping[str, DataFrame],
+    render: Callable[[Column], Column],
+    separator: str,
+    *,
+    shuffle_once: bool = False,
 ) -> DataFrame:
     """Like ``cogroup``, but with each list as its rendered items, and their number in ``n_NAME``.
 
     Copies are counted first. The values of a busy key are never gathered: they are sorted and
     rendered in slices across the cluster, and only the finished pieces of text are put together.
+
+    With ``shuffle_once``, one shuffle serves both the counting and the gathering of the other keys.
+    That moves less unless most of their rows are copies. It is sized by the input's own tasks, so
+    the collections should be stored.
     """
 
     def as_text(items: DataFrame, *groups: str) -> DataFrame:
@@ -57,7 +69,11 @@ def cogroup_as_text(
 
     items = _stack(collections)
     busy = BusyKeys.of(items, "key")
-    ordinary_rows = as_text(_count_copies(items.where(~busy.is_busy)), "key")
+    ordinary = items.where(~busy.is_busy)
+    if shuffle_once:
+        tasks = TASKS_PER_INPUT_TASK * items.rdd.getNumPartitions()
+        ordinary = ordinary.repartition(max(tasks, shuffle_partitions(items.sparkSession)), "key")
+    ordinary_rows = as_text(_count_copies(ordinary), "key")
     if not busy:
         return ordinary_rows
     slices = (

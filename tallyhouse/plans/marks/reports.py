@@ -70,7 +70,8 @@ def list_marks(marks: DataFrame) -> DataFrame:
         return F.concat_ws("=", shown(pair["subject"]), shown(pair["mark"]))
 
     pairs = key_by(marks, "student", "subject", "mark")
-    return cogroup_as_text({"pairs": pairs}, render, ";").withColumnRenamed("key", "student")
+    listed = cogroup_as_text({"pairs": pairs}, render, ";", shuffle_once=True)
+    return listed.withColumnRenamed("key", "student")
 
 
 def summarise_subjects(marks: DataFrame, subjects: Sequence[str] = SUBJECTS) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.plans.full_runs import dataflow, sql, warehouse
 from tallyhouse.plans.full_runs.dataflow import SET_ASIDE, run_dataflow
 from tallyhouse.plans.full_runs.queries import dataflow_full_run
 from tallyhouse.plans.full_runs.warehouse import WarehouseInputs, run_warehouse
-from tallyhouse.plans.marks.reports import gather_marks
+from tallyhouse.plans.marks.reports import gather_marks, list_marks
 from tallyhouse.plans.people.queries import people_recluster
 from tallyhouse.plans.people.storage import ingest_people, people_table
 from tallyhouse.plans.questions.queries import WATCHED_TAG
@@ -33,6 +33,7 @@ from tests.awkward_data import BIRTH_DATES, HEADER, LINES
 from tests.comparison import assert_matches_sql, run_sql
 from tests.helpers import (
     Stopped,
+    bag,
     data_files,
     executed_plan,
     files_below,
@@ -253,3 +254,25 @@ def test_birth_dates_are_reported_if_unreadable_but_not_if_missing(spark, worksp
 def test_gathered_marks_are_offered_as_lists(spark, awkward_dir):
     gathered = dict(listed(gather_marks(load(spark, awkward_dir, "student_marks"))))
     assert gathered["Bo"] == [{"subject": "Maths ", "mark": 120}, {"subject": "maths", "mark": -5}]
+
+
+@pytest.mark.parametrize("copies", [2, 90], ids=["ordinary", "busy"])
+def test_listed_marks_keep_nulls_and_repeats(spark, small_shards, copies):
+    marks = [
+        *[("Ada", "Maths", 64)] * copies,
+        ("Ada", "Maths", 7),
+        ("Ada", None, 100),
+        ("ada", "Maths", None),
+        ("", "", -1),
+        *[(None, None, None)] * 2,
+    ]
+    assert bag(list_marks(from_rows(spark, marks, SCHEMAS["student_marks"]))) == {
+        ("Ada", copies + 2, "None=100;Maths=7" + ";Maths=64" * copies): 1,
+        ("ada", 1, "Maths=None"): 1,
+        ("", 1, "=-1"): 1,
+        (None, 2, "None=None;None=None"): 1,
+    }
+
+
+def test_no_marks_give_no_lists(spark):
+    assert listed(list_marks(from_rows(spark, [], SCHEMAS["student_marks"]))) == []

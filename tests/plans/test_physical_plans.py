@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.plans.marks.reports import list_marks
 from tallyhouse.plans.registry import named_queries
 from tests.helpers import executed_plan, partitions_read
 
@@ -37,6 +38,20 @@ def test_a_report_scans_what_it_needs_once_and_stays_in_the_jvm(spark, sample_di
     assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_listing_marks_takes_one_shuffle(spark, sample_dir):
+    plan = executed_plan(named_queries()["marks_grouped_by_student"](spark, sample_dir))
+    assert plan.count("Exchange") == 1
+
+
+def test_more_marks_are_listed_by_more_tasks(spark):
+    def tasks(parts):
+        rows = spark.range(0, 100 * parts, numPartitions=parts)
+        marks = rows.selectExpr("string(id) AS student", "'Maths' AS subject", "id AS mark")
+        return list_marks(marks).rdd.getNumPartitions()
+
+    assert tasks(10) == 5 * tasks(2)
+
+
 def test_a_tag_search_reaches_the_files(spark, sample_dir):
     plan = executed_plan(named_queries()["questions_tag_search"](spark, sample_dir))
     assert re.search(r"PushedFilters: \[.*StringContains\(tags", plan)
