station_monthly_summary: pick and summarise readings in one shuffle

Symptom: Readings were shuffled by station and day to pick the current ones, and then again by station and month.
Evidence: On 3 million readings (20 MB) the first shuffle wrote 80 MB and scattered each month's days over the tasks, so the second still moved 1,088,740 rows (33 MB) for 108,012 months.
Fix: Shuffle once by station and month, and let one sort serve both steps. A scan of the three key columns finds months too large for one task; those are read apart and cut to one row a day before they move.
Effect: at 1 GB of input CPU 242 -> 244 s, shuffle 1.23 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.47 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 885 -> 670 s, shuffle 8.80 -> 4.58 GB, spill 5.04 -> 0.00 GB, read 1.31 -> 2.81 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 265 -> 214 s, shuffle 1.03 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.47 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import calendar_date
 from tallyhouse.operators.keyed import latest_per_key
+from tallyhouse.operators.skew import BusyKeys
 from tallyhouse.parallelism import run_together
 from tallyhouse.plans.datasets import WEATHER_COLUMNS
 from tallyhouse.tables.catalog import Table, create_table
@@ -16,6 +17,7 @@ from tallyhouse.tables.writes import append_new_rows
 from tallyhouse.workspace import Workspace
 
 STATION_DAY = ("station_number", "reading_date")
+STATION_MONTH = ("station_number", "year", "month")
 RECENCY = ("sent_at", "row_id")
 SENT_COLUMNS = f"row_id bigint, sent_at timestamp, {WEATHER_COLUMNS}"
 CURRENT_COLUMNS = (
@@ -73,21 +75,38 @@ class CurrentReadings:
 
 def summarise_months(inserts: DataFrame) -> DataFrame:
     """Each station's month in figures, from its current readings and plausible temperatures."""
-    usable, _ = split_usable(inserts)
+    figures = {
+        "n_days": F.count("*"),
+        "mean_max": F.avg(known_temperature("max_temperature")),
+        "highest": F.max(known_temperature("max_temperature")),
+        "lowest": F.min(known_temperature("min_temperature")),
+        "rain_days": F.count_if("rain"),
+        "snow_days": F.count_if("snow"),
+    }
+    # The readings come sorted, so a window holds one month at a time; grouping would hold them all.
+    month = Window.partitionBy(*STATION_MONTH)
+    monthly = {name: figure.over(month) for name, figure in figures.items()}
     return (
-        latest_per_key(usable, STATION_DAY, RECENCY)
-        .groupBy("station_number", "year", "month")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.avg(known_temperature("max_temperature")).alias("mean_max"),
-            F.max(known_temperature("max_temperature")).alias("highest"),
-            F.min(known_temperature("min_temperature")).alias("lowest"),
-            F.count_if("rain").alias("rain_days"),
-            F.count_if("snow").alias("snow_days"),
-        )
+        _current_by_month(inserts)
+        .withColumns({**monthly, "first_day": F.min("day").over(month)})
+        .where(F.col("day") == F.col("first_day"))
+        .select(*STATION_MONTH, *figures)
     )
 
 
+def _current_by_month(inserts: DataFrame) -> DataFrame:
+    """The current readings, from one shuffle that leaves each station's month in a single task."""
+    keyed = inserts.withColumn("station_month", F.struct(*STATION_MONTH))
+    station_day = (*STATION_MONTH, "day")
+    busy = BusyKeys.of(keyed, "station_month")
+    usable, _ = split_usable(keyed.where(~busy.is_busy))
+    if busy:
+        # A month with too many rows for one task is first cut to one row a day, where it is read.
+        crowded, _ = split_usable(keyed.where(busy.is_busy))
+        usable = usable.unionByName(latest_per_key(crowded, station_day, RECENCY))
+    return latest_per_key(usable.repartition(*STATION_MONTH), station_day, RECENCY)
+
+
 def _dated(inserts: DataFrame) -> DataFrame:
     return inserts.withColumn("reading_date", calendar_date(*map(F.col, ("year", "month", "day"))))
 

@@ -19,7 +19,7 @@ from tallyhouse.plans.questions.queries import WATCHED_TAG
 from tallyhouse.plans.text import running_counts
 from tallyhouse.plans.text.running_counts import WordCountStore
 from tallyhouse.plans.weather import sql as weather_sql
-from tallyhouse.plans.weather.current import CurrentReadings
+from tallyhouse.plans.weather.current import SENT_COLUMNS, CurrentReadings, summarise_months
 from tallyhouse.plans.weather.history import WeatherHistory
 from tallyhouse.plans.weather.loading import append_readings, consolidate_sources
 from tallyhouse.plans.weather.queries import weather_bad_line_report
@@ -33,6 +33,7 @@ from tests.awkward_data import BIRTH_DATES, HEADER, LINES
 from tests.comparison import assert_matches_sql, run_sql
 from tests.helpers import (
     Stopped,
+    at,
     bag,
     data_files,
     executed_plan,
@@ -276,3 +277,30 @@ def test_listed_marks_keep_nulls_and_repeats(spark, small_shards, copies):
 
 def test_no_marks_give_no_lists(spark):
     assert listed(list_marks(from_rows(spark, [], SCHEMAS["student_marks"]))) == []
+
+
+@pytest.mark.parametrize("copies", [2, 90], ids=["ordinary", "busy"])
+def test_a_monthly_summary_takes_only_current_usable_readings(spark, small_shards, copies):
+    early, late = at("2024-03-01T00:00Z"), at("2024-03-02T00:00Z")
+    inserts = [
+        *[(9, early, 7, 2024, 2, 28, 99.0, -99.0, True, True)] * copies,
+        *[(1, late, 7, 2024, 2, 28, 50.0, 30.0, True, False)] * copies,
+        (2, late, 7, 2024, 2, 29, 80.0, 0.0, True, True),
+        (3, late, 7, 2024, 2, 29, 60.0, None, None, True),
+        (4, None, 7, 2024, 2, 3, 9999.9, float("nan"), False, None),
+        (5, late, 7, 2024, 2, 30, 70.0, 10.0, True, True),
+        (6, late, 7, 2024, 2, None, 70.0, 10.0, True, True),
+        (7, late, 7, 2023, 2, 28, None, None, None, None),
+        (8, late, 8, 2024, 2, 28, 40.0, 20.0, False, False),
+        *[(10, late, None, 2024, 2, 28, 70.0, 10.0, True, True)] * copies,
+        (11, late, 7, None, None, 28, 70.0, 10.0, True, True),
+    ]
+    assert sorted(listed(summarise_months(from_rows(spark, inserts, SENT_COLUMNS)))) == [
+        (7, 2023, 2, 1, None, None, None, 0, 0),
+        (7, 2024, 2, 3, 55.0, 60.0, 30.0, 1, 1),
+        (8, 2024, 2, 1, 40.0, 40.0, 20.0, 0, 0),
+    ]
+
+
+def test_no_readings_give_no_months(spark):
+    assert listed(summarise_months(from_rows(spark, [], SENT_COLUMNS))) == []

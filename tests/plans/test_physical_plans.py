@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from tallyhouse.plans.datasets import load
 from tallyhouse.plans.marks.reports import list_marks
 from tallyhouse.plans.registry import named_queries
-from tests.helpers import executed_plan, partitions_read
+from tallyhouse.plans.weather.current import SENT_COLUMNS, summarise_months
+from tallyhouse.sources.memory import from_rows
+from tests.helpers import at, executed_plan, partitions_read
 
 # For each query that only reads: the columns of each of its scans.
 SCANS = {
@@ -52,6 +55,18 @@ def test_more_marks_are_listed_by_more_tasks(spark):
     assert tasks(10) == 5 * tasks(2)
 
 
+def test_a_monthly_summary_takes_one_shuffle_and_one_sort(spark, sample_dir):
+    plan = executed_plan(summarise_months(load(spark, sample_dir, "weather_inserts")))
+    assert re.findall(r"Exchange|Sort", plan) == ["Sort", "Exchange"]
+
+
+def test_a_busy_month_is_cut_to_its_days_before_any_shuffle(spark, small_shards):
+    sent = at("2024-03-01T00:00Z")
+    inserts = [(n, sent, 7, 2024, 2, 1 + n % 3, 50.0, 30.0, True, False) for n in range(90)]
+    plan = executed_plan(summarise_months(from_rows(spark, inserts, SENT_COLUMNS)))
+    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+
+
 def test_a_tag_search_reaches_the_files(spark, sample_dir):
     plan = executed_plan(named_queries()["questions_tag_search"](spark, sample_dir))
     assert re.search(r"PushedFilters: \[.*StringContains\(tags", plan)
